@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import SALT, HotValues
+from tillhouse.operators.skew import SALT, Salting
+from tillhouse.session import cached
 
 Order = Sequence[Column | str]
 
@@ -48,23 +50,24 @@ def collapse_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return bounds.select(*key, "low.*", (F.col("low") == F.col("high")).alias("agreed"))
 
 
-def flag_first(
-    rows: DataFrame, key: Sequence[str], order: Order, hot: HotValues | None = None
-) -> DataFrame:
-    """All rows, with ``is_first`` true for exactly one per key: the lowest in ``order``.
+@contextmanager
+def first_flagged(rows: DataFrame, salting: Salting, order: Order) -> Iterator[DataFrame]:
+    """All rows, cached for the block, with ``is_first`` true for each key's lowest in ``order``.
 
-    A hot key is ranked in parts, and only the winners of its parts then meet in one task.
+    Exactly one row is first even among identical ones. The rows must have been split by
+    ``salting``. A hot key is then ranked in parts, and the best of the parts' winners keeps its
+    flag. Only those winners are shuffled a second time.
     """
-
-    def is_first(*partition: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy(*partition).orderBy(*order)) == 1
-
-    if hot is None:
-        return rows.withColumn("is_first", is_first(*key))
-    losers_part = F.when(~F.col("is_first"), F.col(SALT))
-    return (
-        hot.split(rows)
-        .withColumn("is_first", is_first(*key, SALT))
-        .withColumn("is_first", F.col("is_first") & is_first(*key, losers_part))
-        .drop(SALT)
-    )
+    key, is_first = salting.key, F.col("is_first")
+    place = F.row_number().over(Window.partitionBy(*salting.columns).orderBy(*order))
+    with cached(rows.withColumn("is_first", place == 1)) as ranked:
+        if not salting.hot:
+            yield ranked
+            return
+        best = first_per_key(ranked.where(salting.is_hot() & is_first), key, [*order, SALT])
+        best = best.select(F.struct(*key).alias("_key"), F.col(SALT).alias("_best"))
+        # One row per hot value, and a salting has a bounded number of those.
+        with cached(best):
+            joined = ranked.join(F.broadcast(best), F.struct(*key) == F.col("_key"), "left")
+            won = is_first & (F.col(SALT) == F.coalesce("_best", SALT))
+            yield joined.withColumn("is_first", won).drop("_key", "_best", SALT)

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import (
+    ORIGIN,
     SALT,
-    HotValues,
     Key,
+    Salting,
     estimated_bytes,
-    find_hot_values,
     fits_broadcast,
+    plan_salting,
     shuffle_partitions,
+    with_origin,
 )
 from tillhouse.session import cached
 
@@ -27,52 +29,48 @@ def lookup(
     rows: DataFrame,
     tables: Mapping[str | Key, DataFrame],
     how: str = "inner",
-    hot: Mapping[Key, HotValues] | None = None,
+    saltings: Mapping[Key, Salting] | None = None,
 ) -> DataFrame:
-    """Equi-join the rows to each table on the key it is listed under.
+    """Equi-join the rows to each table on the key that it is listed under.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The result is that of plain
     joins; only the plan depends on the sizes:
 
     * A small table is broadcast by Spark, and the rows do not move.
     * A table that dwarfs the rows, as master data does a micro-batch, is scanned once against the
-      rows' keys and only its matches are shuffled.
-    * Otherwise both sides are shuffled, with hot keys salted. Pass ``hot`` if they are known.
+      rows' keys, and only its matches are shuffled.
+    * Otherwise both sides are shuffled, with hot keys salted. They are looked for unless
+      ``saltings`` is given; pass an empty one for rows that are unique by key.
     """
     keyed = {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
     large = [key for key, table in keyed.items() if not fits_broadcast(table)]
-    hot = find_hot_values(rows, large) if hot is None else hot
-    joined = rows
+    saltings = plan_salting(rows, large) if saltings is None else saltings
+    salted = [key for key in large if key in saltings and saltings[key].hot]
+
+    joined = with_origin(rows) if len(salted) > 1 else rows
     for key, table in keyed.items():
-        if key in large:
-            joined = _shuffle_join(joined, _narrowed(table, rows, key), key, how, hot.get(key))
+        table = narrowed(table, rows, key)
+        if key in salted:
+            joined = _salted_join(joined, table, saltings[key], how)
         else:
             joined = joined.join(table, list(key), how)
-    return joined
+    return joined if ORIGIN in rows.columns else joined.drop(ORIGIN)
 
 
-@contextmanager
-def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that inner-joins the same rows to table after table, as iterations do.
+def _salted_join(rows: DataFrame, table: DataFrame, salting: Salting, how: str) -> DataFrame:
+    if rows.select(*salting.key).dtypes != table.select(*salting.key).dtypes:
+        raise TypeError(f"Both sides of a salted join need the same types for {salting.key}.")
+    return salting.split(rows).join(salting.replicate(table), salting.columns, how).drop(SALT)
 
-    Large rows are salted, shuffled and cached once, so each join moves only the table.
-    """
-    if fits_broadcast(rows):
-        yield lambda table: lookup(rows, {key: table})
-        return
-    hot = find_hot_values(rows, [(key,)]).get((key,))
-    on = [key, SALT] if hot else [key]
-    placed = (hot.split(rows) if hot else rows).repartition(shuffle_partitions(rows), *on)
-    with cached(placed.sortWithinPartitions(*on)) as ready:
-        yield lambda table: ready.join(hot.replicate(table) if hot else table, on).drop(SALT)
 
-
-def _narrowed(table: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
-    """The table without most rows that cannot match, if dropping them first is cheap."""
+def narrowed(table: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
+    """The table without most of what the rows cannot match, if dropping that first is cheap."""
+    if rows.isStreaming or fits_broadcast(table):
+        return table
     wanted = rows.select(*key)
-    if rows.isStreaming or estimated_bytes(table) < _MUCH_LARGER * estimated_bytes(wanted):
+    if estimated_bytes(table) < _MUCH_LARGER * estimated_bytes(wanted):
         return table
-    if dict(wanted.dtypes)[key[0]] == "bigint":
+    if wanted.dtypes[0][1] == "bigint":
         # Ids mostly rise with time, so a range lets the scan skip whole files of old ones.
         low, high = wanted.agg(F.min(key[0]), F.max(key[0])).first()
         table = table.where(F.col(key[0]).between(F.lit(low), F.lit(high)))
@@ -81,11 +79,16 @@ def _narrowed(table: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
     return table
 
 
-def _shuffle_join(
-    rows: DataFrame, table: DataFrame, key: Key, how: str, hot: HotValues | None
-) -> DataFrame:
-    if hot is None:
-        return rows.join(table, list(key), how)
-    if rows.select(*key).dtypes != table.select(*key).dtypes:
-        raise TypeError(f"Both sides of a salted join need the same types for {key}.")
-    return hot.split(rows).join(hot.replicate(table), [*key, SALT], how).drop(SALT)
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins the same rows to table after table, as iterations do.
+
+    Large rows are salted, shuffled and cached once, so that each join moves only the table.
+    """
+    if fits_broadcast(rows):
+        yield lambda table: rows.join(table, key)
+        return
+    (salting,) = plan_salting(rows, [(key,)]).values()
+    placed = salting.split(rows).repartition(shuffle_partitions(rows), *salting.columns)
+    with cached(placed.sortWithinPartitions(*salting.columns)) as ready:
+        yield lambda table: ready.join(salting.replicate(table), salting.columns).drop(SALT)

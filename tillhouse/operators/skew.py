@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 Key = tuple[str, ...]
 
 SALT = "_salt"
+ORIGIN = "_origin"
 
 _CANDIDATES = 1_000
-_SKETCH_SIZE = 40_000
+_SKETCH_SIZE = 20_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,58 +33,71 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Note each row's present partition, so that a chain of salted shuffles can all split by it."""
+    return rows if ORIGIN in rows.columns else rows.withColumn(ORIGIN, F.spark_partition_id())
+
+
 def _fingerprint(key: Key) -> Column:
     return F.xxhash64(*key)
 
 
 @dataclass(frozen=True)
-class HotValues:
-    """The values of a key that are too frequent for one task, known by their hashes.
+class Salting:
+    """How to shuffle by a key: each hot value in up to ``ways`` parts, every other value whole.
 
-    Hashes treat nulls and keys of several columns like any other. A collision only spreads a
-    value that did not need it.
+    Hot values are known by their hashes, which treat nulls and keys of several columns like any
+    other. A collision only splits a value that did not need it. Without hot values the methods
+    change nothing.
     """
 
     key: Key
-    fingerprints: Sequence[int]
-    ways: int
+    hot: Sequence[int] = ()
+    ways: int = 1
+
+    @property
+    def columns(self) -> list[str]:
+        """What to join or partition by."""
+        return [*self.key, SALT] if self.hot else list(self.key)
 
-    def matches(self) -> Column:
+    def is_hot(self) -> Column:
         """True for rows with a hot value."""
-        return _fingerprint(self.key).isin(*self.fingerprints)
+        return _fingerprint(self.key).isin(*self.hot)
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Add a salt that cuts each hot value into at most ``ways`` parts, and is 0 for the rest.
+        """Add the salt.
 
-        The cut follows the input partitions, so it separates identical rows too. It does not
-        depend on row order or chance, so a retried task sends every row where it went before.
+        It follows the partition that a row came from, so it separates identical rows too. It does
+        not depend on row order or chance, so a retried task sends every row where it went before.
         """
-        salt = F.when(self.matches(), F.spark_partition_id() % self.ways).otherwise(0)
-        return rows.withColumn(SALT, salt)
+        if not self.hot:
+            return rows
+        origin = F.col(ORIGIN) if ORIGIN in rows.columns else F.spark_partition_id()
+        return rows.withColumn(SALT, F.when(self.is_hot(), origin % self.ways).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat the rows of hot values once per salt, to be joined with the result of ``split``."""
-        last_salt = F.when(self.matches(), self.ways - 1).otherwise(0)
+        """Repeat the rows of hot values once per salt, to be joined with rows that were split."""
+        if not self.hot:
+            return rows
+        last_salt = F.when(self.is_hot(), self.ways - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def find_hot_values(rows: DataFrame, keys: Iterable[Key]) -> dict[Key, HotValues]:
-    """For each key that has any, the values that would fill a shuffle partition on their own.
+def plan_salting(rows: DataFrame, keys: Iterable[Key]) -> dict[Key, Salting]:
+    """For each key, a salting of the values that would fill a shuffle partition on their own.
 
     One pass feeds a fixed-size frequent-items sketch per key. Results never depend on the answer,
-    only the balance of tasks does. Tables small enough to broadcast are not examined, and a
-    stream's skew is left to adaptive execution.
+    only the balance of tasks does. Streams and tables small enough to broadcast are not examined.
     """
     keys = list(keys)
     if not keys or rows.isStreaming or fits_broadcast(rows):
-        return {}
+        return {key: Salting(key) for key in keys}
     sizes = F.lit(_CANDIDATES), F.lit(_SKETCH_SIZE)
     sketches = [F.call_function("approx_top_k", _fingerprint(key), *sizes) for key in keys]
     row_count, *frequent = rows.agg(F.count("*"), *sketches).first()
     ways = shuffle_partitions(rows)
     fair_share = max(row_count / ways, 1)
-    hot = {
-        key: [value for value, count in values if count > fair_share]
+    return {
+        key: Salting(key, [value for value, count in values if count > fair_share], ways)
         for key, values in zip(keys, frequent)
     }
-    return {key: HotValues(key, values, ways) for key, values in hot.items() if values}

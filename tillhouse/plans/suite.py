@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import season_of
 from tillhouse.functions.money import total
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.stacking import union_labelled
 from tillhouse.plans import reports
 from tillhouse.schemas import MONEY_TOTAL
 from tillhouse.session import run_together
 from tillhouse.sources.published import Draft, Snapshot
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.loading import CsvInputs, load_csv
-from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.star import Star, open_warehouse
 
 # The column of each report that is summed as its control total.
 MAIN_MEASURES = {
@@ -42,13 +46,35 @@ def standard_reports(year: int) -> dict[str, Callable[[Star], DataFrame]]:
     }
 
 
+def _condensed_facts(star: Star, year: int) -> DataFrame:
+    """The facts summed per product and class of days that none of the reports tells apart.
+
+    One time id stands for each class, so the reports run on the result as they would on the facts.
+    """
+    day = F.col("orderdate")
+    weekend = F.col("day_of_week").isin(*reports.FRIDAY_AND_SATURDAY)
+    detail = F.when(F.col("cal_year") == year, F.struct("cal_month", weekend))
+    alike = Window.partitionBy("cal_year", "cal_quarter", season_of(day), F.month(day) <= 6, detail)
+    stand_ins = star.days.select("time_id", F.min("time_id").over(alike).alias("stand_in"))
+    return (
+        lookup(star.facts, {"time_id": stand_ins}, "left")
+        .groupBy("product_id", F.col("stand_in").alias("time_id"))
+        .agg(F.sum("quantity").alias("quantity"), F.sum("sale").alias("sale"))
+    )
+
+
 def publish_reports(star: Star, output: str, year: int = reports.REPORT_YEAR) -> Snapshot:
-    """Store each report below ``<output>/<report>``. All seven replace earlier results at once."""
+    """Store each report below ``<output>/<report>``. All seven replace earlier results at once.
+
+    The facts are read once, and the reports run side by side on their sums.
+    """
     spark = star.facts.sparkSession
     draft = Draft(Snapshot.open(spark, output))
+    sums = materialize(_condensed_facts(star, year), "condensed-facts")
+    condensed = dataclasses.replace(star, facts=sums)
 
     def write(name: str, report: Callable[[Star], DataFrame]) -> None:
-        draft.replace(name, report(star))
+        draft.replace(name, report(condensed))
 
     run_together(spark, [partial(write, *entry) for entry in standard_reports(year).items()])
     return draft.publish()
@@ -58,7 +84,7 @@ def run_reports(
     spark: SparkSession, root: str, output: str, year: int = reports.REPORT_YEAR
 ) -> Snapshot:
     """Store the seven reports of the warehouse at ``root``, all from the same version of it."""
-    return publish_reports(Star.read(Snapshot.open(spark, root).read), output, year)
+    return publish_reports(Star.read(open_warehouse(spark, root).read), output, year)
 
 
 def csv_to_reports(

@@ -156,7 +156,8 @@ def referenced_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its outcome; those refused also go to a reject table."""
     feed, folder = inputs.feed(spark, data_dir), scratch_folder(spark, "validation")
-    judged = validation.judge(feed, inputs.masters(spark, data_dir), inputs.facts(spark, data_dir))
-    verdicts = write_and_read(judged.select(*feed.columns, "reason"), f"{folder}/verdicts")
+    masters, facts = inputs.masters(spark, data_dir), inputs.facts(spark, data_dir)
+    with validation.judged(feed, masters, facts) as judged:
+        verdicts = write_and_read(judged.select(*feed.columns, "reason"), f"{folder}/verdicts")
     transaction_rejects(verdicts).write.parquet(f"{folder}/rejects")
     return verdicts.select(*feed.columns, validation.outcome())

@@ -119,7 +119,8 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the streaming feed with both masters, and list the output."""
     masters, output = inputs.masters(spark, data_dir).frozen(), scratch_folder(spark, "enriched")
     rows = inputs.table_stream(spark, data_dir, "transaction_feed")
-    loading.start_enrichment(rows, masters, output, inputs.until_drained(spark)).awaitTermination()
+    schedule, typical = inputs.until_drained(spark), inputs.feed(spark, data_dir)
+    loading.start_enrichment(rows, masters, output, schedule, typical).awaitTermination()
     return spark.read.schema(enrich(rows, masters).schema).parquet(output)
 
 

@@ -58,6 +58,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES).text(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The data lines of a file or folder, as :func:`parse_lines` gives them."""
+    return parse_lines(read_lines(spark, path), schema)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """One row per data line: its fields as text, or else the whole line in ``malformed_line``."""
     malformed_line = F.when(F.col("malformed"), F.col("raw_line")).alias("malformed_line")

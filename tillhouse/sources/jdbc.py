@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.schemas import TEXT_WIDTHS
 
 _ROWS_PER_TRIP = "10000"
+_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -25,21 +25,30 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Replace a table with the rows, inserted in batches from parallel tasks."""
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table with rows whose first column is an integer, and read it from there.
+
+        Each task commits by itself, so one that is retried after its commit inserts its rows
+        twice. The table is therefore counted, and written again if the count is off.
+        """
+        spark, key = rows.sparkSession, rows.columns[0]
+        expected, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+        reading = {"fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.options}
+        counting = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"
+        for _ in range(_ATTEMPTS):
+            rows.write.jdbc(self.url, name, "overwrite", self._write_options(rows))
+            if spark.read.jdbc(self.url, counting, properties=reading).first()[0] == expected:
+                break
+        else:
+            raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it.")
+        in_key_ranges = (key, low, high, self.connections) if expected else ()
+        stored = spark.read.jdbc(self.url, name, *in_key_ranges, properties=reading)
+        return stored.select(*(F.col(column.name).cast(column.dataType) for column in rows.schema))
+
+    def _write_options(self, rows: DataFrame) -> dict[str, str]:
+        options = {"batchsize": _ROWS_PER_TRIP, "numPartitions": str(self.connections)}
         # Some databases count UTF-16 units, of which a character can take two.
         texts = [f"{c} VARCHAR({2 * TEXT_WIDTHS[c]})" for c in rows.columns if c in TEXT_WIDTHS]
-        options = {"batchsize": _ROWS_PER_TRIP, "numPartitions": str(self.connections)}
         if texts:
             options["createTableColumnTypes"] = ", ".join(texts)
-        rows.write.jdbc(self.url, name, "overwrite", {**options, **self.options})
-
-    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        """Read a table in parallel, in ranges of its first column, which must be an integer."""
-        key = schema[0].name
-        options = {"fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.options}
-        rows = spark.read.jdbc(self.url, name, properties=options)
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        if low is not None:
-            rows = spark.read.jdbc(self.url, name, key, low, high, self.connections, None, options)
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+        return {**options, **self.options}

@@ -67,7 +67,7 @@ def start_order_dedup(
         rows = feed.read(announced(ready)).dropna(subset="order_id")
         seen = draft.read(FIRST_ARRIVALS).select("order_id")
         first = first_per_key(rows, ["order_id"], order)
-        draft.append(FIRST_ARRIVALS, lookup(first, {"order_id": seen}, "left_anti", hot={}))
+        draft.append(FIRST_ARRIVALS, lookup(first, {"order_id": seen}, "left_anti", saltings={}))
 
     _create(feed, output, FIRST_ARRIVALS)
     return publish_each_batch(announcements.stream(), output, schedule, stage)
@@ -94,7 +94,7 @@ def start_product_wait(
         batch_nos = announced(ready)
         updates = as_known(usable_deliveries(product_updates.read(batch_nos)), F.col("batch_no"))
         first = first_per_key(updates, ["product_id"], ["known_from"])
-        learned = lookup(first, {"product_id": draft.read(KNOWN_PRODUCTS)}, "left_anti", hot={})
+        learned = lookup(first, {"product_id": draft.read(KNOWN_PRODUCTS)}, "left_anti", saltings={})
         draft.append(KNOWN_PRODUCTS, learned)
 
         known = {"product_id": draft.read(KNOWN_PRODUCTS)}

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.lookup import narrowed
+from tillhouse.operators.skew import fits_broadcast, plan_salting
+from tillhouse.session import cached
 from tillhouse.sources.arrivals import (
     FILES_PER_BATCH,
     Announcements,
@@ -22,7 +25,7 @@ from tillhouse.warehouse.loading import (
     stage_csv_masters,
     stage_transactions,
 )
-from tillhouse.warehouse.masters import Masters
+from tillhouse.warehouse.masters import Masters, products_as_of
 from tillhouse.warehouse.star import create_warehouse
 
 
@@ -45,9 +48,7 @@ def start_csv_load(
     start_up.publish()
 
     def stage_lines(draft: Draft, lines: DataFrame) -> None:
-        transactions = csv_transactions(lines, default_batch_no=draft.version)
-        if not transactions.isEmpty():
-            stage_transactions(draft, transactions, masters)
+        stage_transactions(draft, csv_transactions(lines, default_batch_no=draft.version), masters)
 
     if announcements is None:
         lines = stream_files(spark, inputs.transactions, LINES, "text", files_per_batch)
@@ -78,17 +79,33 @@ def start_feed_load(
 
     def stage(draft: Draft, ready: DataFrame) -> None:
         batch_nos = announced(ready)
-        current = masters.as_of(product_updates.read(), batch_nos) if product_updates else masters
-        stage_transactions(draft, feed.read(batch_nos), current)
+        transactions = feed.read(batch_nos)
+        if product_updates is None:
+            stage_transactions(draft, transactions, masters)
+            return
+        master, updates = (
+            narrowed(rows, transactions, ("product_id",))
+            for rows in (masters.products, product_updates.read())
+        )
+        with cached(products_as_of(master, updates, batch_nos)) as products:
+            stage_transactions(draft, transactions, Masters(products, masters.customers))
 
     return publish_each_batch(announcements.stream(), root, schedule, stage)
 
 
 def start_enrichment(
-    transactions: DataFrame, masters: Masters, output: str, schedule: Schedule
+    transactions: DataFrame,
+    masters: Masters,
+    output: str,
+    schedule: Schedule,
+    typical: DataFrame | None = None,
 ) -> StreamingQuery:
     """Join a stream of transactions with both masters and append it to a Parquet folder.
 
     A stream-static join keeps no state, and the file sink stores each row once across restarts.
+    A stream cannot be searched for hot keys, so they are taken from ``typical``, a table of
+    earlier transactions. Any others are left to adaptive execution.
     """
-    return schedule.writer(enrich(transactions, masters)).format("parquet").start(output)
+    large = [key for key, table in masters.by_key().items() if not fits_broadcast(table)]
+    saltings = None if typical is None else plan_salting(typical, large)
+    return schedule.writer(enrich(transactions, masters, saltings)).format("parquet").start(output)

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.skew import Key, Salting
 from tillhouse.warehouse.masters import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, Masters
 
 
-def enrich(transactions: DataFrame, masters: Masters) -> DataFrame:
+def enrich(
+    transactions: DataFrame, masters: Masters, saltings: Mapping[Key, Salting] | None = None
+) -> DataFrame:
     """Each transaction that has both master rows, with their attributes. Works on streams too."""
-    tables = {masters.product_key: masters.products, "customer_id": masters.customers}
     attributes = [*PRODUCT_COLUMNS[1:], *CUSTOMER_COLUMNS[1:]]
-    return lookup(transactions, tables).select(*transactions.columns, *attributes)
+    matched = lookup(transactions, masters.by_key(), saltings=saltings)
+    return matched.select(*transactions.columns, *attributes)
 
 
 def unmatched(transactions: DataFrame, masters: Masters) -> DataFrame:

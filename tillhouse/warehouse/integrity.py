@@ -37,7 +37,7 @@ def order_id_clashes(transactions: DataFrame, facts: DataFrame) -> DataFrame:
     )
     stored = facts.select("order_id", F.lit(True).alias("already_loaded"))
     return (
-        lookup(per_order, {"order_id": stored}, "left", hot={})
+        lookup(per_order, {"order_id": stored}, "left", saltings={})
         .fillna(False, "already_loaded")
         .withColumn("refused", F.col("copies") - F.when(F.col("already_loaded"), 0).otherwise(1))
         .where(F.col("refused") > 0)

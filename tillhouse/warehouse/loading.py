@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.money import only_if, total
-from tillhouse.session import cached, run_together
-from tillhouse.sources.csv_files import parse_lines, read_lines
+from tillhouse.session import run_together
+from tillhouse.sources.csv_files import parse_lines, read_csv, read_lines
 from tillhouse.sources.published import Draft, Snapshot
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.dimensions import product_rows, time_rows
@@ -26,7 +27,7 @@ from tillhouse.warehouse.star import (
     TRANSACTION_REJECTS,
     create_warehouse,
 )
-from tillhouse.warehouse.validation import judge
+from tillhouse.warehouse.validation import judged
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,11 @@ def fact_rows(accepted: DataFrame) -> DataFrame:
     return parsed.select(*schemas.FACT_SALES.fieldNames(), DELIVERY)
 
 
-def store_accepted(draft: Draft, judged: DataFrame, masters: Masters) -> None:
+def _store(
+    draft: Draft, verdicts: DataFrame, masters: Masters, write_rejects: Callable[[], None]
+) -> None:
     """Upsert the dimension rows that the accepted transactions use, then append their facts."""
-    accepted = judged.where(F.col("reason").isNull())
+    accepted = verdicts.where(F.col("reason").isNull())
 
     def upsert_products() -> None:
         sold = accepted.groupBy("product_id").agg(F.max("batch_no").alias("batch_no"))
@@ -69,15 +72,20 @@ def store_accepted(draft: Draft, judged: DataFrame, masters: Masters) -> None:
         )
         draft.upsert(DAYS, time_rows(last_orders, ["batch_no"]), ["time_id"])
 
-    run_together(draft.base.spark, [upsert_products, upsert_customers, upsert_days])
+    run_together(draft.base.spark, [upsert_products, upsert_customers, upsert_days, write_rejects])
     draft.append(FACTS, fact_rows(accepted))
 
 
 def stage_transactions(draft: Draft, transactions: DataFrame, masters: Masters) -> None:
     """Judge the transactions and write each to the draft, as one fact or one reject."""
-    with cached(judge(transactions, masters, draft.base.read(FACTS))) as judged:
-        draft.append(TRANSACTION_REJECTS, transaction_rejects(judged))
-        store_accepted(draft, judged, masters)
+    with judged(transactions, masters, draft.read(FACTS)) as verdicts:
+
+        def write_rejects() -> None:
+            draft.append(TRANSACTION_REJECTS, transaction_rejects(verdicts))
+
+        # Counting also fills the cache, once, before the writers share it.
+        if verdicts.count():
+            _store(draft, verdicts, masters, write_rejects)
 
 
 def load_transactions(warehouse: Snapshot, transactions: DataFrame, masters: Masters) -> Snapshot:
@@ -90,8 +98,8 @@ def load_transactions(warehouse: Snapshot, transactions: DataFrame, masters: Mas
 def stage_csv_masters(draft: Draft, inputs: CsvInputs) -> Masters:
     """Read both master files once. Their refused lines replace those of an earlier reading."""
     spark = draft.base.spark
-    products = parse_lines(read_lines(spark, inputs.products), schemas.PRODUCT_MASTER)
-    customers = parse_lines(read_lines(spark, inputs.customers), schemas.CUSTOMER_MASTER)
+    products = read_csv(spark, inputs.products, schemas.PRODUCT_MASTER)
+    customers = read_csv(spark, inputs.customers, schemas.CUSTOMER_MASTER)
     masters = Masters.resolve(products, customers).frozen()
     refused_products = master_rejects(products, masters.products, "products")
     refused_customers = master_rejects(customers, masters.customers, "customers")
@@ -124,17 +132,14 @@ def retry_rejects(warehouse: Snapshot, masters: Masters, reason: str) -> DataFra
     waiting = rejects.where(F.col("reason") == reason).select(
         *schemas.TRANSACTION_FEED.fieldNames(), F.col("raw_row").alias("raw_line")
     )
-    judged = materialize(judge(waiting, masters, warehouse.read(FACTS)), "retried")
-    remaining = rejects.where(F.col("reason") != reason).unionByName(transaction_rejects(judged))
+    with judged(waiting, masters, warehouse.read(FACTS)) as verdicts:
+        retried = materialize(verdicts, "retried")
+    remaining = rejects.where(F.col("reason") != reason).unionByName(transaction_rejects(retried))
 
     draft = Draft(warehouse)
-    writes = [
-        lambda: draft.replace(TRANSACTION_REJECTS, remaining),
-        lambda: store_accepted(draft, judged, masters),
-    ]
-    run_together(warehouse.spark, writes)
+    _store(draft, retried, masters, lambda: draft.replace(TRANSACTION_REJECTS, remaining))
     draft.publish()
-    return judged
+    return retried
 
 
 def load_log(warehouse: Snapshot) -> DataFrame:

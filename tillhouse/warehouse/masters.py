@@ -6,7 +6,6 @@ nothing, because guessing which is right would book sales at the wrong price or
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -92,31 +91,16 @@ class Masters:
         dated = "batch_no" in self.products.columns
         return ("product_id", "batch_no") if dated else ("product_id",)
 
+    def by_key(self) -> dict[Key, DataFrame]:
+        """Both masters, each under the transaction columns that identify its rows."""
+        return {self.product_key: self.products, ("customer_id",): self.customers}
+
     def frozen(self) -> Masters:
         """The masters computed once, for a job that uses them many times or runs for long."""
         tables = {"products": self.products, "customers": self.customers}
         writes = [partial(materialize, rows, label) for label, rows in tables.items()]
         return Masters(*run_together(self.products.sparkSession, writes))
 
-    def as_of(self, updates: DataFrame, batch_nos: Sequence[int]) -> Masters:
-        """The masters as each of a few batches sees them.
-
-        A product's latest update up to the batch takes the place of its master row. If the rows
-        of that update differ, the product is unknown: an older row never stands in.
-        """
-        key = ["product_id", "batch_no"]
-        each_batch = F.explode(F.lit(list(batch_nos)))
-        applicable = (
-            product_deliveries(updates.where(F.col("batch_no") <= max(batch_nos)))
-            .withColumnRenamed("batch_no", "delivered")
-            .withColumn("batch_no", each_batch)
-            .where(F.col("delivered") <= F.col("batch_no"))
-        )
-        updated = last_per_key(applicable, key, ["delivered"]).drop("delivered")
-        untouched = self.products.withColumn("batch_no", each_batch).join(updated, key, "left_anti")
-        products = materialize(untouched.unionByName(_agreed(updated)), "products")
-        return dataclasses.replace(self, products=products)
-
 
 def product_deliveries(updates: DataFrame) -> DataFrame:
     """One row per product and batch, with ``agreed`` true if all its rows there are identical."""
@@ -135,6 +119,25 @@ def latest_products(updates: DataFrame) -> DataFrame:
     return _agreed(latest).select(*PRODUCT_COLUMNS)
 
 
+def products_as_of(usable: DataFrame, updates: DataFrame, batch_nos: Sequence[int]) -> DataFrame:
+    """The usable products as each of a few batches sees them, with that ``batch_no``.
+
+    A product's latest update up to the batch takes the place of its master row. If the rows of
+    that update differ, the product is unknown: an older row never stands in.
+    """
+    key = ["product_id", "batch_no"]
+    each_batch = F.explode(F.lit(list(batch_nos)))
+    applicable = (
+        product_deliveries(updates.where(F.col("batch_no") <= max(batch_nos)))
+        .withColumnRenamed("batch_no", "delivered")
+        .withColumn("batch_no", each_batch)
+        .where(F.col("delivered") <= F.col("batch_no"))
+    )
+    updated = last_per_key(applicable, key, ["delivered"]).drop("delivered")
+    untouched = usable.withColumn("batch_no", each_batch).join(updated, key, "left_anti")
+    return untouched.unionByName(_agreed(updated))
+
+
 def product_versions(master: DataFrame, updates: DataFrame) -> DataFrame:
     """Each product's history as a type 2 dimension, with batch numbers for time.
 

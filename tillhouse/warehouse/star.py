@@ -50,6 +50,14 @@ def create_warehouse(spark: SparkSession, root: str, replace: bool = False) -> S
     return draft.publish()
 
 
+def open_warehouse(spark: SparkSession, root: str) -> Snapshot:
+    """The latest version of an existing warehouse."""
+    warehouse = Snapshot.open(spark, root)
+    if FACTS not in warehouse.tables:
+        raise FileNotFoundError(f"There is no warehouse at {root}.")
+    return warehouse
+
+
 def clone_warehouse(spark: SparkSession, root: str, sources: Mapping[str, str]) -> Snapshot:
     """Create a warehouse that starts as a copy of existing Parquet tables, given by name.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sale_amount
 from tillhouse.functions.parsing import parse_integer, parse_order_date, parse_price
-from tillhouse.operators.dedup import flag_first
-from tillhouse.operators.lookup import lookup
-from tillhouse.operators.skew import find_hot_values
+from tillhouse.operators.dedup import first_flagged
+from tillhouse.operators.lookup import lookup, narrowed
+from tillhouse.operators.skew import ORIGIN, Key, plan_salting, with_origin
 from tillhouse.schemas import INT
 from tillhouse.warehouse.masters import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, Masters
 from tillhouse.warehouse.rules import first_broken_rule
@@ -25,7 +26,6 @@ _PRECEDENCE = ("batch_no", "order_ts", "time_id", "product_id", "customer_id", "
 _LAST_RESORT = ("raw_line", "order_date", "quantity")
 
 _ORDER = ("order_id",)
-_CUSTOMER = ("customer_id",)
 
 
 def with_parsed_values(transactions: DataFrame) -> DataFrame:
@@ -54,8 +54,9 @@ def outcome() -> Column:
     return F.coalesce("reason", F.lit("accepted")).alias("outcome")
 
 
-def judge(transactions: DataFrame, masters: Masters, facts: DataFrame) -> DataFrame:
-    """Every transaction with ``order_ts``, ``units``, ``sale`` and the ``reason`` to refuse it.
+@contextmanager
+def judged(transactions: DataFrame, masters: Masters, facts: DataFrame) -> Iterator[DataFrame]:
+    """Every transaction, cached for the block, with ``order_ts``, ``units``, ``sale``, ``reason``.
 
     An accepted row has a sale and no reason. Any other has the first reason that applies:
 
@@ -68,21 +69,47 @@ def judge(transactions: DataFrame, masters: Masters, facts: DataFrame) -> DataFr
     * ``duplicate_key``: the order is in ``facts``, or another acceptable row of it comes first.
 
     Master rows are checked once each, and only a price and two flags travel with a transaction.
-    With masters small enough to broadcast, the transactions are shuffled once, by order id.
+    With masters small enough to broadcast, the transactions are shuffled once: by order id, for
+    both the check against the facts and the one against each other.
     """
+    verdicts = _master_verdicts(masters)
+    saltings = plan_salting(transactions, [*verdicts, _ORDER])
+    by_order = saltings[_ORDER]
+    rows = with_origin(transactions) if by_order.hot else transactions
+    stored = narrowed(facts.select(*_ORDER, F.lit(True).alias("stored")), transactions, _ORDER)
+    matched = (
+        by_order.split(lookup(rows, verdicts, "left", saltings))
+        .repartition(*by_order.columns)
+        .join(by_order.replicate(stored), by_order.columns, "left")
+    )
+    screened = (
+        with_parsed_values(matched)
+        .withColumn("sale", sale_amount(F.col("price"), F.col("units")))
+        .withColumn("fault", _fault("malformed" in transactions.columns))
+        .drop("price", "product_fits", "customer_fits", "stored", ORIGIN)
+    )
+
+    # Rows without a fault sort first, so a faulty row never displaces a good copy of its order.
+    order = ["fault", *_PRECEDENCE, *(name for name in _LAST_RESORT if name in screened.columns)]
+    reason = F.coalesce("fault", F.when(~F.col("is_first"), "duplicate_key"))
+    results = [F.when(reason.isNull(), F.col("sale")).alias("sale"), reason.alias("reason")]
+    with first_flagged(screened, by_order, order) as ranked:
+        yield ranked.select(*transactions.columns, "order_ts", "units", *results)
+
+
+def _master_verdicts(masters: Masters) -> dict[Key, DataFrame]:
     products = masters.products.select(
         *masters.product_key,
         parse_price(F.col("product_price")).alias("price"),
         first_broken_rule(PRODUCT_COLUMNS).isNull().alias("product_fits"),
     )
     customers = masters.customers.select(
-        *_CUSTOMER, first_broken_rule(CUSTOMER_COLUMNS).isNull().alias("customer_fits")
+        "customer_id", first_broken_rule(CUSTOMER_COLUMNS).isNull().alias("customer_fits")
     )
-    stored = facts.select(*_ORDER, F.lit(True).alias("stored"))
-    tables = {masters.product_key: products, _CUSTOMER: customers, _ORDER: stored}
-    hot = find_hot_values(transactions, tables)
+    return {masters.product_key: products, ("customer_id",): customers}
+
 
-    malformed = F.col("malformed") if "malformed" in transactions.columns else F.lit(False)
+def _fault(from_lines: bool) -> Column:
     fits = F.col("product_fits") & F.col("customer_fits") & F.col("sale").isNotNull()
     unfit = (
         F.when(F.col("product_fits").isNull(), "unknown_product")
@@ -91,15 +118,5 @@ def judge(transactions: DataFrame, masters: Masters, facts: DataFrame) -> DataFr
         .when(~fits, "column_rule")
         .when(F.col("stored"), "duplicate_key")
     )
-    screened = (
-        lookup(with_parsed_values(transactions), tables, "left", hot)
-        .withColumn("sale", sale_amount(F.col("price"), F.col("units")))
-        .withColumn("fault", F.coalesce(F.when(malformed, "malformed_row"), unreadable(), unfit))
-    )
-
-    # Rows without a fault sort first, so a faulty row never displaces a good copy of its order.
-    order = ["fault", *_PRECEDENCE, *(name for name in _LAST_RESORT if name in screened.columns)]
-    reason = F.coalesce("fault", F.when(~F.col("is_first"), "duplicate_key"))
-    ranked = flag_first(screened, _ORDER, order, hot.get(_ORDER))
-    sale = F.when(reason.isNull(), F.col("sale")).alias("sale")
-    return ranked.select(*transactions.columns, "order_ts", "units", sale, reason.alias("reason"))
+    fault = F.coalesce(unreadable(), unfit)
+    return F.when(F.col("malformed"), "malformed_row").otherwise(fault) if from_lines else fault
