@@ -16,6 +16,7 @@ BIG_ID = 2**63 - 1
 IN_DAYLIGHT_SAVING_GAP = datetime(2019, 3, 10, 2, 30)
 
 NAMES = ["Crêpe", "CREPE", "crepe", "Crêpe ", "", 'The "Big", One', "back\\slash", "🧺" * 255, "ｚ"]
+GENDERS = ["F", "Male", "Male ", ""]
 GOOD_PRICES = ["20.00$", "$1,299.99", "1.005", "-5.00", "approx. 40", "0", "7.", "99999999.994"]
 BAD_PRICES = ["N/A", "1.2.3", "", None, "99999999.995", "999999999999.9999995"]
 GOOD_DATES = [
@@ -26,7 +27,13 @@ GOOD_DATES = [
     "2020-02-29 00:00:00, reprinted",
     "2000-01-01 00:00:00",
 ]
-BAD_DATES = ["2019-02-30 10:00:00", "2019-03-02 24:00:00", "2019-03-02", "2019-03-02T10:00:00", None]
+BAD_DATES = [
+    "2019-02-30 10:00:00",
+    "2019-03-02 24:00:00",
+    "2019-03-02",
+    "2019-03-02T10:00:00",
+    None,
+]
 GOOD_QUANTITIES = ["1", "1", "2", "3", "+3", " 07 ", "0", "-1", str(INT_MAX), str(-INT_MAX - 1)]
 BAD_QUANTITIES = ["7.0", "1e2", "1,000", "", None, str(INT_MAX + 1), "٣"]
 
@@ -68,7 +75,7 @@ def _with_repeats(rng, rows, remake):
 
 def _customer(rng, customer_id):
     name = _mostly(rng, ["A B", " padded ", "", "🧺" * 50, 'O"Hara, J.'], [None, "x" * 51])
-    return (customer_id, name, _mostly(rng, ["F", "Male", "Male ", ""], [None, "x" * 11]))
+    return (customer_id, name, _mostly(rng, GENDERS, [None, "x" * 11]))
 
 
 def _update(rng, product_id):
@@ -160,6 +167,6 @@ def tables(seed=7):
             (id_, rng.choice(NAMES), Decimal("2.50"), id_ % 3, "Acme", id_ % 4, f"Store {id_ % 3}")
             for id_ in (*range(1, 36), 45, 500)
         ],
-        "dim_customer": [(id_, "A B", rng.choice(["F", "Male", "Male ", ""])) for id_ in range(1, 26)],
+        "dim_customer": [(id_, "A B", rng.choice(GENDERS)) for id_ in range(1, 26)],
         "dim_time": [time_row(time_id, day) for time_id, day in enumerate(days, start=1)],
     }

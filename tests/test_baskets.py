@@ -11,6 +11,7 @@ import pytest
 
 from tests.support import frame, rows_of, run_sql
 from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
 from tillhouse.plans import copurchase
 from tillhouse.queries import analyses
 
@@ -41,9 +42,9 @@ def test_affinity(spark, ordinary_size, min_baskets):
     baskets = shopping()
     alone = {item: count for (item,), count in count_sets(baskets, 1).items()}
     expected = [
-        (a, b, both, alone[a], alone[b], both / alone[a], both * len(baskets) / (alone[a] * alone[b]))
-        for (a, b), both in sorted(count_sets(baskets, 2).items())
-        if both >= min_baskets
+        (a, b, n, alone[a], alone[b], n / alone[a], n * len(baskets) / (alone[a] * alone[b]))
+        for (a, b), n in sorted(count_sets(baskets, 2).items())
+        if n >= min_baskets
     ]
     found = copurchase.product_affinity(as_baskets(spark, baskets, ordinary_size), min_baskets)
     assert rows_of(found) == expected
@@ -104,7 +105,8 @@ def test_rank_query(spark, request, without_broadcast, data):
     data_dir = request.getfixturevalue(data)
     _, rows = run_sql(
         data_dir,
-        "SELECT list(product_id) FROM fact_sales WHERE quantity > 0 GROUP BY customer_id, order_date",
+        """SELECT list(product_id) FROM fact_sales WHERE quantity > 0
+           GROUP BY customer_id, order_date""",
     )
     baskets = [basket for (basket,) in rows]
     assert_ranks_solve_the_equation(analyses.copurchase_rank(spark, data_dir), baskets)
@@ -113,7 +115,7 @@ def test_rank_query(spark, request, without_broadcast, data):
 def test_two_giant_baskets_are_counted_without_listing_their_five_billion_pairs(spark):
     size = 100_000
     baskets = as_baskets(spark, [range(size), range(size), [1, 2], [2, -1]], 64)
-    assert rows_of(baskets.frequent_pairs(3)) == [(1, 2, 3)]
-    assert rows_of(baskets.frequent_sets(3, 3)) == [([1, 2], 3)]
+    assert rows_of(frequent_pairs(baskets, 3).select("item", "other", "together")) == [(1, 2, 3)]
+    assert rows_of(frequent_sets(baskets, 3, 3)) == [([1, 2], 3)]
     partners = copurchase.copurchase_rank(baskets).groupBy("partners").count()
     assert rows_of(partners) == [(1, 1), (size - 1, size - 1), (size, 1)]

@@ -26,7 +26,7 @@ def test_from_files_to_reports_and_hand_over(command, tmp_path):
     assert "|store_quarterly_sales|6|5472.96|" in summary
     summary = command("report", warehouse=warehouse, output=tmp_path / "reports", year=2021)
     assert "|store_quarter_revenue|1|60.00|" in summary
-    assert "|0|15|8|7|1|16|5472.96|" in command("log", warehouse=warehouse)
+    assert "|2|15|8|7|1|16|5472.96|" in command("log", warehouse=warehouse)
     assert command("check", warehouse=warehouse) == ""
 
     totals = "|fact_sales|8|1|8|5472.96|"

@@ -24,7 +24,8 @@ def apply(spark, function, values, kind="string"):
 
 
 def test_integers(spark):
-    cases = {"7": 7, "+7": 7, "07": 7, " 7 ": 7, "-3": -3, "0" * 40 + "1": 1, str(-(2**63)): -(2**63)}
+    cases = {"7": 7, "+7": 7, "07": 7, " 7 ": 7, "-3": -3}
+    cases |= {"0" * 40 + "1": 1, str(-(2**63)): -(2**63)}
     cases |= dict.fromkeys(["7.0", "1e2", "x", "", " ", None, "+-1", "7\n", "\t7", "٣", str(2**63)])
     assert apply(spark, parsing.parse_integer, cases) == cases
 

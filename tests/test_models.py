@@ -171,7 +171,8 @@ def ownership(data_dir, period):
 
 
 def test_recommendations_beat_popularity(spark, large_data):
-    (owned, buyers), (bought_later, _) = ownership(large_data, EARLIER), ownership(large_data, LATER)
+    owned, buyers = ownership(large_data, EARLIER)
+    bought_later, _ = ownership(large_data, LATER)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     popular_hits = 0
     for customer, products in owned.items():

@@ -77,7 +77,8 @@ def test_first_and_last_per_key(spark):
 def test_copies_agree_only_if_identical(spark):
     rows = [(1, None), (1, None), (2, None), (2, ""), (3, "a"), (3, "a "), (4, "a")]
     collapsed = collapse_copies(frame(spark, rows, "key int, value string"), ["key"])
-    assert rows_of(collapsed.select("key", "agreed")) == [(1, True), (2, False), (3, False), (4, True)]
+    verdicts = rows_of(collapsed.select("key", "agreed"))
+    assert verdicts == [(1, True), (2, False), (3, False), (4, True)]
 
 
 @pytest.mark.parametrize("salted", [False, True])
@@ -103,7 +104,8 @@ def test_running_totals(spark, count):
     amounts = [Decimal("5.00"), Decimal("9999999999999.99"), Decimal("-0.01")]
     rows = [(i, rng.choice([*amounts, Decimal(i)])) for i in range(count)]
     table = frame(spark, rows, "id int, amount decimal(15,2)")
-    found = with_running_totals(table, [F.desc("amount"), "id"], place=F.lit(1), sum=F.col("amount"))
+    order = [F.desc("amount"), "id"]
+    found = with_running_totals(table, order, place=F.lit(1), sum=F.col("amount"))
 
     rows.sort(key=lambda row: (-row[1], row[0]))
     sums = accumulate(amount for _, amount in rows)

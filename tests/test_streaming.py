@@ -138,7 +138,7 @@ def test_files_dropped_in_a_folder_are_loaded_once(spark, tmp_path, output, sche
     in_batch = load_csv(spark, files, str(tmp_path / "batch"))
     assert rows_of(Star.read(drain().read).wide()) == rows_of(Star.read(in_batch.read).wide())
 
-    write_text(tmp_path / "transactions" / "second.csv", shop.SECOND_DELIVERY)
+    write_text(tmp_path / "transactions" / "day=2" / "second.csv", shop.SECOND_DELIVERY)
     second = drain()
     assert (second.read(FACTS).count(), all_rejects(second).count()) == (9, 8)
 

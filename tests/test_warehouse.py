@@ -134,7 +134,8 @@ def test_which_copy_of_an_order_is_accepted(spark):
 
 def test_every_transaction_ends_as_one_fact_or_one_reject(spark, odd_data, loaded):
     new_facts = loaded.read(FACTS).count() - inputs.facts(spark, odd_data).count()
-    assert new_facts + loaded.read(TRANSACTION_REJECTS).count() == inputs.feed(spark, odd_data).count()
+    rejects = loaded.read(TRANSACTION_REJECTS).count()
+    assert new_facts + rejects == inputs.feed(spark, odd_data).count()
     assert loaded.read(FACTS).groupBy("order_id").count().where("count > 1").isEmpty()
 
 

@@ -36,6 +36,8 @@ _PATHS = {
     "announcements": "folder of announcements",
 }
 _CSV_INPUTS = ("transactions", "products", "customers")
+# The reasons for refusing a transaction that newer master data can remove.
+_CURABLE = ("unknown_product", "unknown_customer", "bad_price", "column_rule")
 
 
 def _inputs(args: Namespace) -> loading.CsvInputs:
@@ -76,9 +78,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     schedule = Schedule(args.progress, args.drain, args.interval)
     announcements = None
     if args.announcements:
-        announcements = Announcements(spark, args.announcements, args.max_deliveries)
+        announcements = Announcements(spark, args.announcements, args.deliveries_per_load)
     start_csv_load(
-        spark, _inputs(args), args.warehouse, schedule, announcements, args.max_files
+        spark, _inputs(args), args.warehouse, schedule, announcements, args.files_per_load
     ).awaitTermination()
 
 
@@ -178,11 +180,12 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--announcements", help="load whole deliveries, as announced here")
     options.add_argument("--drain", action="store_true", help="stop when the input is used up")
     options.add_argument("--interval", default=Schedule.interval, help="time between loads")
-    options.add_argument("--max-files", type=int, default=FILES_PER_BATCH, help="per load")
-    options.add_argument("--max-deliveries", type=int, default=DELIVERIES_PER_BATCH, help="per load")
+    options.add_argument("--files-per-load", type=int, default=FILES_PER_BATCH)
+    options.add_argument("--deliveries-per-load", type=int, default=DELIVERIES_PER_BATCH)
     add(announce, "announcements").add_argument("batch_no", type=int, nargs="+")
 
-    for options in add(report, "warehouse", "output"), add(run, *_CSV_INPUTS, "warehouse", "output"):
+    for command, paths in ((report, ()), (run, _CSV_INPUTS)):
+        options = add(command, *paths, "warehouse", "output")
         options.add_argument("--year", type=int, default=REPORT_YEAR)
     options = add(sql, "warehouse")
     options.add_argument("query")
@@ -190,7 +193,7 @@ def build_parser() -> ArgumentParser:
 
     add(log, "warehouse")
     options = add(retry, "products", "customers", "warehouse")
-    options.add_argument("--reason", default="unknown_product", help="which rejects to retry")
+    options.add_argument("--reason", choices=_CURABLE, default="unknown_product")
     add(check, "warehouse")
     add(repair, "products", "customers", "warehouse")
     add(refresh, "warehouse")

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
 from tillhouse.functions.money import only_if
-from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star, purchases
 
@@ -33,21 +32,21 @@ def forecast_month(star: Star, month: datetime.date = HELD_OUT_MONTH) -> DataFra
         .agg(F.sum("quantity").alias("units"))
     )
     daily = materialize(daily, "daily-units")
-    past = daily.where(day < first).withColumn("months_back", month_number(first) - month_number(day))
+    months_back = month_number(first) - month_number(day)
+    past = daily.where(day < first).withColumn("months_back", months_back)
 
     weekday_units = [F.sum(only_if(F.weekday(day) == index, "units")) for index in range(7)]
-    season, (opening_day, *weekdays) = run_together(
-        daily.sparkSession, [lambda: _season_factor(past), past.agg(F.min(day), *weekday_units).first]
-    )
+    opening_day, *weekdays = past.agg(F.min(day), *weekday_units).first()
     factors = [7 * part / sum(weekdays) for part in weekdays] if opening_day else [1.0] * 7
 
-    level_days = F.datediff(first, F.greatest(F.add_months(first, -11), F.lit(opening_day)))
-    last_month_days = F.datediff(first, F.add_months(first, -1))
+    def daily_mean_since(start: Column) -> Column:
+        return F.sum(only_if(day >= start, "units")) / F.datediff(first, start)
+
     stores = past.groupBy("store_id").agg(
-        (F.sum(only_if(F.col("months_back") <= 11, "units")) / level_days).alias("level"),
-        (F.sum(only_if(F.col("months_back") == 1, "units")) / last_month_days).alias("baseline_units"),
+        daily_mean_since(F.greatest(F.add_months(first, -11), F.lit(opening_day))).alias("level"),
+        daily_mean_since(F.add_months(first, -1)).alias("baseline_units"),
     )
-    forecast = F.col("level") * season * F.get(F.lit(factors), F.weekday(day))
+    forecast = F.col("level") * _season_factor(past) * F.get(F.lit(factors), F.weekday(day))
     return (
         stores.withColumn("sale_day", F.explode(F.sequence(first, F.last_day(first))))
         .join(daily, ["store_id", "sale_day"], "left")

@@ -7,9 +7,10 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.itemsets import frequent_pairs
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import top_per_group, with_running_totals
-from tillhouse.operators.skew import shuffle_partitions
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.operators.stacking import union_all
 from tillhouse.plans.copurchase import checkout_baskets
 from tillhouse.schemas import WALL_CLOCK
@@ -78,7 +79,7 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 def _rules(past: DataFrame) -> DataFrame:
     """For each product, those ``suggested`` by it and the ``confidence`` of that."""
-    pairs = checkout_baskets(past).counted_pairs(MIN_SHARED_BASKETS)
+    pairs = frequent_pairs(checkout_baskets(past), MIN_SHARED_BASKETS)
     directions = [
         F.struct(
             F.col(given).alias("product_id"),

@@ -46,12 +46,13 @@ def segment_customers(
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, predictionCol="segment")
+        return k_means.fit(points)
 
     models = run_together(spark, [partial(fit, seed) for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)
 
-    centres = [(segment, *map(float, centre)) for segment, centre in enumerate(best.clusterCenters())]
+    centres = [(at, *centre.tolist()) for at, centre in enumerate(best.clusterCenters())]
     scales = [(name, *pair) for name, pair in zip(FEATURES, scaling)]
     draft = Draft(Snapshot.open(spark, model_root))
     draft.replace(CENTRES, spark.createDataFrame(centres, _CENTRE_LAYOUT))

@@ -32,7 +32,8 @@ def asof_join(
     )
     moments = materialize(merged, "moments").withColumn("day", F.col(time).cast("date"))
 
-    earlier_days = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = Window.partitionBy(*key).orderBy("day")
+    earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         moments.groupBy(*key, "day")
         .agg(F.max("event").alias("event"))

@@ -1,9 +1,9 @@
-"""Exact co-occurrence counts over baskets of any size.
+"""Baskets of any size, in a form that co-occurrence can be counted from.
 
-Listing a basket's pairs costs the square of its size, so baskets are split in two. An ordinary
+Listing a basket's pairs costs the square of its size, so baskets are kept in two ways. An ordinary
 basket is one row with a short array, and costs a bounded amount per item. An oversized one, such
-as a stock transfer or all sales of a till whose clock stopped, stays one row per item. Each
-operator has an exact way to count it that does not list its pairs for their own sake.
+as a stock transfer or all sales of a till whose clock stopped, stays one row per item.
+``itemsets`` and ``basket_graph`` count those exactly, with as few of their pairs as they can.
 """
 
 from __future__ import annotations
@@ -15,16 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.skew import Key, shuffle_partitions
-from tillhouse.operators.stacking import union_all
-from tillhouse.session import run_together
+from tillhouse.operators.sizing import shuffle_partitions
+from tillhouse.operators.skew import Key
 from tillhouse.sources.scratch import materialize
 
 ORDINARY_SIZE = 64
 
-_PAIR = ("item", "other")
-
 
 @dataclass(frozen=True)
 class Baskets:
@@ -61,8 +57,9 @@ class Baskets:
 
     def count(self) -> int:
         """The number of baskets."""
-        oversized = 0 if self.oversized is None else self.oversized.select(*self.key).distinct().count()
-        return self.ordinary.count() + oversized
+        if self.oversized is None:
+            return self.ordinary.count()
+        return self.ordinary.count() + self.oversized.select(*self.key).distinct().count()
 
     def lines(self) -> DataFrame:
         """One row per basket and ``item``. Lines of ordinary baskets also carry ``items``."""
@@ -75,14 +72,6 @@ class Baskets:
         """The number of ``baskets`` that hold each ``item``."""
         return self.lines().groupBy("item").agg(F.count("*").alias("baskets"))
 
-    def companion_counts(self) -> DataFrame:
-        """Each ``item`` with its ``companions``, the other items summed over its baskets, if any."""
-        lines = self.ordinary.select(F.explode("items"), F.size("items") - 1).toDF("item", "value")
-        if self.oversized is not None:
-            ones = self.oversized.select("item", F.lit(1).alias("value")).distinct()
-            lines = lines.unionByName(self.oversized_neighbour_sums(ones))
-        return lines.where("value > 0").groupBy("item").agg(F.sum("value").alias("companions"))
-
     def ordinary_pairs(self) -> DataFrame:
         """In how many ordinary baskets each ``item`` is ``together`` with a higher ``other``."""
         later = F.slice("items", F.col("at") + 2, F.size("items"))
@@ -93,129 +82,15 @@ class Baskets:
             .agg(F.count("*").alias("together"))
         )
 
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Each ``item`` and higher ``other`` that are ``together`` in at least so many baskets.
-
-        A frequent pair must also share a basket that is not among either item's
-        ``min_baskets - 1`` largest (the prefix filter of set similarity joins). Those largest
-        baskets are therefore set aside, and only looked up for pairs that were found elsewhere.
-        """
-        found = self.ordinary_pairs()
-        if self.oversized is None:
-            return found.where(F.col("together") >= min_baskets)
-
-        def add_up(counted: DataFrame, *shared_baskets: DataFrame) -> DataFrame:
-            ones = [rows.select(*_PAIR, F.lit(1).alias("together")) for rows in shared_baskets]
-            return union_all([counted, *ones]).groupBy(*_PAIR).agg(F.sum("together").alias("together"))
-
-        line = [*self.key, "item"]
-        largest = top_per_group(self.oversized, ["item"], [F.desc("blocks"), *self.key], min_baskets - 1)
-        aside = materialize(largest.select(*line), "set-aside")
-        kept = materialize(self.oversized.join(aside, line, "left_anti"), "kept-lines")
-        found = materialize(add_up(found, self._meet(kept, kept).where("item < other")), "pairs")
-
-        def shared(side: str, opposite: str, lines: DataFrame) -> DataFrame:
-            probes = lookup(found, {side: aside.withColumnRenamed("item", side)})
-            holding = lines.select(*self.key, F.col("item").alias(opposite))
-            return lookup(probes, {(*self.key, opposite): holding}, "left_semi")
-
-        counts = add_up(found, shared("item", "other", self.oversized), shared("other", "item", kept))
-        return counts.where(F.col("together") >= min_baskets)
-
-    def counted_pairs(self, min_baskets: int) -> DataFrame:
-        """The frequent pairs with ``item_baskets`` and ``other_baskets``, each item's own count."""
-        pairs, counts = run_together(
-            self.ordinary.sparkSession,
-            [
-                lambda: materialize(self.frequent_pairs(min_baskets), "pairs"),
-                lambda: materialize(self.item_counts(), "item-counts"),
-            ],
-        )
-        return lookup(pairs, {side: counts.toDF(side, f"{side}_baskets") for side in _PAIR})
-
-    def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
-        """Each sorted ``itemset`` of 2 to ``max_size`` items that at least so many ``baskets`` hold.
-
-        Sets grow level by level, and only along frequent pairs that lead from a rarer item to a
-        more common one. Each set is thus reached once, and a best-seller has few ways to go on.
-        """
-        pairs = materialize(self.counted_pairs(min_baskets), "pairs")
-        rarer_first = F.col("item_baskets") <= F.col("other_baskets")
-        steps = pairs.select(
-            F.when(rarer_first, F.col("item")).otherwise(F.col("other")).alias("item"),
-            F.when(rarer_first, F.col("other")).otherwise(F.col("item")).alias("next"),
-        )
-
-        levels = [pairs.select(F.array("item", "other"), "together").toDF("itemset", "baskets")]
-        occurrences = self._grow(self.lines().withColumn("itemset", F.array("item")), steps)
-        for size in range(3, max_size + 1):
-            occurrences = self._grow(materialize(occurrences, "occurrences"), steps)
-            counted = occurrences.groupBy("itemset").agg(F.count("*").alias("baskets"))
-            frequent = counted.where(F.col("baskets") >= min_baskets)
-            if size < max_size:
-                frequent = materialize(frequent, "frequent-sets")
-                occurrences = lookup(occurrences, {"itemset": frequent}, "left_semi")
-            levels.append(frequent)
-        return union_all(levels).withColumn("itemset", F.sort_array("itemset"))
-
-    def partner_counts(self, neighbours: DataFrame) -> DataFrame:
-        """With how many ``partners`` each ``item`` shares a basket, for items that have any.
-
-        ``neighbours`` lists the pairs of the ordinary baskets in both directions. Items that lie
-        in exactly the same oversized baskets have the same partners there, so one of them stands
-        for all. They are recognised by a 128-bit digest of those baskets.
-        """
-        if self.oversized is None:
-            return neighbours.groupBy("item").agg(F.count("*").alias("partners"))
-
-        halves = [F.bit_xor(F.xxhash64(F.lit(seed), *self.key)) for seed in (0, 1)]
-        digests = self.oversized.groupBy("item").agg(F.array(*halves).alias("digest"))
-        digests = materialize(digests, "digests")
-        stand_ins = digests.groupBy("digest").agg(F.min("item").alias("item"))
-        met = self._meet(lookup(self.oversized, {"item": stand_ins}), self.oversized)
-        reach = materialize(met.select("digest", "other").distinct(), "reach")
-
-        reached = reach.groupBy("digest").agg((F.count("*") - 1).alias("partners"))
-        in_oversized = lookup(digests, {"digest": reached}).select("item", "partners")
-        tagged = lookup(neighbours, {"item": digests}, "left")
-        elsewhere = lookup(tagged, {("digest", "other"): reach}, "left_anti")
-        return (
-            in_oversized.unionByName(elsewhere.select("item", F.lit(1).alias("partners")))
-            .groupBy("item")
-            .agg(F.sum("partners").alias("partners"))
-            .where(F.col("partners") > 0)
-        )
-
-    def oversized_neighbour_sums(self, values: DataFrame) -> DataFrame:
-        """For each line of an oversized basket, the sum of ``value`` over the basket's other items.
+    def meet(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join some oversized lines to others of the same basket, whose item becomes ``other``.
 
-        That is the basket's total less the item's own value, so it needs no pairs.
+        The basket is cut into blocks, so that no task has to match all of it.
         """
-        lines = materialize(lookup(self.oversized, {"item": values}), "valued-lines")
-        totals = lines.groupBy(*self.key).agg(F.sum("value").alias("total"))
-        others = (F.col("total") - F.col("value")).alias("value")
-        return lookup(lines, {self.key: totals}).select("item", others)
-
-    def _meet(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Join oversized lines to the ``other`` items of their basket, one block at a time."""
-        block = [*self.key, "block"]
-        tasks = shuffle_partitions(left)
+        block, tasks = [*self.key, "block"], shuffle_partitions(left)
         own_block = F.pmod(F.hash("item"), "blocks").alias("block")
         others = right.select(*self.key, own_block, F.col("item").alias("other"))
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         # The output far exceeds the input, so the tasks are fixed and not sized by input bytes.
         spread = left.repartition(tasks, "item", *self.key).withColumn("block", every_block)
         return spread.repartition(tasks, *block).join(others.repartition(tasks, *block), block)
-
-    def _grow(self, occurrences: DataFrame, steps: DataFrame) -> DataFrame:
-        """Extend each occurrence of a set by every next item that its basket holds."""
-        longer = F.array_append("itemset", F.col("next")).alias("itemset")
-        tried = lookup(occurrences, {"item": steps}).select(
-            *self.key, "items", longer, F.col("next").alias("item")
-        )
-        held = tried.where(F.array_contains("items", F.col("item")))
-        if self.oversized is None:
-            return held
-        line = (*self.key, "item")
-        unsure = tried.where(F.col("items").isNull())
-        return held.unionByName(lookup(unsure, {line: self.oversized.select(*line)}, "left_semi"))

@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     while True:
         raised = lookup(links, {"low": lowest_neighbours(links, "low")}, "left")
-        raised = materialize(raised.select("high", F.coalesce("lowest", "low").alias("low")), "links")
+        raised = raised.select("high", F.coalesce("lowest", "low").alias("low"))
+        raised = materialize(raised, "links")
         lowered = lookup(raised, {"high": lowest_neighbours(raised, "high")}).select(
             F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low")
         )

@@ -8,17 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import (
-    ORIGIN,
-    SALT,
-    Key,
-    Salting,
-    estimated_bytes,
-    fits_broadcast,
-    plan_salting,
-    shuffle_partitions,
-    with_origin,
-)
+from tillhouse.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from tillhouse.operators.skew import ORIGIN, SALT, Key, Salting, plan_salting, with_origin
 from tillhouse.session import cached
 
 # A table this many times larger than the rows' keys is worth an extra pass over those keys.

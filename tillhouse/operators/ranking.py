@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.dedup import Order
-from tillhouse.operators.skew import shuffle_partitions
+from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 
@@ -42,8 +41,8 @@ def with_running_totals(rows: DataFrame, order: Order, **measures: Column) -> Da
 
     def running(name: str) -> Column:
         sums = (totals[index][name] if index in totals else 0 for index in range(ranges))
-        offsets = F.lit(json.dumps([str(offset) for offset in accumulate(sums, initial=0)]))
-        typed = F.from_json(offsets, "array<string>").cast(ArrayType(per_range.schema[name].dataType))
+        offsets = F.split(F.lit(",".join(map(str, accumulate(sums, initial=0)))), ",")
+        typed = offsets.cast(ArrayType(per_range.schema[name].dataType))
         return F.get(typed, F.col("_range")) + F.sum(measures[name]).over(so_far)
 
     return cut.withColumns({name: running(name) for name in measures}).drop("_range")

@@ -1,4 +1,4 @@
-"""Measure tables and find hot keys, so that operators can choose how to shuffle."""
+"""Find the hot values of a key, and spread them over many tasks."""
 
 from __future__ import annotations
 
@@ -8,29 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import fits_broadcast, shuffle_partitions
+from tillhouse.operators.sketches import frequent_values
+
 Key = tuple[str, ...]
 
 SALT = "_salt"
 ORIGIN = "_origin"
 
-_CANDIDATES = 1_000
-_SKETCH_SIZE = 20_000
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a table's size. It runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions the table's session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Values in less than this share of the rows are left to Spark's adaptive skew handling.
+_SMALLEST_HOT_SHARE = 0.001
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
@@ -92,12 +79,10 @@ def plan_salting(rows: DataFrame, keys: Iterable[Key]) -> dict[Key, Salting]:
     keys = list(keys)
     if not keys or rows.isStreaming or fits_broadcast(rows):
         return {key: Salting(key) for key in keys}
-    sizes = F.lit(_CANDIDATES), F.lit(_SKETCH_SIZE)
-    sketches = [F.call_function("approx_top_k", _fingerprint(key), *sizes) for key in keys]
-    row_count, *frequent = rows.agg(F.count("*"), *sketches).first()
     ways = shuffle_partitions(rows)
-    fair_share = max(row_count / ways, 1)
+    share = max(1 / ways, _SMALLEST_HOT_SHARE)
+    hot = frequent_values(rows, [_fingerprint(key) for key in keys], share).collect()
     return {
-        key: Salting(key, [value for value, count in values if count > fair_share], ways)
-        for key, values in zip(keys, frequent)
+        key: Salting(key, sorted(row.value for row in hot if row.position == position), ways)
+        for position, key in enumerate(keys)
     }

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.basket_graph import rank_items
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.graph import connected_components, page_rank
-from tillhouse.operators.lookup import lookup, repeated_lookup
+from tillhouse.operators.graph import connected_components
+from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import purchases
 
@@ -20,7 +22,7 @@ def checkout_baskets(facts: DataFrame) -> Baskets:
 def product_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_baskets``, with confidence and lift."""
     together, baskets_a, baskets_b = map(F.col, ("together", "item_baskets", "other_baskets"))
-    return baskets.counted_pairs(min_baskets).select(
+    return frequent_pairs(baskets, min_baskets).select(
         F.col("item").alias("product_a"),
         F.col("other").alias("product_b"),
         together,
@@ -37,11 +39,9 @@ def frequent_product_sets(
     """The sets of ``min_size`` to ``max_size`` products that at least ``min_baskets`` contain."""
     if not 2 <= min_size <= max_size:
         raise ValueError("Set sizes must satisfy 2 <= min_size <= max_size.")
-    return (
-        baskets.frequent_sets(min_baskets, max_size)
-        .select(F.col("itemset").alias("product_ids"), F.size("itemset").alias("set_size"), "baskets")
-        .where(F.col("set_size") >= min_size)
-    )
+    size = F.size("itemset")
+    found = frequent_sets(baskets, min_baskets, max_size).where(size >= min_size)
+    return found.select(F.col("itemset").alias("product_ids"), size.alias("set_size"), "baskets")
 
 
 def copurchase_groups(baskets: Baskets, min_baskets: int = 3, min_percent: int = 2) -> DataFrame:
@@ -49,9 +49,9 @@ def copurchase_groups(baskets: Baskets, min_baskets: int = 3, min_percent: int =
 
     Two products are linked if they share ``min_baskets`` that are ``min_percent`` of each one's.
     """
-    larger = F.greatest("item_baskets", "other_baskets")
-    strong = baskets.counted_pairs(min_baskets).where(F.col("together") * 100 >= larger * min_percent)
-    links = materialize(strong.select("item", "other"), "links")
+    strong = F.col("together") * 100 >= F.greatest("item_baskets", "other_baskets") * min_percent
+    links = frequent_pairs(baskets, min_baskets).where(strong).select("item", "other")
+    links = materialize(links, "links")
     ends = links.select(F.explode(F.array("item", "other")).alias("product_id"))
     members = (
         connected_components(links)
@@ -60,27 +60,10 @@ def copurchase_groups(baskets: Baskets, min_baskets: int = 3, min_percent: int =
     )
     members = materialize(members, "groups")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(members, {"group_id": sizes}).select("product_id", "group_id", "group_size", "links")
+    sized = lookup(members, {"group_id": sizes})
+    return sized.select("product_id", "group_id", "group_size", "links")
 
 
 def copurchase_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each product's PageRank, where the weight of two products is their shared baskets."""
-    both_ways = F.array(
-        F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    )
-    neighbours = baskets.ordinary_pairs().select(F.inline(both_ways), "together")
-    neighbours = materialize(neighbours, "neighbours")
-
-    with repeated_lookup(neighbours, "other") as attach:
-
-        def gather(values: DataFrame) -> DataFrame:
-            weighted = (F.col("together") * F.col("value")).alias("value")
-            inflow = attach(values.toDF("other", "value")).select("item", weighted)
-            if baskets.oversized is not None:
-                inflow = inflow.unionByName(baskets.oversized_neighbour_sums(values.toDF("item", "value")))
-            return inflow.toDF("node", "value")
-
-        strengths = materialize(baskets.companion_counts().toDF("node", "strength"), "strengths")
-        scores = page_rank(strengths, gather, damping, tolerance)
-    partners = baskets.partner_counts(neighbours).toDF("product_id", "partners")
-    return partners.join(scores.toDF("product_id", "score"), "product_id")
+    return rank_items(baskets, damping, tolerance).withColumnRenamed("item", "product_id")

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sketches import for_sketching, frequent_values
 from tillhouse.warehouse.star import Star
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 _REACH_PRECISION = 14
 # Quantiles are off by at most 1/2000 of the rows in rank.
 _QUANTILE_ACCURACY = 2_000
-# A frequent-items sketch that tracks m values is off by at most 3.5/m of the rows.
-_FREQUENT_ITEMS_ERROR = 3.5
 
 
 def reach_summaries(star: Star) -> DataFrame:
     """Per store and month, the number of orders and a HyperLogLog sketch of their customers."""
     return (
-        star.orders(["store_id"], year="cal_year", month="cal_month")
+        for_sketching(star.orders(["store_id"], year="cal_year", month="cal_month"))
         .groupBy("store_id", "year", "month")
         .agg(
             F.count("*").alias("orders"),
@@ -42,7 +40,7 @@ def sale_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99)) -> DataFr
     """Percentiles of order value per store and year. Each is a value that occurs in its group."""
     quantiles = F.percentile_approx("sale", [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return (
-        star.orders(["store_id"], year="cal_year")
+        for_sketching(star.orders(["store_id"], year="cal_year"))
         .groupBy("store_id", "year")
         .agg(F.count("*").alias("orders"), quantiles.alias("quantiles"))
         .withColumns({f"p{p}": F.col("quantiles")[index] for index, p in enumerate(percents)})
@@ -56,19 +54,6 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.002) ->
     Every value in at least ``share`` of the rows is reported, and none in fewer than half of that.
     Nulls are not reported.
     """
-    error, cut_off = share / 4, share * 3 / 4
-    sizes = F.lit(math.ceil(2 / share)), F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / error))
-    sketches = [
-        F.struct(
-            F.lit(name).alias("key_name"),
-            F.call_function("approx_top_k", F.col(name), *sizes).alias("top"),
-        )
-        for name in columns
-    ]
-    return (
-        rows.agg(F.array(*sketches).alias("sketches"), F.count("*").alias("total_rows"))
-        .select(F.inline("sketches"), "total_rows")
-        .select("key_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
-        .where(F.col("key_value").isNotNull())
-        .where(F.col("estimated_rows") >= F.col("total_rows") * cut_off)
-    )
+    key_name = F.get(F.lit(list(columns)), F.col("position")).alias("key_name")
+    found = frequent_values(rows, [F.col(name) for name in columns], share).dropna(subset="value")
+    return found.select(key_name, F.col("value").alias("key_value"), "estimated_rows", "total_rows")

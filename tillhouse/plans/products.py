@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.operators.ranking import top_per_group, with_running_totals
-from tillhouse.schemas import MONEY_TOTAL
 from tillhouse.warehouse.star import Star, purchases
 
 # The shares of revenue, in percent, that classes A, and A and B together, reach.

@@ -27,10 +27,11 @@ def refresh_quarterly_totals(warehouse: Snapshot) -> Snapshot:
     Groups left without facts are removed.
     """
     star, draft = Star.read(warehouse.read), Draft(warehouse)
-    if QUARTERLY_TOTALS not in warehouse.progress:
+    summed_version = warehouse.progress.get(QUARTERLY_TOTALS)
+    if summed_version is None:
         totals = store_quarter_totals(star)
     else:
-        earlier = Snapshot.open(warehouse.spark, warehouse.root, warehouse.progress[QUARTERLY_TOTALS])
+        earlier = Snapshot.open(warehouse.spark, warehouse.root, summed_version)
         totals = (
             union_all([warehouse.read(QUARTERLY_TOTALS), *_adjustments(earlier, warehouse)])
             .groupBy(*STORE_QUARTER)

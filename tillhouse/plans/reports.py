@@ -86,7 +86,7 @@ def revenue_rollup(star: Star) -> DataFrame:
 
 
 def half_year_product_sales(star: Star) -> DataFrame:
-    """Revenue and quantity per product name for each half of the year and both, all years pooled."""
+    """Revenue and quantity per product name for each half-year and for both, all years pooled."""
     first_half = F.col("first_half")
     return (
         star.sales(["product_name"], first_half=F.month("orderdate").between(1, 6))

@@ -17,7 +17,7 @@ from tillhouse.queries.common_sql import (
     timestamp,
 )
 
-_SCANNED = "* EXCLUDE (malformed, raw_line), CASE WHEN malformed THEN raw_line END AS malformed_line"
+_SCANNED = "* EXCLUDE (malformed, raw_line), if(malformed, raw_line, NULL) AS malformed_line"
 _JOINED_FIELDS = """concat(
     order_id, ',', order_date, ',', product_id, ',', quantity, ',', customer_id, ',', time_id)"""
 _BAD_NUMBER = f"""(order_id IS NULL OR product_id IS NULL OR customer_id IS NULL

@@ -106,7 +106,7 @@ def judged(
     product_key: str = "product_id",
     last_resort: str = "order_date, quantity",
 ) -> str:
-    """SQL for transactions with their master attributes, parsed values, ``sale`` and ``outcome``."""
+    """SQL for transactions with master attributes, parsed values, ``sale`` and ``outcome``."""
     return f"""(
         SELECT *, coalesce(fault, CASE WHEN row_number() OVER (
                 PARTITION BY order_id, fault

@@ -81,7 +81,8 @@ def stream_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             raise
     start(schedule).awaitTermination()
     star = Star.read(_stored(spark, start(schedule), before.root).read)
-    return star.wide("left").select(*star.facts.columns, "product_price", "customer_name", "orderdate")
+    attributes = ["product_price", "customer_name", "orderdate"]
+    return star.wide("left").select(*star.facts.columns, *attributes)
 
 
 def stream_load_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

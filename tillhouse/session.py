@@ -23,11 +23,17 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Settings that only take effect when the session starts. Both cut the fixed cost of a micro-batch.
+START_UP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, wherever the deployment has not chosen its own."""
-    spark = SparkSession.builder.appName("tillhouse").config(map=dict(settings or {})).getOrCreate()
+    at_start_up = {**START_UP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("tillhouse").config(map=at_start_up).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

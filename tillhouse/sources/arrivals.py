@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -27,9 +28,16 @@ def stream_files(
     file_format: str = "parquet",
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The files of a folder as a stream, oldest first and a bounded number per micro-batch."""
+    """The files below a folder as a stream, oldest first and a bounded number per micro-batch.
+
+    Subfolders ``batch_no=N`` fill that column if the schema has it, and otherwise mean nothing.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).load(folder)
+    return reader.options(
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=_ANY_AGE,
+        recursiveFileLookup="batch_no" not in schema.fieldNames(),
+    ).load(folder)
 
 
 @dataclass(frozen=True)
@@ -74,10 +82,13 @@ class Announcements:
 
     def announce(self, batch_nos: Iterable[int]) -> None:
         """Declare deliveries complete, after all their files are written. Repeating is harmless."""
+        stamp = 0
         for number in sorted(batch_nos):
             path = f"{self.folder}/{number:010d}.json"
             if not files.exists(self.spark, path):
-                files.write_new(self.spark, path, json.dumps({"batch_no": number}))
+                # A file stream goes by modification time, so no two may have the same.
+                stamp = max(time.time_ns() // 1_000_000, stamp + 1)
+                files.write_new(self.spark, path, json.dumps({"batch_no": number}), stamp)
 
     def stream(self) -> DataFrame:
         """The announced numbers in the order announced, at most ``per_batch`` at a time."""

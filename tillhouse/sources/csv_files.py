@@ -40,10 +40,8 @@ def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         }
     )
     plain_fits = F.size(plain).eqNullSafe(len(names))
-    texts = [
-        F.nullif(F.when(plain_fits, F.get(plain, at)).otherwise(quoted[name]), F.lit("")).alias(name)
-        for at, name in enumerate(names)
-    ]
+    fields = (F.when(plain_fits, plain[at]).otherwise(quoted[n]) for at, n in enumerate(names))
+    texts = [F.nullif(field, F.lit("")).alias(name) for field, name in zip(fields, names)]
     return split.select(*texts, (~plain_fits & quoted.isNull()).alias("malformed"), *lines.columns)
 
 

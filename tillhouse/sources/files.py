@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import time
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -57,12 +56,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_new(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all, and never replace an existing one.
-
-    The file is stamped to the millisecond, because file streams take files in the order of their
-    modification times and some file systems keep a coarser clock.
-    """
+def write_new(spark: SparkSession, path: str, text: str, modified_ms: int | None = None) -> None:
+    """Create a small file that appears whole or not at all, and never replace an existing one."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
@@ -72,6 +67,7 @@ def write_new(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    system.setTimes(hidden, time.time_ns() // 1_000_000, -1)
+    if modified_ms is not None:
+        system.setTimes(hidden, modified_ms, -1)
     if system.exists(location) or not system.rename(hidden, location):
         raise FileExistsError(path)

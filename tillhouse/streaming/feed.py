@@ -94,8 +94,8 @@ def start_product_wait(
         batch_nos = announced(ready)
         updates = as_known(usable_deliveries(product_updates.read(batch_nos)), F.col("batch_no"))
         first = first_per_key(updates, ["product_id"], ["known_from"])
-        learned = lookup(first, {"product_id": draft.read(KNOWN_PRODUCTS)}, "left_anti", saltings={})
-        draft.append(KNOWN_PRODUCTS, learned)
+        known_before = {"product_id": draft.read(KNOWN_PRODUCTS)}
+        draft.append(KNOWN_PRODUCTS, lookup(first, known_before, "left_anti", saltings={}))
 
         known = {"product_id": draft.read(KNOWN_PRODUCTS)}
         held = draft.read(WAITING).unionByName(feed.read(batch_nos).dropna(subset="product_id"))
@@ -112,7 +112,8 @@ def start_product_wait(
 
     start_up = _create(feed, output, KNOWN_PRODUCTS, WAITING, RELEASED)
     if not start_up.tables[KNOWN_PRODUCTS].folders:
-        start_up.append(KNOWN_PRODUCTS, as_known(usable_rows(product_master), F.lit(None).cast(INT)))
+        from_the_start = F.lit(None).cast(INT)
+        start_up.append(KNOWN_PRODUCTS, as_known(usable_rows(product_master), from_the_start))
         start_up.publish()
     return publish_each_batch(announcements.stream(), output, schedule, stage)
 
@@ -129,12 +130,12 @@ def start_lateness_monitor(
         second = to_seconds(parse_order_date(F.col("order_date"))).alias("second")
         with cached(feed.read(announced(ready)).select("batch_no", second)) as times:
             per_delivery = times.groupBy("batch_no").agg(F.max("second")).dropna().collect()
-            newest_before = F.lit(draft.progress.get(_NEWEST_ORDER)).cast("long")
+            mark = F.lit(draft.progress.get(_NEWEST_ORDER)).cast("long")
             for batch_no, newest in sorted(per_delivery):
                 newest = max(newest, draft.progress.get(_NEWEST_ORDER, newest))
-                newest_before = F.when(F.col("batch_no") > batch_no, newest).otherwise(newest_before)
+                mark = F.when(F.col("batch_no") > batch_no, newest).otherwise(mark)
                 draft.progress[_NEWEST_ORDER] = newest
-            draft.append(LATENESS, _lateness(times.withColumn("newest_before", newest_before)))
+            draft.append(LATENESS, _lateness(times.withColumn("newest_before", mark)))
 
     _create(feed, output, LATENESS)
     return publish_each_batch(announcements.stream(), output, schedule, stage)

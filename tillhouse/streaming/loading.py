@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.lookup import narrowed
-from tillhouse.operators.skew import fits_broadcast, plan_salting
+from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.skew import plan_salting
 from tillhouse.session import cached
 from tillhouse.sources.arrivals import (
     FILES_PER_BATCH,

@@ -19,7 +19,7 @@ from tillhouse.warehouse.star import CUSTOMERS, DAYS, FOREIGN_KEYS, PRODUCTS, St
 
 
 def order_id_clashes(transactions: DataFrame, facts: DataFrame) -> DataFrame:
-    """The incoming order ids that come twice or are stored already, and how many rows that costs."""
+    """The incoming order ids that come twice or are stored already, and the rows they cost."""
     per_version = transactions.dropna(subset="order_id").groupBy(*TRANSACTIONS.fieldNames())
     per_order = (
         per_version.agg(
@@ -53,7 +53,8 @@ def broken_references(star: Star) -> DataFrame:
 
     def missing_ids(key: str) -> DataFrame:
         dimension = FOREIGN_KEYS[key]
-        missing = star.facts.select(key).distinct().join(star.by_name()[dimension], key, "left_anti")
+        used = star.facts.select(key).distinct()
+        missing = used.join(star.by_name()[dimension], key, "left_anti")
         found = F.struct(F.lit(dimension).alias("dimension"), F.col(key).alias("missing_id"))
         return materialize(missing, "missing-ids").select(key, found.alias(dimension))
 

@@ -34,7 +34,8 @@ from tillhouse.warehouse.validation import judged
 class CsvInputs:
     """Where the three CSV inputs lie, each a file or a folder.
 
-    Transactions may be split into subfolders ``batch_no=N``, one per delivery.
+    Transactions may be split into subfolders ``batch_no=N``, one per delivery. Otherwise each load
+    is one delivery, numbered like the version of the warehouse that it publishes.
     """
 
     transactions: str
@@ -107,7 +108,7 @@ def stage_csv_masters(draft: Draft, inputs: CsvInputs) -> Masters:
     return masters
 
 
-def csv_transactions(lines: DataFrame, default_batch_no: int = 0) -> DataFrame:
+def csv_transactions(lines: DataFrame, default_batch_no: int) -> DataFrame:
     """Lines of transaction files as transactions, which are in one batch unless they say more."""
     if "batch_no" not in lines.columns:
         lines = lines.withColumn("batch_no", F.lit(default_batch_no))
@@ -118,7 +119,8 @@ def load_csv(spark: SparkSession, inputs: CsvInputs, root: str) -> Snapshot:
     """Backfill: load the three CSV inputs in one step, creating the warehouse if need be."""
     draft = Draft(create_warehouse(spark, root))
     masters = stage_csv_masters(draft, inputs)
-    stage_transactions(draft, csv_transactions(read_lines(spark, inputs.transactions)), masters)
+    lines = read_lines(spark, inputs.transactions)
+    stage_transactions(draft, csv_transactions(lines, default_batch_no=draft.version), masters)
     return draft.publish()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.skew import fits_broadcast
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.operators.stacking import union_all
 from tillhouse.sources.published import Draft, Snapshot, Table, create_tables
 
