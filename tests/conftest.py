@@ -12,13 +12,19 @@ from tillhouse.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def scratch(tmp_path_factory):
+    return tmp_path_factory.mktemp("scratch")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, scratch):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.checkpoint.dir": str(scratch),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder),
             "spark.ui.enabled": "false",

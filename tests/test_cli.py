@@ -8,6 +8,7 @@ from tests import shop
 from tests.support import write_text
 from tillhouse.cli import main
 from tillhouse.queries import inputs
+from tillhouse.sources.jdbc import Database
 
 
 @pytest.fixture
@@ -62,6 +63,17 @@ def test_streaming_announced_deliveries(command, tmp_path):
         assert total in shown
 
 
+def test_a_stream_passes_its_loads_on_to_a_database(spark, command, tmp_path):
+    files, url = vars(shop.write_inputs(tmp_path)), "jdbc:derby:memory:followed;create=true"
+    folders = {name: tmp_path / name for name in ("warehouse", "progress")}
+    settings = write_text(tmp_path / "db.ini", f"[jdbc]\nurl = {url}\n")
+    command("stream", "--drain", **files, **folders)
+    write_text(tmp_path / "transactions" / "second.csv", shop.SECOND_DELIVERY)
+    command("stream", "--drain", **files, **folders, settings=settings)
+    orders = Database(spark, url).read("fact_sales").select("order_id").collect()
+    assert sorted(order_id for (order_id,) in orders) == [*range(1, 9), 15]
+
+
 def test_check_fails_until_the_gap_is_repaired(spark, command, odd_data, tmp_path):
     files, warehouse = shop.write_inputs(tmp_path), inputs.warehouse_copy(spark, odd_data).root
     assert "dim_time" in command("check", warehouse=warehouse, status=1)

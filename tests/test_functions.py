@@ -124,3 +124,25 @@ def test_a_time_in_the_daylight_saving_gap_is_left_alone(spark):
     assert of_moment(dates.timestamp_text) == "2019-03-10 02:30:00"
     assert of_moment(dates.to_seconds) == (moment - datetime(1970, 1, 1)) // timedelta(seconds=1)
     assert of_moment(lambda at: dates.from_seconds(dates.to_seconds(at))) == IN_DAYLIGHT_SAVING_GAP
+
+
+CENTS = st.integers(-(10**15) + 1, 10**15 - 1) | st.sampled_from([999_999, 10**6, -(10**6), -1])
+
+
+@A_FEW_LARGE_EXAMPLES
+@given(st.lists(st.lists(st.none() | CENTS, min_size=1), min_size=20))
+def test_totals_are_exact_for_small_large_negative_and_missing_amounts(spark, groups):
+    rows = [
+        (group, None if cents is None else Decimal(cents).scaleb(-2))
+        for group, amounts in enumerate(groups)
+        for cents in amounts
+    ]
+    table = support.frame(spark, rows, "id int, amount decimal(15,2)").groupBy("id")
+    assert support.rows_of(table.agg(money.total("amount"))) == support.rows_of(table.sum("amount"))
+
+
+def test_a_total_is_summed_as_longs_but_may_outgrow_one(spark):
+    sales = spark.range(100_000).selectExpr("cast(9999999999999.99 - id AS decimal(15,2)) AS sale")
+    summed = sales.agg(money.total("sale"))
+    assert "partial_sum(UnscaledValue(" in support.physical_plan(summed)
+    assert summed.first()[0] == Decimal("9999999999999.99") * 100_000 - sum(range(100_000))

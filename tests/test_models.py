@@ -77,6 +77,13 @@ def test_identical_customers_share_one_segment(spark, tmp_path):
     assert rows_of(found.drop("customer_id").distinct()) == [(0, 1, 1, 0)]
 
 
+def test_fewer_kinds_of_customers_than_segments_get_one_each(spark, tmp_path):
+    rows = [fact(i, "2019-01-01", customer=i, quantity=1 + i % 3) for i in range(20)]
+    found = segments.segment_customers(frame(spark, rows, FACT_SALES), str(tmp_path))
+    kinds = found.select("units", "segment").distinct().collect()
+    assert len(kinds) == len({kind.segment for kind in kinds}) == 3
+
+
 def test_the_forecast_beats_last_months_mean(spark, large_data):
     rows = modelling.store_demand_forecast(spark, large_data).collect()
     forecast_error = sum((row.forecast_units - row.actual_units) ** 2 for row in rows)

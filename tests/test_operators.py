@@ -11,9 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, in_any_order, physical_plan, rows_of, settings
-from tillhouse.operators.dedup import collapse_copies, first_flagged, first_per_key, last_per_key
+from tillhouse.operators.dedup import (
+    collapse_copies,
+    first_per_key,
+    flag_first_in_parts,
+    last_per_key,
+    settle_first,
+)
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, narrowed
 from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.operators.skew import Salting, plan_salting
 from tillhouse.sources.scratch import materialize
@@ -67,6 +73,24 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark):
     assert "LeftSemi, BuildRight" in plan
 
 
+def test_an_old_id_in_a_large_batch_does_not_bring_back_all_history(spark):
+    history = materialize(spark.range(1_000_000).withColumn("stored", F.lit(True)), "history")
+    batch = materialize(spark.range(999_990, 1_030_000).union(spark.range(-1, 1)), "batch")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert narrowed(history, batch, ("id",)).count() < 2_500
+        found = rows_of(lookup(batch, {"id": history}))
+    assert found == [(id_, True) for id_ in (0, *range(999_990, 1_000_000))]
+
+
+def test_rows_are_sorted_only_for_a_table_too_large_to_hash(spark, without_broadcast):
+    def plan(table_rows):
+        rows, table = spark.range(10**12), spark.range(table_rows)
+        return physical_plan(lookup(rows, {"id": table}, saltings={}))
+
+    assert "ShuffledHashJoin" in plan(10**6)
+    assert "SortMergeJoin" in plan(10**12)
+
+
 def test_first_and_last_per_key(spark):
     rows = [(1, 2, "b"), (1, None, "n"), (1, 3, None), (None, 1, "x")]
     table = frame(spark, rows, "key int, at int, value string")
@@ -82,14 +106,17 @@ def test_copies_agree_only_if_identical(spark):
 
 
 @pytest.mark.parametrize("salted", [False, True])
-def test_exactly_one_row_per_key_is_first_even_among_copies(spark, without_broadcast, salted):
+def test_exactly_one_row_per_key_is_first_even_among_copies(
+    spark, without_broadcast, tmp_path, salted
+):
     rows = skewed(spark).select("key", (F.col("id") < 9_000).cast("int").alias("cost"))
     salting = plan_salting(rows, [("key",)])[("key",)] if salted else Salting(("key",))
     assert len(salting.hot) == (2 if salted else 0)
-    with first_flagged(salting.split(rows), salting, ["cost"]) as flagged:
-        assert rows_of(flagged.drop("is_first")) == rows_of(rows)
-        firsts = flagged.where("is_first").drop("is_first")
-        assert rows_of(firsts) == rows_of(rows.groupBy("key").min("cost"))
+    in_parts = flag_first_in_parts(salting.split(rows), salting, ["cost"])
+    flagged = settle_first(in_parts, salting, ["cost"], str(tmp_path))
+    assert rows_of(flagged.drop("is_first")) == rows_of(rows)
+    firsts = flagged.where("is_first").drop("is_first")
+    assert rows_of(firsts) == rows_of(rows.groupBy("key").min("cost"))
 
 
 def test_top_per_group_limits_before_the_shuffle(spark):

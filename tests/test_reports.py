@@ -115,3 +115,9 @@ def test_facts_are_summed_before_they_meet_a_large_dimension(spark, small_data,
     plan = physical_plan(reports.supplier_contribution(inputs.star(spark, small_data)))
     assert "Broadcast" not in plan
     assert re.search(r"keys=\[product_id#\d+L\], functions=\[partial_sum\(quantity", plan)
+
+
+def test_the_year_reaches_the_scan_of_a_large_fact_table(spark, small_data, without_broadcast):
+    star = inputs.star(spark, small_data)
+    assert "In(time_id" in physical_plan(reports.store_quarter_revenue(star))
+    assert reports.store_quarter_revenue(star, year=1900).collect() == []

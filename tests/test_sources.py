@@ -1,28 +1,22 @@
-"""CSV files, published tables, scratch space and databases. Broken lines are made up."""
+"""CSV files, published tables and scratch space. Broken lines are made up."""
 
 from __future__ import annotations
 
 import csv
 import io
 import random
-from datetime import datetime
-from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.support import frame, in_any_order, rows_of, write_parquet, write_text
-from tillhouse.queries import inputs
 from tillhouse.schemas import CUSTOMER_MASTER, ID, TEXT, layout
 from tillhouse.sources.arrivals import Deliveries
 from tillhouse.sources.compaction import compact, unused_folders
 from tillhouse.sources.csv_files import scan_csv
-from tillhouse.sources.jdbc import Database
 from tillhouse.sources.published import Draft, Snapshot
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.warehouse.export import dump, export_to_database
+from tillhouse.sources.scratch import scratch_folder, temporary_folder
 
 PAIRS = layout(id=ID, value=TEXT)
 
@@ -151,35 +145,11 @@ def test_only_a_local_session_may_lack_the_shared_folder():
         scratch_folder(session_on("yarn", {}), "x")
 
 
-def assert_same_star(copy, original):
-    for name, rows in original.by_name().items():
-        assert copy.by_name()[name].dtypes == rows.dtypes
-        assert rows_of(copy.by_name()[name]) == rows_of(rows)
-
-
-def in_memory_database(tmp_path):
-    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
-
-
-def test_dump_round_trip(spark, odd_data, tmp_path):
-    star = inputs.star(spark, odd_data)
-    assert_same_star(dump(star, str(tmp_path)), star)
-
-
-def test_database_round_trip_replaces_an_earlier_export(spark, odd_data, small_data, tmp_path):
-    database, star = in_memory_database(tmp_path), inputs.star(spark, odd_data)
-    export_to_database(inputs.star(spark, small_data), database)
-    assert_same_star(export_to_database(star, database), star)
-
-
-def test_rows_doubled_by_a_retried_task_are_exported_again(spark, tmp_path, monkeypatch):
-    rows = [(1, datetime(2019, 1, 1), Decimal("0.50")), (2, datetime(2019, 1, 2), Decimal("-1"))]
-    write, modes = DataFrameWriter.jdbc, iter([["overwrite", "append"], ["overwrite"]])
-
-    def write_twice_at_first(writer, url, table, _mode, properties):
-        for mode in next(modes):
-            write(writer, url, table, mode, properties)
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
-    table = frame(spark, rows, "id bigint, sold timestamp_ntz, sale decimal(15,2)")
-    assert rows_of(in_memory_database(tmp_path).replace_table("sales", table)) == rows
+def test_a_temporary_folder_goes_even_after_a_failure_and_takes_nothing_else(spark, scratch):
+    write_text(scratch / "someone-elses.txt", "x")
+    before = set(scratch.iterdir())
+    with pytest.raises(KeyError), temporary_folder(spark) as folder:
+        write_text(Path(folder) / "rows" / "part", "x")
+        assert set(scratch.iterdir()) > before
+        raise KeyError
+    assert set(scratch.iterdir()) == before

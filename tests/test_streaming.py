@@ -175,14 +175,14 @@ def test_transactions_keep_waiting_across_a_crash(spark, odd_data, deliveries, o
         return feed.start_product_wait(deliveries, updates, announcements, master, output, paced)
 
     run_until_it_crashes(start(dataclasses.replace(schedule, after_publish=crash)))
-    assert not Snapshot.open(spark, output).read(feed.WAITING).isEmpty()
+    assert not feed.still_waiting(Snapshot.open(spark, output)).isEmpty()
     start(schedule).awaitTermination()
 
     stored = Snapshot.open(spark, output)
     columns, expected = run_sql(odd_data, streams_sql.STREAM_WAIT_FOR_PRODUCT)
     released = [row for row in expected if row[3] != "pending"]
     assert_same_rows(stored.read(feed.RELEASED).select(*columns).collect(), released)
-    assert stored.read(feed.WAITING).count() == len(expected) - len(released)
+    assert feed.still_waiting(stored).count() == len(expected) - len(released)
 
 
 def arrive(folder, table, parts):

@@ -30,7 +30,7 @@ from tillhouse.warehouse.star import (
     create_warehouse,
     open_warehouse,
 )
-from tillhouse.warehouse.validation import judged
+from tillhouse.warehouse.validation import judge
 
 
 def contents(warehouse):
@@ -112,7 +112,7 @@ def test_master_lines_are_compared_with_their_ids_as_integers(spark, tmp_path):
     assert contents(warehouse)[CUSTOMERS] == [(100, "Customer A", "Female")]
 
 
-def test_which_copy_of_an_order_is_accepted(spark):
+def test_which_copy_of_an_order_is_accepted(spark, tmp_path):
     masters = Masters.resolve(
         frame(spark, [(1, "P", "2", 1, "S", 1, "T")], schemas.PRODUCT_MASTER),
         frame(spark, [(1, "C", "F"), (2, "x" * 51, "F")], schemas.CUSTOMER_MASTER),
@@ -127,8 +127,8 @@ def test_which_copy_of_an_order_is_accepted(spark):
         ((2, "2020-9-1 0:0:0", 1, "9", 1, 1, 1), "duplicate_key"),
     ]
     feed = frame(spark, [row for row, _ in cases], schemas.TRANSACTION_FEED)
-    with judged(feed, masters, frame(spark, [], schemas.FACT_SALES)) as verdicts:
-        found = rows_of(verdicts.select(*feed.columns, "reason"))
+    verdicts = judge(feed, masters, frame(spark, [], schemas.FACT_SALES), str(tmp_path))
+    found = rows_of(verdicts.select(*feed.columns, "reason"))
     assert found == in_any_order((*row, reason) for row, reason in cases)
 
 
@@ -139,6 +139,15 @@ def test_every_transaction_ends_as_one_fact_or_one_reject(spark, odd_data, loade
     assert loaded.read(FACTS).groupBy("order_id").count().where("count > 1").isEmpty()
 
 
+def test_a_load_leaves_scratch_space_as_it_found_it(spark, odd_data, without_broadcast, scratch):
+    warehouse = inputs.warehouse_copy(spark, odd_data)
+    feed, masters = inputs.feed(spark, odd_data), inputs.masters(spark, odd_data)
+    before = set(scratch.iterdir())
+    loaded = loading.load_transactions(warehouse, feed, masters)
+    assert set(scratch.iterdir()) == before
+    assert loaded.read(FACTS).count() > warehouse.read(FACTS).count()
+
+
 def test_every_transaction_is_enriched_or_unmatched(spark, odd_data):
     feed, masters = inputs.feed(spark, odd_data), inputs.masters(spark, odd_data)
     unmatched = enrichment.unmatched(feed, masters)

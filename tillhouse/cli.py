@@ -34,6 +34,7 @@ _PATHS = {
     "output": "folder for the results",
     "progress": "folder in which the stream keeps its progress",
     "announcements": "folder of announcements",
+    "settings": "INI file with a database's url, user etc. in the section [jdbc]",
 }
 _CSV_INPUTS = ("transactions", "products", "customers")
 # The reasons for refusing a transaction that newer master data can remove.
@@ -53,6 +54,15 @@ def _star(spark: SparkSession, args: Namespace) -> Star:
     return Star.read(open_warehouse(spark, args.warehouse).read)
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    settings = configparser.ConfigParser(interpolation=None)
+    settings.optionxform = str
+    with open(args.settings, encoding="utf-8") as file:
+        settings.read_file(file)
+    options = dict(settings["jdbc"])
+    return Database(spark, options.pop("url"), options, args.connections)
+
+
 def _show(summary: DataFrame) -> None:
     summary.show(truncate=False)
 
@@ -74,8 +84,16 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Load transaction CSV files as they arrive."""
-    schedule = Schedule(args.progress, args.drain, args.interval)
+    """Load transaction CSV files as they arrive, and pass each load on to a database if asked."""
+
+    def pass_on(warehouse: Snapshot, _number: int) -> None:
+        export.sync_database(warehouse, _database(spark, args))
+
+    after_publish = pass_on if args.settings else None
+    schedule = Schedule(args.progress, args.drain, args.interval, after_publish=after_publish)
+    if args.settings:
+        # The last run may have stopped between storing a load and passing it on.
+        export.sync_database(create_warehouse(spark, args.warehouse), _database(spark, args))
     announcements = None
     if args.announcements:
         announcements = Announcements(spark, args.announcements, args.deliveries_per_load)
@@ -151,14 +169,10 @@ def dump(spark: SparkSession, args: Namespace) -> None:
 
 
 def jdbc(spark: SparkSession, args: Namespace) -> None:
-    """Export the four tables to a database."""
-    settings = configparser.ConfigParser(interpolation=None)
-    settings.optionxform = str
-    with open(args.settings, encoding="utf-8") as file:
-        settings.read_file(file)
-    options = dict(settings["jdbc"])
-    database = Database(options.pop("url"), options, args.connections)
-    _show(export.control_totals(export.export_to_database(_star(spark, args), database)))
+    """Bring a database's copy of the four tables up to date, and show their control totals."""
+    warehouse = open_warehouse(spark, args.warehouse)
+    export.sync_database(warehouse, _database(spark, args), args.afresh)
+    _show(export.control_totals(Star.read(warehouse.read)))
 
 
 def build_parser() -> ArgumentParser:
@@ -182,6 +196,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--interval", default=Schedule.interval, help="time between loads")
     options.add_argument("--files-per-load", type=int, default=FILES_PER_BATCH)
     options.add_argument("--deliveries-per-load", type=int, default=DELIVERIES_PER_BATCH)
+    options.add_argument("--settings", help=_PATHS["settings"])
+    options.add_argument("--connections", type=int, default=Database.connections)
     add(announce, "announcements").add_argument("batch_no", type=int, nargs="+")
 
     for command, paths in ((report, ()), (run, _CSV_INPUTS)):
@@ -199,8 +215,8 @@ def build_parser() -> ArgumentParser:
     add(refresh, "warehouse")
     add(compact, "warehouse")
     add(dump, "warehouse", "output")
-    options = add(jdbc, "warehouse")
-    options.add_argument("--settings", required=True, help="INI file with url, user etc. in [jdbc]")
+    options = add(jdbc, "warehouse", "settings")
+    options.add_argument("--afresh", action="store_true", help="export everything again")
     options.add_argument("--connections", type=int, default=Database.connections)
     return parser
 

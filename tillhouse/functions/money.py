@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import MONEY_TOTAL, SALE, STORED_PRICE
 
+# The widest decimal that Spark sums as a long. That sum has room for 10^12 amounts below _STEP.
+_NARROW = "decimal(8, 2)"
+_STEP = 10_000
+
 
 def stored_price(working_price: Column) -> Column:
     """The price as the product dimension holds it; null if it is too large."""
@@ -18,9 +22,16 @@ def sale_amount(working_price: Column, quantity: Column) -> Column:
     return (working_price * quantity).try_cast(SALE)
 
 
-def total(amount: Column | str) -> Column:
-    """The exact sum of an amount."""
-    return F.sum(amount).cast(MONEY_TOTAL)
+def total(amount: str) -> Column:
+    """The exact sum of a column or SQL expression with two decimals.
+
+    A plain sum would allocate a big decimal for every row, which takes as long as the rest of a
+    report. So each amount is split into whole steps and a remainder, and both add up as longs.
+    """
+    small = f"abs({amount}) < {_STEP}"
+    steps = f"sum(if({small}, 0, ({amount}) div {_STEP}))"
+    remainder = f"sum(cast(if({small}, {amount}, ({amount}) % {_STEP}) AS {_NARROW}))"
+    return F.expr(f"cast({steps} AS decimal(19)) * {_STEP} + {remainder}").cast(MONEY_TOTAL)
 
 
 def only_if(condition: Column, measure: str) -> Column:

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tillhouse.plans.customers import purchase_profiles
-from tillhouse.schemas import INT, TEXT, layout
 from tillhouse.session import run_together
 from tillhouse.sources.published import Draft, Snapshot
+from tillhouse.sources.scratch import materialize
 
 FEATURES = ("recency_days", "checkouts", "units")
 CENTRES = "segment_centres"
 SCALING = "segment_scaling"
 
-_CENTRE_LAYOUT = layout(segment=INT, **dict.fromkeys(FEATURES, DoubleType()))
-_SCALING_LAYOUT = layout(feature=TEXT, log_mean=DoubleType(), log_deviation=DoubleType())
+
+def _few_rows(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+    """Rows from literals. ``createDataFrame`` would start Python workers on the executors."""
+    literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(literals))
 
 
 def segment_customers(
@@ -29,7 +32,9 @@ def segment_customers(
     """Each buyer's features and ``segment``. The centres and scaling are stored at ``model_root``.
 
     The features have long tails, so each becomes ``ln(1 + x)``, scaled to mean 0 and variance 1.
-    k-means can settle in a poor local optimum; the best of a few seeded starts is kept.
+    They are small whole numbers, so most customers of a large chain share their point with others,
+    and k-means runs on the distinct points with weights. It can settle in a poor local optimum;
+    the best of a few seeded starts is kept.
     """
     spark = facts.sparkSession
     profiles = purchase_profiles(facts).select("customer_id", *FEATURES)
@@ -43,11 +48,14 @@ def segment_customers(
         (log - mean) / deviation if deviation else F.lit(0.0)
         for log, (mean, deviation) in zip(logs, scaling)
     ]
-    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
+    features = array_to_vector(F.array(*scaled))
+    points = materialize(profiles.groupBy(*FEATURES).count(), "points")
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, predictionCol="segment")
-        return k_means.fit(points)
+        # The block solver would fail if there were fewer distinct points than segments.
+        k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, solver="row")
+        k_means.setWeightCol("count").setPredictionCol("segment")
+        return k_means.fit(points.withColumn("features", features))
 
     models = run_together(spark, [partial(fit, seed) for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -55,7 +63,7 @@ def segment_customers(
     centres = [(at, *centre.tolist()) for at, centre in enumerate(best.clusterCenters())]
     scales = [(name, *pair) for name, pair in zip(FEATURES, scaling)]
     draft = Draft(Snapshot.open(spark, model_root))
-    draft.replace(CENTRES, spark.createDataFrame(centres, _CENTRE_LAYOUT))
-    draft.replace(SCALING, spark.createDataFrame(scales, _SCALING_LAYOUT))
+    draft.replace(CENTRES, _few_rows(spark, centres).toDF("segment", *FEATURES))
+    draft.replace(SCALING, _few_rows(spark, scales).toDF("feature", "log_mean", "log_deviation"))
     draft.publish()
-    return best.transform(points).drop("features")
+    return best.transform(profiles.withColumn("features", features)).drop("features")

@@ -16,21 +16,27 @@ def asof_join(
 ) -> DataFrame:
     """Each probe with ``match``: its key's latest event that is not after it, or null.
 
-    ``match`` is a struct of the event's ``time`` and ``values``. Among events at the same moment
-    the highest ``values`` win. Keys and times must not be null.
+    ``match`` is a struct of the event's ``time`` and ``values``. The first of the ``values``
+    identifies an event, and the highest wins among events at the same moment. It, the keys and
+    the times must not be null.
 
     Probes and events are never paired. They are merged into one row per key and moment, and the
     latest event is carried forward in two steps: within each day, and from day to day. No window
     holds more than a key's moments of one day, or one row per day.
     """
+    # Stored, the probes have a known size. If they are few, most events are dropped unshuffled.
+    probes, event_id = materialize(probes, "probes"), values[0]
     relevant = lookup(events, {tuple(key): probes.select(*key).distinct()}, "left_semi")
-    timeline = relevant.select(*key, time, F.struct(time, *values).alias("event")).unionByName(
+    timeline = relevant.select(*key, time, *values).unionByName(
         probes.select(*key, time, F.lit(True).alias("probed")), allowMissingColumns=True
     )
     merged = timeline.groupBy(*key, time).agg(
-        F.max("event").alias("event"), F.max("probed").alias("probed")
+        *(F.max_by(name, event_id).alias(name) for name in values), F.max("probed").alias("probed")
+    )
+    event = F.when(F.col(event_id).isNotNull(), F.struct(time, *values))
+    moments = materialize(merged, "moments").withColumns(
+        {"event": event, "day": F.col(time).cast("date")}
     )
-    moments = materialize(merged, "moments").withColumn("day", F.col(time).cast("date"))
 
     days = Window.partitionBy(*key).orderBy("day")
     earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)

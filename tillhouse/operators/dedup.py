@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import SALT, Salting
-from tillhouse.session import cached
+from tillhouse.sources.scratch import write_and_read
 
 Order = Sequence[Column | str]
 
@@ -50,24 +49,28 @@ def collapse_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return bounds.select(*key, "low.*", (F.col("low") == F.col("high")).alias("agreed"))
 
 
-@contextmanager
-def first_flagged(rows: DataFrame, salting: Salting, order: Order) -> Iterator[DataFrame]:
-    """All rows, cached for the block, with ``is_first`` true for each key's lowest in ``order``.
+def flag_first_in_parts(rows: DataFrame, salting: Salting, order: Order) -> DataFrame:
+    """All rows, with ``is_first`` true for the lowest in ``order`` of each part of each key.
 
     Exactly one row is first even among identical ones. The rows must have been split by
-    ``salting``. A hot key is then ranked in parts, and the best of the parts' winners keeps its
-    flag. Only those winners are shuffled a second time.
+    ``salting``, so only a hot key has several parts. :func:`settle_first` picks among those.
     """
-    key, is_first = salting.key, F.col("is_first")
     place = F.row_number().over(Window.partitionBy(*salting.columns).orderBy(*order))
-    with cached(rows.withColumn("is_first", place == 1)) as ranked:
-        if not salting.hot:
-            yield ranked
-            return
-        best = first_per_key(ranked.where(salting.is_hot() & is_first), key, [*order, SALT])
-        best = best.select(F.struct(*key).alias("_key"), F.col(SALT).alias("_best"))
-        # One row per hot value, and a salting has a bounded number of those.
-        with cached(best):
-            joined = ranked.join(F.broadcast(best), F.struct(*key) == F.col("_key"), "left")
-            won = is_first & (F.col(SALT) == F.coalesce("_best", SALT))
-            yield joined.withColumn("is_first", won).drop("_key", "_best", SALT)
+    return rows.withColumn("is_first", place == 1)
+
+
+def settle_first(flagged: DataFrame, salting: Salting, order: Order, folder: str) -> DataFrame:
+    """Store flagged rows below ``folder``, and read them with ``is_first`` true once per key.
+
+    The best of a hot key's first rows keeps its flag. Only those few are shuffled a second time.
+    """
+    rows = write_and_read(flagged, f"{folder}/rows")
+    if not salting.hot:
+        return rows
+    key, is_first = F.struct(*salting.key), F.col("is_first")
+    best = first_per_key(rows.where(salting.is_hot() & is_first), salting.key, [*order, SALT])
+    best = write_and_read(best.select(key, SALT).toDF("_key", "_best"), f"{folder}/best")
+    # One row per hot value, and a salting has a bounded number of those.
+    joined = rows.join(F.broadcast(best), key == F.col("_key"), "left")
+    won = is_first & (F.col(SALT) == F.coalesce("_best", SALT))
+    return joined.withColumn("is_first", won).drop("_key", "_best", SALT)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 _MAX_RANK_STEPS = 200
+_RANK_STATE = ("strength", "score", "residual", "direction")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,37 +59,50 @@ def page_rank(
     given as ``gather``, which takes a ``value`` per node and returns rows of ``node`` and ``value``
     that add up to the weighted sum of each node's neighbours' values.
 
-    An undirected graph has real eigenvalues, so Chebyshev acceleration applies: with the default
-    damping the error shrinks by 0.56 per step where plain iteration promises 0.85. The loop ends
-    once the residual proves every score to be within ``tolerance`` of the exact one, relatively.
+    On an undirected graph the equation is symmetric once nodes are weighted by one over their
+    strength, so conjugate gradients solve it, in far fewer passes over the edges than plain
+    iteration. The loop ends once the residual proves every score to be within ``tolerance`` of
+    the exact one, relatively.
     """
     nodes, weight = strengths.agg(F.count("*"), F.sum("strength")).first()
     if not nodes:
         return strengths.select("node", F.lit(0.0).alias("score"))
 
-    score, previous, residual = F.col("score"), F.col("previous"), F.col("residual")
-    floor, stationary = (1 - damping) / nodes, F.col("strength") / weight
-    start = floor + damping * stationary
-    state = strengths.select("node", "strength", start.alias("score"), start.alias("previous"))
-
-    # If every |residual| <= r * (floor + blend * stationary), then every error is at most
-    # r * (exact score + blend * stationary / (1 - damping)).
-    blend = (1 - damping) / 2
-    r = F.max(F.abs(residual) / (floor + blend * stationary))
-    lift = F.max(stationary / F.greatest(score / (1 + tolerance), F.lit(floor)))
-    error_bound = r * (1 + blend * lift / (1 - damping))
-    momentum = 1.0
-    for step in range(_MAX_RANK_STEPS):
-        inflow = gather(state.select("node", (score / F.col("strength")).alias("value")))
+    strength, score, residual, direction, image = map(F.col, (*_RANK_STATE, "image"))
+    floor, stationary = (1 - damping) / nodes, strength / weight
+
+    def with_image(state: DataFrame) -> DataFrame:
+        """Store the state with ``image``, the left side of the equation for its direction."""
+        inflow = gather(state.select("node", (direction / strength).alias("value")))
         merged = state.unionByName(inflow, allowMissingColumns=True).groupBy("node")
-        measured = merged.agg(
-            *(F.max(name).alias(name) for name in ("strength", "score", "previous")),
-            (floor + damping * F.sum("value") - F.max(score)).alias("residual"),
+        kept = [F.max(name).alias(name) for name in _RANK_STATE]
+        left_side = F.max(direction) - damping * F.sum("value")
+        return materialize(merged.agg(*kept, left_side.alias("image")), "ranks")
+
+    # The first move goes from nothing to a guess that adds up to 1. Later moves keep that sum.
+    guess = floor + damping * stationary
+    state = strengths.withColumns(dict(score=F.lit(0.0), residual=F.lit(floor), direction=guess))
+    measures = F.sum(residual * residual / strength), _error_bound(floor, stationary, damping)
+    norm = None
+    for _ in range(_MAX_RANK_STEPS):
+        state = with_image(state)
+        length = norm / state.agg(F.sum(direction * image / strength)).first()[0] if norm else 1.0
+        state = state.withColumns(
+            {"score": score + length * direction, "residual": residual - length * image}
         )
-        measured = materialize(measured, "ranks")
-        if measured.agg(error_bound).first()[0] <= tolerance:
-            return measured.select("node", "score")
-        moved = previous + momentum * (score + residual - previous)
-        state = measured.select("node", "strength", moved.alias("score"), score.alias("previous"))
-        momentum = 1 / (1 - damping**2 * (momentum if step else 2) / 4)
+        new_norm, error = state.agg(*measures).first()
+        if error * (1 + tolerance) <= tolerance:
+            return state.select("node", "score")
+        kept_share = new_norm / norm if norm else 0.0
+        state, norm = state.withColumn("direction", residual + kept_share * direction), new_norm
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")
+
+
+def _error_bound(floor: float, stationary: Column, damping: float) -> Column:
+    """The most by which any score can be off, as a share of the larger of it and the exact one.
+
+    If every residual is at most ``r * (floor + stationary * (1 - damping) / 2)`` in size, then
+    every error is at most ``r * (exact score + stationary / 2)``.
+    """
+    r = F.max(F.abs("residual") / (floor + stationary * ((1 - damping) / 2)))
+    return r * (1 + F.max(stationary / F.greatest("score", F.lit(floor))) / 2)

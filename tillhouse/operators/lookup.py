@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 from tillhouse.operators.skew import ORIGIN, SALT, Key, Salting, plan_salting, with_origin
 from tillhouse.session import cached
+from tillhouse.sources.scratch import materialize
 
 # A table this many times larger than the rows' keys is worth an extra pass over those keys.
 _MUCH_LARGER = 8
+# Ids that differ only in so many low bits form a block.
+_BLOCK_BITS = 10
+# The most of a table, as stored, that one task may have to hold in a hash table.
+_HASHED_BYTES_PER_TASK = 16 * 1024 * 1024
+
+
+def large_keys(tables: Mapping[Key, DataFrame]) -> list[Key]:
+    """The keys of the tables that are too large to broadcast, so that rows are shuffled by them."""
+    return [key for key, table in tables.items() if not fits_broadcast(table)]
 
 
 def lookup(
@@ -34,24 +44,28 @@ def lookup(
       ``saltings`` is given; pass an empty one for rows that are unique by key.
     """
     keyed = {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
-    large = [key for key, table in keyed.items() if not fits_broadcast(table)]
+    large = large_keys(keyed)
     saltings = plan_salting(rows, large) if saltings is None else saltings
     salted = [key for key in large if key in saltings and saltings[key].hot]
 
     joined = with_origin(rows) if len(salted) > 1 else rows
     for key, table in keyed.items():
-        table = narrowed(table, rows, key)
-        if key in salted:
-            joined = _salted_join(joined, table, saltings[key], how)
+        if key in large:
+            table = narrowed(table, rows, key)
+            joined = _shuffled_join(joined, table, saltings.get(key, Salting(key)), how)
         else:
             joined = joined.join(table, list(key), how)
     return joined if ORIGIN in rows.columns else joined.drop(ORIGIN)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, salting: Salting, how: str) -> DataFrame:
-    if rows.select(*salting.key).dtypes != table.select(*salting.key).dtypes:
+def _shuffled_join(rows: DataFrame, table: DataFrame, salting: Salting, how: str) -> DataFrame:
+    """A hash join, which spares sorting the rows, wherever a task's part of the table is small."""
+    if salting.hot and rows.select(*salting.key).dtypes != table.select(*salting.key).dtypes:
         raise TypeError(f"Both sides of a salted join need the same types for {salting.key}.")
-    return salting.split(rows).join(salting.replicate(table), salting.columns, how).drop(SALT)
+    replicated = salting.replicate(table)
+    if estimated_bytes(table) <= _HASHED_BYTES_PER_TASK * shuffle_partitions(table):
+        replicated = replicated.hint("shuffle_hash")
+    return salting.split(rows).join(replicated, salting.columns, how).drop(SALT)
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
@@ -61,13 +75,27 @@ def narrowed(table: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
     wanted = rows.select(*key)
     if estimated_bytes(table) < _MUCH_LARGER * estimated_bytes(wanted):
         return table
-    if wanted.dtypes[0][1] == "bigint":
+    is_id = wanted.dtypes[0][1] == "bigint"
+    if is_id:
         # Ids mostly rise with time, so a range lets the scan skip whole files of old ones.
         low, high = wanted.agg(F.min(key[0]), F.max(key[0])).first()
         table = table.where(F.col(key[0]).between(F.lit(low), F.lit(high)))
     if fits_broadcast(wanted):
-        table = table.join(wanted.distinct(), list(key), "left_semi")
-    return table
+        return table.join(wanted.distinct(), list(key), "left_semi")
+    return _in_same_blocks(table, wanted, key[0]) if is_id else table
+
+
+def _in_same_blocks(table: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id lies near a wanted one, or all rows if the wanted ids are too scattered.
+
+    One old order that is sent again stretches a day's id range over all history. Blocks of ids
+    are not fooled by it, and even a day too large to broadcast fills few of them.
+    """
+    block = F.shiftright(id_column, _BLOCK_BITS)
+    blocks = materialize(wanted.select(block.alias("_block")).distinct(), "id-blocks")
+    if not fits_broadcast(blocks):
+        return table
+    return table.join(blocks, block == F.col("_block"), "left_semi")
 
 
 @contextmanager

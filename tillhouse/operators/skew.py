@@ -49,7 +49,7 @@ class Salting:
 
     def is_hot(self) -> Column:
         """True for rows with a hot value."""
-        return _fingerprint(self.key).isin(*self.hot)
+        return _fingerprint(self.key).isin(*self.hot) if self.hot else F.lit(False)
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Add the salt.

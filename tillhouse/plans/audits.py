@@ -11,15 +11,15 @@ from tillhouse.warehouse.star import Star
 
 def price_drift(star: Star) -> DataFrame:
     """Revenue as booked against revenue at today's prices, per store and supplier."""
-    current = F.col("quantity") * F.col("product_price")
     return (
         star.orders(["store_id", "supplier_id", "product_price"])
+        .withColumn("value", F.col("quantity") * F.col("product_price"))
         .groupBy("store_id", "supplier_id")
         .agg(
             F.count("*").alias("orders"),
-            F.count_if(F.col("sale") != current).alias("drifted_orders"),
+            F.count_if(F.col("sale") != F.col("value")).alias("drifted_orders"),
             total("sale").alias("booked_sales"),
-            total(current).alias("current_value"),
+            total("value").alias("current_value"),
         )
         .withColumn("drift", F.col("current_value") - F.col("booked_sales"))
     )

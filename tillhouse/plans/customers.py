@@ -29,7 +29,7 @@ def gender_sales_cube(star: Star) -> DataFrame:
     per_gender = (
         star.orders(["store_id"], year="cal_year")
         .groupBy("customer_id", "store_id", "year")
-        .agg(F.count("*").alias("orders"), F.sum("sale").alias("revenue"))
+        .agg(F.count("*").alias("orders"), total("sale").alias("revenue"))
         .repartition("customer_id")
         .join(genders, "customer_id")
         .groupingSets([customer + subset for subset in subsets], *customer, *subsets[0])
@@ -106,7 +106,7 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
     return (
         purchases(facts)
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(F.sum("sale").alias("sale"))
+        .agg(total("sale").alias("sale"))
         .withColumn("cohort_month", F.min(month).over(Window.partitionBy("customer_id")))
         .groupBy(cohort, (month_number(month) - month_number(cohort)).alias("months_since"))
         .agg(F.count("*").alias("active_customers"), total("sale").alias("revenue"))

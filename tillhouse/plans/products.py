@@ -71,7 +71,7 @@ def sales_by_folded_name(star: Star) -> DataFrame:
     Collation keys are costly, so they are computed per spelling and not per sale.
     """
     per_product = star.facts.groupBy("product_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("sale").alias("sale")
+        F.sum("quantity").alias("quantity"), total("sale").alias("sale")
     )
     per_spelling = (
         per_product.join(star.products, "product_id")
@@ -79,7 +79,7 @@ def sales_by_folded_name(star: Star) -> DataFrame:
         .agg(
             F.count("*").alias("products"),
             F.sum("quantity").alias("quantity"),
-            F.sum("sale").alias("sale"),
+            total("sale").alias("sale"),
         )
     )
     return (

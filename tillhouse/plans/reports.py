@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import season_of
-from tillhouse.functions.money import only_if, total
+from tillhouse.functions.money import total
 from tillhouse.warehouse.star import Star
 
 REPORT_YEAR = 2019
@@ -40,10 +40,10 @@ def top_product_months(
     return (
         sales.groupBy("product_name", "month")
         .agg(
-            total(only_if(~F.col("weekend"), "sale")).alias("total_weekday_revenue"),
-            total(only_if(F.col("weekend"), "sale")).alias("total_weekend_revenue"),
-            total("sale").alias("total_revenue"),
+            total("if(weekend, 0, sale)").alias("total_weekday_revenue"),
+            total("if(weekend, sale, 0)").alias("total_weekend_revenue"),
         )
+        .withColumn("total_revenue", F.expr("total_weekday_revenue + total_weekend_revenue"))
         .orderBy(F.desc("total_revenue"), "product_name", "month")
         .limit(places)
     )
@@ -62,7 +62,7 @@ def supplier_contribution(star: Star) -> DataFrame:
     return (
         star.sales([*keys, "product_price"])
         .groupBy(*keys)
-        .agg(total(F.col("quantity") * F.col("product_price")).alias("total_sales_contributed"))
+        .agg(total("quantity * product_price").alias("total_sales_contributed"))
         .orderBy("store_id", "supplier_id", "product_name", "store_name", "supplier_name")
     )
 
@@ -81,24 +81,23 @@ def revenue_rollup(star: Star) -> DataFrame:
     """
     names = ["store_name", "supplier_name", "product_name"]
     keys = [*names, "year"]
-    finest = star.sales(names, year="cal_year").groupBy(*keys).agg(F.sum("sale").alias("sale"))
+    finest = star.sales(names, year="cal_year").groupBy(*keys).agg(total("sale").alias("sale"))
     return finest.rollup(*keys).agg(total("sale").alias("total_revenue")).orderBy(*keys)
 
 
 def half_year_product_sales(star: Star) -> DataFrame:
     """Revenue and quantity per product name for each half-year and for both, all years pooled."""
-    first_half = F.col("first_half")
     return (
         star.sales(["product_name"], first_half=F.month("orderdate").between(1, 6))
         .groupBy("product_name")
         .agg(
-            total(only_if(first_half, "sale")).alias("h1_revenue"),
-            F.sum(only_if(first_half, "quantity")).alias("h1_quantity"),
-            total(only_if(~first_half, "sale")).alias("h2_revenue"),
-            F.sum(only_if(~first_half, "quantity")).alias("h2_quantity"),
-            total("sale").alias("yearly_revenue"),
-            F.sum("quantity").alias("yearly_quantity"),
+            total("if(first_half, sale, 0)").alias("h1_revenue"),
+            F.expr("sum(if(first_half, quantity, 0))").alias("h1_quantity"),
+            total("if(first_half, 0, sale)").alias("h2_revenue"),
+            F.expr("sum(if(first_half, 0, quantity))").alias("h2_quantity"),
         )
+        .withColumn("yearly_revenue", F.expr("h1_revenue + h2_revenue"))
+        .withColumn("yearly_quantity", F.expr("h1_quantity + h2_quantity"))
         .orderBy("product_name")
     )
 

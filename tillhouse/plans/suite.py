@@ -50,6 +50,7 @@ def _condensed_facts(star: Star, year: int) -> DataFrame:
     """The facts summed per product and class of days that none of the reports tells apart.
 
     One time id stands for each class, so the reports run on the result as they would on the facts.
+    A product's few rows lie together, which lets each report sum them before it shuffles.
     """
     day = F.col("orderdate")
     weekend = F.col("day_of_week").isin(*reports.FRIDAY_AND_SATURDAY)
@@ -59,7 +60,8 @@ def _condensed_facts(star: Star, year: int) -> DataFrame:
     return (
         lookup(star.facts, {"time_id": stand_ins}, "left")
         .groupBy("product_id", F.col("stand_in").alias("time_id"))
-        .agg(F.sum("quantity").alias("quantity"), F.sum("sale").alias("sale"))
+        .agg(F.sum("quantity").alias("quantity"), total("sale").alias("sale"))
+        .repartition("product_id")
     )
 
 

@@ -141,7 +141,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its product and customer; those without go to a reject table."""
-    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir)
+    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir).frozen()
     rejects = transaction_rejects(enrichment.unmatched(feed, masters))
     rejects.write.parquet(scratch_folder(spark, "rejects"))
     return enrichment.enrich(feed, masters)
@@ -157,7 +157,6 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its outcome; those refused also go to a reject table."""
     feed, folder = inputs.feed(spark, data_dir), scratch_folder(spark, "validation")
     masters, facts = inputs.masters(spark, data_dir), inputs.facts(spark, data_dir)
-    with validation.judged(feed, masters, facts) as judged:
-        verdicts = write_and_read(judged.select(*feed.columns, "reason"), f"{folder}/verdicts")
+    verdicts = validation.judge(feed, masters, facts, f"{folder}/verdicts")
     transaction_rejects(verdicts).write.parquet(f"{folder}/rejects")
     return verdicts.select(*feed.columns, validation.outcome())

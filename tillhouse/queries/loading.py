@@ -43,7 +43,7 @@ def _published(name: str, rows: DataFrame) -> DataFrame:
 
 def _load_feed(warehouse: Snapshot, data_dir: str) -> Snapshot:
     spark = warehouse.spark
-    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir)
+    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir).frozen()
     return loading.load_transactions(warehouse, feed, masters)
 
 
@@ -194,13 +194,13 @@ def sink_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     unset and gets an in-memory Derby database, which no other process can see.
     """
     url = spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(url) if url else _in_process_database(spark, data_dir)
+    database = Database(spark, url) if url else _in_process_database(spark, data_dir)
     return export.control_totals(export.export_to_database(inputs.star(spark, data_dir), database))
 
 
 def _in_process_database(spark: SparkSession, data_dir: str) -> Database:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach.")
-    name = uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex
+    url = f"jdbc:derby:memory:{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex};create=true"
     # Without transactions Derby does not pile up a lock for every row that parallel tasks insert.
-    return Database(f"jdbc:derby:memory:{name};create=true", {"isolationLevel": "NONE"}, 4)
+    return Database(spark, url, {"isolationLevel": "NONE"}, connections=4)

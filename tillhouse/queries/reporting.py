@@ -62,7 +62,7 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_store_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarterly store totals before the feed is loaded, and as updated after it."""
     before = refresh.refresh_quarterly_totals(inputs.warehouse_copy(spark, data_dir))
-    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir)
+    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir).frozen()
     after = refresh.refresh_quarterly_totals(load_transactions(before, feed, masters))
     old, new = (
         warehouse.read(refresh.QUARTERLY_TOTALS).select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_fields, season_of
-from tillhouse.functions.money import only_if, total
+from tillhouse.functions.money import total
 from tillhouse.plans.reports import FRIDAY_AND_SATURDAY, REPORT_YEAR
 from tillhouse.queries import inputs
 from tillhouse.warehouse.star import Star
@@ -81,8 +81,8 @@ def gross_sales_and_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue before returns, and the amount refunded."""
     per_product = inputs.facts(spark, data_dir).groupBy("product_id")
     return per_product.agg(
-        total(only_if(F.col("quantity") >= 0, "sale")).alias("gross_sales"),
-        (-total(only_if(F.col("quantity") < 0, "sale"))).alias("refunds"),
+        total("if(quantity < 0, 0, sale)").alias("gross_sales"),
+        total("if(quantity < 0, -sale, 0)").alias("refunds"),
     )
 
 
@@ -96,7 +96,7 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's revenue per month, with subtotals per quarter and year and a grand total."""
     periods = {"year": "cal_year", "quarter": "cal_quarter", "month": "cal_month"}
     orders = inputs.star(spark, data_dir).orders(**periods)
-    monthly = orders.groupBy(*periods).agg(F.sum("sale").alias("sale"))
+    monthly = orders.groupBy(*periods).agg(total("sale").alias("sale"))
     return monthly.rollup(*periods).agg(total("sale").alias("revenue"))
 
 

@@ -141,7 +141,7 @@ def stream_wait_for_product(spark: SparkSession, data_dir: str) -> DataFrame:
     master, schedule = read_table(spark, data_dir, "product_master"), inputs.until_drained(spark)
     stream = feed.start_product_wait(orders, updates, announcements, master, output, schedule)
     stored = _stored(spark, stream, output)
-    pending = stored.read(feed.WAITING).withColumn("status", F.lit("pending"))
+    pending = feed.still_waiting(stored).withColumn("status", F.lit("pending"))
     return (
         stored.read(feed.RELEASED)
         .unionByName(pending, allowMissingColumns=True)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
 from tillhouse.sources.published import Draft, Snapshot, folder_version
@@ -24,6 +25,13 @@ def _first_to_merge(sizes: list[int], small: int) -> int:
     return start
 
 
+def _in_few_files(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Files that each hold a range of keys, so that a search for recent ids skips most of them."""
+    if not key:
+        return rows.hint("rebalance")
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
 def stage_compaction(draft: Draft, name: str, small: int = SMALL_FOLDER_BYTES) -> None:
     """Rewrite a table's newest small folders as one. Its rows do not change."""
     base, table = draft.base, draft.tables[name]
@@ -35,7 +43,7 @@ def stage_compaction(draft: Draft, name: str, small: int = SMALL_FOLDER_BYTES) -
     newest = dataclasses.replace(
         table, folders=table.folders[start:], upserts=table.upserts[upserts_kept:]
     )
-    merged = draft.write_folder(name, base.scan(newest).hint("rebalance"))
+    merged = draft.write_folder(name, _in_few_files(base.scan(newest), table.key))
     if table.upserts and start > 0:
         upserts = [*table.upserts[:upserts_kept], merged]
         draft.amend(name, folders=table.folders[:start], upserts=upserts)

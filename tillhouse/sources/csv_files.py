@@ -27,7 +27,7 @@ def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     line, one with too few or too many fields, has null in every field. Works on streams too.
     """
     names = schema.fieldNames()
-    line, plain, quoted = F.col("raw_line"), F.col("plain"), F.col("quoted")
+    line = F.col("raw_line")
     has_quote = line.contains('"')
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}\z")
     as_text = ", ".join(f"{name} string" for name in names)
@@ -39,10 +39,13 @@ def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
             "quoted": F.when(has_quote & well_formed, F.from_csv(line, as_text, {"escape": '"'})),
         }
     )
-    plain_fits = F.size(plain).eqNullSafe(len(names))
-    fields = (F.when(plain_fits, plain[at]).otherwise(quoted[n]) for at, n in enumerate(names))
-    texts = [F.nullif(field, F.lit("")).alias(name) for field, name in zip(fields, names)]
-    return split.select(*texts, (~plain_fits & quoted.isNull()).alias("malformed"), *lines.columns)
+    fits = f"size(plain) <=> {len(names)}"
+    texts = [
+        F.expr(f"nullif(if({fits}, plain[{at}], quoted.{name}), '') AS {name}")
+        for at, name in enumerate(names)
+    ]
+    malformed = F.expr(f"NOT {fits} AND quoted IS NULL AS malformed")
+    return split.select(*texts, malformed, *lines.columns)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

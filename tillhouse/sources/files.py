@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +28,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder with a random name for the block, and remove that one afterwards."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, independent of the working directory."""
     system, location = _locate(spark, path)

@@ -1,11 +1,13 @@
-"""Tables in a relational database."""
+"""Tables in a relational database. The first column of each is its integer key."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import TEXT_WIDTHS
@@ -21,34 +23,91 @@ class Database:
     At most ``connections`` tasks talk to the database at once.
     """
 
-    url: str
+    spark: SparkSession
+    url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def has_table(self, name: str) -> bool:
+        """Whether the table exists in the connection's own schema."""
+        with self._transaction() as connection:
+            about = connection.getMetaData()
+            stored = name.upper() if about.storesUpperCaseIdentifiers() else name
+            place = connection.getCatalog(), connection.getSchema()
+            return about.getTables(*place, stored, None).next()
+
+    def read(self, name: str, *key_ranges: str | int) -> DataFrame:
+        """A table or subquery, in parallel if given a column, its bounds and a number of parts."""
+        options = {"fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.options}
+        return self.spark.read.jdbc(self.url, name, *key_ranges, properties=options)
+
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with rows whose first column is an integer, and read it from there.
+        """Replace a table with the rows, and read it from there.
 
         Each task commits by itself, so one that is retried after its commit inserts its rows
         twice. The table is therefore counted, and written again if the count is off.
         """
-        spark, key = rows.sparkSession, rows.columns[0]
+        key = rows.columns[0]
         expected, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-        reading = {"fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.options}
-        counting = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"
+        # Without a shuffle, the few writing tasks would also do all the work of reading.
+        writer = rows.repartition(self.connections, key).write
         for _ in range(_ATTEMPTS):
-            rows.write.jdbc(self.url, name, "overwrite", self._write_options(rows))
-            if spark.read.jdbc(self.url, counting, properties=reading).first()[0] == expected:
+            writer.jdbc(self.url, name, "overwrite", self._write_options(rows))
+            if self.read(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0] == expected:
                 break
         else:
             raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it.")
-        in_key_ranges = (key, low, high, self.connections) if expected else ()
-        stored = spark.read.jdbc(self.url, name, *in_key_ranges, properties=reading)
+        stored = self.read(name, key, low, high, self.connections) if expected else self.read(name)
         return stored.select(*(F.col(column.name).cast(column.dataType) for column in rows.schema))
 
+    def index_key(self, name: str, key: str) -> None:
+        """Make the database refuse a repeated key, and find a row by its key."""
+        with self._transaction() as connection:
+            statement = f"CREATE UNIQUE INDEX {name}_key ON {name} ({_quoted(connection, key)})"
+            connection.createStatement().execute(statement)
+
+    def upsert(self, changes: Mapping[str, DataFrame]) -> None:
+        """Insert or overwrite rows in several tables, all at once or not at all.
+
+        Spark can only append. So its tasks fill a table ``<name>_changes`` for each, and the
+        database applies those in one transaction.
+        """
+        for name, rows in changes.items():
+            self.replace_table(f"{name}_changes", rows)
+        with self._transaction() as connection:
+            run = connection.createStatement().execute
+            for name, rows in changes.items():
+                key = _quoted(connection, rows.columns[0])
+                run(f"DELETE FROM {name} WHERE {key} IN (SELECT {key} FROM {name}_changes)")
+                run(f"INSERT INTO {name} SELECT * FROM {name}_changes")
+
     def _write_options(self, rows: DataFrame) -> dict[str, str]:
-        options = {"batchsize": _ROWS_PER_TRIP, "numPartitions": str(self.connections)}
+        options = {"batchsize": _ROWS_PER_TRIP}
         # Some databases count UTF-16 units, of which a character can take two.
         texts = [f"{c} VARCHAR({2 * TEXT_WIDTHS[c]})" for c in rows.columns if c in TEXT_WIDTHS]
         if texts:
             options["createTableColumnTypes"] = ", ".join(texts)
         return {**options, **self.options}
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A connection for statements, not for rows. It commits if the block ends well."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+
+def _quoted(connection: JavaObject, column: str) -> str:
+    """A column's name in the database's own quotes, in which Spark created it."""
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return f"{quote}{column}{quote}"

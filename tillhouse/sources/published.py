@@ -149,6 +149,10 @@ class Draft:
         """A table's rows, including those written to this draft."""
         return _visible(self.base.scan(self.tables[name]))
 
+    def read_appended(self, name: str) -> DataFrame:
+        """Only the rows that this draft has appended to a table."""
+        return _visible(self.base.scan(self.tables[name].written_after(self.base.version)))
+
     def write_folder(self, name: str, rows: DataFrame) -> str:
         """Write rows to a new folder of the table, which defines the table if it is new."""
         table = self.tables.setdefault(name, Table(rows.schema))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources import files
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,6 +27,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Scratch space for a block only, so that a stream leaves nothing behind per micro-batch."""
+    return files.temporary_subfolder(spark, _shared_folder(spark))
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(folder)

@@ -6,6 +6,8 @@ state store.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,24 +15,25 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import from_seconds, to_seconds
 from tillhouse.functions.parsing import parse_order_date
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import large_keys, lookup
+from tillhouse.operators.skew import plan_salting
 from tillhouse.schemas import COUNT, ID, INT, TEXT, TRANSACTION_FEED, WALL_CLOCK, layout
 from tillhouse.session import cached, run_together
 from tillhouse.sources.arrivals import Announcements, Deliveries, announced
-from tillhouse.sources.published import Draft, Table, create_tables
+from tillhouse.sources.published import Draft, Snapshot, Table, create_tables
 from tillhouse.streaming.micro_batches import Schedule, publish_each_batch
 from tillhouse.warehouse.masters import usable_deliveries, usable_rows
 
 FIRST_ARRIVALS = "first_arrivals"
 KNOWN_PRODUCTS = "known_products"
-WAITING = "waiting"
+HELD = "held"
 RELEASED = "released"
 LATENESS = "lateness"
 
 _TABLES = {
     FIRST_ARRIVALS: TRANSACTION_FEED,
     KNOWN_PRODUCTS: layout(product_id=ID, known_from=INT, product_name=TEXT),
-    WAITING: TRANSACTION_FEED,
+    HELD: TRANSACTION_FEED,
     RELEASED: layout(TRANSACTION_FEED, status=TEXT, released_batch=INT, product_name=TEXT),
     LATENESS: layout(
         batch_no=INT,
@@ -81,10 +84,13 @@ def start_product_wait(
     output: str,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Hold transactions in ``waiting`` until their product is known, then add them to ``released``.
+    """Add each transaction to ``released`` as soon as its product is known.
 
     A product is known from its first usable delivery, the master or an update, and stays known.
     One announcement stands for the transactions and the product updates with that number.
+
+    A transaction that has to wait is added to ``held``. That table is never rewritten, and meets
+    only the products that are new in a micro-batch. :func:`still_waiting` tells what is left.
     """
 
     def as_known(products: DataFrame, known_from: Column) -> DataFrame:
@@ -97,20 +103,24 @@ def start_product_wait(
         known_before = {"product_id": draft.read(KNOWN_PRODUCTS)}
         draft.append(KNOWN_PRODUCTS, lookup(first, known_before, "left_anti", saltings={}))
 
-        known = {"product_id": draft.read(KNOWN_PRODUCTS)}
-        held = draft.read(WAITING).unionByName(feed.read(batch_nos).dropna(subset="product_id"))
+        known = {("product_id",): draft.read(KNOWN_PRODUCTS)}
+        arrivals = feed.read(batch_nos).dropna(subset="product_id")
+        saltings = plan_salting(arrivals, large_keys(known))
+        freed = lookup(draft.read(HELD), {"product_id": draft.read_appended(KNOWN_PRODUCTS)})
         waited = F.col("known_from") > F.col("batch_no")
-        release = {
-            "status": F.when(waited, "waited").otherwise("immediate"),
-            "released_batch": F.greatest("batch_no", "known_from"),
-        }
+        released = freed.unionByName(lookup(arrivals, known, "inner", saltings)).withColumns(
+            {
+                "status": F.when(waited, "waited").otherwise("immediate"),
+                "released_batch": F.greatest("batch_no", "known_from"),
+            }
+        )
         writes = [
-            lambda: draft.append(RELEASED, lookup(held, known).withColumns(release)),
-            lambda: draft.replace(WAITING, lookup(held, known, "left_anti")),
+            partial(draft.append, RELEASED, released),
+            partial(draft.append, HELD, lookup(arrivals, known, "left_anti", saltings)),
         ]
         run_together(feed.spark, writes)
 
-    start_up = _create(feed, output, KNOWN_PRODUCTS, WAITING, RELEASED)
+    start_up = _create(feed, output, KNOWN_PRODUCTS, HELD, RELEASED)
     if not start_up.tables[KNOWN_PRODUCTS].folders:
         from_the_start = F.lit(None).cast(INT)
         start_up.append(KNOWN_PRODUCTS, as_known(usable_rows(product_master), from_the_start))
@@ -118,6 +128,11 @@ def start_product_wait(
     return publish_each_batch(announcements.stream(), output, schedule, stage)
 
 
+def still_waiting(stored: Snapshot) -> DataFrame:
+    """The transactions held by :func:`start_product_wait` whose product is not known yet."""
+    return lookup(stored.read(HELD), {"product_id": stored.read(KNOWN_PRODUCTS)}, "left_anti")
+
+
 def start_lateness_monitor(
     feed: Deliveries, announcements: Announcements, output: str, schedule: Schedule
 ) -> StreamingQuery:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.lookup import narrowed
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.lookup import large_keys, narrowed
 from tillhouse.operators.skew import plan_salting
 from tillhouse.session import cached
 from tillhouse.sources.arrivals import (
@@ -107,6 +106,5 @@ def start_enrichment(
     A stream cannot be searched for hot keys, so they are taken from ``typical``, a table of
     earlier transactions. Any others are left to adaptive execution.
     """
-    large = [key for key, table in masters.by_key().items() if not fits_broadcast(table)]
-    saltings = None if typical is None else plan_salting(typical, large)
+    saltings = None if typical is None else plan_salting(typical, large_keys(masters.by_key()))
     return schedule.writer(enrich(transactions, masters, saltings)).format("parquet").start(output)

@@ -40,7 +40,7 @@ def _accumulate(
     output: str,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Add the sums of each micro-batch to a stored table with one row per store and period.
+    """Add the sums of each micro-batch to a stored table, writing only the rows that change.
 
     Each micro-batch is summed as a batch, where its joins can adapt to sizes and hot keys. Inside
     a stateful streaming plan they could not.
@@ -49,10 +49,11 @@ def _accumulate(
     def stage(draft: Draft, rows: DataFrame) -> None:
         totals = summarize(rows)
         if name in draft.tables:
-            measures = [column for column in totals.schema if column.name not in key]
-            sums = [F.sum(m.name).cast(m.dataType).alias(m.name) for m in measures]
-            totals = draft.read(name).unionByName(totals).groupBy(*key).agg(*sums)
-        draft.replace(name, totals)
+            measures = [column for column in totals.columns if column not in key]
+            earlier = draft.read(name).select(*key, F.struct(*measures).alias("earlier"))
+            sums = {m: F.expr(f"{m} + coalesce(earlier.{m}, 0)") for m in measures}
+            totals = totals.join(earlier, list(key), "left").withColumns(sums).drop("earlier")
+        draft.upsert(name, totals, key)
 
     return publish_each_batch(stream, output, schedule, stage)
 
@@ -80,17 +81,18 @@ def start_hourly_takings(
     priced = usable_rows(product_master).select("product_id", "store_id", price).dropna()
     products = materialize(priced, "products")
 
+    # Rows that do not count drop out with their groups. A filter before would parse each twice.
     def summarize(rows: DataFrame) -> DataFrame:
         return (
             with_parsed_values(lookup(rows, {"product_id": products}))
             .withColumn("sale", sale_amount(F.col("price"), F.col("units")))
-            .dropna(subset=["order_ts", "sale"])
             .groupBy("store_id", hour_start(F.col("order_ts")).alias("hour_start"))
             .agg(
-                F.count("*").alias("orders"),
-                F.sum("units").alias("units"),
+                F.expr("count(order_ts, sale)").alias("orders"),
+                F.expr("sum(units) FILTER (WHERE sale IS NOT NULL)").alias("units"),
                 total("sale").alias("revenue"),
             )
+            .where(F.col("orders") > 0)
         )
 
     needed = transactions.select("product_id", "order_date", "quantity")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_fields
 from tillhouse.functions.money import stored_price
-from tillhouse.functions.parsing import parse_price
+from tillhouse.functions.parsing import parse_order_date, parse_price
 from tillhouse.operators.dedup import collapse_copies, last_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import run_together
@@ -23,7 +23,6 @@ from tillhouse.warehouse.masters import (
 from tillhouse.warehouse.rejects import as_rejects
 from tillhouse.warehouse.rules import first_broken_rule
 from tillhouse.warehouse.star import CUSTOMERS, DAYS, PRODUCTS, UPDATE_REJECTS
-from tillhouse.warehouse.validation import with_parsed_values
 
 
 def storable(master: DataFrame) -> DataFrame:
@@ -37,9 +36,14 @@ def product_rows(products: DataFrame) -> DataFrame:
 
 
 def time_rows(dated: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """One time row per ``time_id``, from the ``orderdate`` of its highest row in ``precedence``."""
-    latest = F.max_by("orderdate", F.struct(*precedence)).alias("orderdate")
-    return dated.groupBy("time_id").agg(latest).withColumns(calendar_fields(F.col("orderdate")))
+    """One time row per ``time_id``, from the ``orderdate`` of its highest row in ``precedence``.
+
+    Rows without a date do not count. They are not filtered out first, because Spark would then
+    parse every date twice.
+    """
+    rank = F.when(F.col("orderdate").isNotNull(), F.struct(*precedence))
+    latest = dated.groupBy("time_id").agg(F.max_by("orderdate", rank).alias("orderdate"))
+    return latest.dropna(subset="orderdate").withColumns(calendar_fields(F.col("orderdate")))
 
 
 def merge_product_updates(warehouse: Snapshot, updates: DataFrame) -> Snapshot:
@@ -77,11 +81,8 @@ def merge_time_ids(warehouse: Snapshot, transactions: DataFrame) -> Snapshot:
 
     The tills choose the ids. One that is reused for another day takes its older facts along.
     """
-    dated = (
-        with_parsed_values(transactions)
-        .select("time_id", "batch_no", "order_id", F.col("order_ts").alias("orderdate"))
-        .dropna()
-    )
+    keyed = transactions.dropna(subset=["time_id", "order_id"])
+    dated = keyed.withColumn("orderdate", parse_order_date(F.col("order_date")))
     draft = Draft(warehouse)
     draft.upsert(DAYS, time_rows(dated, ["batch_no", "order_id", "orderdate"]), ["time_id"])
     return draft.publish()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.operators.stacking import union_labelled
 from tillhouse.schemas import TEXT, TRANSACTIONS, WALL_CLOCK
 from tillhouse.session import run_together
@@ -47,22 +48,28 @@ def order_id_clashes(transactions: DataFrame, facts: DataFrame) -> DataFrame:
 def broken_references(star: Star) -> DataFrame:
     """One row per fact and dimension that lacks the fact's id.
 
-    Only distinct ids are compared with the dimensions. The facts then meet just the missing ids,
-    which are normally few enough to broadcast.
+    Small dimensions are checked in one pass over the facts. A large one is first compared with
+    the distinct ids, so that the facts meet just the missing ids, which are normally few.
     """
 
-    def missing_ids(key: str) -> DataFrame:
-        dimension = FOREIGN_KEYS[key]
-        used = star.facts.select(key).distinct()
-        missing = used.join(star.by_name()[dimension], key, "left_anti")
-        found = F.struct(F.lit(dimension).alias("dimension"), F.col(key).alias("missing_id"))
-        return materialize(missing, "missing-ids").select(key, found.alias(dimension))
-
-    lists = run_together(star.facts.sparkSession, [partial(missing_ids, k) for k in FOREIGN_KEYS])
-    marked = lookup(star.facts, dict(zip(FOREIGN_KEYS, lists)), "left")
-    dimensions = list(FOREIGN_KEYS.values())
-    return marked.dropna(how="all", subset=dimensions).select(
-        "order_id", F.inline(F.array_compact(F.array(*dimensions))), "sale"
+    def marked_ids(key: str, dimension: str) -> tuple[DataFrame, Column]:
+        """Ids to join the facts to, and the condition under which a joined fact lacks its row."""
+        ids, mark = star.by_name()[dimension].select(key), F.lit(True).alias(dimension)
+        if fits_broadcast(ids):
+            return ids.select(key, mark), F.col(dimension).isNull()
+        missing = star.facts.select(key).distinct().join(ids, key, "left_anti")
+        return materialize(missing, "missing-ids").select(key, mark), F.col(dimension).isNotNull()
+
+    checks = [partial(marked_ids, *pair) for pair in FOREIGN_KEYS.items()]
+    tables, conditions = zip(*run_together(star.facts.sparkSession, checks))
+    findings = [
+        F.when(lacks, F.struct(F.lit(name).alias("dimension"), F.col(key).alias("missing_id")))
+        for (key, name), lacks in zip(FOREIGN_KEYS.items(), conditions)
+    ]
+    return (
+        lookup(star.facts, dict(zip(FOREIGN_KEYS, tables)), "left")
+        .where(F.greatest(*conditions))
+        .select("order_id", F.inline(F.array_compact(F.array(*findings))), "sale")
     )
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.money import only_if, total
+from tillhouse.functions.money import total
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import parse_lines, read_csv, read_lines
 from tillhouse.sources.published import Draft, Snapshot
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import scratch_folder, temporary_folder
 from tillhouse.warehouse.dimensions import product_rows, time_rows
 from tillhouse.warehouse.masters import Masters, master_rejects
 from tillhouse.warehouse.rejects import transaction_rejects
@@ -27,7 +27,7 @@ from tillhouse.warehouse.star import (
     TRANSACTION_REJECTS,
     create_warehouse,
 )
-from tillhouse.warehouse.validation import judged
+from tillhouse.warehouse.validation import judge
 
 
 @dataclass(frozen=True)
@@ -79,13 +79,13 @@ def _store(
 
 def stage_transactions(draft: Draft, transactions: DataFrame, masters: Masters) -> None:
     """Judge the transactions and write each to the draft, as one fact or one reject."""
-    with judged(transactions, masters, draft.read(FACTS)) as verdicts:
+    with temporary_folder(draft.base.spark) as folder:
+        verdicts = judge(transactions, masters, draft.read(FACTS), folder, keep_text=False)
 
         def write_rejects() -> None:
             draft.append(TRANSACTION_REJECTS, transaction_rejects(verdicts))
 
-        # Counting also fills the cache, once, before the writers share it.
-        if verdicts.count():
+        if not verdicts.isEmpty():
             _store(draft, verdicts, masters, write_rejects)
 
 
@@ -134,8 +134,8 @@ def retry_rejects(warehouse: Snapshot, masters: Masters, reason: str) -> DataFra
     waiting = rejects.where(F.col("reason") == reason).select(
         *schemas.TRANSACTION_FEED.fieldNames(), F.col("raw_row").alias("raw_line")
     )
-    with judged(waiting, masters, warehouse.read(FACTS)) as verdicts:
-        retried = materialize(verdicts, "retried")
+    folder = scratch_folder(warehouse.spark, "retried")
+    retried = judge(waiting, masters, warehouse.read(FACTS), folder)
     remaining = rejects.where(F.col("reason") != reason).unionByName(transaction_rejects(retried))
 
     draft = Draft(warehouse)
@@ -150,12 +150,11 @@ def load_log(warehouse: Snapshot) -> DataFrame:
     rows = loaded.select(F.col(DELIVERY).alias("batch_no"), "quantity", "sale").unionByName(
         warehouse.read(TRANSACTION_REJECTS).select("batch_no", "reason"), allowMissingColumns=True
     )
-    is_fact = F.col("reason").isNull()
     return rows.groupBy("batch_no").agg(
         F.count("*").alias("rows_read"),
-        F.count_if(is_fact).alias("rows_loaded"),
+        F.count("sale").alias("rows_loaded"),
         F.count("reason").alias("rows_rejected"),
         F.count_if(F.col("reason") == "duplicate_key").alias("rows_duplicate"),
-        F.sum(only_if(is_fact, "quantity")).alias("quantity_loaded"),
-        total(only_if(is_fact, "sale")).alias("sale_loaded"),
+        F.expr("sum(coalesce(quantity, 0))").alias("quantity_loaded"),
+        total("coalesce(sale, 0)").alias("sale_loaded"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.money import total
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.operators.stacking import union_all
-from tillhouse.sources.published import Draft, Snapshot, Table, create_tables
+from tillhouse.sources.published import Draft, Snapshot, Table
 
 FACTS = "fact_sales"
 PRODUCTS = "dim_product"
@@ -40,14 +42,26 @@ REJECT_TABLES = {
     UPDATE_REJECTS: Table(schemas.REJECTS),
 }
 
+# A random number that tells a warehouse from any other, and from the one that it replaced.
+GENERATION = "generation"
+
+# A period with more time ids than this is selected by the join alone.
+_MOST_PUSHED_IDS = 2_000
+
+
+def _with_empty_tables(base: Snapshot) -> Draft:
+    draft = Draft(base)
+    draft.tables |= STAR_TABLES | REJECT_TABLES
+    draft.progress[GENERATION] = secrets.randbits(62)
+    return draft
+
 
 def create_warehouse(spark: SparkSession, root: str, replace: bool = False) -> Snapshot:
     """Create the empty tables with their keys. Existing ones are emptied only with ``replace``."""
-    if not replace:
-        return create_tables(spark, root, STAR_TABLES | REJECT_TABLES)
-    draft = Draft(Snapshot.open(spark, root))
-    draft.tables, draft.progress = STAR_TABLES | REJECT_TABLES, {}
-    return draft.publish()
+    current = Snapshot.open(spark, root)
+    if replace:
+        current = dataclasses.replace(current, tables={}, progress={})
+    return current if FACTS in current.tables else _with_empty_tables(current).publish()
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Snapshot:
@@ -64,8 +78,7 @@ def clone_warehouse(spark: SparkSession, root: str, sources: Mapping[str, str])
     The copy is shallow, so it costs the same at any size: the files are shared, and later loads
     write below ``root`` only.
     """
-    draft = Draft(Snapshot(spark, root))
-    draft.tables = STAR_TABLES | REJECT_TABLES
+    draft = _with_empty_tables(Snapshot(spark, root))
     for name, path in sources.items():
         draft.adopt(name, path)
     return draft.publish()
@@ -110,8 +123,17 @@ class Star:
             table.createOrReplaceTempView(name)
 
     def during(self, period: Column) -> Star:
-        """The star with only the time rows that meet a condition."""
-        return dataclasses.replace(self, days=self.days.where(period))
+        """The star with only the time rows that meet a condition, for reports on a period.
+
+        Spark cannot carry that condition across the join, so a few time ids are also given to the
+        scan of a large fact table. It then skips the row groups that have none of them.
+        """
+        days, facts = self.days.where(period), self.facts
+        if not fits_broadcast(facts):
+            ids = [row.time_id for row in days.select("time_id").take(_MOST_PUSHED_IDS + 1)]
+            if len(ids) <= _MOST_PUSHED_IDS:
+                facts = facts.where(F.col("time_id").isin(ids))
+        return dataclasses.replace(self, facts=facts, days=days)
 
     def wide(self, how: str = "inner") -> DataFrame:
         """Each fact with all attributes of its dimensions. ``left`` keeps facts that lack one."""
@@ -135,15 +157,18 @@ class Star:
     def sales(self, attributes: Sequence[str], **periods: Column | str) -> DataFrame:
         """Rows to be summed: ``orders``, ``quantity`` and ``sale`` by product and period.
 
-        A product dimension too large to broadcast is joined only after the facts are summed per
+        Unless the product dimension is small, it is joined only after the facts are summed per
         product and period. The facts are then never shuffled, and a best-seller weighs no more in
-        the join than any other product.
+        the join than any other product. Without periods that is the cheaper way at any size.
         """
-        measures = ("orders", "quantity", "sale")
         products = self.products.select("product_id", *attributes)
-        rows = self.orders(**periods).withColumn("orders", F.lit(1))
-        if fits_broadcast(products):
-            rows = rows.select("product_id", *periods, *measures)
+        rows = self.orders(**periods)
+        if periods and fits_broadcast(products):
+            rows = rows.select("product_id", *periods, F.lit(1).alias("orders"), "quantity", "sale")
         else:
-            rows = rows.groupBy("product_id", *periods).agg(*(F.sum(m).alias(m) for m in measures))
-        return rows.join(products, "product_id")
+            rows = rows.groupBy("product_id", *periods).agg(
+                F.count("*").alias("orders"),
+                F.sum("quantity").alias("quantity"),
+                total("sale").alias("sale"),
+            )
+        return lookup(rows, {"product_id": products}, saltings={})

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sale_amount
 from tillhouse.functions.parsing import parse_integer, parse_order_date, parse_price
-from tillhouse.operators.dedup import first_flagged
-from tillhouse.operators.lookup import lookup, narrowed
+from tillhouse.operators.dedup import flag_first_in_parts, settle_first
+from tillhouse.operators.lookup import large_keys, lookup, narrowed
 from tillhouse.operators.skew import ORIGIN, Key, plan_salting, with_origin
 from tillhouse.schemas import INT
 from tillhouse.warehouse.masters import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, Masters
@@ -23,7 +22,8 @@ IDS = ("order_id", "product_id", "customer_id", "time_id")
 
 # Of several acceptable rows with one order id, the lowest in these columns is loaded.
 _PRECEDENCE = ("batch_no", "order_ts", "time_id", "product_id", "customer_id", "units")
-_LAST_RESORT = ("raw_line", "order_date", "quantity")
+# The columns of raw text, which also break the remaining ties.
+_TEXTS = ("raw_line", "order_date", "quantity")
 
 _ORDER = ("order_id",)
 
@@ -54,9 +54,10 @@ def outcome() -> Column:
     return F.coalesce("reason", F.lit("accepted")).alias("outcome")
 
 
-@contextmanager
-def judged(transactions: DataFrame, masters: Masters, facts: DataFrame) -> Iterator[DataFrame]:
-    """Every transaction, cached for the block, with ``order_ts``, ``units``, ``sale``, ``reason``.
+def judge(
+    transactions: DataFrame, masters: Masters, facts: DataFrame, folder: str, keep_text: bool = True
+) -> DataFrame:
+    """Every transaction with ``order_ts``, ``units``, ``sale`` and ``reason``.
 
     An accepted row has a sale and no reason. Any other has the first reason that applies:
 
@@ -68,12 +69,15 @@ def judged(transactions: DataFrame, masters: Masters, facts: DataFrame) -> Itera
     * ``column_rule``: a master value or the sale does not fit its warehouse column.
     * ``duplicate_key``: the order is in ``facts``, or another acceptable row of it comes first.
 
+    The rows are judged once and stored below ``folder``, which must outlive the result. Without
+    ``keep_text``, only refused rows are sure to keep their raw text.
+
     Master rows are checked once each, and only a price and two flags travel with a transaction.
     With masters small enough to broadcast, the transactions are shuffled once: by order id, for
     both the check against the facts and the one against each other.
     """
     verdicts = _master_verdicts(masters)
-    saltings = plan_salting(transactions, [*verdicts, _ORDER])
+    saltings = plan_salting(transactions, [*large_keys(verdicts), _ORDER])
     by_order = saltings[_ORDER]
     rows = with_origin(transactions) if by_order.hot else transactions
     stored = narrowed(facts.select(*_ORDER, F.lit(True).alias("stored")), transactions, _ORDER)
@@ -90,11 +94,17 @@ def judged(transactions: DataFrame, masters: Masters, facts: DataFrame) -> Itera
     )
 
     # Rows without a fault sort first, so a faulty row never displaces a good copy of its order.
-    order = ["fault", *_PRECEDENCE, *(name for name in _LAST_RESORT if name in screened.columns)]
+    texts = [name for name in _TEXTS if name in screened.columns]
+    order = ["fault", *_PRECEDENCE, *texts]
     reason = F.coalesce("fault", F.when(~F.col("is_first"), "duplicate_key"))
-    results = [F.when(reason.isNull(), F.col("sale")).alias("sale"), reason.alias("reason")]
-    with first_flagged(screened, by_order, order) as ranked:
-        yield ranked.select(*transactions.columns, "order_ts", "units", *results)
+    flagged = flag_first_in_parts(screened, by_order, order)
+    if not keep_text:
+        may_be_refused = reason.isNotNull() | by_order.is_hot()
+        flagged = flagged.withColumns({name: F.when(may_be_refused, F.col(name)) for name in texts})
+    sale = F.when(reason.isNull(), F.col("sale")).alias("sale")
+    return settle_first(flagged, by_order, order, folder).select(
+        *transactions.columns, "order_ts", "units", sale, reason.alias("reason")
+    )
 
 
 def _master_verdicts(masters: Masters) -> dict[Key, DataFrame]:
