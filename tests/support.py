@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -85,15 +84,6 @@ def assert_same_rows(actual, expected):
         )
 
 
-def queries_in(module):
-    """The public functions that a module of queries defines."""
-    return [
-        function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 

@@ -14,7 +14,7 @@ from tillhouse.sources.jdbc import Database
 @pytest.fixture
 def command(spark, capsys):
     def run(name, *arguments, status=0, **options):
-        named = [f"--{option}={value}" for option, value in options.items()]
+        named = [f"--{option.replace('_', '-')}={value}" for option, value in options.items()]
         assert main([name, *named, *arguments]) == status
         return capsys.readouterr().out.replace(" ", "")
 
@@ -29,6 +29,7 @@ def test_from_files_to_reports_and_hand_over(command, tmp_path):
     assert "|store_quarter_revenue|1|60.00|" in summary
     assert "|2|15|8|7|1|16|5472.96|" in command("log", warehouse=warehouse)
     assert command("check", warehouse=warehouse) == ""
+    assert "|unknown_product|99|1|2|" in command("rejects", warehouse=warehouse)
 
     totals = "|fact_sales|8|1|8|5472.96|"
     assert totals in command("dump", warehouse=warehouse, output=tmp_path / "dump")
@@ -74,6 +75,38 @@ def test_a_stream_passes_its_loads_on_to_a_database(spark, command, tmp_path):
     assert sorted(order_id for (order_id,) in orders) == [*range(1, 9), 15]
 
 
+def test_any_analysis_runs_on_a_stored_warehouse(command, tmp_path):
+    warehouse, results = tmp_path / "warehouse", tmp_path / "results"
+    command("load", **vars(shop.write_inputs(tmp_path)), warehouse=warehouse)
+    for name in ("product_abc_classes", "weekly_store_sales", "product_abc_classes"):
+        command("query", name, data=warehouse, output=results)
+        assert "|5472.96|" in command("sql", f"SELECT sum(revenue) FROM {name}", warehouse=results)
+
+
+def test_the_help_tells_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "cohort_retention: How many customers" in capsys.readouterr().out
+
+
+def test_live_totals_follow_a_warehouse_through_loads_and_compaction(command, tmp_path):
+    files, totals = vars(shop.write_inputs(tmp_path)), tmp_path / "totals"
+    shared = {name: tmp_path / name for name in ("warehouse", "new_facts")}
+
+    def catch_up():
+        command("stream", "--drain", **files, **shared, progress=tmp_path / "loaded")
+        live = {"output": totals, "progress": tmp_path / "summed"}
+        command("live", "store_quarterly_sales", "--drain", **shared, **live)
+        sums = "SELECT sum(orders), sum(total_sales) FROM store_quarterly_sales"
+        return command("sql", sums, warehouse=totals)
+
+    assert "|8|5472.96|" in catch_up()
+    on_a_new_day = write_text(tmp_path / "backfill.csv", "16,2019-01-05 10:00:00,1,1,100,77\n")
+    command("load", **files | {"transactions": on_a_new_day}, warehouse=shared["warehouse"])
+    command("compact", warehouse=shared["warehouse"])
+    assert "|9|5492.96|" in catch_up()
+
+
 def test_check_fails_until_the_gap_is_repaired(spark, command, odd_data, tmp_path):
     files, warehouse = shop.write_inputs(tmp_path), inputs.warehouse_copy(spark, odd_data).root
     assert "dim_time" in command("check", warehouse=warehouse, status=1)

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, queries_in, run_sql
-from tillhouse.queries import analyses, cleaning, loading, modelling, reporting, slices, streams
+from tests.support import assert_same_rows, physical_plan, run_sql
+from tillhouse.queries import analyses, modelling, reporting, slices, streams
+from tillhouse.queries.catalogue import QUERIES, queries_in
+from tillhouse.session import RECOMMENDED_SETTINGS
 
-ALL_QUERIES = [
-    query
-    for module in (reporting, cleaning, loading, streams, analyses, modelling, slices)
-    for query in queries_in(module)
-]
+ALL_QUERIES = list(QUERIES.values())
 # These have no single right answer. Their own tests check what they promise.
 INEXACT = {
     streams.report_during_load,
     analyses.copurchase_rank,
-    *(set(queries_in(modelling)) - {modelling.price_elasticity}),
+    *(set(queries_in(modelling).values()) - {modelling.price_elasticity}),
 }
 EXACT = [query for query in ALL_QUERIES if query not in INEXACT]
 SORTED = [
@@ -48,28 +48,67 @@ def expected(query, data_dir):
     return run_sql(data_dir, getattr(statements, query.__name__.upper()))
 
 
+class Result(NamedTuple):
+    columns: list
+    plan: str
+    rows: list
+
+
+def run_side_by_side(request, spark, data_dir, settings):
+    """Start the queries of the tests that use a fixture. One alone would leave most cores idle."""
+
+    def run(query):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        table = query(session, data_dir)
+        return Result(table.columns, physical_plan(table), table.collect())
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    queries = [test.callspec.params["query"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(run, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, small_data):
+    yield from run_side_by_side(request, spark, small_data, {})
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_data):
+    settings = {**RECOMMENDED_SETTINGS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    yield from run_side_by_side(request, spark, odd_data, settings)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_data):
+    yield from run_side_by_side(request, spark, empty_data, RECOMMENDED_SETTINGS)
+
+
 def assert_matches_sql(result, query, data_dir):
     columns, rows = expected(query, data_dir)
     assert result.columns == columns
-    assert_same_rows(result.collect(), rows)
+    assert_same_rows(result.rows, rows)
     return rows
 
 
 @each(EXACT)
-def test_matches_sql_on_the_sample_tables(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), query, small_data)
+def test_matches_sql_on_the_sample_tables(on_sample_tables, small_data, query):
+    assert_matches_sql(on_sample_tables[query].result(), query, small_data)
 
 
 @each(EXACT)
-def test_matches_sql_on_odd_rows_with_shuffle_plans(spark, odd_data, without_broadcast, query):
-    result = query(spark, odd_data)
-    assert not UNSCALABLE_STEP.search(physical_plan(result))
+def test_matches_sql_on_odd_rows_with_shuffle_plans(on_odd_tables, odd_data, query):
+    result = on_odd_tables[query].result()
+    assert not UNSCALABLE_STEP.search(result.plan)
     assert assert_matches_sql(result, query, odd_data), "the odd rows should exercise the query"
 
 
 @each(EXACT)
-def test_matches_sql_on_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), query, empty_data)
+def test_matches_sql_on_empty_tables(on_empty_tables, empty_data, query):
+    assert_matches_sql(on_empty_tables[query].result(), query, empty_data)
 
 
 @each([query for query in ALL_QUERIES if query in INEXACT - {streams.report_during_load}])

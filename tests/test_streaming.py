@@ -146,6 +146,23 @@ def test_files_dropped_in_a_folder_are_loaded_once(spark, tmp_path, output, sche
     assert drain().tables[FACTS] == second.tables[FACTS]
 
 
+@pytest.mark.parametrize("follow, price", [(False, "20.00"), (True, "22.00")])
+def test_changed_master_files_count_only_if_followed(spark, tmp_path, output, follow, price):
+    files = shop.write_inputs(tmp_path)
+    schedule = Schedule(str(tmp_path / "progress"), interval="100 milliseconds")
+    stream = loading.start_csv_load(spark, files, output, schedule, follow_masters=follow)
+    try:
+        stream.processAllAvailable()
+        write_text(tmp_path / "products.csv", shop.PRODUCTS.replace("20.00$", "22$"))
+        write_text(tmp_path / "second.csv", shop.SECOND_DELIVERY)
+        (tmp_path / "second.csv").rename(tmp_path / "transactions" / "second.csv")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    sales = dict(Snapshot.open(spark, output).read(FACTS).select("order_id", "sale").collect())
+    assert (str(sales[2]), str(sales[15])) == ("20.00", price)
+
+
 def test_a_delivery_waits_for_its_announcement(spark, odd_data, deliveries, output, schedule):
     announcements = Announcements(spark, f"{output}-ready", per_batch=2)
     numbers = deliveries.batch_nos()
@@ -207,8 +224,8 @@ def test_live_totals_survive_a_crash(
 ):
     star, master = inputs.star(spark, odd_data), read_table(spark, odd_data, "product_master")
     job, *fixed = {
-        totals.QUARTERLY_SALES: (totals.start_quarterly_sales, star),
-        totals.TOP_PRODUCTS: (totals.start_top_products, star.products),
+        totals.QUARTERLY_SALES: (totals.start_quarterly_sales, lambda: star),
+        totals.TOP_PRODUCTS: (totals.start_top_products, lambda: star),
         totals.CUSTOMER_PROFILES: (totals.start_customer_profiles,),
         totals.HOURLY_TAKINGS: (totals.start_hourly_takings, master),
     }[name]

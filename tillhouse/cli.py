@@ -1,28 +1,20 @@
-"""The command line: ``python -m tillhouse <command>``. Each command is one scheduled job."""
+"""The command line: ``python -m tillhouse <command>``."""
 
 from __future__ import annotations
 
-import configparser
-from argparse import ArgumentParser, Namespace
+import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tillhouse import schemas
-from tillhouse.plans import suite
-from tillhouse.plans.refresh import refresh_quarterly_totals
+from tillhouse import commands
 from tillhouse.plans.reports import REPORT_YEAR
+from tillhouse.queries import catalogue
 from tillhouse.session import build_session
-from tillhouse.sources import compaction
-from tillhouse.sources.arrivals import DELIVERIES_PER_BATCH, FILES_PER_BATCH, Announcements
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.arrivals import DELIVERIES_PER_BATCH, FILES_PER_BATCH
 from tillhouse.sources.jdbc import Database
-from tillhouse.sources.published import Snapshot
-from tillhouse.streaming.loading import start_csv_load
 from tillhouse.streaming.micro_batches import Schedule
-from tillhouse.warehouse import export, integrity, loading
-from tillhouse.warehouse.masters import Masters
-from tillhouse.warehouse.star import Star, create_warehouse, open_warehouse
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -31,9 +23,11 @@ _PATHS = {
     "transactions": "transaction CSV file or folder, which may have subfolders batch_no=N",
     "products": "product master CSV file or folder",
     "customers": "customer master CSV file or folder",
+    "data": "folder of Parquet tables, or a warehouse if the query only reads the star schema",
     "output": "folder for the results",
     "progress": "folder in which the stream keeps its progress",
-    "announcements": "folder of announcements",
+    "announcements": "folder in which complete deliveries are announced",
+    "new-facts": "plain Parquet folder that receives every loaded fact once",
     "settings": "INI file with a database's url, user etc. in the section [jdbc]",
 }
 _CSV_INPUTS = ("transactions", "products", "customers")
@@ -41,181 +35,70 @@ _CSV_INPUTS = ("transactions", "products", "customers")
 _CURABLE = ("unknown_product", "unknown_customer", "bad_price", "column_rule")
 
 
-def _inputs(args: Namespace) -> loading.CsvInputs:
-    return loading.CsvInputs(args.transactions, args.products, args.customers)
+def _query_list() -> str:
+    lines = []
+    for module in catalogue.MODULES:
+        lines += ["", module.__doc__]
+        for name, query in catalogue.queries_in(module).items():
+            lines.append(f"  {name}: {query.__doc__.splitlines()[0]}")
+    return "\n".join(lines)
 
 
-def _masters(spark: SparkSession, args: Namespace) -> Masters:
-    products = read_csv(spark, args.products, schemas.PRODUCT_MASTER)
-    return Masters.resolve(products, read_csv(spark, args.customers, schemas.CUSTOMER_MASTER))
-
-
-def _star(spark: SparkSession, args: Namespace) -> Star:
-    return Star.read(open_warehouse(spark, args.warehouse).read)
-
-
-def _database(spark: SparkSession, args: Namespace) -> Database:
-    settings = configparser.ConfigParser(interpolation=None)
-    settings.optionxform = str
-    with open(args.settings, encoding="utf-8") as file:
-        settings.read_file(file)
-    options = dict(settings["jdbc"])
-    return Database(spark, options.pop("url"), options, args.connections)
-
-
-def _show(summary: DataFrame) -> None:
-    summary.show(truncate=False)
-
-
-def _list_reports(results: Snapshot) -> None:
-    _show(suite.summarize(results))
-    for name in suite.MAIN_MEASURES:
-        print(name, *map(results.path, results.tables[name].folders))
-
-
-def create(spark: SparkSession, args: Namespace) -> None:
-    """Create the empty warehouse."""
-    create_warehouse(spark, args.warehouse, args.replace)
-
-
-def load(spark: SparkSession, args: Namespace) -> None:
-    """Load CSV files in one batch."""
-    loading.load_csv(spark, _inputs(args), args.warehouse)
-
-
-def stream(spark: SparkSession, args: Namespace) -> None:
-    """Load transaction CSV files as they arrive, and pass each load on to a database if asked."""
-
-    def pass_on(warehouse: Snapshot, _number: int) -> None:
-        export.sync_database(warehouse, _database(spark, args))
-
-    after_publish = pass_on if args.settings else None
-    schedule = Schedule(args.progress, args.drain, args.interval, after_publish=after_publish)
-    if args.settings:
-        # The last run may have stopped between storing a load and passing it on.
-        export.sync_database(create_warehouse(spark, args.warehouse), _database(spark, args))
-    announcements = None
-    if args.announcements:
-        announcements = Announcements(spark, args.announcements, args.deliveries_per_load)
-    start_csv_load(
-        spark, _inputs(args), args.warehouse, schedule, announcements, args.files_per_load
-    ).awaitTermination()
-
-
-def announce(spark: SparkSession, args: Namespace) -> None:
-    """Tell the stream that deliveries are complete."""
-    Announcements(spark, args.announcements).announce(args.batch_no)
-
-
-def report(spark: SparkSession, args: Namespace) -> None:
-    """Store the seven reports."""
-    _list_reports(suite.run_reports(spark, args.warehouse, args.output, args.year))
-
-
-def run(spark: SparkSession, args: Namespace) -> None:
-    """Create the warehouse, load CSV files and store the seven reports."""
-    results = suite.csv_to_reports(spark, _inputs(args), args.warehouse, args.output, args.year)
-    _list_reports(results)
-
-
-def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL query over the four tables and show its first rows."""
-    _star(spark, args).register_views()
-    spark.sql(args.query).show(args.rows, truncate=False)
-
-
-def log(spark: SparkSession, args: Namespace) -> None:
-    """Show what the latest deliveries added and had refused."""
-    deliveries = loading.load_log(open_warehouse(spark, args.warehouse))
-    _show(deliveries.orderBy("batch_no", ascending=False))
-
-
-def retry(spark: SparkSession, args: Namespace) -> None:
-    """Judge quarantined transactions again, against today's masters."""
-    warehouse = open_warehouse(spark, args.warehouse)
-    retried = loading.retry_rejects(warehouse, _masters(spark, args), args.reason)
-    _show(retried.fillna("accepted", "reason").groupBy("reason").count())
-
-
-def check(spark: SparkSession, args: Namespace) -> int:
-    """Count facts without a dimension row. The exit status is 1 if there are any."""
-    broken = integrity.broken_references(_star(spark, args)).groupBy("dimension").count().collect()
-    for dimension, facts in broken:
-        print(f"{facts} facts lack their row in {dimension}")
-    return 1 if broken else 0
-
-
-def repair(spark: SparkSession, args: Namespace) -> None:
-    """Restore missing dimension rows from the masters and the facts."""
-    warehouse = open_warehouse(spark, args.warehouse)
-    missing = integrity.repair_dimensions(warehouse, _masters(spark, args))
-    _show(missing.groupBy("dimension", "restored").count())
-
-
-def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Bring the stored quarterly store totals up to date."""
-    refresh_quarterly_totals(open_warehouse(spark, args.warehouse))
-
-
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge small folders, and list those that are no longer read."""
-    for folder in compaction.unused_folders(compaction.compact(spark, args.warehouse)):
-        print(folder)
-
-
-def dump(spark: SparkSession, args: Namespace) -> None:
-    """Write the four tables to plain Parquet folders."""
-    _show(export.control_totals(export.dump(_star(spark, args), args.output)))
-
-
-def jdbc(spark: SparkSession, args: Namespace) -> None:
-    """Bring a database's copy of the four tables up to date, and show their control totals."""
-    warehouse = open_warehouse(spark, args.warehouse)
-    export.sync_database(warehouse, _database(spark, args), args.afresh)
-    _show(export.control_totals(Star.read(warehouse.read)))
+def _add_pacing(options: ArgumentParser) -> None:
+    options.add_argument("--drain", action="store_true", help="stop when the input is used up")
+    options.add_argument("--interval", default=Schedule.interval, help="time between micro-batches")
 
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands. It leaves the chosen one in ``command``."""
     parser = ArgumentParser(prog="tillhouse", description="A retail sales warehouse.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, *paths: str) -> ArgumentParser:
-        options = commands.add_parser(command.__name__, help=command.__doc__)
+    def add(command: Command, *paths: str, optional: Sequence[str] = ()) -> ArgumentParser:
+        purpose = command.__doc__
+        options = choices.add_parser(command.__name__, help=purpose, description=purpose)
         options.set_defaults(command=command)
-        for path in paths:
-            options.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        for path in (*paths, *optional):
+            options.add_argument(f"--{path}", required=path in paths, help=_PATHS[path])
         return options
 
-    add(create, "warehouse").add_argument("--replace", action="store_true", help="empty it first")
-    add(load, *_CSV_INPUTS, "warehouse")
+    options = add(commands.create, "warehouse")
+    options.add_argument("--replace", action="store_true", help="empty it first")
+    add(commands.load, *_CSV_INPUTS, "warehouse")
 
-    options = add(stream, *_CSV_INPUTS, "warehouse", "progress")
-    options.add_argument("--announcements", help="load whole deliveries, as announced here")
-    options.add_argument("--drain", action="store_true", help="stop when the input is used up")
-    options.add_argument("--interval", default=Schedule.interval, help="time between loads")
+    extras = ("announcements", "new-facts", "settings")
+    options = add(commands.stream, *_CSV_INPUTS, "warehouse", "progress", optional=extras)
+    _add_pacing(options)
+    options.add_argument("--follow-masters", action="store_true", help="reread changed masters")
     options.add_argument("--files-per-load", type=int, default=FILES_PER_BATCH)
     options.add_argument("--deliveries-per-load", type=int, default=DELIVERIES_PER_BATCH)
-    options.add_argument("--settings", help=_PATHS["settings"])
     options.add_argument("--connections", type=int, default=Database.connections)
-    add(announce, "announcements").add_argument("batch_no", type=int, nargs="+")
+    add(commands.announce, "announcements").add_argument("batch_no", type=int, nargs="+")
+    options = add(commands.live, "new-facts", "warehouse", "output", "progress")
+    options.add_argument("name", choices=commands.LIVE_TOTALS)
+    _add_pacing(options)
 
-    for command, paths in ((report, ()), (run, _CSV_INPUTS)):
+    for command, paths in ((commands.report, ()), (commands.run, _CSV_INPUTS)):
         options = add(command, *paths, "warehouse", "output")
         options.add_argument("--year", type=int, default=REPORT_YEAR)
-    options = add(sql, "warehouse")
-    options.add_argument("query")
+    options = add(commands.query, "data", "output")
+    options.add_argument("name", choices=catalogue.QUERIES, metavar="NAME", help="see below")
+    options.epilog, options.formatter_class = _query_list(), RawDescriptionHelpFormatter
+    options = add(commands.sql, "warehouse")
+    options.add_argument("statement")
     options.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    add(log, "warehouse")
-    options = add(retry, "products", "customers", "warehouse")
+    for command in (commands.log, commands.rejects):
+        add(command, "warehouse")
+    options = add(commands.retry, "products", "customers", "warehouse")
     options.add_argument("--reason", choices=_CURABLE, default="unknown_product")
-    add(check, "warehouse")
-    add(repair, "products", "customers", "warehouse")
-    add(refresh, "warehouse")
-    add(compact, "warehouse")
-    add(dump, "warehouse", "output")
-    options = add(jdbc, "warehouse", "settings")
+    add(commands.check, "warehouse")
+    add(commands.repair, "products", "customers", "warehouse")
+    for command in (commands.refresh, commands.compact):
+        add(command, "warehouse")
+
+    add(commands.dump, "warehouse", "output")
+    options = add(commands.jdbc, "warehouse", "settings")
     options.add_argument("--afresh", action="store_true", help="export everything again")
     options.add_argument("--connections", type=int, default=Database.connections)
     return parser
@@ -224,4 +107,6 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     return args.command(build_session(), args) or 0

@@ -25,8 +25,8 @@ def sale_amount(working_price: Column, quantity: Column) -> Column:
 def total(amount: str) -> Column:
     """The exact sum of a column or SQL expression with two decimals.
 
-    A plain sum would allocate a big decimal for every row, which takes as long as the rest of a
-    report. So each amount is split into whole steps and a remainder, and both add up as longs.
+    A plain sum would allocate a big decimal for every row. So each amount is split into whole
+    steps and a remainder, and both add up as longs.
     """
     small = f"abs({amount}) < {_STEP}"
     steps = f"sum(if({small}, 0, ({amount}) div {_STEP}))"

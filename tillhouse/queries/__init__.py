@@ -1,7 +1,8 @@
 """Ready-to-run queries, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``data_dir`` holds the tables of ``tillhouse.schemas.DATASET`` as ``<name>.parquet`` and is only
-read. A query that stores something does so in a new folder below ``spark.checkpoint.dir``.
+read. For a single report, an analysis, a model or a slice it may also be the root of a warehouse.
+A query that stores something does so in a new folder below ``spark.checkpoint.dir``.
 
 Beside each module, a ``*_sql`` module states the same results in DuckDB SQL. The tests compare
 the two.

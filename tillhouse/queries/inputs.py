@@ -6,6 +6,7 @@ No row is added or changed here. Tables that stand for files are written out as
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,20 @@ from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.micro_batches import Schedule
 from tillhouse.warehouse.loading import CsvInputs
 from tillhouse.warehouse.masters import Masters
-from tillhouse.warehouse.star import STAR_TABLES, Star, clone_warehouse
+from tillhouse.warehouse.star import FACTS, STAR_TABLES, Star, clone_warehouse
 
 _DELIVERED = {"transaction_feed": schemas.TRANSACTIONS, "product_updates": schemas.PRODUCT_MASTER}
 _SLICES = 8
 
 
+def _star_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
+    stored = Snapshot.open(spark, data_dir)
+    return stored.read if FACTS in stored.tables else partial(read_table, spark, data_dir)
+
+
 def star(spark: SparkSession, data_dir: str) -> Star:
-    """The four warehouse tables, for reading."""
-    return Star.read(partial(read_table, spark, data_dir))
+    """The four warehouse tables, for reading. The folder may also be a stored warehouse."""
+    return Star.read(_star_reader(spark, data_dir))
 
 
 def warehouse_copy(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -43,7 +49,7 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales."""
-    return read_table(spark, data_dir, "fact_sales")
+    return _star_reader(spark, data_dir)(FACTS)
 
 
 def raw_masters(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.stacking import union_labelled
+from tillhouse.plans import quality
 from tillhouse.queries import inputs
 from tillhouse.schemas import TEXT
 from tillhouse.session import run_together
@@ -108,6 +109,17 @@ def append_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_feed(before, data_dir).read_since(FACTS, before.version)
 
 
+def reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a load, the share of each delivery that was refused for each reason."""
+    return quality.reject_rates(_load_feed(inputs.warehouse_copy(spark, data_dir), data_dir))
+
+
+def master_data_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a load, the master ids to add or correct, and how many orders wait for each."""
+    loaded = _load_feed(inputs.warehouse_copy(spark, data_dir), data_dir)
+    return quality.master_data_backlog(loaded)
+
+
 def scan_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a stored warehouse, read by name."""
     return inputs.warehouse_copy(spark, data_dir).read(FACTS)

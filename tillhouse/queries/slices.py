@@ -72,7 +72,7 @@ def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_list_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each supplier's net units would bring at today's prices."""
-    value = total(F.col("quantity") * F.col("product_price")).alias("list_value")
+    value = total("quantity * product_price").alias("list_value")
     sales = inputs.star(spark, data_dir).sales(["supplier_id", "product_price"])
     return sales.groupBy("supplier_id").agg(value)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -160,7 +161,7 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_store_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per store and quarter, kept current as facts stream in."""
     facts, output = inputs.table_stream(spark, data_dir, FACTS), scratch_folder(spark, "totals")
-    star = inputs.star(spark, data_dir)
+    star = partial(inputs.star, spark, data_dir)
     stream = totals.start_quarterly_sales(facts, star, output, inputs.until_drained(spark))
     return _stored(spark, stream, output).read(totals.QUARTERLY_SALES)
 
@@ -168,8 +169,8 @@ def stream_store_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFram
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's ten highest-revenue products, kept current as facts stream in."""
     facts, output = inputs.table_stream(spark, data_dir, FACTS), scratch_folder(spark, "totals")
-    products = read_table(spark, data_dir, "dim_product")
-    stream = totals.start_top_products(facts, products, output, inputs.until_drained(spark))
+    star = partial(inputs.star, spark, data_dir)
+    stream = totals.start_top_products(facts, star, output, inputs.until_drained(spark))
     return _stored(spark, stream, output).read(totals.TOP_PRODUCTS)
 
 

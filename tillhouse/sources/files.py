@@ -54,6 +54,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of a file, or of each in a folder: enough to notice a change."""
+    system, location = _locate(spark, path)
+    return sorted(
+        (status.getPath().getName(), status.getLen(), status.getModificationTime())
+        for status in system.listStatus(location)
+    )
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)
@@ -70,18 +79,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_new(spark: SparkSession, path: str, text: str, modified_ms: int | None = None) -> None:
-    """Create a small file that appears whole or not at all, and never replace an existing one."""
+@contextmanager
+def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to, which becomes the new file or folder ``path`` after the block."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    _, hidden = _locate(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
-    stream = system.create(hidden, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if modified_ms is not None:
-        system.setTimes(hidden, modified_ms, -1)
-    if system.exists(location) or not system.rename(hidden, location):
+    hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    yield hidden
+    if system.exists(location) or not system.rename(_locate(spark, hidden)[1], location):
         raise FileExistsError(path)
+
+
+def write_new(spark: SparkSession, path: str, text: str, modified_ms: int | None = None) -> None:
+    """Create a small file that appears whole or not at all, and never replace an existing one."""
+    with appearing_whole(spark, path) as hidden:
+        system, location = _locate(spark, hidden)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if modified_ms is not None:
+            system.setTimes(location, modified_ms, -1)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
@@ -27,6 +28,8 @@ from tillhouse.sources import files
 # Stored with every row: the version that brought it. It is null in adopted files.
 VERSION = "_version"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -199,6 +202,8 @@ class Draft:
         }
         listing = json.dumps({"tables": tables, "progress": self.progress})
         files.write_new(spark, _listing_path(root, self.version), listing)
+        changed = [name for name in self.tables if self.tables[name] != self.base.tables.get(name)]
+        _log.info("Published version %d of %s with %s", self.version, root, ", ".join(changed))
         return Snapshot(spark, root, self.version, dict(self.tables), dict(self.progress))
 
     def _add(self, name: str, folder: str) -> None:

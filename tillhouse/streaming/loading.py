@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.lookup import large_keys, narrowed
 from tillhouse.operators.skew import plan_salting
 from tillhouse.session import cached
+from tillhouse.sources import files
 from tillhouse.sources.arrivals import (
     FILES_PER_BATCH,
     Announcements,
@@ -36,18 +37,29 @@ def start_csv_load(
     schedule: Schedule,
     announcements: Announcements | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    follow_masters: bool = False,
 ) -> StreamingQuery:
     """Load transaction CSV files into the warehouse at ``root`` as they arrive.
 
-    Both master files are read at start-up. With ``announcements``, whole deliveries are loaded
-    and the result equals that of a batch load. Without, files are loaded as they appear, and each
-    micro-batch counts as a delivery. A row is never refused for being late.
+    With ``announcements``, whole deliveries are loaded and the result equals that of a batch
+    load. Without, files are loaded as they appear, and each micro-batch counts as a delivery. A
+    row is never refused for being late.
+
+    Both master files are read at start-up. With ``follow_masters`` they are read again before
+    any micro-batch that finds them changed.
     """
+
+    def master_files() -> list:
+        return [files.fingerprint(spark, path) for path in (inputs.products, inputs.customers)]
+
     start_up = Draft(create_warehouse(spark, root))
-    masters = stage_csv_masters(start_up, inputs)
+    as_read, masters = master_files(), stage_csv_masters(start_up, inputs)
     start_up.publish()
 
     def stage_lines(draft: Draft, lines: DataFrame) -> None:
+        nonlocal as_read, masters
+        if follow_masters and master_files() != as_read:
+            as_read, masters = master_files(), stage_csv_masters(draft, inputs)
         stage_transactions(draft, csv_transactions(lines, default_batch_no=draft.version), masters)
 
     if announcements is None:

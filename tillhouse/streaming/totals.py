@@ -31,6 +31,9 @@ HOURLY_TAKINGS = "hourly_store_takings"
 TOP_PRODUCTS = "top_products"
 CUSTOMER_PROFILES = "customer_profiles"
 
+# Asked for the star before every micro-batch, since new facts come with new dimension rows.
+Dimensions = Callable[[], Star]
+
 
 def _accumulate(
     stream: DataFrame,
@@ -59,12 +62,16 @@ def _accumulate(
 
 
 def start_quarterly_sales(
-    facts: DataFrame, star: Star, output: str, schedule: Schedule
+    facts: DataFrame, dimensions: Dimensions, output: str, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep orders and revenue per store and quarter current, with the dimensions of ``star``."""
+    """Keep orders and revenue per store and quarter current.
+
+    A fact stays with the store and quarter that it had when it arrived. ``plans.refresh`` keeps
+    totals that also follow overwritten dimension rows.
+    """
 
     def summarize(rows: DataFrame) -> DataFrame:
-        return store_quarter_totals(dataclasses.replace(star, facts=rows))
+        return store_quarter_totals(dataclasses.replace(dimensions(), facts=rows))
 
     needed = facts.select("product_id", "time_id", "quantity", "sale")
     return _accumulate(needed, summarize, QUARTERLY_SALES, STORE_QUARTER, output, schedule)
@@ -101,15 +108,15 @@ def start_hourly_takings(
 
 
 def start_top_products(
-    facts: DataFrame, products: DataFrame, output: str, schedule: Schedule, places: int = 10
+    facts: DataFrame, dimensions: Dimensions, output: str, schedule: Schedule, places: int = 10
 ) -> StreamingQuery:
     """Keep a list of each store's highest-revenue products.
 
     The state holds every product's total, because a return can bring any of them back on the list.
     """
-    catalogue = products.select("product_id", "product_name", "store_id")
 
     def stage(draft: Draft, revenues: DataFrame) -> None:
+        catalogue = dimensions().products.select("product_id", "product_name", "store_id")
         order = [F.desc("revenue"), "product_id"]
         ranked = top_per_group(revenues.join(catalogue, "product_id"), ["store_id"], order, places)
         columns = ["store_id", "place", "product_id", "product_name", "revenue"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.skew import Key, Salting
+from tillhouse.operators.stacking import union_labelled
 from tillhouse.warehouse.masters import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, Masters
 
 
@@ -40,14 +41,16 @@ def unmatched(transactions: DataFrame, masters: Masters) -> DataFrame:
 
 
 def referenced_members(transactions: DataFrame, masters: Masters) -> DataFrame:
-    """The products and customers of enriched transactions: all that can reach the dimensions."""
-
-    def member(source: str, kind: str) -> Column:
-        return F.struct(
-            F.lit(source).alias("source"),
-            F.col(f"{kind}_id").alias("member_id"),
-            F.col(f"{kind}_name").alias("member_name"),
-        )
-
-    both = F.array(member("products", "product"), member("customers", "customer"))
-    return enrich(transactions, masters).select(F.inline(both)).distinct()
+    """The products and customers of enriched transactions: all that can reach the dimensions.
+
+    The transactions meet only ids. Names are added once those are distinct.
+    """
+    known_ids = {key: table.select(*key) for key, table in masters.by_key().items()}
+    both_ids = "stack(2, 'products', product_id, 'customers', customer_id) AS (source, member_id)"
+    used = lookup(transactions, known_ids, "left_semi").selectExpr(both_ids).distinct()
+    named = {
+        "products": masters.products.select("product_id", "product_name"),
+        "customers": masters.customers.select("customer_id", "customer_name"),
+    }
+    members = {source: rows.toDF("member_id", "member_name") for source, rows in named.items()}
+    return union_labelled("source", members).join(used, ["source", "member_id"], "left_semi")

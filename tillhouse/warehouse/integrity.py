@@ -92,9 +92,8 @@ def repair_dimensions(warehouse: Snapshot, masters: Masters) -> DataFrame:
     }
 
     def restore(key: str, dimension: str) -> DataFrame:
-        used = star.facts.groupBy(key).agg(
-            F.count("*").alias("facts"), F.max_by("order_date", "order_id").alias("orderdate")
-        )
+        dates = [F.max_by("order_date", "order_id").alias("orderdate")] if dimension == DAYS else []
+        used = star.facts.groupBy(key).agg(F.count("*").alias("facts"), *dates)
         missing = materialize(used.join(star.by_name()[dimension], key, "left_anti"), "missing-ids")
         if dimension == DAYS:
             draft.upsert(dimension, time_rows(missing, ["orderdate"]), [key])

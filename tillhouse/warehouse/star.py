@@ -139,7 +139,9 @@ class Star:
         """Each fact with all attributes of its dimensions. ``left`` keeps facts that lack one."""
         dimensions = {key: self.by_name()[name] for key, name in FOREIGN_KEYS.items()}
         attributes = [name for table in dimensions.values() for name in table.columns[1:]]
-        return lookup(self.facts, dimensions, how).select(*self.facts.columns, *attributes)
+        # Products have the widest rows, so they join after the facts were shuffled by customer.
+        in_join_order = {key: dimensions[key] for key in ("customer_id", "product_id", "time_id")}
+        return lookup(self.facts, in_join_order, how).select(*self.facts.columns, *attributes)
 
     def orders(self, attributes: Sequence[str] = (), **periods: Column | str) -> DataFrame:
         """Each fact with some product attributes and with named expressions of its time row."""
