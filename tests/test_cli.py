@@ -45,6 +45,9 @@ def test_retry_refresh_compact_and_replace(command, tmp_path):
     retried = command("retry", products=products, customers=files["customers"], warehouse=warehouse)
     assert "|accepted|1|" in retried
     command("refresh", warehouse=warehouse)
+    # The merged folders are needed until the totals have been refreshed once more.
+    assert "/fact_sales/" not in command("compact", warehouse=warehouse)
+    command("refresh", warehouse=warehouse)
     assert command("compact", warehouse=warehouse).count("/fact_sales/") == 2
     command("create", warehouse=warehouse)
     assert "|9|" in command("sql", count, warehouse=warehouse)

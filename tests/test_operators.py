@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tillhouse.operators.dedup import (
     last_per_key,
     settle_first,
 )
+from tillhouse.operators.gaps import id_gaps
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.lookup import lookup, narrowed
 from tillhouse.operators.ranking import top_per_group, with_running_totals
@@ -57,6 +58,18 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, without_broadcast):
         assert largest_share(lookup(skewed(spark), {"key": table}, "left")) < 1 / 8
 
 
+def test_lost_shuffle_output_is_made_again_with_every_row_in_its_place(spark, without_broadcast):
+    rows = skewed(spark).withColumn("parity", F.col("id") % 2)
+    tables = {name: spark.range(1_000).toDF(name) for name in ("key", "parity")}
+    with settings(spark, KEEP_PARTITIONS):
+        placed = lookup(rows, tables).select("id", F.spark_partition_id())
+        before = rows_of(placed)
+        # Spark does the same when it loses an executor, and a local session has just this one.
+        runtime = spark.sparkContext._jsc.sc().env()
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        assert rows_of(placed) == before
+
+
 def test_a_salted_lookup_refuses_keys_of_different_types(spark, without_broadcast):
     with pytest.raises(TypeError):
         lookup(skewed(spark), {"key": frame(spark, [(7,)], "key int")})
@@ -141,6 +154,15 @@ def test_running_totals(spark, count):
     assert "SinglePartition" not in physical_plan(found)
 
 
+@pytest.mark.parametrize("density", [0, 0.02, 0.5, 0.99, 1])
+def test_gaps_across_bitmap_borders_and_at_the_ends_of_the_range(spark, density):
+    rng = random.Random(6)
+    ids = [-(2**63), *(id_ for id_ in range(-700, 700) if rng.random() < density), 2**63 - 1]
+    table = frame(spark, [(id_,) for id_ in [*ids, *ids[::3], None]], "id bigint")
+    expected = [(low, high, high - low - 1) for low, high in pairwise(ids) if high - low > 1]
+    assert rows_of(id_gaps(table, "id")) == expected
+
+
 def components_by_search(edges):
     neighbours = defaultdict(set)
     for a, b in edges:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.plans import quality, suite
-from tillhouse.plans.refresh import refresh_quarterly_totals
+from tillhouse.plans.refresh import last_summed, refresh_quarterly_totals
 from tillhouse.queries.catalogue import QUERIES
 from tillhouse.sources import compaction
 from tillhouse.sources.arrivals import Announcements, stream_files
@@ -186,7 +186,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge small folders, and list those that are no longer read."""
-    for folder in compaction.unused_folders(compaction.compact(spark, args.warehouse)):
+    compacted = compaction.compact(spark, args.warehouse)
+    for folder in compaction.unused_folders(compacted, last_summed(compacted)):
         print(folder)
 
 

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.warehouse.star import Star, purchases
 
+# The unit price rounded half up. Whole numbers divide much faster than decimals, and the slope of
+# a logarithm is the same in any unit.
+_CENTS_PER_UNIT = "(cast(sale * 200 AS bigint) div greatest(quantity, 1) + 1) div 2"
+
 
 def price_elasticity(star: Star) -> DataFrame:
     """Per store, the least-squares slope of log quantity on log price, within products.
@@ -18,7 +22,7 @@ def price_elasticity(star: Star) -> DataFrame:
     log_quantity, log_price = F.log("quantity"), F.log(unit_price)
     per_product = (
         purchases(star.facts)
-        .withColumn("unit_price", F.round(F.try_divide("sale", "quantity"), 2))
+        .withColumn("unit_price", F.expr(_CENTS_PER_UNIT))
         .where(unit_price > 0)
         .groupBy("product_id")
         .agg(

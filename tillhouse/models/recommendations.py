@@ -24,6 +24,8 @@ CUT_OFF = datetime.date(2019, 10, 1)
 MIN_SHARED_BASKETS = 3
 MIN_CONFIDENCE = 0.02
 
+# Pulls are summed as whole multiples of this, so that ties fall the same way on every run.
+_PULL_UNIT = 1e-9
 _RANKS_PER_ROW = 1_024
 
 
@@ -50,14 +52,13 @@ def recommend(facts: DataFrame, cut_off: datetime.date = CUT_OFF, places: int =
     pulled = lookup(owned, {"product_id": rules}).select(
         "customer_id",
         F.col("suggested").alias("product_id"),
-        (F.col("confidence") * F.log1p("times")).cast("decimal(18,12)").alias("pull"),
+        (F.col("confidence") * F.log1p("times") / _PULL_UNIT).cast("long").alias("pull"),
         "share",
     )
     popular = lookup(_ranks_to_try(owned, places), {"rank": popularity}).drop("rank")
     bought = owned.select("customer_id", "product_id", F.lit(True).alias("bought"))
 
-    # Pulls are summed as decimals, so that ties fall the same way on every run.
-    score = F.max("share") + F.coalesce(F.sum("pull").cast("double"), F.lit(0.0))
+    score = F.max("share") + F.coalesce(F.sum("pull"), F.lit(0)) * _PULL_UNIT
     candidates = (
         union_all([pulled, popular, bought], fill_missing=True)
         .groupBy("customer_id", "product_id")

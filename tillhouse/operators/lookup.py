@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ _MUCH_LARGER = 8
 # Ids that differ only in so many low bits form a block.
 _BLOCK_BITS = 10
 # The most of a table, as stored, that one task may have to hold in a hash table.
-_HASHED_BYTES_PER_TASK = 16 * 1024 * 1024
+_HASHED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def large_keys(tables: Mapping[Key, DataFrame]) -> list[Key]:
@@ -102,12 +103,21 @@ def _in_same_blocks(table: DataFrame, wanted: DataFrame, id_column: str) -> Data
 def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that inner-joins the same rows to table after table, as iterations do.
 
-    Large rows are salted, shuffled and cached once, so that each join moves only the table.
+    The first time that both sides are large, the rows are salted, shuffled and cached. From then
+    on each join moves only the table.
     """
-    if fits_broadcast(rows):
-        yield lambda table: rows.join(table, key)
-        return
-    (salting,) = plan_salting(rows, [(key,)]).values()
-    placed = salting.split(rows).repartition(shuffle_partitions(rows), *salting.columns)
-    with cached(placed.sortWithinPartitions(*salting.columns)) as ready:
-        yield lambda table: ready.join(salting.replicate(table), salting.columns).drop(SALT)
+
+    @cache
+    def placed() -> tuple[Salting, DataFrame]:
+        (salting,) = plan_salting(rows, [(key,)]).values()
+        parts = salting.split(rows).repartition(shuffle_partitions(rows), *salting.columns)
+        return salting, block.enter_context(cached(parts.sortWithinPartitions(*salting.columns)))
+
+    def attach(table: DataFrame) -> DataFrame:
+        if fits_broadcast(table) or fits_broadcast(rows):
+            return rows.join(table, key)
+        salting, ready = placed()
+        return ready.join(salting.replicate(table), salting.columns).drop(SALT)
+
+    with ExitStack() as block:
+        yield attach

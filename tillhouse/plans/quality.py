@@ -1,17 +1,28 @@
-"""What the quarantine says about the tills and the master data."""
+"""What the feed and the quarantine say about the tills and the master data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.gaps import id_gaps
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.published import Snapshot
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.loading import load_log
 from tillhouse.warehouse.star import FACTS, TRANSACTION_REJECTS
+from tillhouse.warehouse.validation import with_parsed_values
 
 # The reasons for refusing a transaction that name the master row at fault.
 _MASTER_FAULTS = ("unknown_product", "unknown_customer", "bad_price")
+# The columns of a fact that a till sends, each with its name in a parsed transaction.
+_SENT_AS = {
+    "order_date": "order_ts",
+    "time_id": "time_id",
+    "product_id": "product_id",
+    "customer_id": "customer_id",
+    "quantity": "units",
+}
 
 
 def reject_rates(warehouse: Snapshot) -> DataFrame:
@@ -46,3 +57,32 @@ def master_data_backlog(warehouse: Snapshot) -> DataFrame:
         .groupBy("reason", "member_id")
         .agg(F.count("*").alias("waiting_orders"), F.min("batch_no").alias("since_batch_no"))
     )
+
+
+def refused_corrections(warehouse: Snapshot) -> DataFrame:
+    """The orders that a delivery sent again with other values than are stored, and which values.
+
+    The first copy of an order stays, so a till's correction ends in quarantine among the harmless
+    repeats. These are the ones that someone should look at.
+    """
+    repeats = warehouse.read(TRANSACTION_REJECTS).where(F.col("reason") == "duplicate_key")
+    versions = with_parsed_values(repeats).groupBy("order_id", "batch_no", *_SENT_AS.values())
+    stored = warehouse.read(FACTS).select("order_id", F.struct(*_SENT_AS).alias("stored"))
+    differing = [
+        F.when(F.col(sent) != F.col("stored")[name], name) for name, sent in _SENT_AS.items()
+    ]
+    return (
+        lookup(materialize(versions.count(), "repeats"), {"order_id": stored})
+        .groupBy("order_id", "batch_no", F.concat_ws(",", *differing).alias("changed_columns"))
+        .agg(F.sum("count").alias("copies"))
+        .where(F.col("changed_columns") != "")
+    )
+
+
+def order_id_gaps(facts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The ranges of order ids that are neither stored nor waiting in the feed.
+
+    Tills number their orders one after another, so a short range means sales that got lost.
+    """
+    seen = facts.select("order_id").unionByName(transactions.select("order_id"))
+    return id_gaps(seen, "order_id").toDF("order_before", "order_after", "missing_orders")

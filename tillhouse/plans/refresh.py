@@ -27,11 +27,10 @@ def refresh_quarterly_totals(warehouse: Snapshot) -> Snapshot:
     Groups left without facts are removed.
     """
     star, draft = Star.read(warehouse.read), Draft(warehouse)
-    summed_version = warehouse.progress.get(QUARTERLY_TOTALS)
-    if summed_version is None:
+    if QUARTERLY_TOTALS not in warehouse.progress:
         totals = store_quarter_totals(star)
     else:
-        earlier = Snapshot.open(warehouse.spark, warehouse.root, summed_version)
+        earlier = last_summed(warehouse)
         totals = (
             union_all([warehouse.read(QUARTERLY_TOTALS), *_adjustments(earlier, warehouse)])
             .groupBy(*STORE_QUARTER)
@@ -43,6 +42,12 @@ def refresh_quarterly_totals(warehouse: Snapshot) -> Snapshot:
     return draft.publish()
 
 
+def last_summed(warehouse: Snapshot) -> Snapshot:
+    """The version that the stored totals describe. The next update still has to read it."""
+    version = warehouse.progress.get(QUARTERLY_TOTALS, 0)
+    return Snapshot.open(warehouse.spark, warehouse.root, version)
+
+
 def _adjustments(earlier: Snapshot, now: Snapshot) -> list[DataFrame]:
     """What to take from the totals and what to add to them."""
     before, after = Star.read(earlier.read), Star.read(now.read)

@@ -8,11 +8,20 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries import analyses, cleaning, loading, modelling, reporting, slices, streams
+from tillhouse.queries import (
+    analyses,
+    cleaning,
+    loading,
+    modelling,
+    monitoring,
+    reporting,
+    slices,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (reporting, analyses, modelling, slices, cleaning, loading, streams)
+MODULES = (reporting, analyses, modelling, slices, cleaning, loading, monitoring, streams)
 
 
 def queries_in(module: ModuleType) -> dict[str, Query]:

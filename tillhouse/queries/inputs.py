@@ -1,6 +1,6 @@
 """Present the tables of a data folder in the forms that the jobs take.
 
-No row is added or changed here. Tables that stand for files are written out as those files.
+The folder is only read. Tables that stand for files are written out as those files, row for row.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tillhouse.sources.dataset import read_table, table_path
 from tillhouse.sources.published import Snapshot
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.micro_batches import Schedule
-from tillhouse.warehouse.loading import CsvInputs
+from tillhouse.warehouse.loading import CsvInputs, load_transactions
 from tillhouse.warehouse.masters import Masters
 from tillhouse.warehouse.star import FACTS, STAR_TABLES, Star, clone_warehouse
 
@@ -65,6 +65,17 @@ def masters(spark: SparkSession, data_dir: str) -> Masters:
     return Masters.resolve(**raw_masters(spark, data_dir))
 
 
+def load_feed(warehouse: Snapshot, data_dir: str) -> Snapshot:
+    """Load the feed into a warehouse, with both masters."""
+    spark = warehouse.spark
+    return load_transactions(warehouse, feed(spark, data_dir), masters(spark, data_dir).frozen())
+
+
+def loaded_copy(spark: SparkSession, data_dir: str) -> Snapshot:
+    """A copy of the warehouse with the feed loaded into it."""
+    return load_feed(warehouse_copy(spark, data_dir), data_dir)
+
+
 def csv_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """A table of CSV lines as a folder of files, with a subfolder per delivery if it has those."""
     lines = read_table(spark, data_dir, name).drop("line_id")
@@ -97,10 +108,10 @@ def announce_all(*sources: Deliveries) -> Announcements:
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its own files. A table that is one file is first cut into several."""
     rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    file_count = len(rows.inputFiles())
-    if file_count < 2:
-        folder, file_count = scratch_folder(spark, name), _SLICES
-        rows.repartition(file_count).write.parquet(folder)
+    if len(rows.inputFiles()) < 2:
+        folder, per_file = scratch_folder(spark, name), math.ceil(rows.count() / _SLICES)
+        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     per_batch = min(math.ceil(file_count / 2), FILES_PER_BATCH)
     return stream_files(spark, folder, rows.schema, files_per_batch=per_batch)
 

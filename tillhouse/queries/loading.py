@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.stacking import union_labelled
-from tillhouse.plans import quality
 from tillhouse.queries import inputs
 from tillhouse.schemas import TEXT
 from tillhouse.session import run_together
@@ -42,12 +41,6 @@ def _published(name: str, rows: DataFrame) -> DataFrame:
     return draft.publish().read(name)
 
 
-def _load_feed(warehouse: Snapshot, data_dir: str) -> Snapshot:
-    spark = warehouse.spark
-    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir).frozen()
-    return loading.load_transactions(warehouse, feed, masters)
-
-
 def _load_csv(spark: SparkSession, data_dir: str) -> Snapshot:
     root = scratch_folder(spark, "warehouse")
     return loading.load_csv(spark, inputs.csv_inputs(spark, data_dir), root)
@@ -99,25 +92,14 @@ def quarantine_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into a copy of the warehouse, and list all facts with their dimensions."""
-    loaded = _load_feed(inputs.warehouse_copy(spark, data_dir), data_dir)
+    loaded = inputs.loaded_copy(spark, data_dir)
     return Star.read(loaded.read).wide("left")
 
 
 def append_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that loading the feed appends, for consumers that want only what is new."""
     before = inputs.warehouse_copy(spark, data_dir)
-    return _load_feed(before, data_dir).read_since(FACTS, before.version)
-
-
-def reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a load, the share of each delivery that was refused for each reason."""
-    return quality.reject_rates(_load_feed(inputs.warehouse_copy(spark, data_dir), data_dir))
-
-
-def master_data_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a load, the master ids to add or correct, and how many orders wait for each."""
-    loaded = _load_feed(inputs.warehouse_copy(spark, data_dir), data_dir)
-    return quality.master_data_backlog(loaded)
+    return inputs.load_feed(before, data_dir).read_since(FACTS, before.version)
 
 
 def scan_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +109,7 @@ def scan_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a load, retry the rows refused for their product against the latest product updates."""
-    loaded = _load_feed(inputs.warehouse_copy(spark, data_dir), data_dir)
+    loaded = inputs.loaded_copy(spark, data_dir)
     products = latest_products(read_table(spark, data_dir, "product_updates"))
     masters = Masters(products, inputs.masters(spark, data_dir).customers)
     quantity = F.col("units").alias("quantity")
@@ -138,7 +120,7 @@ def retry_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, merge the small folders that this leaves, and give the control totals."""
-    loaded = _load_feed(inputs.warehouse_copy(spark, data_dir), data_dir)
+    loaded = inputs.loaded_copy(spark, data_dir)
     return export.control_totals(Star.read(compact(spark, loaded.root).read))
 
 

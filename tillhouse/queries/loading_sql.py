@@ -81,21 +81,6 @@ LOAD_STAR = f"""{FEED_LOADED}
 
 APPEND_SALES_FACT = f"{FEED_LOADED} SELECT * FROM new_facts"
 
-REJECT_RATES = f"""{FEED_LOADED}
-    SELECT batch_no, outcome AS reason, count(*) AS rows_rejected,
-        (sum(count(*)) OVER (PARTITION BY batch_no))::BIGINT AS rows_read,
-        rows_rejected / rows_read AS share
-    FROM judged GROUP BY batch_no, outcome QUALIFY outcome <> 'accepted'
-"""
-
-MASTER_DATA_BACKLOG = f"""{FEED_LOADED}
-    SELECT outcome AS reason,
-        CASE WHEN outcome = 'unknown_customer' THEN customer_id ELSE product_id END AS member_id,
-        count(DISTINCT order_id) AS waiting_orders, min(batch_no) AS since_batch_no
-    FROM judged ANTI JOIN facts USING (order_id)
-    WHERE outcome IN ('unknown_product', 'unknown_customer', 'bad_price') GROUP BY ALL
-"""
-
 SCAN_STORED_FACTS = "SELECT * FROM fact_sales"
 
 _LATEST_UPDATES = """(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.plans import refresh, reports, suite
 from tillhouse.queries import inputs
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.warehouse.loading import load_transactions
 
 
 def top_product_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,7 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_store_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarterly store totals before the feed is loaded, and as updated after it."""
     before = refresh.refresh_quarterly_totals(inputs.warehouse_copy(spark, data_dir))
-    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir).frozen()
-    after = refresh.refresh_quarterly_totals(load_transactions(before, feed, masters))
+    after = refresh.refresh_quarterly_totals(inputs.load_feed(before, data_dir))
     old, new = (
         warehouse.read(refresh.QUARTERLY_TOTALS).select(
             *reports.STORE_QUARTER, F.col("total_sales").alias(name)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.stacking import no_rows
 from tillhouse.schemas import INT, layout
 from tillhouse.sources import files
 
@@ -62,8 +63,10 @@ class Deliveries:
         numbers = self.batch_nos() if batch_nos is None else batch_nos
         paths = [f"{self.folder}/{_PREFIX}{number}" for number in numbers]
         present = [path for path in paths if files.exists(self.spark, path)]
-        reader = self.spark.read.format(self.file_format).schema(layout(self.schema, batch_no=INT))
-        return reader.load(present, basePath=self.folder) if present else reader.load([])
+        schema = layout(self.schema, batch_no=INT)
+        if not present:
+            return no_rows(self.spark, schema)
+        return self.spark.read.load(present, self.file_format, schema, basePath=self.folder)
 
 
 @dataclass(frozen=True)

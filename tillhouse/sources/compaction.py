@@ -59,15 +59,19 @@ def compact(spark: SparkSession, root: str, small: int = SMALL_FOLDER_BYTES) ->
     return draft.publish() if draft.tables != draft.base.tables else draft.base
 
 
-def unused_folders(snapshot: Snapshot) -> list[str]:
-    """The folders of earlier versions and failed jobs that the snapshot does not read.
+def unused_folders(latest: Snapshot, *still_needed: Snapshot) -> list[str]:
+    """The folders of earlier versions and failed jobs that none of the snapshots reads.
 
-    They can be removed once no reader holds an earlier version. The library leaves that to you.
+    They can be removed once no reader holds another version. The library leaves that to you.
     """
-    unused = []
-    for name, table in snapshot.tables.items():
-        children = files.child_names(snapshot.spark, snapshot.path(name))
-        present = {f"{name}/{child}" for child in children if child[0].isdigit()}
-        unused += sorted(present - {*table.folders, *table.upserts})
+    tables = [table for snapshot in (latest, *still_needed) for table in snapshot.tables.values()]
+    used = {folder for table in tables for folder in (*table.folders, *table.upserts)}
+    present = [
+        f"{name}/{child}"
+        for name in latest.tables
+        for child in files.child_names(latest.spark, latest.path(name))
+        if child[0].isdigit()
+    ]
     # A folder of a later version may belong to a job that is still running.
-    return [snapshot.path(f) for f in unused if folder_version(f) <= snapshot.version]
+    finished = [folder for folder in present if folder_version(folder) <= latest.version]
+    return [latest.path(folder) for folder in finished if folder not in used]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.operators.dedup import last_per_key
+from tillhouse.operators.stacking import no_rows
 from tillhouse.sources import files
 
 # Stored with every row: the version that brought it. It is null in adopted files.
@@ -117,10 +118,16 @@ class Snapshot:
     def scan(self, table: Table) -> DataFrame:
         """The current rows of the table's folders, with their bookkeeping columns."""
         schema = StructType([*table.schema, StructField(VERSION, LongType())])
-        rows = self.spark.read.schema(schema).parquet(*map(self.path, table.folders))
+
+        def read(folders: Sequence[str]) -> DataFrame:
+            if not folders:
+                return no_rows(self.spark, schema)
+            return self.spark.read.schema(schema).parquet(*map(self.path, folders))
+
+        rows = read(table.folders)
         if not table.upserts:
             return rows
-        newer = self.spark.read.schema(schema).parquet(*map(self.path, table.upserts))
+        newer = read(table.upserts)
         kept = rows.join(newer, list(table.key), "left_anti")
         if len(table.upserts) > 1:
             newer = last_per_key(newer, table.key, [VERSION])

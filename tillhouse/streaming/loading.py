@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.lookup import large_keys, narrowed
 from tillhouse.operators.skew import plan_salting
-from tillhouse.session import cached
 from tillhouse.sources import files
 from tillhouse.sources.arrivals import (
     FILES_PER_BATCH,
@@ -18,6 +17,7 @@ from tillhouse.sources.arrivals import (
 )
 from tillhouse.sources.csv_files import LINES
 from tillhouse.sources.published import Draft
+from tillhouse.sources.scratch import temporary_folder, write_and_read
 from tillhouse.streaming.micro_batches import Schedule, publish_each_batch
 from tillhouse.warehouse.enrichment import enrich
 from tillhouse.warehouse.loading import (
@@ -48,9 +48,10 @@ def start_csv_load(
     Both master files are read at start-up. With ``follow_masters`` they are read again before
     any micro-batch that finds them changed.
     """
+    followed = (inputs.products, inputs.customers) if follow_masters else ()
 
     def master_files() -> list:
-        return [files.fingerprint(spark, path) for path in (inputs.products, inputs.customers)]
+        return [files.fingerprint(spark, path) for path in followed]
 
     start_up = Draft(create_warehouse(spark, root))
     as_read, masters = master_files(), stage_csv_masters(start_up, inputs)
@@ -58,7 +59,7 @@ def start_csv_load(
 
     def stage_lines(draft: Draft, lines: DataFrame) -> None:
         nonlocal as_read, masters
-        if follow_masters and master_files() != as_read:
+        if master_files() != as_read:
             as_read, masters = master_files(), stage_csv_masters(draft, inputs)
         stage_transactions(draft, csv_transactions(lines, default_batch_no=draft.version), masters)
 
@@ -99,7 +100,8 @@ def start_feed_load(
             narrowed(rows, transactions, ("product_id",))
             for rows in (masters.products, product_updates.read())
         )
-        with cached(products_as_of(master, updates, batch_nos)) as products:
+        with temporary_folder(feed.spark) as folder:
+            products = write_and_read(products_as_of(master, updates, batch_nos), f"{folder}/rows")
             stage_transactions(draft, transactions, Masters(products, masters.customers))
 
     return publish_each_batch(announcements.stream(), root, schedule, stage)

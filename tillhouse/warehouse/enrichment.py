@@ -53,4 +53,4 @@ def referenced_members(transactions: DataFrame, masters: Masters) -> DataFrame:
         "customers": masters.customers.select("customer_id", "customer_name"),
     }
     members = {source: rows.toDF("member_id", "member_name") for source, rows in named.items()}
-    return union_labelled("source", members).join(used, ["source", "member_id"], "left_semi")
+    return used.join(union_labelled("source", members), ["source", "member_id"])

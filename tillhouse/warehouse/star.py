@@ -130,9 +130,9 @@ class Star:
         """
         days, facts = self.days.where(period), self.facts
         if not fits_broadcast(facts):
-            ids = [row.time_id for row in days.select("time_id").take(_MOST_PUSHED_IDS + 1)]
-            if len(ids) <= _MOST_PUSHED_IDS:
-                facts = facts.where(F.col("time_id").isin(ids))
+            ids = [str(row.time_id) for row in days.select("time_id").take(_MOST_PUSHED_IDS + 1)]
+            if 0 < len(ids) <= _MOST_PUSHED_IDS:
+                facts = facts.where(f"time_id IN ({', '.join(ids)})")
         return dataclasses.replace(self, facts=facts, days=days)
 
     def wide(self, how: str = "inner") -> DataFrame:
