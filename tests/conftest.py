@@ -23,7 +23,7 @@ def spark(tmp_path_factory, scratch):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
             "spark.checkpoint.dir": str(scratch),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tests import shop
-from tests.support import write_text
+from tests.support import frame, write_text
 from tillhouse.cli import main
 from tillhouse.queries import inputs
+from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.jdbc import Database
 
 
@@ -31,10 +34,20 @@ def test_from_files_to_reports_and_hand_over(command, tmp_path):
     assert command("check", warehouse=warehouse) == ""
     assert "|unknown_product|99|1|2|" in command("rejects", warehouse=warehouse)
 
-    totals = "|fact_sales|8|1|8|5472.96|"
-    assert totals in command("dump", warehouse=warehouse, output=tmp_path / "dump")
-    settings = write_text(tmp_path / "db.ini", "[jdbc]\nurl = jdbc:derby:memory:cli;create=true\n")
-    assert totals in command("jdbc", warehouse=warehouse, settings=settings)
+    dumped = command("dump", warehouse=warehouse, output=tmp_path / "dump")
+    assert "|fact_sales|8|1|8|5472.96|" in dumped
+
+
+def test_a_database_that_lost_rows_is_noticed_and_filled_afresh(spark, command, tmp_path):
+    database = Database(spark, "jdbc:derby:memory:cli;create=true")
+    settings = write_text(tmp_path / "db.ini", f"[jdbc]\nurl = {database.url}\n")
+    export = partial(command, "jdbc", warehouse=tmp_path / "warehouse", settings=settings)
+    command("load", **vars(shop.write_inputs(tmp_path)), warehouse=tmp_path / "warehouse")
+    assert "8of8rowsoffact_sales" in export()
+    database.replace_table("fact_sales", frame(spark, [], FACT_SALES))
+    assert "0of8rowsoffact_sales" in export(status=1)
+    export("--afresh")
+    assert str(database.read("fact_sales").agg({"sale": "sum"}).first()[0]) == "5472.96"
 
 
 def test_retry_refresh_compact_and_replace(command, tmp_path):

@@ -23,7 +23,7 @@ from tillhouse.streaming.loading import start_csv_load
 from tillhouse.streaming.micro_batches import Schedule
 from tillhouse.warehouse import export, integrity, loading
 from tillhouse.warehouse.masters import Masters
-from tillhouse.warehouse.star import Star, create_warehouse, open_warehouse
+from tillhouse.warehouse.star import STAR_TABLES, Star, create_warehouse, open_warehouse
 
 LIVE_TOTALS = (totals.QUARTERLY_SALES, totals.TOP_PRODUCTS, totals.CUSTOMER_PROFILES)
 
@@ -196,8 +196,11 @@ def dump(spark: SparkSession, args: Namespace) -> None:
     _show(export.control_totals(export.dump(_star(spark, args), args.output)))
 
 
-def jdbc(spark: SparkSession, args: Namespace) -> None:
-    """Bring a database's copy of the four tables up to date, and show their control totals."""
-    warehouse = open_warehouse(spark, args.warehouse)
-    export.sync_database(warehouse, _database(spark, args), args.afresh)
-    _show(export.control_totals(Star.read(warehouse.read)))
+def jdbc(spark: SparkSession, args: Namespace) -> int:
+    """Update a database's copy of the four tables. The exit status is 1 if a row count differs."""
+    warehouse, database = open_warehouse(spark, args.warehouse), _database(spark, args)
+    export.sync_database(warehouse, database, args.afresh)
+    counts = {name: (database.count(name), warehouse.read(name).count()) for name in STAR_TABLES}
+    for name, (arrived, stored) in counts.items():
+        print(f"The database has {arrived} of {stored} rows of {name}")
+    return 0 if all(arrived == stored for arrived, stored in counts.values()) else 1

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import run_together
 from tillhouse.sources import files
 from tillhouse.sources.published import Draft, Snapshot, folder_version
 
@@ -32,7 +34,7 @@ def _in_few_files(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*key).sortWithinPartitions(*key)
 
 
-def stage_compaction(draft: Draft, name: str, small: int = SMALL_FOLDER_BYTES) -> None:
+def _merge_newest(draft: Draft, name: str, small: int) -> None:
     """Rewrite a table's newest small folders as one. Its rows do not change."""
     base, table = draft.base, draft.tables[name]
     listed = [*table.folders, *table.upserts]
@@ -51,11 +53,16 @@ def stage_compaction(draft: Draft, name: str, small: int = SMALL_FOLDER_BYTES) -
         draft.amend(name, folders=[*table.folders[:start], merged], upserts=[])
 
 
+def stage_compaction(draft: Draft, small: int = SMALL_FOLDER_BYTES) -> None:
+    """Merge the small folders of all tables of a draft, side by side."""
+    merges = [partial(_merge_newest, draft, name, small) for name in draft.tables]
+    run_together(draft.base.spark, merges)
+
+
 def compact(spark: SparkSession, root: str, small: int = SMALL_FOLDER_BYTES) -> Snapshot:
     """Compact every table under a root."""
     draft = Draft(Snapshot.open(spark, root))
-    for name in draft.base.tables:
-        stage_compaction(draft, name, small)
+    stage_compaction(draft, small)
     return draft.publish() if draft.tables != draft.base.tables else draft.base
 
 

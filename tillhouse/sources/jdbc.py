@@ -41,6 +41,10 @@ class Database:
         options = {"fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.options}
         return self.spark.read.jdbc(self.url, name, *key_ranges, properties=options)
 
+    def count(self, name: str) -> int:
+        """The number of a table's rows, counted by the database."""
+        return self.read(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0]
+
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with the rows, and read it from there.
 
@@ -53,7 +57,7 @@ class Database:
         writer = rows.repartition(self.connections, key).write
         for _ in range(_ATTEMPTS):
             writer.jdbc(self.url, name, "overwrite", self._write_options(rows))
-            if self.read(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0] == expected:
+            if self.count(name) == expected:
                 break
         else:
             raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it.")

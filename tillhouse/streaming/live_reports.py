@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.lookup import narrowed
 from tillhouse.plans.reports import REPORT_YEAR
 from tillhouse.plans.suite import publish_reports, summarize
 from tillhouse.session import run_together
@@ -50,21 +52,23 @@ def report_during_load(
 
 
 def _take_reading(warehouse: Snapshot, since: int, output: str, year: int) -> Snapshot:
-    star = Star.read(warehouse.read)
-    new_sales = dataclasses.replace(star, facts=warehouse.read_since(FACTS, since)).wide("left")
+    star, new_facts = Star.read(warehouse.read), warehouse.read_since(FACTS, since)
     lacks_dimension = F.expr("product_name IS NULL OR customer_name IS NULL OR orderdate IS NULL")
+    new_sales = dataclasses.replace(star, facts=new_facts).wide("left")
     orphans = new_sales.agg(
         F.count("*").alias("new_facts"),
         F.count_if(lacks_dimension).alias("new_facts_without_dimensions"),
     )
-    repeats = star.facts.agg(
-        F.count("*").alias("facts"),
-        (F.count("*") - F.count_distinct("order_id")).alias("repeated_orders"),
-    )
-    results, *checks = run_together(
-        warehouse.spark, [lambda: publish_reports(star, output, year), repeats.first, orphans.first]
-    )
-    figures = {"warehouse_version": warehouse.version, **checks[0].asDict(), **checks[1].asDict()}
+    could_repeat = narrowed(star.facts.select("order_id"), new_facts, ("order_id",))
+    repeats = could_repeat.selectExpr("count(*) - count(DISTINCT order_id) AS repeated_orders")
+    facts = star.facts.selectExpr("count(*) AS facts")
+
+    reports = partial(publish_reports, star, output, year)
+    checks = [check.first for check in (facts, repeats, orphans)]
+    results, *counts = run_together(warehouse.spark, [reports, *checks])
+    figures = {"warehouse_version": warehouse.version}
+    for row in counts:
+        figures |= row.asDict()
     constants = {name: F.lit(value).cast("long") for name, value in figures.items()}
     log = Draft(results)
     log.append(READINGS, summarize(results).withColumns(constants))

@@ -62,8 +62,7 @@ def publish_each_batch(
         if draft.tables == current.tables:
             return
         if (number + 1) % schedule.compact_every == 0:
-            for name in list(draft.tables):
-                stage_compaction(draft, name)
+            stage_compaction(draft)
         draft.progress[stream_id] = number
         published = draft.publish()
         if schedule.after_publish:
