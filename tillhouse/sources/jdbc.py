@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import TEXT_WIDTHS
 
 _ROWS_PER_TRIP = "10000"
+_ROWS_WORTH_A_CONNECTION = 500_000
 _ATTEMPTS = 3
 
 
@@ -53,8 +54,9 @@ class Database:
         """
         key = rows.columns[0]
         expected, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
+        tasks = min(1 + expected // _ROWS_WORTH_A_CONNECTION, self.connections)
         # Without a shuffle, the few writing tasks would also do all the work of reading.
-        writer = rows.repartition(self.connections, key).write
+        writer = rows.repartition(tasks, key).write
         for _ in range(_ATTEMPTS):
             writer.jdbc(self.url, name, "overwrite", self._write_options(rows))
             if self.count(name) == expected:
