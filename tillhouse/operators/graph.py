@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Each step is stored, so lineage never builds up."""
+"""Graph algorithms as repeated joins. Each step is stored in place of the one before."""
 
 from __future__ import annotations
 
@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Store, materialize, workspace
 
 _MAX_RANK_STEPS = 200
 _RANK_STATE = ("strength", "score", "residual", "direction")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = materialize) -> DataFrame:
     """Each ``node`` with the lowest node of its ``component``, given edges as two columns.
 
     It alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star. Chains about halve with each
-    pass, and the number of edges never grows.
+    pass, and the number of edges never grows. The result is kept by ``store``.
     """
     high, low = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
     links = edges.select(high, low).where("high != low")
@@ -27,17 +27,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def lowest_neighbours(of: DataFrame, named: str) -> DataFrame:
         return of.groupBy(F.col("high").alias(named)).agg(F.min("low").alias("lowest"))
 
-    while True:
-        raised = lookup(links, {"low": lowest_neighbours(links, "low")}, "left")
-        raised = raised.select("high", F.coalesce("lowest", "low").alias("low"))
-        raised = materialize(raised, "links")
-        lowered = lookup(raised, {"high": lowest_neighbours(raised, "high")}).select(
-            F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low")
-        )
-        links = materialize(lowered.where("high != low").distinct(), "links")
-        if _all_stars(links):
-            nodes = F.explode(F.array("high", "low")).alias("node")
-            return links.select(nodes, F.col("low").alias("component")).distinct()
+    with workspace(edges.sparkSession, latest=1) as step:
+        links = step(links.distinct())
+        while not _all_stars(links):
+            raised = lookup(links, {"low": lowest_neighbours(links, "low")}, "left")
+            raised = step(raised.select("high", F.coalesce("lowest", "low").alias("low")))
+            lowered = lookup(raised, {"high": lowest_neighbours(raised, "high")}).select(
+                F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low")
+            )
+            links = step(lowered.where("high != low").distinct())
+        nodes = F.explode(F.array("high", "low")).alias("node")
+        return store(links.select(nodes, F.col("low").alias("component")).distinct())
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -72,29 +72,30 @@ def page_rank(
     floor, stationary = (1 - damping) / nodes, strength / weight
 
     def with_image(state: DataFrame) -> DataFrame:
-        """Store the state with ``image``, the left side of the equation for its direction."""
+        """The state with ``image``, the left side of the equation for its direction."""
         inflow = gather(state.select("node", (direction / strength).alias("value")))
         merged = state.unionByName(inflow, allowMissingColumns=True).groupBy("node")
         kept = [F.max(name).alias(name) for name in _RANK_STATE]
         left_side = F.max(direction) - damping * F.sum("value")
-        return materialize(merged.agg(*kept, left_side.alias("image")), "ranks")
+        return merged.agg(*kept, left_side.alias("image"))
 
     # The first move goes from nothing to a guess that adds up to 1. Later moves keep that sum.
     guess = floor + damping * stationary
     state = strengths.withColumns(dict(score=F.lit(0.0), residual=F.lit(floor), direction=guess))
     measures = F.sum(residual * residual / strength), _error_bound(floor, stationary, damping)
-    norm = None
-    for _ in range(_MAX_RANK_STEPS):
-        state = with_image(state)
-        length = norm / state.agg(F.sum(direction * image / strength)).first()[0] if norm else 1.0
-        state = state.withColumns(
-            {"score": score + length * direction, "residual": residual - length * image}
-        )
-        new_norm, error = state.agg(*measures).first()
-        if error * (1 + tolerance) <= tolerance:
-            return state.select("node", "score")
-        kept_share = new_norm / norm if norm else 0.0
-        state, norm = state.withColumn("direction", residual + kept_share * direction), new_norm
+    curvature, norm = F.sum(direction * image / strength), None
+    with workspace(strengths.sparkSession, latest=1) as step:
+        for _ in range(_MAX_RANK_STEPS):
+            state = step(with_image(state))
+            length = norm / state.agg(curvature).first()[0] if norm else 1.0
+            state = state.withColumns(
+                {"score": score + length * direction, "residual": residual - length * image}
+            )
+            new_norm, error = state.agg(*measures).first()
+            if error * (1 + tolerance) <= tolerance:
+                return materialize(state.select("node", "score"), "ranks")
+            kept_share, norm = new_norm / norm if norm else 0.0, new_norm
+            state = state.withColumn("direction", residual + kept_share * direction)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")
 
 

@@ -91,13 +91,15 @@ def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
         raise FileExistsError(path)
 
 
-def write_new(spark: SparkSession, path: str, text: str, modified_ms: int | None = None) -> None:
+def write_new(
+    spark: SparkSession, path: str, content: str | bytes, modified_ms: int | None = None
+) -> None:
     """Create a small file that appears whole or not at all, and never replace an existing one."""
     with appearing_whole(spark, path) as hidden:
         system, location = _locate(spark, hidden)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if modified_ms is not None:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -38,9 +42,31 @@ def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute the rows once into shared scratch space and cut their lineage.
 
     The result survives the loss of any executor, and the planner knows its real size.
     """
     return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession, latest: int | None = None) -> Iterator[Store]:
+    """A function like :func:`materialize` for a job's own steps, which go when the block ends.
+
+    An iteration that needs only its ``latest`` few tables has the older ones removed as it goes.
+    """
+    folders: deque[ExitStack] = deque()
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(folder := ExitStack())
+        stored = write_and_read(rows, f"{folder.enter_context(temporary_folder(spark))}/rows")
+        if latest and len(folders) > latest:
+            folders.popleft().close()
+        return stored
+
+    try:
+        yield store
+    finally:
+        while folders:
+            folders.pop().close()
