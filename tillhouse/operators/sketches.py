@@ -8,20 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import shuffle_partitions
-
 # A frequent-items sketch that tracks m values is off by at most 3.5/m of the rows.
 _SKETCH_ERROR = 3.5
-_MERGING_TASKS = 64
+_MERGING_PARTS = 256
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in no more tasks than a shuffle or the cluster's cores would have.
+def merging_part() -> Column:
+    """A further grouping column, for the first of two levels of merging sketches.
 
-    Every task sends one sketch per group to be merged, and a large scan has a task per file split.
+    The scan keeps a task per file split, and every task sends one sketch per group. Those of a
+    group are merged in many parts first, so that no single task has to merge them all.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(shuffle_partitions(rows), cores))
+    return (F.spark_partition_id() % _MERGING_PARTS).alias("part")
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[Column], share: float) -> DataFrame:
@@ -40,8 +38,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[Column], share: float) ->
 
     # Sketches are merged in a fixed number of parts, and only their short lists come together.
     return (
-        for_sketching(rows)
-        .groupBy((F.spark_partition_id() % _MERGING_TASKS).alias("part"))
+        rows.groupBy(merging_part())
         .agg(F.count("*").alias("rows"), F.array(*tops).alias("tops"))
         .agg(
             F.sum("rows").alias("total_rows"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sketches import for_sketching, frequent_values
+from tillhouse.operators.sketches import frequent_values, merging_part
 from tillhouse.warehouse.star import Star
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
@@ -19,12 +19,14 @@ _QUANTILE_ACCURACY = 2_000
 def reach_summaries(star: Star) -> DataFrame:
     """Per store and month, the number of orders and a HyperLogLog sketch of their customers."""
     return (
-        for_sketching(star.orders(["store_id"], year="cal_year", month="cal_month"))
-        .groupBy("store_id", "year", "month")
+        star.orders(["store_id"], year="cal_year", month="cal_month")
+        .groupBy("store_id", "year", "month", merging_part())
         .agg(
             F.count("*").alias("orders"),
-            F.hll_sketch_agg("customer_id", _REACH_PRECISION).alias("customer_sketch"),
+            F.hll_sketch_agg("customer_id", _REACH_PRECISION).alias("sketch"),
         )
+        .groupBy("store_id", "year", "month")
+        .agg(F.sum("orders").alias("orders"), F.hll_union_agg("sketch").alias("customer_sketch"))
     )
 
 
@@ -40,7 +42,7 @@ def sale_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99)) -> DataFr
     """Percentiles of order value per store and year. Each is a value that occurs in its group."""
     quantiles = F.percentile_approx("sale", [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return (
-        for_sketching(star.orders(["store_id"], year="cal_year"))
+        star.orders(["store_id"], year="cal_year")
         .groupBy("store_id", "year")
         .agg(F.count("*").alias("orders"), quantiles.alias("quantiles"))
         .withColumns({f"p{p}": F.col("quantiles")[index] for index, p in enumerate(percents)})
