@@ -119,3 +119,17 @@ def test_two_giant_baskets_are_counted_without_listing_their_five_billion_pairs(
     assert rows_of(frequent_sets(baskets, 3, 3)) == [([1, 2], 3)]
     partners = copurchase.copurchase_rank(baskets).groupBy("partners").count()
     assert rows_of(partners) == [(1, 1), (size - 1, size - 1), (size, 1)]
+
+
+def test_overlapping_giant_baskets_are_counted_without_listing_their_billion_pairs(spark):
+    holds = np.random.default_rng(0).random((40_000, 12)) < 0.25
+    holds[:30] = True
+    baskets = as_baskets(spark, [np.flatnonzero(column).tolist() for column in holds.T], 64)
+    masks = holds @ (1 << np.arange(12))
+    partners = {mask: int((masks & mask != 0).sum()) - 1 for mask in set(masks)}
+    found = copurchase.copurchase_rank(baskets).select("product_id", "partners")
+    assert rows_of(found) == [(item, partners[mask]) for item, mask in enumerate(masks) if mask]
+
+    common = combinations(np.flatnonzero(holds.sum(axis=1) >= 10).tolist(), 2)
+    expected = [(a, b, n) for a, b in common if (n := (holds[a] & holds[b]).sum()) >= 10]
+    assert rows_of(frequent_pairs(baskets, 10).select("item", "other", "together")) == expected

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.graph import page_rank
 from tillhouse.operators.lookup import lookup, repeated_lookup
+from tillhouse.operators.ranking import with_running_totals
+from tillhouse.operators.stacking import union_all
 from tillhouse.sources.scratch import materialize
 
 
@@ -54,25 +56,29 @@ def _strengths(baskets: Baskets) -> DataFrame:
 def _partner_counts(baskets: Baskets, edges: DataFrame) -> DataFrame:
     """With how many distinct ``partners`` each ``item`` shares a basket.
 
-    Items that lie in exactly the same oversized baskets have the same partners there, so one of
-    them stands for all. They are recognised by a 128-bit digest of those baskets.
+    An oversized basket is a bitmap of its items, in blocks. An item's partners there are the bits
+    of its baskets' bitmaps taken together, so one row stands for up to 32,768 pairs. An edge of an
+    ordinary basket adds a partner unless an oversized basket holds both its ends too.
     """
     if baskets.oversized is None:
         return edges.groupBy("item").agg(F.count("*").alias("partners"))
 
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *baskets.key)) for seed in (0, 1)]
-    digests = baskets.oversized.groupBy("item").agg(F.array(*halves).alias("digest"))
-    digests = materialize(digests, "digests")
-    stand_ins = digests.groupBy("digest").agg(F.min("item").alias("item"))
-    met = baskets.meet(lookup(baskets.oversized, {"item": stand_ins}), baskets.oversized)
-    reach = materialize(met.select("digest", "other").distinct(), "reach")
-
-    reached = reach.groupBy("digest").agg((F.count("*") - 1).alias("partners"))
-    in_oversized = lookup(digests, {"digest": reached}).select("item", "partners")
-    tagged = lookup(edges, {"item": digests}, "left")
-    elsewhere = lookup(tagged, {("digest", "other"): reach}, "left_anti")
-    return (
-        in_oversized.unionByName(elsewhere.select("item", F.lit(1).alias("partners")))
-        .groupBy("item")
-        .agg(F.sum("partners").alias("partners"))
+    items = baskets.oversized.select("item").distinct()
+    numbers = with_running_totals(items, ["item"], number=F.lit(1))
+    bitmaps = (
+        lookup(baskets.oversized, {"item": numbers})
+        .groupBy(*baskets.key, F.bitmap_bucket_number("number").alias("block"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap"))
     )
+    in_oversized = (
+        lookup(baskets.oversized, {baskets.key: materialize(bitmaps, "bitmaps")})
+        .groupBy("item", "block")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("partners"))
+    )
+    counts = [
+        in_oversized.drop("block"),
+        items.withColumn("partners", F.lit(-1)),
+        edges.select("item", F.lit(1).alias("partners")),
+        baskets.shared_oversized(edges).select("item", F.lit(-1).alias("partners")),
+    ]
+    return union_all(counts).groupBy("item").agg(F.sum("partners").alias("partners"))

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.ranking import with_running_totals
 from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.operators.skew import Key
 from tillhouse.sources.scratch import materialize
@@ -82,15 +84,40 @@ class Baskets:
             .agg(F.count("*").alias("together"))
         )
 
-    def meet(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Join some oversized lines to others of the same basket, whose item becomes ``other``.
+    @cached_property
+    def memberships(self) -> DataFrame:
+        """The oversized baskets of each ``item`` as bits: a ``mask`` per ``word`` of 64 baskets."""
+        keys = self.oversized.select(*self.key).distinct()
+        numbers = with_running_totals(keys, self.key, number=F.lit(1))
+        masks = (
+            lookup(self.oversized, {self.key: numbers})
+            .groupBy("item", F.expr("number DIV 64 AS word"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS mask"))
+        )
+        return materialize(masks, "memberships")
+
+    def shared_oversized(self, pairs: DataFrame) -> DataFrame:
+        """In how many oversized baskets, if any, each ``item`` is ``together`` with ``other``."""
+        with_masks = lookup(pairs.select("item", "other"), {"item": self.memberships})
+        other_masks = self.memberships.toDF("other", "word", "other_mask")
+        return (
+            lookup(with_masks, {("other", "word"): other_masks})
+            .groupBy("item", "other")
+            .agg(F.expr("sum(bit_count(mask & other_mask)) AS together"))
+            .where("together > 0")
+        )
+
+    def meet(self, lines: DataFrame) -> DataFrame:
+        """Join some oversized lines, as struct ``one``, to those of their basket, as ``another``.
 
         The basket is cut into blocks, so that no task has to match all of it.
         """
-        block, tasks = [*self.key, "block"], shuffle_partitions(left)
+        block, tasks = [*self.key, "block"], shuffle_partitions(lines)
+        line = F.struct(*lines.drop(*self.key, "blocks").columns)
         own_block = F.pmod(F.hash("item"), "blocks").alias("block")
-        others = right.select(*self.key, own_block, F.col("item").alias("other"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        others = lines.select(*self.key, own_block, line.alias("another"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
         # The output far exceeds the input, so the tasks are fixed and not sized by input bytes.
-        spread = left.repartition(tasks, "item", *self.key).withColumn("block", every_block)
-        return spread.repartition(tasks, *block).join(others.repartition(tasks, *block), block)
+        ones = lines.repartition(tasks, "item", *self.key)
+        ones = ones.select(*self.key, every_block, line.alias("one"))
+        return ones.repartition(tasks, *block).join(others.repartition(tasks, *block), block)

@@ -38,30 +38,29 @@ def _add_oversized(pairs: DataFrame, baskets: Baskets, min_baskets: int) -> Data
     """Add the oversized baskets to the counts of all pairs that can reach ``min_baskets``.
 
     Such a pair must share a basket that is not among either item's ``min_baskets - 1`` largest
-    (the prefix filter of set similarity joins). Those largest baskets are therefore set aside, and
-    only looked up for the pairs that were found elsewhere.
+    (the prefix filter of set similarity joins), so only the other baskets are searched. Even there
+    a pair becomes a row only if 64-bit summaries of the two items' baskets allow enough common
+    ones. Those pairs, and the pairs of ordinary baskets, are then counted exactly.
     """
     key, oversized = baskets.key, baskets.oversized
-    line = [*key, "item"]
-
-    def add_up(counted: DataFrame, *shared_baskets: DataFrame) -> DataFrame:
-        ones = [rows.select(*_PAIR, F.lit(1).alias("together")) for rows in shared_baskets]
-        per_pair = union_all([counted, *ones]).groupBy(*_PAIR)
-        return per_pair.agg(F.sum("together").alias("together"))
-
+    summaries = baskets.memberships.groupBy("item").agg(
+        F.bit_or("mask").alias("bits"),
+        F.expr("sum(bit_count(mask)) - bit_count(bit_or(mask)) AS hidden"),
+    )
     largest = top_per_group(oversized, ["item"], [F.desc("blocks"), *key], min_baskets - 1)
-    aside = materialize(largest.select(*line), "set-aside")
-    kept = materialize(oversized.join(aside, line, "left_anti"), "kept-lines")
-    found = materialize(add_up(pairs, baskets.meet(kept, kept).where("item < other")), "pairs")
+    searched = lookup(oversized.join(largest, [*key, "item"], "left_anti"), {"item": summaries})
+    at_most = F.expr("bit_count(one.bits & another.bits) + least(one.hidden, another.hidden)")
+    promising = (
+        baskets.meet(materialize(searched, "searched-lines"))
+        .where((F.col("one.item") < F.col("another.item")) & (at_most >= min_baskets))
+        .selectExpr("one.item", "another.item AS other", "0 AS together")
+    )
 
-    def set_aside_by(side: str, opposite: str, lines: DataFrame) -> DataFrame:
-        probes = lookup(found, {side: aside.withColumnRenamed("item", side)})
-        holding = lines.select(*key, F.col("item").alias(opposite))
-        return lookup(probes, {(*key, opposite): holding}, "left_semi")
+    def add_up(*counts: DataFrame) -> DataFrame:
+        return union_all(counts).groupBy(*_PAIR).agg(F.sum("together").alias("together"))
 
-    # A basket that both items set aside counts on the first side only.
-    both_sides = set_aside_by("item", "other", oversized), set_aside_by("other", "item", kept)
-    return add_up(found, *both_sides)
+    found = materialize(add_up(pairs, promising), "pairs")
+    return add_up(found, baskets.shared_oversized(found))
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
@@ -91,14 +90,15 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
 
 
 def _grow(occurrences: DataFrame, steps: DataFrame, baskets: Baskets) -> DataFrame:
-    """Extend each occurrence of a set by every next item that its basket holds."""
+    """Extend each occurrence of a set by every next item that its basket holds.
+
+    An ordinary basket offers its own few items. An oversized one is asked for the item's steps.
+    """
+    offered = occurrences.withColumn("next", F.explode("items"))
+    held = lookup(offered, {("item", "next"): steps}, "left_semi")
+    if baskets.oversized is not None:
+        asked = lookup(occurrences.where(F.col("items").isNull()), {"item": steps})
+        lines = baskets.oversized.select(*baskets.key, F.col("item").alias("next"))
+        held = held.unionByName(lookup(asked, {(*baskets.key, "next"): lines}, "left_semi"))
     longer = F.array_append("itemset", F.col("next")).alias("itemset")
-    tried = lookup(occurrences, {"item": steps}).select(
-        *baskets.key, "items", longer, F.col("next").alias("item")
-    )
-    held = tried.where(F.array_contains("items", F.col("item")))
-    if baskets.oversized is None:
-        return held
-    line = (*baskets.key, "item")
-    unsure = tried.where(F.col("items").isNull())
-    return held.unionByName(lookup(unsure, {line: baskets.oversized.select(*line)}, "left_semi"))
+    return held.select(*baskets.key, "items", longer, F.col("next").alias("item"))
