@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tillhouse.warehouse.star import purchases
 
 CUT_OFF = datetime.date(2019, 10, 1)
 
-# Weaker associations than these are mostly chance, and carry no weight in the model.
+# Weaker associations than these are mostly chance, so by default they carry no weight.
 MIN_SHARED_BASKETS = 3
 MIN_CONFIDENCE = 0.02
 
@@ -29,13 +30,22 @@ _PULL_UNIT = 1e-9
 _RANKS_PER_ROW = 1_024
 
 
-def recommend(facts: DataFrame, cut_off: datetime.date = CUT_OFF, places: int = 10) -> DataFrame:
+def recommend(
+    facts: DataFrame,
+    cut_off: datetime.date = CUT_OFF,
+    places: int = 10,
+    min_shared_baskets: int = MIN_SHARED_BASKETS,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """Each earlier buyer's best products among those that others, but not they, have bought.
 
     A product's score is the share of all buyers who bought it, plus its pull from each product
     that the customer has: the share of that product's baskets that also hold it, weighted by
     ``ln(1 + times bought)``. Without any pull only popularity counts, so the products with a pull
     and the most popular ones without include the exact best of the whole catalogue.
+
+    A product pulls another only if they share ``min_shared_baskets`` that are ``min_confidence`` of
+    its own. With 1 and 0, every pair that was ever bought together counts.
     """
     spark = facts.sparkSession
     past = purchases(facts).where(F.col("order_date") < F.lit(cut_off).cast(WALL_CLOCK))
@@ -45,7 +55,8 @@ def recommend(facts: DataFrame, cut_off: datetime.date = CUT_OFF, places: int =
         rows = materialize(rows, "owned")
         return rows, _popularity(rows)
 
-    (owned, popularity), rules = run_together(spark, [ownership, lambda: _rules(past)])
+    find_rules = partial(_rules, past, min_shared_baskets, min_confidence)
+    (owned, popularity), rules = run_together(spark, [ownership, find_rules])
 
     shares = popularity.select(F.col("product_id").alias("suggested"), "share")
     rules = materialize(lookup(rules, {"suggested": shares}), "rules")
@@ -78,9 +89,9 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return materialize(ranked.select("product_id", "rank", share), "popularity")
 
 
-def _rules(past: DataFrame) -> DataFrame:
+def _rules(past: DataFrame, min_shared_baskets: int, min_confidence: float) -> DataFrame:
     """For each product, those ``suggested`` by it and the ``confidence`` of that."""
-    pairs = frequent_pairs(checkout_baskets(past), MIN_SHARED_BASKETS)
+    pairs = frequent_pairs(checkout_baskets(past), min_shared_baskets)
     directions = [
         F.struct(
             F.col(given).alias("product_id"),
@@ -89,7 +100,7 @@ def _rules(past: DataFrame) -> DataFrame:
         )
         for given, suggested in (("item", "other"), ("other", "item"))
     ]
-    return pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= MIN_CONFIDENCE)
+    return pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
 
 
 def _ranks_to_try(owned: DataFrame, places: int) -> DataFrame:

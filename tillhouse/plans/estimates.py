@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sketches import frequent_values, merging_part
+from tillhouse.schemas import SALE
 from tillhouse.warehouse.star import Star
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 _REACH_PRECISION = 14
-# Quantiles are off by at most 1/2000 of the rows in rank.
-_QUANTILE_ACCURACY = 2_000
+# KLL sketches of this size are typically off by less than 1/1000 of the rows in rank.
+_QUANTILE_SKETCH_SIZE = 4_096
 
 
 def reach_summaries(star: Star) -> DataFrame:
@@ -40,13 +41,25 @@ def customer_reach(summaries: DataFrame) -> DataFrame:
 
 def sale_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of order value per store and year. Each is a value that occurs in its group."""
-    quantiles = F.percentile_approx("sale", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    cents = (F.col("sale") * 100).cast("long")
+
+    def percentile(percent: int) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (found.cast("decimal(15, 0)") / 100).cast(SALE).alias(f"p{percent}")
+
     return (
         star.orders(["store_id"], year="cal_year")
+        .groupBy("store_id", "year", merging_part())
+        .agg(
+            F.count("*").alias("orders"),
+            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .groupBy("store_id", "year")
-        .agg(F.count("*").alias("orders"), quantiles.alias("quantiles"))
-        .withColumns({f"p{p}": F.col("quantiles")[index] for index, p in enumerate(percents)})
-        .drop("quantiles")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .select("store_id", "year", "orders", *map(percentile, percents))
     )
 
 
