@@ -82,6 +82,10 @@ def _update(rng, product_id):
     return (*_product(rng, product_id), rng.choice([-1, 2, 3, 5, 40, 99]))
 
 
+def _customer_update(rng, customer_id):
+    return (*_customer(rng, customer_id), rng.choice([-1, 2, 3, 5, 40, 99]))
+
+
 def _transaction(rng):
     return (
         _mostly(rng, range(880, 1400), [None, BIG_ID, -BIG_ID - 1], 0.05),
@@ -169,4 +173,7 @@ def tables(seed=7):
         ],
         "dim_customer": [(id_, "A B", rng.choice(GENDERS)) for id_ in range(1, 26)],
         "dim_time": [time_row(time_id, day) for time_id, day in enumerate(days, start=1)],
+        "customer_updates": _with_repeats(
+            rng, [_customer_update(rng, rng.randrange(1, 36)) for _ in range(90)], _customer_update
+        ),
     }

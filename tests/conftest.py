@@ -44,19 +44,25 @@ def without_broadcast(spark):
         yield
 
 
+def sample_data(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -52,15 +52,32 @@ def fact(order_id, when, product=1, customer=1, quantity=1, sale="1.00", time_id
     return (order_id, moment, time_id, product, customer, quantity, Decimal(sale))
 
 
-def run_sql(data_dir, query):
-    """The column names and rows of a DuckDB query over a data folder."""
+def _relation(data_dir, query):
     connection = duckdb.connect()
     for name in DATASET:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    result = connection.sql(query)
+    return connection.sql(query)
+
+
+def run_sql(data_dir, query):
+    """The column names and rows of a DuckDB query over a data folder."""
+    result = _relation(data_dir, query)
     return list(result.columns), result.fetchall()
 
 
+def sql_types(data_dir, query):
+    """The column types of a DuckDB query, as Spark spells them."""
+    spelled = {
+        "varchar": "string",
+        "integer": "int",
+        "timestamp": "timestamp_ntz",
+        "varchar[]": "array<string>",
+        "bigint[]": "array<bigint>",
+    }
+    names = (str(kind).lower() for kind in _relation(data_dir, query).types)
+    return [spelled.get(name, name) for name in names]
+
+
 def in_any_order(rows):
     """Rows as tuples in an order that depends on neither nulls nor floating-point noise."""
 
@@ -88,6 +105,15 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(table):
+    """How many rows the table's first scan decodes, which leaves out those that it skips."""
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = table.select("*")
+        fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for a block."""

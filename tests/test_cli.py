@@ -33,6 +33,10 @@ def test_from_files_to_reports_and_hand_over(command, tmp_path):
     assert "|2|15|8|7|1|16|5472.96|" in command("log", warehouse=warehouse)
     assert command("check", warehouse=warehouse) == ""
     assert "|unknown_product|99|1|2|" in command("rejects", warehouse=warehouse)
+    command("rejects", warehouse=warehouse, rows=1, output=tmp_path / "all")
+    assert "|7|" in command("sql", "SELECT count(*) FROM reject_rates", warehouse=tmp_path / "all")
+    view_total = "SELECT sum(total_sales) FROM store_quarterly_sales"
+    assert "|5472.96|" in command("sql", view_total, warehouse=warehouse)
 
     dumped = command("dump", warehouse=warehouse, output=tmp_path / "dump")
     assert "|fact_sales|8|1|8|5472.96|" in dumped
@@ -48,6 +52,7 @@ def test_a_database_that_lost_rows_is_noticed_and_filled_afresh(spark, command,
     assert "0of8rowsoffact_sales" in export(status=1)
     export("--afresh")
     assert str(database.read("fact_sales").agg({"sale": "sum"}).first()[0]) == "5472.96"
+    assert "|fact_sales|8|8|" in command("takeover", settings=settings, warehouse=tmp_path / "back")
 
 
 def test_retry_refresh_compact_and_replace(command, tmp_path):

@@ -9,13 +9,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.support import frame, rows_of
-from tillhouse.queries import inputs
+from tests.support import assert_same_rows, frame, rows_of, run_sql, settings
+from tillhouse.queries import inputs, loading_sql
 from tillhouse.sources.compaction import compact
-from tillhouse.sources.jdbc import Database
+from tillhouse.sources.jdbc import SETTINGS_PREFIX, Database
 from tillhouse.warehouse.export import dump, export_to_database, sync_database
 from tillhouse.warehouse.loading import load_transactions
-from tillhouse.warehouse.star import FACTS, STAR_TABLES, create_warehouse
+from tillhouse.warehouse.star import FACTS, STAR_TABLES, Star, create_warehouse, open_warehouse
+from tillhouse.warehouse.takeover import import_warehouse
 
 
 @pytest.fixture
@@ -43,6 +44,33 @@ def test_database_round_trip_replaces_an_earlier_export(spark, odd_data, small_d
     star = inputs.star(spark, odd_data)
     export_to_database(inputs.star(spark, small_data), database)
     assert_same_star(export_to_database(star, database), star)
+    assert database.count("SYS.SYSCONSTRAINTS WHERE TYPE = 'P'") == len(STAR_TABLES)
+
+
+def test_the_callers_settings_decide_options_and_connections(spark, database, monkeypatch):
+    given = {"url": database.url, "connections": "5", "batchsize": "7"}
+    with settings(spark, {SETTINGS_PREFIX + name: value for name, value in given.items()}):
+        configured = Database.from_settings(spark)
+    write, seen = DataFrameWriter.jdbc, []
+
+    def observed_write(writer, url, table, mode, properties):
+        seen.append((writer._df.rdd.getNumPartitions(), properties["batchsize"]))
+        write(writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", observed_write)
+    configured.replace_table("numbers", spark.range(100))
+    assert seen == [(5, "7")]
+    assert configured.read_in_ranges("numbers", "ID").rdd.getNumPartitions() == 5
+
+
+def test_an_import_can_be_repeated_and_then_loaded_into(spark, odd_data, database, tmp_path):
+    tables, root = inputs.database_tables(database, odd_data), str(tmp_path)
+    once, twice = (rows_of(import_warehouse(database, tables, root)) for _ in range(2))
+    imported = open_warehouse(spark, root)
+    assert once == twice
+    assert_same_star(Star.read(imported.read), inputs.star(spark, odd_data))
+    loaded = Star.read(inputs.load_feed(imported, odd_data).read).wide("left")
+    assert_same_rows(loaded.collect(), run_sql(odd_data, loading_sql.LOAD_STAR)[1])
 
 
 def test_rows_doubled_by_a_retried_task_are_exported_again(spark, database, monkeypatch):
@@ -55,7 +83,8 @@ def test_rows_doubled_by_a_retried_task_are_exported_again(spark, database, monk
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
     table = frame(spark, rows, "id bigint, sold timestamp_ntz, sale decimal(15,2)")
-    assert rows_of(database.replace_table("sales", table)) == rows
+    database.replace_table("sales", table)
+    assert rows_of(database.read("sales")) == rows
 
 
 def test_an_upsert_that_fails_in_one_table_changes_none(spark, database):
@@ -64,7 +93,7 @@ def test_an_upsert_that_fails_in_one_table_changes_none(spark, database):
 
     for name in ("stock", "sold"):
         database.replace_table(name, pairs((1, 10)))
-        database.index_key(name, "id")
+        database.add_primary_key(name, "id")
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.upsert({"stock": pairs((1, 11), (2, 20)), "sold": pairs((3, 30), (3, 31))})
     assert rows_of(database.read("stock")) == rows_of(database.read("sold")) == [(1, 10)]
@@ -75,8 +104,9 @@ def test_a_sync_sends_only_what_changed_and_starts_over_when_it_must(spark, odd_
     sync_database(before, database)
     load_transactions(before, inputs.feed(spark, odd_data), inputs.masters(spark, odd_data))
     after = compact(spark, before.root)
-    for version in (after, after, before):
-        sync_database(version, database)
+    sync_database(after, database)
+    for version in (after, before):
+        assert all(rows.isEmpty() for rows in sync_database(version, database).by_name().values())
     assert_in_step(database, after)
     new_facts = after.read(FACTS).count() - before.read(FACTS).count()
     assert database.read(f"{FACTS}_changes").count() == new_facts > 0

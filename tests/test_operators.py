@@ -10,7 +10,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_any_order, physical_plan, rows_of, settings
+from tests.support import frame, in_any_order, physical_plan, rows_of, rows_scanned, settings
 from tillhouse.operators.dedup import (
     collapse_copies,
     first_per_key,
@@ -86,13 +86,16 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark):
     assert "LeftSemi, BuildRight" in plan
 
 
-def test_an_old_id_in_a_large_batch_does_not_bring_back_all_history(spark):
+def test_an_old_id_in_a_large_batch_does_not_bring_back_all_history(spark, scratch):
     history = materialize(spark.range(1_000_000).withColumn("stored", F.lit(True)), "history")
     batch = materialize(spark.range(999_990, 1_030_000).union(spark.range(-1, 1)), "batch")
+    before = set(scratch.iterdir())
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert narrowed(history, batch, ("id",)).count() < 2_500
+        assert rows_scanned(narrowed(history, batch, ("id",))) <= 250_000
         found = rows_of(lookup(batch, {"id": history}))
     assert found == [(id_, True) for id_ in (0, *range(999_990, 1_000_000))]
+    assert set(scratch.iterdir()) == before
 
 
 def test_rows_are_sorted_only_for_a_table_too_large_to_hash(spark, without_broadcast):
@@ -180,12 +183,14 @@ def components_by_search(edges):
     return found
 
 
-def test_components_of_long_chains_stars_and_random_links(spark, without_broadcast):
+def test_components_of_long_chains_stars_and_random_links(spark, without_broadcast, scratch):
     rng = random.Random(4)
     shuffled = rng.sample(range(1_000, 1_300), 300)
     edges = [(node, node + 1) for node in range(-150, 150)]
     edges += list(zip(shuffled, shuffled[1:]))
     edges += [(2_500, leaf) for leaf in range(2_000, 2_600)]
     edges += [(rng.randrange(3_000, 3_400), rng.randrange(3_000, 3_400)) for _ in range(200)] * 2
+    before = set(scratch.iterdir())
     found = connected_components(frame(spark, edges, "a bigint, b bigint")).collect()
+    assert len(set(scratch.iterdir()) - before) == 1
     assert Counter(map(tuple, found)) == Counter(components_by_search(edges).items())

@@ -8,8 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql, sql_types
 from tillhouse.queries import analyses, modelling, reporting, slices, streams
 from tillhouse.queries.catalogue import QUERIES, queries_in
 from tillhouse.session import RECOMMENDED_SETTINGS
@@ -43,13 +44,17 @@ def each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+def statement(query):
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper())
+
+
 def expected(query, data_dir):
-    statements = importlib.import_module(f"{query.__module__}_sql")
-    return run_sql(data_dir, getattr(statements, query.__name__.upper()))
+    return run_sql(data_dir, statement(query))
 
 
 class Result(NamedTuple):
     columns: list
+    types: list
     plan: str
     rows: list
 
@@ -62,7 +67,8 @@ def run_side_by_side(request, spark, data_dir, settings):
         for name, value in settings.items():
             session.conf.set(name, value)
         table = query(session, data_dir)
-        return Result(table.columns, physical_plan(table), table.collect())
+        types = [kind for _, kind in table.dtypes]
+        return Result(table.columns, types, physical_plan(table), table.collect())
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     queries = [test.callspec.params["query"] for test in tests]
@@ -78,8 +84,17 @@ def on_sample_tables(request, spark, small_data):
 
 @pytest.fixture(scope="module")
 def on_odd_tables(request, spark, odd_data):
+    """Here a query also fails if any table that it writes on the way has an unscalable plan."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *args, **options):
+        assert not UNSCALABLE_STEP.search(physical_plan(writer._df))
+        write(writer, *args, **options)
+
     settings = {**RECOMMENDED_SETTINGS, "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    yield from run_side_by_side(request, spark, odd_data, settings)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield from run_side_by_side(request, spark, odd_data, settings)
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +111,9 @@ def assert_matches_sql(result, query, data_dir):
 
 @each(EXACT)
 def test_matches_sql_on_the_sample_tables(on_sample_tables, small_data, query):
-    assert_matches_sql(on_sample_tables[query].result(), query, small_data)
+    result = on_sample_tables[query].result()
+    assert_matches_sql(result, query, small_data)
+    assert result.types == sql_types(small_data, statement(query))
 
 
 @each(EXACT)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import dataclasses
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import shop
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, settings
+from tillhouse.operators import spans
 from tillhouse.plans import reports, suite
 from tillhouse.queries import inputs
 from tillhouse.warehouse.loading import load_csv
@@ -98,13 +101,18 @@ def test_stored_reports_equal_direct_ones_and_a_rerun_replaces_them(spark, odd_d
     for year in (2019, 2018):
         stored = suite.publish_reports(star, str(tmp_path), year)
         for name, report in suite.standard_reports(year).items():
-            assert stored.read(name).dtypes == report(star).dtypes
-            assert rows_of(stored.read(name)) == rows_of(report(star))
+            assert stored[name].dtypes == report(star).dtypes
+            assert rows_of(spark.read.parquet(str(tmp_path / name))) == rows_of(report(star))
+    view = spark.table("store_quarterly_sales")
+    assert rows_of(view) == rows_of(stored["store_quarterly_sales"])
+    assert all(odd_data in path for path in view.inputFiles())
 
 
 def test_small_dimensions_are_broadcast_and_scans_are_narrow(spark, small_data):
     plan = physical_plan(reports.top_product_months(inputs.star(spark, small_data)))
-    assert plan.count("BroadcastHashJoin") == 2
+    assert re.findall(r"(\w+)Join .*?, (Inner|LeftSemi)", plan) == [
+        ("BroadcastHash", kind) for kind in ("Inner", "Inner", "LeftSemi")
+    ]
     assert plan.count("Exchange hashpartitioning") == 1
     assert "TakeOrderedAndProject" in plan
     assert "EqualTo(cal_year,2019)" in plan
@@ -119,5 +127,20 @@ def test_facts_are_summed_before_they_meet_a_large_dimension(spark, small_data,
 
 def test_the_year_reaches_the_scan_of_a_large_fact_table(spark, small_data, without_broadcast):
     star = inputs.star(spark, small_data)
-    assert "In(time_id" in physical_plan(reports.store_quarter_revenue(star))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(time_id" in physical_plan(reports.store_quarter_revenue(star))
     assert reports.store_quarter_revenue(star, year=1900).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("listed_spans", [100, 100_000])
+def test_a_period_has_exactly_its_facts_at_any_size(
+    spark, shop_star, monkeypatch, broadcast_limit, listed_spans
+):
+    monkeypatch.setattr(spans, "_LISTED_SPANS", listed_spans)
+    facts, days = (spark.range(-9, end).toDF("time_id") for end in (9_500, 9_000))
+    star = dataclasses.replace(shop_star, facts=facts, days=days)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        every_third = star.during(F.col("time_id") % 3 == 0)
+        assert rows_of(every_third.facts) == list(zip(range(-9, 9_000, 3)))
+        assert star.during(F.col("time_id") > 9_000).facts.isEmpty()

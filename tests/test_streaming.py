@@ -8,11 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward_data, shop
-from tests.support import assert_same_rows, rows_of, run_sql, write_parquet, write_text
+from tests.support import (
+    assert_same_rows,
+    fact,
+    rows_of,
+    run_sql,
+    settings,
+    write_parquet,
+    write_text,
+)
 from tillhouse import schemas
 from tillhouse.plans import suite
 from tillhouse.queries import inputs, streams, streams_sql
-from tillhouse.sources.arrivals import Announcements, Deliveries, stream_files
+from tillhouse.sources.arrivals import BATCH_BYTES_SETTING, Announcements, Deliveries, stream_files
 from tillhouse.sources.dataset import read_table
 from tillhouse.sources.published import Draft, Snapshot
 from tillhouse.streaming import feed, live_reports, loading, totals
@@ -243,13 +251,41 @@ def test_live_totals_survive_a_crash(
     assert_same_rows(found, run_sql(odd_data, statement)[1])
 
 
+def test_a_return_brings_an_unlisted_product_back(spark, odd_data, tmp_path, output, schedule):
+    star, lists = inputs.star(spark, odd_data), []
+    # Products 1 and 5 are in the same store.
+    for number, sales in enumerate([{1: "9", 5: "7"}, {1: "1"}, {1: "-4"}]):
+        rows = [fact(0, "2020-01-01", product, sale=sale) for product, sale in sales.items()]
+        write_parquet(tmp_path / "in" / f"{number}.parquet", rows, schemas.FACT_SALES)
+        facts = stream_files(spark, str(tmp_path / "in"), schemas.FACT_SALES)
+        totals.start_top_products(facts, lambda: star, output, schedule, 1).awaitTermination()
+        listed = Snapshot.open(spark, output).read(totals.TOP_PRODUCTS)
+        lists += rows_of(listed.select("product_id", "revenue"))
+    assert lists == [(1, 9), (1, 10), (5, 7)]
+
+
+def test_profiles_keep_their_state_off_the_heap(spark, odd_data, output, schedule):
+    facts = inputs.table_stream(spark.newSession(), odd_data, FACTS)
+    stream = totals.start_customer_profiles(facts, output, schedule)
+    stream.awaitTermination()
+    assert "rocksdbSstFileSize" in stream.lastProgress["stateOperators"][0]["customMetrics"]
+
+
+def test_file_streams_take_their_input_in_bounded_steps(spark, odd_data, scratch):
+    before = set(scratch.glob("progress-*/commits/[0-9]*"))
+    with settings(spark, {BATCH_BYTES_SETTING: "15000"}):
+        found = streams.stream_transactions(spark, odd_data).collect()
+    assert len(set(scratch.glob("progress-*/commits/[0-9]*")) - before) > 2
+    assert_same_rows(found, run_sql(odd_data, streams_sql.STREAM_TRANSACTIONS)[1])
+
+
 def test_enrichment_resumes_where_it_stopped(spark, odd_data, masters, tmp_path, output, schedule):
     for parts in ([2], [0, 3, 1], []):
         arrive(tmp_path / "in", "transaction_feed", parts)
         rows = stream_files(spark, str(tmp_path / "in"), schemas.TRANSACTION_FEED, "parquet", 2)
         loading.start_enrichment(rows, masters, output, schedule).awaitTermination()
     expected = run_sql(odd_data, streams_sql.STREAM_ENRICH)[1]
-    assert_same_rows(spark.read.parquet(output).collect(), expected)
+    assert_same_rows(spark.read.parquet(output).drop("micro_batch").collect(), expected)
 
 
 def test_reports_during_a_load_never_see_it_half_done(spark, odd_data, batch_load, output):

@@ -9,15 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import shop
-from tests.support import frame, in_any_order, rows_of, run_sql
+from tests.support import frame, in_any_order, rows_of, rows_scanned, run_sql, settings
 from tillhouse import schemas
 from tillhouse.plans.refresh import QUARTERLY_TOTALS, refresh_quarterly_totals
-from tillhouse.plans.reports import store_quarter_totals
 from tillhouse.queries import inputs
 from tillhouse.sources.compaction import compact
 from tillhouse.sources.dataset import read_table
-from tillhouse.warehouse import dimensions, enrichment, integrity, loading
-from tillhouse.warehouse.masters import Masters, latest_products
+from tillhouse.warehouse import dimensions, integrity, loading
+from tillhouse.warehouse.masters import Masters, latest_members
 from tillhouse.warehouse.star import (
     CUSTOMERS,
     DAYS,
@@ -98,6 +97,52 @@ def test_a_later_load_overwrites_dimensions_but_no_fact(first_load, second_load)
     assert contents(second_load)[DAYS][0] == (1, datetime(2020, 2, 29, 10), 29, 2, 1, 2020, 9, 7)
 
 
+def test_a_load_writes_only_the_dimension_rows_that_differ(first_load, second_load):
+    written = {name: second_load.read_since(name, first_load.version) for name in STAR_TABLES}
+    keys = {name: [row[0] for row in rows.collect()] for name, rows in written.items()}
+    assert keys == {PRODUCTS: [1], CUSTOMERS: [], DAYS: [1], FACTS: [15]}
+
+
+def one_product_and_customers(spark, *customer_ids):
+    return Masters.resolve(
+        frame(spark, [(1, "P", "2", 1, "S", 1, "T")], schemas.PRODUCT_MASTER),
+        frame(spark, [(id_, "C", "F") for id_ in customer_ids], schemas.CUSTOMER_MASTER),
+    )
+
+
+def test_after_a_backfill_a_one_year_report_skips_the_other_years(spark, tmp_path):
+    feed = spark.range(3 * 365 * 30).selectExpr(
+        "xxhash64(id) AS order_id",
+        "string(date'2017-01-01' + int(id DIV 30)) || ' 12:00:00' AS order_date",
+        "1L AS product_id",
+        "'1' AS quantity",
+        "1L AS customer_id",
+        "id DIV 30 AS time_id",
+        "1 AS batch_no",
+    )
+    empty, masters = create_warehouse(spark, str(tmp_path)), one_product_and_customers(spark, 1)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        star = Star.read(loading.load_transactions(empty, feed, masters).read)
+    year = star.during(F.col("cal_year") == 2019).facts
+    assert year.count() == 365 * 30
+    assert rows_scanned(year) < 0.55 * feed.count()
+
+
+def test_a_retried_row_dates_its_time_id_only_if_no_later_order_did(spark, tmp_path):
+    rows = [
+        (10, "2020-01-01 00:00:00", 1, "1", 2, 1, 1),
+        (5, "2020-06-06 00:00:00", 1, "1", 1, 1, 6),
+        (6, "2020-02-02 00:00:00", 1, "1", 1, 2, 2),
+        (7, "2020-03-03 00:00:00", 1, "1", 2, 2, 2),
+    ]
+    empty = create_warehouse(spark, str(tmp_path))
+    feed = frame(spark, rows, schemas.TRANSACTION_FEED)
+    loaded = loading.load_transactions(empty, feed, one_product_and_customers(spark, 1))
+    loading.retry_rejects(loaded, one_product_and_customers(spark, 1, 2), "unknown_customer")
+    days = [row[:2] for row in contents(open_warehouse(spark, str(tmp_path)))[DAYS]]
+    assert days == [(1, datetime(2020, 6, 6)), (2, datetime(2020, 3, 3))]
+
+
 def test_master_lines_are_compared_with_their_ids_as_integers(spark, tmp_path):
     # Made-up faults: a harmless copy, a conflict, a bad id and a short line.
     customers = shop.CUSTOMERS + '0100,"Customer A",Female\n101,Customer b,Male\n7.0,X,Male\n103\n'
@@ -148,21 +193,13 @@ def test_a_load_leaves_scratch_space_as_it_found_it(spark, odd_data, without_bro
     assert loaded.read(FACTS).count() > warehouse.read(FACTS).count()
 
 
-def test_every_transaction_is_enriched_or_unmatched(spark, odd_data):
-    feed, masters = inputs.feed(spark, odd_data), inputs.masters(spark, odd_data)
-    unmatched = enrichment.unmatched(feed, masters)
-    enriched = enrichment.enrich(feed, masters).select(*feed.columns)
-    assert rows_of(enriched.unionByName(unmatched.drop("reason"))) == rows_of(feed)
-    assert {row.reason for row in unmatched.collect()} == {"unknown_product", "unknown_customer"}
-
-
 def test_loading_again_changes_no_table(spark, odd_data, loaded):
     feed, masters = inputs.feed(spark, odd_data), inputs.masters(spark, odd_data)
     assert contents(loading.load_transactions(loaded, feed, masters)) == contents(loaded)
 
 
 def test_a_retry_moves_rows_from_quarantine_to_the_facts_once(spark, odd_data, loaded):
-    products = latest_products(read_table(spark, odd_data, "product_updates"))
+    products = latest_members(read_table(spark, odd_data, "product_updates"))
     masters = Masters(products, inputs.masters(spark, odd_data).customers)
 
     def retry():
@@ -209,7 +246,7 @@ def test_refreshed_totals_equal_fresh_ones_across_loads_and_compaction(spark, od
     for delivery in ("batch_no <= 2", "batch_no > 2", "false"):
         loading.load_transactions(warehouse, feed.where(delivery), masters)
         warehouse = refresh_quarterly_totals(compact(spark, warehouse.root))
-        fresh = store_quarter_totals(Star.read(warehouse.read))
+        fresh = Star.read(warehouse.read).quarter_totals()
         assert rows_of(warehouse.read(QUARTERLY_TOTALS)) == rows_of(fresh)
 
 

@@ -12,9 +12,11 @@ from tillhouse import commands
 from tillhouse.plans.reports import REPORT_YEAR
 from tillhouse.queries import catalogue
 from tillhouse.session import build_session
-from tillhouse.sources.arrivals import DELIVERIES_PER_BATCH, FILES_PER_BATCH
+from tillhouse.sources.arrivals import DELIVERIES_PER_BATCH
 from tillhouse.sources.jdbc import Database
 from tillhouse.streaming.micro_batches import Schedule
+from tillhouse.warehouse.star import STAR_TABLES
+from tillhouse.warehouse.validation import CURABLE_REASONS
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -31,8 +33,6 @@ _PATHS = {
     "settings": "INI file with a database's url, user etc. in the section [jdbc]",
 }
 _CSV_INPUTS = ("transactions", "products", "customers")
-# The reasons for refusing a transaction that newer master data can remove.
-_CURABLE = ("unknown_product", "unknown_customer", "bad_price", "column_rule")
 
 
 def _query_list() -> str:
@@ -70,10 +70,12 @@ def build_parser() -> ArgumentParser:
     options = add(commands.stream, *_CSV_INPUTS, "warehouse", "progress", optional=extras)
     _add_pacing(options)
     options.add_argument("--follow-masters", action="store_true", help="reread changed masters")
-    options.add_argument("--files-per-load", type=int, default=FILES_PER_BATCH)
+    options.add_argument("--files-per-load", type=int, help="instead of a bound in bytes")
     options.add_argument("--deliveries-per-load", type=int, default=DELIVERIES_PER_BATCH)
     options.add_argument("--connections", type=int, default=Database.connections)
-    add(commands.announce, "announcements").add_argument("batch_no", type=int, nargs="+")
+    options = add(commands.announce, "announcements")
+    options.add_argument("batch_no", type=int, nargs="+")
+    options.add_argument("--empty", action="store_true", help="the deliveries have no folder")
     options = add(commands.live, "new-facts", "warehouse", "output", "progress")
     options.add_argument("name", choices=commands.LIVE_TOTALS)
     _add_pacing(options)
@@ -86,12 +88,12 @@ def build_parser() -> ArgumentParser:
     options.epilog, options.formatter_class = _query_list(), RawDescriptionHelpFormatter
     options = add(commands.sql, "warehouse")
     options.add_argument("statement")
-    options.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    for listing in (options, add(commands.log, "warehouse"), add(commands.rejects, "warehouse")):
+        listing.add_argument("--rows", type=int, default=20, help="how many rows to show")
+        listing.add_argument("--output", help="folder that receives all rows as Parquet")
 
-    for command in (commands.log, commands.rejects):
-        add(command, "warehouse")
     options = add(commands.retry, "products", "customers", "warehouse")
-    options.add_argument("--reason", choices=_CURABLE, default="unknown_product")
+    options.add_argument("--reason", choices=CURABLE_REASONS, default="unknown_product")
     add(commands.check, "warehouse")
     add(commands.repair, "products", "customers", "warehouse")
     for command in (commands.refresh, commands.compact):
@@ -101,6 +103,10 @@ def build_parser() -> ArgumentParser:
     options = add(commands.jdbc, "warehouse", "settings")
     options.add_argument("--afresh", action="store_true", help="export everything again")
     options.add_argument("--connections", type=int, default=Database.connections)
+    options = add(commands.takeover, "settings", "warehouse")
+    for table in STAR_TABLES:
+        options.add_argument(f"--{table.replace('_', '-')}", default=table, help="its name there")
+    options.add_argument("--connections", type=int, default=Database.connections)
     return parser
 
 

@@ -17,13 +17,16 @@ from tillhouse.sources import compaction
 from tillhouse.sources.arrivals import Announcements, stream_files
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.jdbc import Database
-from tillhouse.sources.published import Draft, Snapshot
+from tillhouse.sources.published import Snapshot
+from tillhouse.sources.results import store_result
 from tillhouse.streaming import totals
 from tillhouse.streaming.loading import start_csv_load
 from tillhouse.streaming.micro_batches import Schedule
 from tillhouse.warehouse import export, integrity, loading
 from tillhouse.warehouse.masters import Masters
+from tillhouse.warehouse.sql import run_sql
 from tillhouse.warehouse.star import STAR_TABLES, Star, create_warehouse, open_warehouse
+from tillhouse.warehouse.takeover import import_warehouse
 
 LIVE_TOTALS = (totals.QUARTERLY_SALES, totals.TOP_PRODUCTS, totals.CUSTOMER_PROFILES)
 
@@ -54,14 +57,11 @@ def _show(summary: DataFrame) -> None:
     summary.show(truncate=False)
 
 
-def _print_folders(results: Snapshot, *names: str) -> None:
-    for name in names:
-        print(name, *map(results.path, results.tables[name].folders))
-
-
-def _list_reports(results: Snapshot) -> None:
-    _show(suite.summarize(results))
-    _print_folders(results, *suite.MAIN_MEASURES)
+def _show_first(args: Namespace, name: str, rows: DataFrame) -> None:
+    """Show the first rows of a listing of any length, and store all of it if asked to."""
+    if args.output:
+        store_result(rows, args.output, name)
+    rows.show(args.rows, truncate=False)
 
 
 def create(spark: SparkSession, args: Namespace) -> None:
@@ -113,48 +113,42 @@ def live(spark: SparkSession, args: Namespace) -> None:
 
 def announce(spark: SparkSession, args: Namespace) -> None:
     """Tell the stream that deliveries are complete."""
-    Announcements(spark, args.announcements).announce(args.batch_no)
+    Announcements(spark, args.announcements).announce(args.batch_no, args.empty)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Store the seven reports."""
-    _list_reports(suite.run_reports(spark, args.warehouse, args.output, args.year))
+    _show(suite.summarize(suite.run_reports(spark, args.warehouse, args.output, args.year)))
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse, load CSV files and store the seven reports."""
     results = suite.csv_to_reports(spark, _inputs(args), args.warehouse, args.output, args.year)
-    _list_reports(results)
+    _show(suite.summarize(results))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and store its result, in place of an earlier one."""
-    draft = Draft(Snapshot.open(spark, args.output))
-    draft.replace(args.name, QUERIES[args.name](spark, args.data))
-    _print_folders(draft.publish(), args.name)
+    store_result(QUERIES[args.name](spark, args.data), args.output, args.name)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run Spark SQL over a warehouse's tables, or over stored results, and show the first rows."""
-    stored = Snapshot.open(spark, args.warehouse)
-    if not stored.tables:
-        raise FileNotFoundError(f"There are no tables at {args.warehouse}.")
-    for name in stored.tables:
-        stored.read(name).createOrReplaceTempView(name)
-    spark.sql(args.statement).show(args.rows, truncate=False)
+    """Run Spark SQL over a warehouse's tables and view, or over stored results."""
+    _show_first(args, "answer", run_sql(spark, args.warehouse, args.statement))
 
 
 def log(spark: SparkSession, args: Namespace) -> None:
-    """Show what the latest deliveries added and had refused."""
+    """Show what each delivery added and had refused, the latest first."""
     deliveries = loading.load_log(open_warehouse(spark, args.warehouse))
-    _show(deliveries.orderBy("batch_no", ascending=False))
+    _show_first(args, "load_log", deliveries.orderBy("batch_no", ascending=False))
 
 
 def rejects(spark: SparkSession, args: Namespace) -> None:
     """Show why the latest deliveries lost rows, and which master ids keep most orders out."""
     warehouse = open_warehouse(spark, args.warehouse)
-    _show(quality.reject_rates(warehouse).orderBy(F.desc("batch_no"), F.desc("share"), "reason"))
-    _show(quality.master_data_backlog(warehouse).orderBy(F.desc("waiting_orders"), "member_id"))
+    rates, backlog = quality.reject_rates(warehouse), quality.master_data_backlog(warehouse)
+    _show_first(args, "reject_rates", rates.orderBy(F.desc("batch_no"), F.desc("share"), "reason"))
+    _show_first(args, "master_data_backlog", backlog.orderBy(F.desc("waiting_orders"), "member_id"))
 
 
 def retry(spark: SparkSession, args: Namespace) -> None:
@@ -204,3 +198,9 @@ def jdbc(spark: SparkSession, args: Namespace) -> int:
     for name, (arrived, stored) in counts.items():
         print(f"The database has {arrived} of {stored} rows of {name}")
     return 0 if all(arrived == stored for arrived, stored in counts.values()) else 1
+
+
+def takeover(spark: SparkSession, args: Namespace) -> None:
+    """Make a database's four tables the content of a warehouse, replacing what it held."""
+    tables = {name: getattr(args, name) for name in STAR_TABLES}
+    _show(import_warehouse(_database(spark, args), tables, args.warehouse))

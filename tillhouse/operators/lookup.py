@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import cache
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 from tillhouse.operators.skew import ORIGIN, SALT, Key, Salting, plan_salting, with_origin
+from tillhouse.operators.spans import Spans
 from tillhouse.session import cached
-from tillhouse.sources.scratch import materialize
 
 # A table this many times larger than the rows' keys is worth an extra pass over those keys.
 _MUCH_LARGER = 8
@@ -76,27 +77,26 @@ def narrowed(table: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
     wanted = rows.select(*key)
     if estimated_bytes(table) < _MUCH_LARGER * estimated_bytes(wanted):
         return table
-    is_id = wanted.dtypes[0][1] == "bigint"
-    if is_id:
-        # Ids mostly rise with time, so a range lets the scan skip whole files of old ones.
-        low, high = wanted.agg(F.min(key[0]), F.max(key[0])).first()
-        table = table.where(F.col(key[0]).between(F.lit(low), F.lit(high)))
+    spans = None
+    if wanted.dtypes[0][1] == "bigint":
+        # Ids mostly rise with time, so a few ranges let the scan skip whole files of other ones.
+        block = F.shiftright(key[0], _BLOCK_BITS).alias("_block")
+        spans = Spans.of(wanted.groupBy(block).agg(F.min(key[0]), F.max(key[0])).drop("_block"))
+        table = table.where(spans.cover(key[0]))
     if fits_broadcast(wanted):
         return table.join(wanted.distinct(), list(key), "left_semi")
-    return _in_same_blocks(table, wanted, key[0]) if is_id else table
+    return _in_same_blocks(table, spans, key[0]) if spans and spans.complete else table
 
 
-def _in_same_blocks(table: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose id lies near a wanted one, or all rows if the wanted ids are too scattered.
+def _in_same_blocks(table: DataFrame, spans: Spans, id_column: str) -> DataFrame:
+    """The rows whose id lies in the block of one of the spans, of which there is a bounded number.
 
-    One old order that is sent again stretches a day's id range over all history. Blocks of ids
-    are not fooled by it, and even a day too large to broadcast fills few of them.
+    Even a day of orders that is too large to broadcast fills few blocks.
     """
-    block = F.shiftright(id_column, _BLOCK_BITS)
-    blocks = materialize(wanted.select(block.alias("_block")).distinct(), "id-blocks")
-    if not fits_broadcast(blocks):
-        return table
-    return table.join(blocks, block == F.col("_block"), "left_semi")
+    numbers = F.lit(json.dumps([low >> _BLOCK_BITS for low, _ in spans.bounds]))
+    blocks = table.sparkSession.tvf.explode(F.from_json(numbers, "array<bigint>")).toDF("_block")
+    in_block = F.shiftright(id_column, _BLOCK_BITS) == F.col("_block")
+    return table.join(F.broadcast(blocks), in_block, "left_semi")
 
 
 @contextmanager

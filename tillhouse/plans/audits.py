@@ -47,7 +47,7 @@ def redated_sales(star: Star) -> DataFrame:
 
 
 def redated_by_load(before: Star, after: Star) -> DataFrame:
-    """The time ids that a load moved to another day, with the earlier sales that went along."""
+    """The time ids that a load moved to another day, with any earlier sales that went along."""
     old, new = (
         star.days.select("time_id", F.col("orderdate").cast("date").alias(name))
         for star, name in ((before, "old_day"), (after, "new_day"))
@@ -55,4 +55,5 @@ def redated_by_load(before: Star, after: Star) -> DataFrame:
     sales = before.facts.groupBy("time_id").agg(
         F.count("*").alias("orders"), total("sale").alias("revenue")
     )
-    return old.join(new, "time_id").where("old_day != new_day").join(sales, "time_id")
+    moved = old.join(new, "time_id").where("old_day != new_day")
+    return moved.join(sales, "time_id", "left").fillna(0, ["orders", "revenue"])

@@ -11,10 +11,9 @@ from tillhouse.sources.published import Snapshot
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.loading import load_log
 from tillhouse.warehouse.star import FACTS, TRANSACTION_REJECTS
-from tillhouse.warehouse.validation import with_parsed_values
+from tillhouse.warehouse.validation import CURABLE_REASONS, with_parsed_values
 
-# The reasons for refusing a transaction that name the master row at fault.
-_MASTER_FAULTS = ("unknown_product", "unknown_customer", "bad_price")
+_MEMBER = ("source", "reason", "member_id")
 # The columns of a fact that a till sends, each with its name in a parsed transaction.
 _SENT_AS = {
     "order_date": "order_ts",
@@ -42,19 +41,24 @@ def reject_rates(warehouse: Snapshot) -> DataFrame:
 def master_data_backlog(warehouse: Snapshot) -> DataFrame:
     """The product and customer ids that keep orders out, so that the costliest are fixed first.
 
-    An order counts once however often it was sent, and not at all if another copy was loaded.
+    ``source`` names the master and ``reason`` what is wrong with the id's row. An order counts
+    under both its ids if both are at fault. It counts once however often it was sent, and not at
+    all if another copy was loaded.
     """
-    member_id = F.expr("if(reason = 'unknown_customer', customer_id, product_id) AS member_id")
+    product = F.lit("products"), "_product_fault", "product_id"
+    customer = F.lit("customers"), "_customer_fault", "customer_id"
     refused = (
-        warehouse.read(TRANSACTION_REJECTS)
-        .where(F.col("reason").isin(*_MASTER_FAULTS))
-        .groupBy("reason", member_id, "order_id")
+        warehouse.scan(warehouse.tables[TRANSACTION_REJECTS])
+        .where(F.col("reason").isin(*CURABLE_REASONS))
+        .select(F.stack(F.lit(2), *product, *customer).alias(*_MEMBER), "order_id", "batch_no")
+        .dropna(subset="reason")
+        .groupBy(*_MEMBER, "order_id")
         .agg(F.min("batch_no").alias("batch_no"))
     )
     stored = warehouse.read(FACTS).select("order_id")
     return (
         lookup(refused, {"order_id": stored}, "left_anti")
-        .groupBy("reason", "member_id")
+        .groupBy(*_MEMBER)
         .agg(F.count("*").alias("waiting_orders"), F.min("batch_no").alias("since_batch_no"))
     )
 

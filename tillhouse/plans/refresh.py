@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.stacking import union_all
-from tillhouse.plans.reports import STORE_QUARTER, store_quarter_totals
 from tillhouse.session import run_together
 from tillhouse.sources.published import Draft, Snapshot
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.star import DAYS, FACTS, PRODUCTS, Star
+from tillhouse.warehouse.star import DAYS, FACTS, PRODUCTS, STORE_QUARTER, Star
 
 QUARTERLY_TOTALS = "store_quarterly_totals"
 
@@ -28,7 +27,7 @@ def refresh_quarterly_totals(warehouse: Snapshot) -> Snapshot:
     """
     star, draft = Star.read(warehouse.read), Draft(warehouse)
     if QUARTERLY_TOTALS not in warehouse.progress:
-        totals = store_quarter_totals(star)
+        totals = star.quarter_totals()
     else:
         earlier = last_summed(warehouse)
         totals = (
@@ -69,7 +68,7 @@ def _adjustments(earlier: Snapshot, now: Snapshot) -> list[DataFrame]:
     moved = materialize(marked.where(F.col(PRODUCTS) | F.col(DAYS)).select(*needed), "moved-facts")
     arrived = now.read_since(FACTS, earlier.version).select(*needed)
 
-    leaving = store_quarter_totals(dataclasses.replace(before, facts=moved))
-    entering = store_quarter_totals(dataclasses.replace(after, facts=moved.unionByName(arrived)))
+    leaving = dataclasses.replace(before, facts=moved).quarter_totals()
+    entering = dataclasses.replace(after, facts=moved.unionByName(arrived)).quarter_totals()
     negated = {measure: -F.col(measure) for measure in ("orders", "total_sales")}
     return [leaving.withColumns(negated), entering]

@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import season_of
 from tillhouse.functions.money import total
-from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.star import QUARTERLY_VIEW, Star
 
 REPORT_YEAR = 2019
 # Days of the week count from Sunday as 1.
 FRIDAY_AND_SATURDAY = (6, 7)
 
-STORE_QUARTERLY_VIEW = "store_quarterly_sales"
-STORE_QUARTER = ("store_id", "store_name", "year", "quarter")
-
 
 def top_product_months(
     star: Star,
@@ -102,17 +99,12 @@ def half_year_product_sales(star: Star) -> DataFrame:
     )
 
 
-def store_quarter_totals(star: Star) -> DataFrame:
-    """Orders and revenue per store, year and quarter, in no particular order."""
-    return (
-        star.sales(["store_id", "store_name"], year="cal_year", quarter="cal_quarter")
-        .groupBy(*STORE_QUARTER)
-        .agg(F.sum("orders").alias("orders"), total("sale").alias("total_sales"))
-    )
-
-
 def store_quarterly_sales(star: Star) -> DataFrame:
     """Define the view ``store_quarterly_sales``, which stores no rows, and read it."""
-    store_quarter_totals(star).drop("orders").createOrReplaceTempView(STORE_QUARTERLY_VIEW)
-    view = star.facts.sparkSession.table(STORE_QUARTERLY_VIEW)
-    return view.orderBy("store_name", "year", "quarter", "store_id")
+    star.define_quarterly_view()
+    return in_store_order(star.facts.sparkSession.table(QUARTERLY_VIEW))
+
+
+def in_store_order(quarters: DataFrame) -> DataFrame:
+    """Quarterly totals as the report shows them."""
+    return quarters.drop("orders").orderBy("store_name", "year", "quarter", "store_id")

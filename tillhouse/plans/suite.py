@@ -16,11 +16,13 @@ from tillhouse.operators.stacking import union_labelled
 from tillhouse.plans import reports
 from tillhouse.schemas import MONEY_TOTAL
 from tillhouse.session import run_together
-from tillhouse.sources.published import Draft, Snapshot
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.results import store_results
+from tillhouse.sources.scratch import workspace
 from tillhouse.warehouse.loading import CsvInputs, load_csv
 from tillhouse.warehouse.star import Star, open_warehouse
 
+Reports = dict[str, DataFrame]
+
 # The column of each report that is summed as its control total.
 MAIN_MEASURES = {
     "top_product_months": "total_revenue",
@@ -42,7 +44,7 @@ def standard_reports(year: int) -> dict[str, Callable[[Star], DataFrame]]:
         "seasonal_product_sales": reports.seasonal_product_sales,
         "revenue_rollup": reports.revenue_rollup,
         "half_year_product_sales": reports.half_year_product_sales,
-        "store_quarterly_sales": reports.store_quarterly_sales,
+        "store_quarterly_sales": lambda star: reports.in_store_order(star.quarter_totals()),
     }
 
 
@@ -65,42 +67,39 @@ def _condensed_facts(star: Star, year: int) -> DataFrame:
     )
 
 
-def publish_reports(star: Star, output: str, year: int = reports.REPORT_YEAR) -> Snapshot:
-    """Store each report below ``<output>/<report>``. All seven replace earlier results at once.
+def publish_reports(star: Star, output: str, year: int = reports.REPORT_YEAR) -> Reports:
+    """Store each report as plain Parquet in ``<output>/<report>``, in place of an earlier one.
 
-    The facts are read once, and the reports run side by side on their sums.
+    The facts are read once, and the reports run side by side on their sums. The quarterly view is
+    left defined on the star's own tables.
     """
     spark = star.facts.sparkSession
-    draft = Draft(Snapshot.open(spark, output))
-    sums = materialize(_condensed_facts(star, year), "condensed-facts")
-    condensed = dataclasses.replace(star, facts=sums)
-
-    def write(name: str, report: Callable[[Star], DataFrame]) -> None:
-        draft.replace(name, report(condensed))
-
-    run_together(spark, [partial(write, *entry) for entry in standard_reports(year).items()])
-    return draft.publish()
+    with workspace(spark) as store:
+        steps = [lambda: store(_condensed_facts(star, year)), star.define_quarterly_view]
+        condensed = dataclasses.replace(star, facts=run_together(spark, steps)[0])
+        results = {name: partial(run, condensed) for name, run in standard_reports(year).items()}
+        return store_results(spark, output, results)
 
 
 def run_reports(
     spark: SparkSession, root: str, output: str, year: int = reports.REPORT_YEAR
-) -> Snapshot:
+) -> Reports:
     """Store the seven reports of the warehouse at ``root``, all from the same version of it."""
     return publish_reports(Star.read(open_warehouse(spark, root).read), output, year)
 
 
 def csv_to_reports(
     spark: SparkSession, inputs: CsvInputs, root: str, output: str, year: int = reports.REPORT_YEAR
-) -> Snapshot:
+) -> Reports:
     """From end to end: create the warehouse, load the CSV inputs and store the seven reports."""
     return publish_reports(Star.read(load_csv(spark, inputs, root).read), output, year)
 
 
-def summarize(results: Snapshot) -> DataFrame:
+def summarize(results: Reports) -> DataFrame:
     """The row count and control total of each stored report."""
     nothing = F.lit(0).cast(MONEY_TOTAL)
     summaries = {
-        name: results.read(name).agg(
+        name: results[name].agg(
             F.count("*").alias("row_count"), F.coalesce(total(measure), nothing).alias("total")
         )
         for name, measure in MAIN_MEASURES.items()

@@ -16,9 +16,9 @@ from tillhouse.queries import inputs
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import scan_csv, split_lines
 from tillhouse.sources.dataset import read_table
-from tillhouse.sources.scratch import scratch_folder, write_and_read
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.warehouse import enrichment, integrity, validation
-from tillhouse.warehouse.masters import key_statuses, master_rejects, usable_rows
+from tillhouse.warehouse.masters import key_statuses, store_resolved
 from tillhouse.warehouse.rejects import comma_joined, transaction_rejects
 from tillhouse.warehouse.rules import column_violations
 
@@ -119,12 +119,7 @@ def reject_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_master_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both masters with one row per usable id, quarantine the rest and list every id."""
     masters, folder = inputs.raw_masters(spark, data_dir), scratch_folder(spark, "masters")
-
-    def resolve(source: str, master: DataFrame) -> None:
-        usable = write_and_read(usable_rows(master), f"{folder}/{source}")
-        master_rejects(master, usable, source).write.parquet(f"{folder}/{source}_quarantine")
-
-    run_together(spark, [partial(resolve, *entry) for entry in masters.items()])
+    run_together(spark, [partial(store_resolved, masters[name], folder, name) for name in masters])
     return union_labelled("source", {name: key_statuses(rows) for name, rows in masters.items()})
 
 
@@ -141,10 +136,8 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its product and customer; those without go to a reject table."""
-    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir).frozen()
-    rejects = transaction_rejects(enrichment.unmatched(feed, masters))
-    rejects.write.parquet(scratch_folder(spark, "rejects"))
-    return enrichment.enrich(feed, masters)
+    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir)
+    return enrichment.enrich_or_reject(feed, masters, scratch_folder(spark, "enrichment"))
 
 
 def referenced_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +150,4 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its outcome; those refused also go to a reject table."""
     feed, folder = inputs.feed(spark, data_dir), scratch_folder(spark, "validation")
     masters, facts = inputs.masters(spark, data_dir), inputs.facts(spark, data_dir)
-    verdicts = validation.judge(feed, masters, facts, f"{folder}/verdicts")
-    transaction_rejects(verdicts).write.parquet(f"{folder}/rejects")
-    return verdicts.select(*feed.columns, validation.outcome())
+    return validation.validate(feed, masters, facts, folder)

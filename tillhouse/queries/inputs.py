@@ -5,7 +5,6 @@ The folder is only read. Tables that stand for files are written out as those fi
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from functools import partial
 
@@ -13,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.session import run_together
-from tillhouse.sources.arrivals import FILES_PER_BATCH, Announcements, Deliveries, stream_files
+from tillhouse.sources.arrivals import Announcements, Deliveries, stream_files
 from tillhouse.sources.dataset import read_table, table_path
+from tillhouse.sources.jdbc import Database
 from tillhouse.sources.published import Snapshot
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.micro_batches import Schedule
 from tillhouse.warehouse.loading import CsvInputs, load_transactions
 from tillhouse.warehouse.masters import Masters
 from tillhouse.warehouse.star import FACTS, STAR_TABLES, Star, clone_warehouse
+from tillhouse.warehouse.takeover import source_column
 
 _DELIVERED = {"transaction_feed": schemas.TRANSACTIONS, "product_updates": schemas.PRODUCT_MASTER}
-_SLICES = 8
 
 
 def _star_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
@@ -90,6 +90,15 @@ def csv_inputs(spark: SparkSession, data_dir: str) -> CsvInputs:
     return CsvInputs(*run_together(spark, [partial(csv_folder, spark, data_dir, n) for n in names]))
 
 
+def database_tables(database: Database, data_dir: str) -> dict[str, str]:
+    """The four tables in a database, with the names that an older warehouse there would use."""
+    names = {name: f"legacy_{name}" for name in STAR_TABLES}
+    for name, rows in star(database.spark, data_dir).by_name().items():
+        columns = (source_column(column).upper() for column in rows.columns)
+        database.replace_table(names[name], rows.toDF(*columns))
+    return names
+
+
 def deliveries(spark: SparkSession, data_dir: str, name: str = "transaction_feed") -> Deliveries:
     """The feed or the product updates as one folder of files per delivery."""
     folder = scratch_folder(spark, name)
@@ -106,14 +115,9 @@ def announce_all(*sources: Deliveries) -> Announcements:
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its own files. A table that is one file is first cut into several."""
-    rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(rows.inputFiles()) < 2:
-        folder, per_file = scratch_folder(spark, name), math.ceil(rows.count() / _SLICES)
-        rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
-    file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    per_batch = min(math.ceil(file_count / 2), FILES_PER_BATCH)
-    return stream_files(spark, folder, rows.schema, files_per_batch=per_batch)
+    """A table as a stream of its own files."""
+    # Given as a pattern, the path may be a single file as well as a folder.
+    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), schemas.DATASET[name])
 
 
 def until_drained(spark: SparkSession) -> Schedule:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from functools import partial
 
@@ -14,11 +15,20 @@ from tillhouse.schemas import TEXT
 from tillhouse.session import run_together
 from tillhouse.sources.compaction import compact
 from tillhouse.sources.dataset import read_table
-from tillhouse.sources.jdbc import Database
+from tillhouse.sources.jdbc import SETTINGS_PREFIX, Database
 from tillhouse.sources.published import Draft, Snapshot
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.warehouse import dimensions, export, integrity, loading, validation
-from tillhouse.warehouse.masters import Masters, latest_products, product_versions
+from tillhouse.sources.results import store_result
+from tillhouse.sources.scratch import scratch_folder, temporary_folder
+from tillhouse.warehouse import (
+    dimensions,
+    export,
+    history,
+    integrity,
+    loading,
+    takeover,
+    validation,
+)
+from tillhouse.warehouse.masters import Masters, latest_members
 from tillhouse.warehouse.star import (
     CUSTOMERS,
     DAYS,
@@ -30,16 +40,6 @@ from tillhouse.warehouse.star import (
     create_warehouse,
 )
 
-JDBC_URL_SETTING = "spark.tillhouse.jdbc.url"
-
-
-def _published(name: str, rows: DataFrame) -> DataFrame:
-    """The rows stored as the whole content of a table, and read back."""
-    spark = rows.sparkSession
-    draft = Draft(Snapshot.open(spark, scratch_folder(spark, name)))
-    draft.replace(name, rows)
-    return draft.publish().read(name)
-
 
 def _load_csv(spark: SparkSession, data_dir: str) -> Snapshot:
     root = scratch_folder(spark, "warehouse")
@@ -110,7 +110,7 @@ def scan_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a load, retry the rows refused for their product against the latest product updates."""
     loaded = inputs.loaded_copy(spark, data_dir)
-    products = latest_products(read_table(spark, data_dir, "product_updates"))
+    products = latest_members(read_table(spark, data_dir, "product_updates"))
     masters = Masters(products, inputs.masters(spark, data_dir).customers)
     quantity = F.col("units").alias("quantity")
     return loading.retry_rejects(loaded, masters, "unknown_product").select(
@@ -118,6 +118,22 @@ def retry_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retry_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a load, retry the rows refused for their customer against the latest updates."""
+    loaded = inputs.loaded_copy(spark, data_dir)
+    customers = latest_members(read_table(spark, data_dir, "customer_updates"))
+    masters = Masters(inputs.masters(spark, data_dir).products, customers)
+    quantity = F.col("units").alias("quantity")
+    retried = loading.retry_rejects(loaded, masters, "unknown_customer").select(
+        "order_id", "customer_id", "batch_no", quantity, validation.outcome()
+    )
+    after = Snapshot.open(spark, loaded.root)
+    new = dataclasses.replace(Star.read(after.read), facts=after.read_since(FACTS, loaded.version))
+    stored = new.wide().select("order_id", "sale", "customer_name", "gender", "orderdate")
+    accepted = retried.where("outcome = 'accepted'").join(stored, "order_id", "left")
+    return accepted.unionByName(retried.where("outcome != 'accepted'"), allowMissingColumns=True)
+
+
 def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, merge the small folders that this leaves, and give the control totals."""
     loaded = inputs.loaded_copy(spark, data_dir)
@@ -167,12 +183,25 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every product, which the overwritten dimension forgets."""
     master = read_table(spark, data_dir, "product_master")
     updates = read_table(spark, data_dir, "product_updates")
-    return _published("product_history", product_versions(master, updates))
+    versions = history.product_versions(master, updates)
+    return store_result(versions, scratch_folder(spark, "history"), history.PRODUCT_HISTORY)
+
+
+def point_in_time_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each accepted order with its product and customer as they were when it arrived."""
+    table = partial(read_table, spark, data_dir)
+    products = history.product_versions(table("product_master"), table("product_updates"))
+    customers = history.member_versions(table("customer_master"), table("customer_updates"))
+    feed, masters = inputs.feed(spark, data_dir), inputs.masters(spark, data_dir)
+    with temporary_folder(spark) as folder:
+        verdicts = validation.judge(feed, masters, table(FACTS), folder, keep_text=False)
+        accepted, output = verdicts.where("reason IS NULL"), scratch_folder(spark, "history")
+        return history.publish_point_in_time_sales(accepted, products, customers, output)
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one wide sales table with all dimension attributes."""
-    return _published("wide_sales", inputs.star(spark, data_dir).wide())
+    return export.publish_wide_sales(inputs.star(spark, data_dir), scratch_folder(spark, "wide"))
 
 
 def dump_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,19 +211,42 @@ def dump_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the four tables to a database, and give the control totals of what arrived.
-
-    The setting ``spark.tillhouse.jdbc.url`` names the database. A local session may leave it
-    unset and gets an in-memory Derby database, which no other process can see.
-    """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(spark, url) if url else _in_process_database(spark, data_dir)
+    """Export the four tables to a database, and give the control totals of what arrived."""
+    database = _database(spark, data_dir, "export")
     return export.control_totals(export.export_to_database(inputs.star(spark, data_dir), database))
 
 
-def _in_process_database(spark: SparkSession, data_dir: str) -> Database:
+def sync_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export, load the feed, send its changes, and list the database's rows with what was sent."""
+    before, database = inputs.warehouse_copy(spark, data_dir), _database(spark, data_dir, "sync")
+    exported = export.sync_database(before, database)
+    sent = export.sync_database(inputs.load_feed(before, data_dir), database)
+
+    rows, key = export.rows_as_text(export.read_from_database(database)), ["table_name", "row_key"]
+    for flag, star in {"exported": exported, "sent": sent}.items():
+        flagged = export.rows_as_text(star).select(*key, F.lit(True).alias(flag))
+        rows = rows.join(flagged, key, "left")
+    change = F.when(F.col("sent").isNull(), "unchanged").when(F.col("exported"), "updated")
+    return rows.select(*key, "fields", change.otherwise("inserted").alias("change"))
+
+
+def import_warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the four tables over from a database, and confirm what was stored."""
+    database = _database(spark, data_dir, "import")
+    tables = inputs.database_tables(database, data_dir)
+    return takeover.import_warehouse(database, tables, scratch_folder(spark, "warehouse"))
+
+
+def _database(spark: SparkSession, data_dir: str, purpose: str) -> Database:
+    """The database that the settings ``spark.tillhouse.jdbc.*`` describe.
+
+    A local session may leave the ``url`` unset. It then gets an in-memory Derby database, which no
+    other process can see.
+    """
+    if spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        return Database.from_settings(spark)
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach.")
-    url = f"jdbc:derby:memory:{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex};create=true"
+        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
+    url = f"jdbc:derby:memory:{purpose}{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex};create=true"
     # Without transactions Derby does not pile up a lock for every row that parallel tasks insert.
-    return Database(spark, url, {"isolationLevel": "NONE"}, connections=4)
+    return Database.from_settings(spark, url=url, isolationLevel="NONE")

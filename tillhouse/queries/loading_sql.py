@@ -18,6 +18,7 @@ from tillhouse.queries.common_sql import (
 )
 
 _TABLES = ("dim_product", "dim_customer", "dim_time", "fact_sales")
+_TIMESTAMPS = ("orderdate", "order_date")
 
 
 def _merged(dimension: str, key: str, rows: str) -> str:
@@ -83,17 +84,43 @@ APPEND_SALES_FACT = f"{FEED_LOADED} SELECT * FROM new_facts"
 
 SCAN_STORED_FACTS = "SELECT * FROM fact_sales"
 
-_LATEST_UPDATES = """(
-    SELECT * EXCLUDE (batch_no) FROM product_updates
-    QUALIFY batch_no = max(batch_no) OVER (PARTITION BY product_id))"""
 
-RETRY_UNKNOWN_PRODUCTS = f"""{FEED_LOADED},
-    quarantined AS (
-        SELECT order_id, order_date, product_id, quantity, customer_id, time_id, batch_no
-        FROM judged WHERE outcome = 'unknown_product')
+def _latest(updates: str, key: str) -> str:
+    """SQL for each id's last delivery, if its rows agree."""
+    last = f"""(
+        SELECT * EXCLUDE (batch_no) FROM {updates}
+        QUALIFY batch_no = max(batch_no) OVER (PARTITION BY {key}))"""
+    return usable(last, key)
+
+
+def _retried(reason: str, products: str, customers: str) -> str:
+    """SQL that defines ``retried``: the rows refused for a reason, judged again after the load."""
+    return f"""{FEED_LOADED},
+        quarantined AS (
+            SELECT order_id, order_date, product_id, quantity, customer_id, time_id, batch_no
+            FROM judged WHERE outcome = '{reason}'),
+        retried AS {judged("quarantined", products, customers, "facts")}"""
+
+
+RETRY_UNKNOWN_PRODUCTS = f"""
+    {_retried("unknown_product", _latest("product_updates", "product_id"), USABLE_CUSTOMERS)}
     SELECT order_id, product_id, batch_no, units AS quantity, outcome,
         CASE WHEN outcome = 'accepted' THEN sale END AS sale
-    FROM {judged("quarantined", usable(_LATEST_UPDATES, "product_id"), USABLE_CUSTOMERS, "facts")}
+    FROM retried
+"""
+
+RETRY_UNKNOWN_CUSTOMERS = f"""
+    {_retried("unknown_customer", USABLE_PRODUCTS, _latest("customer_updates", "customer_id"))},
+    final_days AS (
+        SELECT time_id, arg_max(ts, (batch_no, order_id)) AS orderdate
+        FROM (FROM accepted UNION ALL BY NAME FROM retried)
+        WHERE outcome = 'accepted' GROUP BY time_id)
+    SELECT order_id, customer_id, batch_no, units AS quantity, outcome,
+        sale, customer_name, gender, orderdate
+    FROM retried JOIN final_days USING (time_id) WHERE outcome = 'accepted'
+    UNION ALL BY NAME
+    SELECT order_id, customer_id, batch_no, units AS quantity, outcome
+    FROM retried WHERE outcome <> 'accepted'
 """
 
 COMPACT_WAREHOUSE = FEED_LOADED + _control_totals("products", "customers", "days", "facts")
@@ -163,19 +190,42 @@ MASTER_DIMENSION_DIFF = f"""
 
 _ALL_DELIVERIES = "(FROM product_master UNION ALL BY NAME FROM product_updates)"
 USABLE_PRODUCT_DELIVERIES = usable(_ALL_DELIVERIES, "product_id, batch_no")
+_ALL_CUSTOMER_DELIVERIES = "(FROM customer_master UNION ALL BY NAME FROM customer_updates)"
+
 
-PRODUCT_HISTORY = f"""
-    WITH priced AS (
-        SELECT * REPLACE ({price("product_price")} AS product_price)
-        FROM {USABLE_PRODUCT_DELIVERIES}),
-    starts AS (
-        SELECT * FROM priced
-        QUALIFY struct_pack({PRODUCT_ATTRIBUTES}) IS DISTINCT FROM
-            lag(struct_pack({PRODUCT_ATTRIBUTES}))
-                OVER (PARTITION BY product_id ORDER BY batch_no NULLS FIRST))
-    SELECT product_id, (row_number() OVER w)::INT AS version_no, batch_no AS from_batch,
-        lead(batch_no) OVER w AS to_batch, {PRODUCT_ATTRIBUTES}
-    FROM starts WINDOW w AS (PARTITION BY product_id ORDER BY batch_no NULLS FIRST)
+def _history(deliveries: str, key: str, attributes: str) -> str:
+    """SQL for the versions of each id, given its usable deliveries."""
+    return f"""
+        SELECT {key}, (row_number() OVER w)::INT AS version_no, batch_no AS from_batch,
+            lead(batch_no) OVER w AS to_batch, {attributes}
+        FROM (
+            SELECT * FROM {deliveries}
+            QUALIFY struct_pack({attributes}) IS DISTINCT FROM lag(struct_pack({attributes}))
+                OVER (PARTITION BY {key} ORDER BY batch_no NULLS FIRST))
+        WINDOW w AS (PARTITION BY {key} ORDER BY batch_no NULLS FIRST)"""
+
+
+PRODUCT_HISTORY = _history(
+    f"""(SELECT * REPLACE ({price("product_price")} AS product_price)
+         FROM {USABLE_PRODUCT_DELIVERIES})""",
+    "product_id",
+    PRODUCT_ATTRIBUTES,
+)
+
+_CUSTOMER_HISTORY = _history(
+    usable(_ALL_CUSTOMER_DELIVERIES, "customer_id, batch_no"),
+    "customer_id",
+    "customer_name, gender",
+)
+
+POINT_IN_TIME_SALES = f"""{FEED_LOADED}
+    SELECT order_id, batch_no, a.product_id, a.customer_id, sale,
+        p.version_no AS product_version, c.version_no AS customer_version,
+        p.product_name, p.supplier_id, p.store_id, c.customer_name, c.gender
+    FROM accepted a
+    JOIN ({PRODUCT_HISTORY}) p USING (product_id) JOIN ({_CUSTOMER_HISTORY}) c USING (customer_id)
+    WHERE (batch_no < p.from_batch OR batch_no >= p.to_batch) IS NOT TRUE
+        AND (batch_no < c.from_batch OR batch_no >= c.to_batch) IS NOT TRUE
 """
 
 JOIN_STAR = f"""
@@ -183,16 +233,37 @@ JOIN_STAR = f"""
     JOIN dim_customer USING (customer_id) JOIN dim_time USING (time_id)
 """
 
-DUMP_WAREHOUSE = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, {key} AS row_key,
-            list_value(UNPACK(COLUMNS(*)::VARCHAR)) AS fields
-        FROM (SELECT * {whole_seconds} FROM {table})"""
-    for table, key, whole_seconds in (
-        ("dim_product", "product_id", ""),
-        ("dim_customer", "customer_id", ""),
-        ("dim_time", "time_id", "REPLACE (date_trunc('second', orderdate) AS orderdate)"),
-        ("fact_sales", "order_id", "REPLACE (date_trunc('second', order_date) AS order_date)"),
+
+def _as_text(*sources: str) -> str:
+    """SQL for the rows of the four tables, read from these sources, as lists of texts."""
+    keys = ("product_id", "customer_id", "time_id", "order_id")
+    cuts = ("", "", *(f"REPLACE (date_trunc('second', {c}) AS {c})" for c in _TIMESTAMPS))
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, {key} AS row_key,
+                list_value(UNPACK(COLUMNS(*)::VARCHAR)) AS fields
+            FROM (SELECT * {whole_seconds} FROM {source})"""
+        for table, source, key, whole_seconds in zip(_TABLES, sources, keys, cuts)
     )
-)
+
+
+DUMP_WAREHOUSE = _as_text(*_TABLES)
 
 SINK_JDBC = _control_totals(*_TABLES)
+
+SYNC_JDBC = f"""{FEED_LOADED}
+    SELECT table_name, row_key, synced.fields,
+        CASE WHEN exported.fields IS NULL THEN 'inserted'
+             WHEN exported.fields <> synced.fields THEN 'updated' ELSE 'unchanged' END AS change
+    FROM ({_as_text("products", "customers", "days", "facts")}) synced
+    LEFT JOIN ({DUMP_WAREHOUSE}) exported USING (table_name, row_key)
+"""
+
+IMPORT_WAREHOUSE_JDBC = f"""
+    SELECT table_name, count(fields) AS source_rows, count(fields) AS stored_rows,
+        coalesce(sum(('0x' || md5(array_to_string(fields, '|'))[:15])::BIGINT), 0)::DECIMAL(38, 0)
+            AS checksum,
+        CASE WHEN table_name = 'fact_sales'
+            THEN (SELECT count(DISTINCT order_id) FROM ({CHECK_FOREIGN_KEYS})) END AS orphans
+    FROM (SELECT unnest({list(_TABLES)}) AS table_name)
+    LEFT JOIN ({DUMP_WAREHOUSE}) USING (table_name) GROUP BY table_name
+"""

@@ -9,12 +9,22 @@ REJECT_RATES = f"""{FEED_LOADED}
     FROM judged GROUP BY batch_no, outcome QUALIFY outcome <> 'accepted'
 """
 
-MASTER_DATA_BACKLOG = f"""{FEED_LOADED}
-    SELECT outcome AS reason,
-        CASE WHEN outcome = 'unknown_customer' THEN customer_id ELSE product_id END AS member_id,
-        count(DISTINCT order_id) AS waiting_orders, min(batch_no) AS since_batch_no
-    FROM judged ANTI JOIN facts USING (order_id)
-    WHERE outcome IN ('unknown_product', 'unknown_customer', 'bad_price') GROUP BY ALL
+MASTER_DATA_BACKLOG = f"""{FEED_LOADED},
+    waiting AS (
+        FROM judged ANTI JOIN facts USING (order_id)
+        WHERE outcome NOT IN ('bad_number', 'bad_date')),
+    blamed AS (
+        SELECT 'products' AS source, product_id AS member_id, order_id, batch_no,
+            CASE WHEN product_fits IS NULL THEN 'unknown_product'
+                 WHEN price IS NULL THEN 'bad_price' ELSE 'column_rule' END AS reason
+        FROM waiting WHERE product_fits IS NOT TRUE
+        UNION ALL
+        SELECT 'customers', customer_id, order_id, batch_no,
+            if(customer_fits IS NULL, 'unknown_customer', 'column_rule')
+        FROM waiting WHERE customer_fits IS NOT TRUE)
+    SELECT source, reason, member_id, count(DISTINCT order_id) AS waiting_orders,
+        min(batch_no) AS since_batch_no
+    FROM blamed GROUP BY ALL
 """
 
 REFUSED_CORRECTIONS = f"""{FEED_LOADED}
@@ -39,7 +49,7 @@ ORDER_ID_GAPS = """
 
 REDATED_BY_LOAD = f"""{FEED_LOADED}
     SELECT time_id, dim_time.orderdate::DATE AS old_day, days.orderdate::DATE AS new_day,
-        count(*) AS orders, sum(sale) AS revenue
-    FROM fact_sales JOIN dim_time USING (time_id) JOIN days USING (time_id)
+        count(sale) AS orders, coalesce(sum(sale), 0) AS revenue
+    FROM dim_time JOIN days USING (time_id) LEFT JOIN fact_sales USING (time_id)
     WHERE old_day <> new_day GROUP BY ALL
 """

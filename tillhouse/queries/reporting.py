@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.plans import refresh, reports, suite
 from tillhouse.queries import inputs
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.warehouse.sql import run_sql
+from tillhouse.warehouse.star import STORE_QUARTER
 
 
 def top_product_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,12 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from CSV files to the seven stored reports, and return the quarterly store sales."""
     root, output = scratch_folder(spark, "warehouse"), scratch_folder(spark, "reports")
     results = suite.csv_to_reports(spark, inputs.csv_inputs(spark, data_dir), root, output)
-    return results.read("store_quarterly_sales")
+    return results["store_quarterly_sales"]
+
+
+def query_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, and read the quarterly view through SQL in another session."""
+    return run_sql(spark, inputs.loaded_copy(spark, data_dir).root)
 
 
 def refresh_store_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +71,8 @@ def refresh_store_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFra
     after = refresh.refresh_quarterly_totals(inputs.load_feed(before, data_dir))
     old, new = (
         warehouse.read(refresh.QUARTERLY_TOTALS).select(
-            *reports.STORE_QUARTER, F.col("total_sales").alias(name)
+            *STORE_QUARTER, F.col("total_sales").alias(name)
         )
         for warehouse, name in ((before, "total_before"), (after, "total_after"))
     )
-    return old.join(new, list(reports.STORE_QUARTER), "full")
+    return old.join(new, list(STORE_QUARTER), "full")

@@ -81,3 +81,8 @@ REFRESH_STORE_QUARTERLY_SALES = f"""{FEED_LOADED}
         FROM facts JOIN products USING (product_id) JOIN days USING (time_id))
     GROUP BY ALL
 """
+
+QUERY_STORED_WAREHOUSE = f"""{FEED_LOADED}
+    SELECT store_id, store_name, cal_year AS year, cal_quarter AS quarter, sum(sale) AS total_sales
+    FROM facts JOIN products USING (product_id) JOIN days USING (time_id) GROUP BY ALL
+"""

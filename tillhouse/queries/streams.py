@@ -101,10 +101,9 @@ def report_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
     before, start = _feed_load(spark, data_dir)
     load = start(inputs.until_drained(spark))
     try:
-        results = live_reports.report_during_load(load, before, scratch_folder(spark, "reports"))
+        return live_reports.report_during_load(load, before, scratch_folder(spark, "reports"))
     finally:
         load.stop()
-    return results.read(live_reports.READINGS)
 
 
 def stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +120,8 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the streaming feed with both masters, and list the output."""
     masters, output = inputs.masters(spark, data_dir).frozen(), scratch_folder(spark, "enriched")
     rows = inputs.table_stream(spark, data_dir, "transaction_feed")
-    schedule, typical = inputs.until_drained(spark), inputs.feed(spark, data_dir)
-    loading.start_enrichment(rows, masters, output, schedule, typical).awaitTermination()
-    return spark.read.schema(enrich(rows, masters).schema).parquet(output)
+    loading.start_enrichment(rows, masters, output, inputs.until_drained(spark)).awaitTermination()
+    return spark.read.schema(enrich(rows, masters).schema).parquet(output, recursiveFileLookup=True)
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:

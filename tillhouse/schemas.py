@@ -59,9 +59,10 @@ PRODUCT_MASTER = layout(
 )
 CUSTOMER_MASTER = layout(customer_id=ID, customer_name=TEXT, gender=TEXT)
 
-# Transactions and product changes come in numbered deliveries; a higher number is later.
+# Transactions and master changes come in numbered deliveries; a higher number is later.
 TRANSACTION_FEED = layout(TRANSACTIONS, batch_no=INT)
 PRODUCT_UPDATES = layout(PRODUCT_MASTER, batch_no=INT)
+CUSTOMER_UPDATES = layout(CUSTOMER_MASTER, batch_no=INT)
 
 FACT_SALES = layout(
     order_id=ID,
@@ -94,8 +95,10 @@ DIM_TIME = layout(
 )
 
 REJECTS = layout(source=TEXT, raw_row=TEXT, reason=TEXT, batch_no=INT)
+# Bookkeeping: what is wrong with each master row of a transaction, whichever reason came first.
+MASTER_FAULTS = layout(_product_fault=TEXT, _customer_fault=TEXT)
 # A refused transaction keeps its fields too, so that it can be judged again later.
-TRANSACTION_REJECTS = layout(REJECTS, TRANSACTIONS)
+TRANSACTION_REJECTS = layout(REJECTS, TRANSACTIONS, MASTER_FAULTS)
 
 # The tables of a data folder. Those named *_csv hold CSV files, one row per line.
 DATASET = {
@@ -103,6 +106,7 @@ DATASET = {
     "product_master": PRODUCT_MASTER,
     "product_updates": PRODUCT_UPDATES,
     "customer_master": CUSTOMER_MASTER,
+    "customer_updates": CUSTOMER_UPDATES,
     "transaction_csv": layout(line_id=ID, batch_no=INT, raw_line=TEXT),
     "product_csv": layout(line_id=ID, raw_line=TEXT),
     "customer_csv": layout(line_id=ID, raw_line=TEXT),

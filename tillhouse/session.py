@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Running totals never expire, so their state must not have to fit on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Tuning only: every job gives the same result on a session with Spark's own defaults.
 RECOMMENDED_SETTINGS = {
     # Lets a small cached micro-batch be written as few files, not one per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Running totals never expire, so their state must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # Settings that only take effect when the session starts. Both cut the fixed cost of a micro-batch.
 START_UP_SETTINGS = {
@@ -40,6 +42,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block, those settings that the session lacks. A stream keeps them for good."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import time
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -14,12 +14,18 @@ from tillhouse.operators.stacking import no_rows
 from tillhouse.schemas import INT, layout
 from tillhouse.sources import files
 
-FILES_PER_BATCH = 1_000
 DELIVERIES_PER_BATCH = 4
+DELIVERY_PREFIX = "batch_no="
+BATCH_BYTES_SETTING = "spark.tillhouse.stream.bytesPerBatch"
 
+_DEFAULT_BATCH_BYTES = 16 * 1024**3
 # Spark would otherwise pass over a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
-_PREFIX = "batch_no="
+
+
+def bytes_per_batch(spark: SparkSession) -> int:
+    """The most input that a stream takes at once, unless a single file or delivery is larger."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
 
 
 def stream_files(
@@ -27,42 +33,60 @@ def stream_files(
     folder: str,
     schema: StructType,
     file_format: str = "parquet",
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
+    **options: str,
 ) -> DataFrame:
-    """The files below a folder as a stream, oldest first and a bounded number per micro-batch.
+    """The files below a folder as a stream, oldest first, in micro-batches of bounded size.
 
-    Subfolders ``batch_no=N`` fill that column if the schema has it, and otherwise mean nothing.
+    The bound is :func:`bytes_per_batch`, unless a number of files is given. Subfolders
+    ``batch_no=N`` fill that column if the schema has it.
     """
-    reader = spark.readStream.format(file_format).schema(schema)
+    bound = {"maxFilesPerTrigger": files_per_batch}
+    if files_per_batch is None:
+        bound = {"maxBytesPerTrigger": bytes_per_batch(spark)}
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
     return reader.options(
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge=_ANY_AGE,
-        recursiveFileLookup="batch_no" not in schema.fieldNames(),
+        **bound, maxFileAge=_ANY_AGE, recursiveFileLookup="batch_no" not in schema.fieldNames()
     ).load(folder)
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """A folder with one subfolder ``batch_no=N``, of any number of files, per delivery."""
+    """A folder with a subfolder ``batch_no=N``, of any number of files, per delivery.
+
+    The number may be spelled in any way, so ``batch_no=007`` is delivery 7.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
     file_format: str = "parquet"
 
+    def _paths(self, batch_nos: Sequence[int] | None = None) -> dict[int, list[str]]:
+        found = defaultdict(list)
+        for name in files.child_names(self.spark, self.folder):
+            if name.startswith(DELIVERY_PREFIX):
+                found[int(name.removeprefix(DELIVERY_PREFIX))].append(f"{self.folder}/{name}")
+        wanted = found.keys() if batch_nos is None else found.keys() & batch_nos
+        return {number: found[number] for number in sorted(wanted)}
+
     def batch_nos(self) -> list[int]:
         """The numbers of the deliveries that are there now, in rising order."""
-        names = files.child_names(self.spark, self.folder)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return list(self._paths())
+
+    def sizes(self, batch_nos: Sequence[int]) -> dict[int, int]:
+        """The bytes of those of some deliveries that have a folder."""
+        return {
+            number: sum(files.size_in_bytes(self.spark, path) for path in paths)
+            for number, paths in self._paths(batch_nos).items()
+        }
 
     def read(self, batch_nos: Sequence[int] | None = None) -> DataFrame:
         """The rows of some deliveries, by default all, with their ``batch_no``.
 
         A delivery without a folder has no rows.
         """
-        numbers = self.batch_nos() if batch_nos is None else batch_nos
-        paths = [f"{self.folder}/{_PREFIX}{number}" for number in numbers]
-        present = [path for path in paths if files.exists(self.spark, path)]
+        present = [path for paths in self._paths(batch_nos).values() for path in paths]
         schema = layout(self.schema, batch_no=INT)
         if not present:
             return no_rows(self.spark, schema)
@@ -71,34 +95,43 @@ class Deliveries:
 
 @dataclass(frozen=True)
 class Announcements:
-    """A folder with one small file per delivery that is complete.
+    """A folder with one small file per delivery that is complete. The files must stay there.
 
     Which copy of a repeated order counts is decided within its delivery, so a delivery must not be
-    split over micro-batches. A file stream cuts by file count and cannot promise that. Streaming
-    the announcements instead keeps deliveries whole, however many files they have, and keeps the
-    folder that Spark lists on every trigger small.
+    split over micro-batches. A file stream cuts between any files and cannot promise that.
+    Streaming the announcements instead keeps deliveries whole, however many files they have, and
+    keeps the folder that Spark lists on every trigger small.
     """
 
     spark: SparkSession
     folder: str
     per_batch: int = DELIVERIES_PER_BATCH
 
-    def announce(self, batch_nos: Iterable[int]) -> None:
-        """Declare deliveries complete, after all their files are written. Repeating is harmless."""
-        stamp = 0
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
+
+    def announce(self, batch_nos: Iterable[int], empty: bool = False) -> None:
+        """Declare deliveries complete, after all their files are written. Repeating is harmless.
+
+        Numbers must rise from call to call. Only an ``empty`` delivery may lack a folder.
+        """
         for number in sorted(batch_nos):
-            path = f"{self.folder}/{number:010d}.json"
-            if not files.exists(self.spark, path):
-                # A file stream goes by modification time, so no two may have the same.
-                stamp = max(time.time_ns() // 1_000_000, stamp + 1)
-                files.write_new(self.spark, path, json.dumps({"batch_no": number}), stamp)
+            if not files.exists(self.spark, self._path(number)):
+                content = json.dumps({"batch_no": number, "empty": empty})
+                files.write_new(self.spark, self._path(number), content)
 
-    def stream(self) -> DataFrame:
-        """The announced numbers in the order announced, at most ``per_batch`` at a time."""
-        files.make_folder(self.spark, self.folder)
-        return stream_files(self.spark, self.folder, layout(batch_no=INT), "json", self.per_batch)
+    def batch_nos(self) -> list[int]:
+        """All numbers announced so far, in rising order."""
+        names = [name for name in files.child_names(self.spark, self.folder) if name[0] not in "._"]
+        return sorted(int(name.removesuffix(".json")) for name in names)
 
+    def is_empty(self, number: int) -> bool:
+        """Whether a delivery was announced as having no files."""
+        return json.loads(files.read_text(self.spark, self._path(number))).get("empty", False)
 
-def announced(micro_batch: DataFrame) -> list[int]:
-    """The few delivery numbers in one micro-batch of :meth:`Announcements.stream`."""
-    return sorted(row.batch_no for row in micro_batch.collect())
+    def stream(self) -> DataFrame:
+        """The announced numbers, at most ``per_batch`` at a time and in no promised order."""
+        files.make_folder(self.spark, self.folder)
+        # An announcement that stopped the stream may have been withdrawn since.
+        schema, lenient = layout(batch_no=INT), {"ignoreMissingFiles": "true"}
+        return stream_files(self.spark, self.folder, schema, "json", self.per_batch, **lenient)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.session import run_together
 from tillhouse.sources import files
@@ -27,13 +26,6 @@ def _first_to_merge(sizes: list[int], small: int) -> int:
     return start
 
 
-def _in_few_files(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Files that each hold a range of keys, so that a search for recent ids skips most of them."""
-    if not key:
-        return rows.hint("rebalance")
-    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
-
-
 def _merge_newest(draft: Draft, name: str, small: int) -> None:
     """Rewrite a table's newest small folders as one. Its rows do not change."""
     base, table = draft.base, draft.tables[name]
@@ -45,7 +37,7 @@ def _merge_newest(draft: Draft, name: str, small: int) -> None:
     newest = dataclasses.replace(
         table, folders=table.folders[start:], upserts=table.upserts[upserts_kept:]
     )
-    merged = draft.write_folder(name, _in_few_files(base.scan(newest), table.key))
+    merged = draft.write_folder(name, table.clustered(base.scan(newest)))
     if table.upserts and start > 0:
         upserts = [*table.upserts[:upserts_kept], merged]
         draft.amend(name, folders=table.folders[:start], upserts=upserts)

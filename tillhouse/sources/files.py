@@ -79,21 +79,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(target)
+
+
 @contextmanager
 def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
     """A hidden path to write to, which becomes the new file or folder ``path`` after the block."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
+    if exists(spark, path):
         raise FileExistsError(path)
     hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
     yield hidden
-    if system.exists(location) or not system.rename(_locate(spark, hidden)[1], location):
-        raise FileExistsError(path)
+    move(spark, hidden, path)
 
 
-def write_new(
-    spark: SparkSession, path: str, content: str | bytes, modified_ms: int | None = None
-) -> None:
+def write_new(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small file that appears whole or not at all, and never replace an existing one."""
     with appearing_whole(spark, path) as hidden:
         system, location = _locate(spark, hidden)
@@ -102,5 +106,3 @@ def write_new(
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        if modified_ms is not None:
-            system.setTimes(location, modified_ms, -1)

@@ -9,11 +9,13 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.schemas import TEXT_WIDTHS
 
+SETTINGS_PREFIX = "spark.tillhouse.jdbc."
+
 _ROWS_PER_TRIP = "10000"
-_ROWS_WORTH_A_CONNECTION = 500_000
 _ATTEMPTS = 3
 
 
@@ -21,7 +23,7 @@ _ATTEMPTS = 3
 class Database:
     """A JDBC connection. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
 
-    At most ``connections`` tasks talk to the database at once.
+    Tables are written and read by ``connections`` tasks at once.
     """
 
     spark: SparkSession
@@ -29,6 +31,20 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, **defaults: str) -> Database:
+        """The database that the session's settings ``spark.tillhouse.jdbc.*`` describe.
+
+        They are ``url``, ``connections`` and any of Spark's JDBC options.
+        """
+        options = defaults | {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
+        return cls(spark, url, options, connections)
+
     def has_table(self, name: str) -> bool:
         """Whether the table exists in the connection's own schema."""
         with self._transaction() as connection:
@@ -42,34 +58,45 @@ class Database:
         options = {"fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.options}
         return self.spark.read.jdbc(self.url, name, *key_ranges, properties=options)
 
+    def read_in_ranges(self, name: str, key: str) -> DataFrame:
+        """A whole table, over all connections. Its ``key`` column may be spelled in any case."""
+        (key,) = (column for column in self.read(name).columns if column.lower() == key.lower())
+        with self._transaction() as connection:
+            quoted = _quoted(connection, key)
+        bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {name}) bounds"
+        low, high = self.read(bounds).first()
+        return self.read(name) if low is None else self.read(name, key, low, high, self.connections)
+
+    def read_as(self, name: str, schema: StructType) -> DataFrame:
+        """A whole table that was written from rows of this schema, with their types."""
+        stored = self.read_in_ranges(name, schema[0].name)
+        return stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
     def count(self, name: str) -> int:
         """The number of a table's rows, counted by the database."""
         return self.read(f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0]
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with the rows, and read it from there.
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        """Replace a table with the rows.
 
         Each task commits by itself, so one that is retried after its commit inserts its rows
         twice. The table is therefore counted, and written again if the count is off.
         """
-        key = rows.columns[0]
-        expected, low, high = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-        tasks = min(1 + expected // _ROWS_WORTH_A_CONNECTION, self.connections)
+        key, expected = rows.columns[0], rows.count()
+        # The constant is never reached. It makes Spark declare the column NOT NULL, as a key needs.
+        required = F.coalesce(key, F.raise_error(f"A row of {name} has no key."), F.lit(0))
         # Without a shuffle, the few writing tasks would also do all the work of reading.
-        writer = rows.repartition(tasks, key).write
+        writer = rows.withColumn(key, required).repartition(self.connections, key).write
         for _ in range(_ATTEMPTS):
             writer.jdbc(self.url, name, "overwrite", self._write_options(rows))
             if self.count(name) == expected:
-                break
-        else:
-            raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it.")
-        stored = self.read(name, key, low, high, self.connections) if expected else self.read(name)
-        return stored.select(*(F.col(column.name).cast(column.dataType) for column in rows.schema))
+                return
+        raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it.")
 
-    def index_key(self, name: str, key: str) -> None:
+    def add_primary_key(self, name: str, key: str) -> None:
         """Make the database refuse a repeated key, and find a row by its key."""
         with self._transaction() as connection:
-            statement = f"CREATE UNIQUE INDEX {name}_key ON {name} ({_quoted(connection, key)})"
+            statement = f"ALTER TABLE {name} ADD PRIMARY KEY ({_quoted(connection, key)})"
             connection.createStatement().execute(statement)
 
     def upsert(self, changes: Mapping[str, DataFrame]) -> None:
@@ -90,7 +117,8 @@ class Database:
     def _write_options(self, rows: DataFrame) -> dict[str, str]:
         options = {"batchsize": _ROWS_PER_TRIP}
         # Some databases count UTF-16 units, of which a character can take two.
-        texts = [f"{c} VARCHAR({2 * TEXT_WIDTHS[c]})" for c in rows.columns if c in TEXT_WIDTHS]
+        widths = {column: TEXT_WIDTHS.get(column.lower()) for column in rows.columns}
+        texts = [f"{column} VARCHAR({2 * width})" for column, width in widths.items() if width]
         if texts:
             options["createTableColumnTypes"] = ", ".join(texts)
         return {**options, **self.options}

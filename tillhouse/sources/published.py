@@ -45,6 +45,17 @@ class Table:
     refers_to: Mapping[str, str] = field(default_factory=dict)
     folders: Sequence[str] = ()
     upserts: Sequence[str] = ()
+    clustered_by: Sequence[str] = ()
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows for files that each hold a sorted range of ``clustered_by``, or else of the key.
+
+        A scan for some values then skips most files and row groups by their statistics.
+        """
+        order = self.clustered_by or self.key
+        if not order:
+            return rows.hint("rebalance")
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def written_after(self, version: int) -> Table:
         """The table cut down to the folders that were written after a version."""
@@ -176,13 +187,17 @@ class Draft:
         rows.write.parquet(self.base.path(folder))
         return folder
 
+    def add_folder(self, name: str, folder: str) -> None:
+        """Add the rows of a written folder to a table."""
+        self.amend(name, folders=[*self.tables[name].folders, folder])
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._add(name, self.write_folder(name, rows))
+        self.add_folder(name, self.write_folder(name, rows))
 
     def adopt(self, name: str, path: str) -> None:
         """Add existing Parquet files to a table where they lie. They must not change later."""
-        self._add(name, files.absolute(self.base.spark, path))
+        self.add_folder(name, files.absolute(self.base.spark, path))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or overwrite rows, given one per key. The cost is that of the rows given."""
@@ -213,9 +228,6 @@ class Draft:
         _log.info("Published version %d of %s with %s", self.version, root, ", ".join(changed))
         return Snapshot(spark, root, self.version, dict(self.tables), dict(self.progress))
 
-    def _add(self, name: str, folder: str) -> None:
-        self.amend(name, folders=[*self.tables[name].folders, folder])
-
 
 def create_tables(spark: SparkSession, root: str, tables: Mapping[str, Table]) -> Snapshot:
     """Publish, empty, those of the tables that the root does not have yet."""

@@ -19,9 +19,9 @@ from tillhouse.operators.lookup import large_keys, lookup
 from tillhouse.operators.skew import plan_salting
 from tillhouse.schemas import COUNT, ID, INT, TEXT, TRANSACTION_FEED, WALL_CLOCK, layout
 from tillhouse.session import cached, run_together
-from tillhouse.sources.arrivals import Announcements, Deliveries, announced
+from tillhouse.sources.arrivals import Announcements, Deliveries
 from tillhouse.sources.published import Draft, Snapshot, Table, create_tables
-from tillhouse.streaming.micro_batches import Schedule, publish_each_batch
+from tillhouse.streaming.micro_batches import Schedule, publish_each_delivery
 from tillhouse.warehouse.masters import usable_deliveries, usable_rows
 
 FIRST_ARRIVALS = "first_arrivals"
@@ -66,14 +66,14 @@ def start_order_dedup(
     for name in ("order_date", "time_id", "product_id", "customer_id", "quantity"):
         order += [F.col(name).isNull(), name]
 
-    def stage(draft: Draft, ready: DataFrame) -> None:
-        rows = feed.read(announced(ready)).dropna(subset="order_id")
+    def stage(draft: Draft, batch_nos: list[int]) -> None:
+        rows = feed.read(batch_nos).dropna(subset="order_id")
         seen = draft.read(FIRST_ARRIVALS).select("order_id")
         first = first_per_key(rows, ["order_id"], order)
         draft.append(FIRST_ARRIVALS, lookup(first, {"order_id": seen}, "left_anti", saltings={}))
 
     _create(feed, output, FIRST_ARRIVALS)
-    return publish_each_batch(announcements.stream(), output, schedule, stage)
+    return publish_each_delivery(announcements, [feed], output, schedule, stage)
 
 
 def start_product_wait(
@@ -96,8 +96,7 @@ def start_product_wait(
     def as_known(products: DataFrame, known_from: Column) -> DataFrame:
         return products.select("product_id", known_from.alias("known_from"), "product_name")
 
-    def stage(draft: Draft, ready: DataFrame) -> None:
-        batch_nos = announced(ready)
+    def stage(draft: Draft, batch_nos: list[int]) -> None:
         updates = as_known(usable_deliveries(product_updates.read(batch_nos)), F.col("batch_no"))
         first = first_per_key(updates, ["product_id"], ["known_from"])
         known_before = {"product_id": draft.read(KNOWN_PRODUCTS)}
@@ -125,7 +124,7 @@ def start_product_wait(
         from_the_start = F.lit(None).cast(INT)
         start_up.append(KNOWN_PRODUCTS, as_known(usable_rows(product_master), from_the_start))
         start_up.publish()
-    return publish_each_batch(announcements.stream(), output, schedule, stage)
+    return publish_each_delivery(announcements, [feed, product_updates], output, schedule, stage)
 
 
 def still_waiting(stored: Snapshot) -> DataFrame:
@@ -141,9 +140,9 @@ def start_lateness_monitor(
     The figures show what a watermark of a day or a month would have dropped.
     """
 
-    def stage(draft: Draft, ready: DataFrame) -> None:
+    def stage(draft: Draft, batch_nos: list[int]) -> None:
         second = to_seconds(parse_order_date(F.col("order_date"))).alias("second")
-        with cached(feed.read(announced(ready)).select("batch_no", second)) as times:
+        with cached(feed.read(batch_nos).select("batch_no", second)) as times:
             per_delivery = times.groupBy("batch_no").agg(F.max("second")).dropna().collect()
             mark = F.lit(draft.progress.get(_NEWEST_ORDER)).cast("long")
             for batch_no, newest in sorted(per_delivery):
@@ -153,7 +152,7 @@ def start_lateness_monitor(
             draft.append(LATENESS, _lateness(times.withColumn("newest_before", mark)))
 
     _create(feed, output, LATENESS)
-    return publish_each_batch(announcements.stream(), output, schedule, stage)
+    return publish_each_delivery(announcements, [feed], output, schedule, stage)
 
 
 def _lateness(times: DataFrame) -> DataFrame:

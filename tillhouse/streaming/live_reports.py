@@ -13,8 +13,8 @@ from tillhouse.operators.lookup import narrowed
 from tillhouse.plans.reports import REPORT_YEAR
 from tillhouse.plans.suite import publish_reports, summarize
 from tillhouse.session import run_together
-from tillhouse.sources.published import Draft, Snapshot
-from tillhouse.warehouse.star import FACTS, Star
+from tillhouse.sources.published import Snapshot
+from tillhouse.warehouse.star import FACTS, Star, lacks_dimension
 
 READINGS = "readings"
 
@@ -39,25 +39,25 @@ def follow(load: StreamingQuery, start: Snapshot) -> Iterator[Snapshot]:
 
 def report_during_load(
     load: StreamingQuery, start: Snapshot, output: str, year: int = REPORT_YEAR
-) -> Snapshot:
+) -> DataFrame:
     """Store the seven reports under ``output`` again and again until the load ends.
 
     ``start`` is the warehouse before the load. Each pass reads one published version, so its
-    reports agree with each other. The table ``readings`` logs each pass: the reports' control
-    totals, and two counts that stay 0 as long as no load is ever seen half done.
+    reports agree with each other. Returns ``<output>/readings``, the log of all passes: the
+    reports' control totals, and two counts that stay 0 as long as no load is ever seen half done.
     """
     for warehouse in follow(load, start):
-        results = _take_reading(warehouse, start.version, output, year)
-    return results
+        reading = _take_reading(warehouse, start.version, output, year)
+        reading.write.parquet(f"{output}/{READINGS}", mode="append")
+    return start.spark.read.parquet(f"{output}/{READINGS}")
 
 
-def _take_reading(warehouse: Snapshot, since: int, output: str, year: int) -> Snapshot:
+def _take_reading(warehouse: Snapshot, since: int, output: str, year: int) -> DataFrame:
     star, new_facts = Star.read(warehouse.read), warehouse.read_since(FACTS, since)
-    lacks_dimension = F.expr("product_name IS NULL OR customer_name IS NULL OR orderdate IS NULL")
     new_sales = dataclasses.replace(star, facts=new_facts).wide("left")
     orphans = new_sales.agg(
         F.count("*").alias("new_facts"),
-        F.count_if(lacks_dimension).alias("new_facts_without_dimensions"),
+        F.count_if(lacks_dimension()).alias("new_facts_without_dimensions"),
     )
     could_repeat = narrowed(star.facts.select("order_id"), new_facts, ("order_id",))
     repeats = could_repeat.selectExpr("count(*) - count(DISTINCT order_id) AS repeated_orders")
@@ -70,6 +70,4 @@ def _take_reading(warehouse: Snapshot, since: int, output: str, year: int) -> Sn
     for row in counts:
         figures |= row.asDict()
     constants = {name: F.lit(value).cast("long") for name, value in figures.items()}
-    log = Draft(results)
-    log.append(READINGS, summarize(results).withColumns(constants))
-    return log.publish()
+    return summarize(results).withColumns(constants)

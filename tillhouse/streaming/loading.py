@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.lookup import large_keys, narrowed
-from tillhouse.operators.skew import plan_salting
+from tillhouse.operators.lookup import narrowed
 from tillhouse.sources import files
-from tillhouse.sources.arrivals import (
-    FILES_PER_BATCH,
-    Announcements,
-    Deliveries,
-    announced,
-    stream_files,
-)
+from tillhouse.sources.arrivals import DELIVERY_PREFIX, Announcements, Deliveries, stream_files
 from tillhouse.sources.csv_files import LINES
 from tillhouse.sources.published import Draft
-from tillhouse.sources.scratch import temporary_folder, write_and_read
-from tillhouse.streaming.micro_batches import Schedule, publish_each_batch
+from tillhouse.sources.scratch import workspace
+from tillhouse.streaming.micro_batches import (
+    Schedule,
+    publish_each_batch,
+    publish_each_delivery,
+    stream_id,
+)
 from tillhouse.warehouse.enrichment import enrich
 from tillhouse.warehouse.loading import (
     CsvInputs,
@@ -36,14 +35,14 @@ def start_csv_load(
     root: str,
     schedule: Schedule,
     announcements: Announcements | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     follow_masters: bool = False,
 ) -> StreamingQuery:
     """Load transaction CSV files into the warehouse at ``root`` as they arrive.
 
     With ``announcements``, whole deliveries are loaded and the result equals that of a batch
-    load. Without, files are loaded as they appear, and each micro-batch counts as a delivery. A
-    row is never refused for being late.
+    load. Without, files are loaded as they appear, and each micro-batch counts as a delivery;
+    a folder ``batch_no=N`` then stops the stream. A row is never refused for being late.
 
     Both master files are read at start-up. With ``follow_masters`` they are read again before
     any micro-batch that finds them changed.
@@ -65,14 +64,21 @@ def start_csv_load(
 
     if announcements is None:
         lines = stream_files(spark, inputs.transactions, LINES, "text", files_per_batch)
-        return publish_each_batch(lines, root, schedule, stage_lines)
+        return publish_each_batch(_refusing_deliveries(lines), root, schedule, stage_lines)
 
     deliveries = Deliveries(spark, inputs.transactions, LINES, "text")
 
-    def stage_deliveries(draft: Draft, ready: DataFrame) -> None:
-        stage_lines(draft, deliveries.read(announced(ready)))
+    def stage_deliveries(draft: Draft, batch_nos: list[int]) -> None:
+        stage_lines(draft, deliveries.read(batch_nos))
+
+    return publish_each_delivery(announcements, [deliveries], root, schedule, stage_deliveries)
+
 
-    return publish_each_batch(announcements.stream(), root, schedule, stage_deliveries)
+def _refusing_deliveries(lines: DataFrame) -> DataFrame:
+    """Fail on a file of a numbered delivery, since nothing tells when that is complete."""
+    numbered = F.col("_metadata.file_path").contains(f"/{DELIVERY_PREFIX}")
+    refusal = F.raise_error(f"Folders {DELIVERY_PREFIX}N can only be streamed with announcements.")
+    return lines.select(F.when(numbered, refusal).otherwise(F.col("raw_line")).alias("raw_line"))
 
 
 def start_feed_load(
@@ -90,8 +96,7 @@ def start_feed_load(
     """
     create_warehouse(feed.spark, root)
 
-    def stage(draft: Draft, ready: DataFrame) -> None:
-        batch_nos = announced(ready)
+    def stage(draft: Draft, batch_nos: list[int]) -> None:
         transactions = feed.read(batch_nos)
         if product_updates is None:
             stage_transactions(draft, transactions, masters)
@@ -100,25 +105,30 @@ def start_feed_load(
             narrowed(rows, transactions, ("product_id",))
             for rows in (masters.products, product_updates.read())
         )
-        with temporary_folder(feed.spark) as folder:
-            products = write_and_read(products_as_of(master, updates, batch_nos), f"{folder}/rows")
+        with workspace(feed.spark) as store:
+            products = store(products_as_of(master, updates, batch_nos))
             stage_transactions(draft, transactions, Masters(products, masters.customers))
 
-    return publish_each_batch(announcements.stream(), root, schedule, stage)
+    sources = [feed, product_updates] if product_updates else [feed]
+    return publish_each_delivery(announcements, sources, root, schedule, stage)
 
 
 def start_enrichment(
-    transactions: DataFrame,
-    masters: Masters,
-    output: str,
-    schedule: Schedule,
-    typical: DataFrame | None = None,
+    transactions: DataFrame, masters: Masters, output: str, schedule: Schedule
 ) -> StreamingQuery:
-    """Join a stream of transactions with both masters and append it to a Parquet folder.
+    """Join a stream of transactions with both masters and append it to a plain Parquet folder.
 
-    A stream-static join keeps no state, and the file sink stores each row once across restarts.
-    A stream cannot be searched for hot keys, so they are taken from ``typical``, a table of
-    earlier transactions. Any others are left to adaptive execution.
+    Each micro-batch is joined as a batch. Its hot keys are found afresh, and a large master is
+    only scanned against a small batch's keys. It appears whole, as a subfolder ``micro_batch=...``,
+    so one that Spark repeats is stored once.
     """
-    saltings = None if typical is None else plan_salting(typical, large_keys(masters.by_key()))
-    return schedule.writer(enrich(transactions, masters, saltings)).format("parquet").start(output)
+    spark = transactions.sparkSession
+
+    def append_once(rows: DataFrame, number: int) -> None:
+        folder = f"{output}/micro_batch={stream_id(spark)}-{number}"
+        if not files.exists(spark, folder):
+            with files.appearing_whole(spark, folder) as hidden:
+                enrich(rows, masters).write.parquet(hidden)
+
+    files.make_folder(spark, output)
+    return schedule.writer(transactions).foreachBatch(append_once).start()

@@ -1,24 +1,29 @@
-"""Apply each micro-batch of a stream to published tables exactly once."""
+"""Apply each micro-batch of a stream, or each announced delivery, exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.sources.arrivals import Announcements, Deliveries, bytes_per_batch
 from tillhouse.sources.compaction import stage_compaction
 from tillhouse.sources.published import Draft, Snapshot
 
 
+class DeliveryError(RuntimeError):
+    """An announced delivery cannot be taken without losing rows or changing their order."""
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream keeps its progress, and how it is paced.
 
     By default it looks for input every five seconds until it is stopped. With ``drain`` it works
     through what is waiting and ends by itself. ``after_publish`` is called with the tables and
-    the micro-batch's number each time one has been stored.
+    the step's number each time a step has been stored.
     """
 
     progress_folder: str
@@ -35,6 +40,20 @@ class Schedule:
         return writer.trigger(processingTime=self.interval)
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Within a micro-batch, the id of its stream, which stays the same across restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _publish_step(draft: Draft, schedule: Schedule, number: int) -> None:
+    if (number + 1) % schedule.compact_every == 0:
+        stage_compaction(draft)
+    draft.progress[stream_id(draft.base.spark)] = number
+    published = draft.publish()
+    if schedule.after_publish:
+        schedule.after_publish(published, number)
+
+
 def publish_each_batch(
     stream: DataFrame,
     root: str,
@@ -51,21 +70,71 @@ def publish_each_batch(
     spark = stream.sparkSession
 
     def apply_once(rows: DataFrame, number: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         current = Snapshot.open(spark, root)
-        if current.progress.get(stream_id, -1) >= number:
+        if current.progress.get(stream_id(spark), -1) >= number:
             # An aggregating stream saves its state only when its output is computed.
             rows.write.format("noop").mode("append").save()
             return
         draft = Draft(current)
         stage(draft, rows)
-        if draft.tables == current.tables:
-            return
-        if (number + 1) % schedule.compact_every == 0:
-            stage_compaction(draft)
-        draft.progress[stream_id] = number
-        published = draft.publish()
-        if schedule.after_publish:
-            schedule.after_publish(published, number)
+        if draft.tables != current.tables:
+            _publish_step(draft, schedule, number)
 
     return schedule.writer(stream).outputMode(output_mode).foreachBatch(apply_once).start()
+
+
+def publish_each_delivery(
+    announcements: Announcements,
+    sources: Sequence[Deliveries],
+    root: str,
+    schedule: Schedule,
+    stage: Callable[[Draft, list[int]], None],
+) -> StreamingQuery:
+    """Start a stream that hands ``stage`` the announced deliveries, whole and by rising number.
+
+    The order in which Spark sees announcements does not matter: each one makes the stream catch up
+    to its number. It does so in steps of a bounded count and size, each of which is published with
+    the last number taken.
+
+    The stream stops with a :class:`DeliveryError` if none of the sources has an announced
+    delivery, and goes on from there when it is restarted with the folder in place. It also stops
+    if a number is announced after a higher one was taken.
+    """
+    spark = announcements.spark
+
+    def catch_up(seen: DataFrame, _number: int) -> None:
+        last, taken = (f"{stream_id(spark)}/{name}" for name in ("last_delivery", "deliveries"))
+        progress, announced = Snapshot.open(spark, root).progress, announcements.batch_nos()
+        waiting = [n for n in announced if last not in progress or n > progress[last]]
+        if len(announced) - len(waiting) > progress.get(taken, 0):
+            raise DeliveryError(
+                f"A delivery was announced out of order, after {progress[last]} had been taken. "
+                "Withdraw its announcement and deliver it under a higher number."
+            )
+        highest = max((row.batch_no for row in seen.collect()), default=float("-inf"))
+        for batch_nos in _steps([n for n in waiting if n <= highest], announcements, sources):
+            draft = Draft(Snapshot.open(spark, root))
+            stage(draft, batch_nos)
+            draft.progress[last] = batch_nos[-1]
+            draft.progress[taken] = draft.progress.get(taken, 0) + len(batch_nos)
+            _publish_step(draft, schedule, draft.progress.get(stream_id(spark), -1) + 1)
+
+    return schedule.writer(announcements.stream()).foreachBatch(catch_up).start()
+
+
+def _steps(
+    batch_nos: list[int], announcements: Announcements, sources: Sequence[Deliveries]
+) -> Iterator[list[int]]:
+    """The deliveries in runs that keep to the bounds, with at least one delivery in each."""
+    listed = [source.sizes(batch_nos) for source in sources]
+    step, step_bytes, most_bytes = [], 0, bytes_per_batch(announcements.spark)
+    for number in batch_nos:
+        sizes = [source[number] for source in listed if number in source]
+        if not sizes and not announcements.is_empty(number):
+            raise DeliveryError(f"Delivery {number} is announced, but not in {sources[0].folder}.")
+        if step and (len(step) == announcements.per_batch or step_bytes + sum(sizes) > most_bytes):
+            yield step
+            step, step_bytes = [], 0
+        step, step_bytes = [*step, number], step_bytes + sum(sizes)
+    if step:
+        yield step

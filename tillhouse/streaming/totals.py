@@ -18,23 +18,35 @@ from tillhouse.functions.money import sale_amount, total
 from tillhouse.functions.parsing import parse_price
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.plans.reports import STORE_QUARTER, store_quarter_totals
+from tillhouse.operators.stacking import union_all
+from tillhouse.session import STATE_ON_DISK, unless_set
 from tillhouse.sources.published import Draft, Table, create_tables
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.micro_batches import Schedule, publish_each_batch
 from tillhouse.warehouse.masters import usable_rows
-from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.star import STORE_QUARTER, Star
 from tillhouse.warehouse.validation import with_parsed_values
 
 QUARTERLY_SALES = "store_quarterly_sales"
 HOURLY_TAKINGS = "hourly_store_takings"
 TOP_PRODUCTS = "top_products"
+PRODUCT_REVENUES = "product_revenues"
 CUSTOMER_PROFILES = "customer_profiles"
 
 # Asked for the star before every micro-batch, since new facts come with new dimension rows.
 Dimensions = Callable[[], Star]
 
 
+def _add_totals(draft: Draft, name: str, totals: DataFrame, key: tuple[str, ...]) -> None:
+    """Add sums to those of a stored table, writing only the rows that change."""
+    if name in draft.tables:
+        measures = [column for column in totals.columns if column not in key]
+        earlier = draft.read(name).select(*key, F.struct(*measures).alias("earlier"))
+        sums = {m: F.expr(f"{m} + coalesce(earlier.{m}, 0)") for m in measures}
+        totals = lookup(totals, {key: earlier}, "left", saltings={}).withColumns(sums)
+    draft.upsert(name, totals.drop("earlier"), key)
+
+
 def _accumulate(
     stream: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
@@ -43,20 +55,14 @@ def _accumulate(
     output: str,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Add the sums of each micro-batch to a stored table, writing only the rows that change.
+    """Add the sums of each micro-batch to a stored table.
 
     Each micro-batch is summed as a batch, where its joins can adapt to sizes and hot keys. Inside
     a stateful streaming plan they could not.
     """
 
     def stage(draft: Draft, rows: DataFrame) -> None:
-        totals = summarize(rows)
-        if name in draft.tables:
-            measures = [column for column in totals.columns if column not in key]
-            earlier = draft.read(name).select(*key, F.struct(*measures).alias("earlier"))
-            sums = {m: F.expr(f"{m} + coalesce(earlier.{m}, 0)") for m in measures}
-            totals = totals.join(earlier, list(key), "left").withColumns(sums).drop("earlier")
-        draft.upsert(name, totals, key)
+        _add_totals(draft, name, summarize(rows), key)
 
     return publish_each_batch(stream, output, schedule, stage)
 
@@ -71,7 +77,7 @@ def start_quarterly_sales(
     """
 
     def summarize(rows: DataFrame) -> DataFrame:
-        return store_quarter_totals(dataclasses.replace(dimensions(), facts=rows))
+        return dataclasses.replace(dimensions(), facts=rows).quarter_totals()
 
     needed = facts.select("product_id", "time_id", "quantity", "sale")
     return _accumulate(needed, summarize, QUARTERLY_SALES, STORE_QUARTER, output, schedule)
@@ -112,22 +118,38 @@ def start_top_products(
 ) -> StreamingQuery:
     """Keep a list of each store's highest-revenue products.
 
-    The state holds every product's total, because a return can bring any of them back on the list.
+    Every product's total is stored, because a return can bring any of them back on the list. But a
+    micro-batch ranks only the list and the products that it sold. All of a store's products are
+    ranked again only if one on its list lost revenue or left the store.
     """
 
-    def stage(draft: Draft, revenues: DataFrame) -> None:
+    def stage(draft: Draft, rows: DataFrame) -> None:
         catalogue = dimensions().products.select("product_id", "product_name", "store_id")
-        order = [F.desc("revenue"), "product_id"]
-        ranked = top_per_group(revenues.join(catalogue, "product_id"), ["store_id"], order, places)
+        sums = rows.groupBy("product_id").agg(total("sale").alias("revenue"))
+        _add_totals(draft, PRODUCT_REVENUES, sums, ("product_id",))
+        sold = lookup(draft.read_appended(PRODUCT_REVENUES), {"product_id": catalogue}, saltings={})
+        contenders = [sold]
+        if TOP_PRODUCTS in draft.tables:
+            now = sold.selectExpr("product_id", "store_id AS new_store", "revenue AS new_revenue")
+            listed = draft.read(TOP_PRODUCTS).join(now, "product_id", "left")
+            contenders.append(listed.where("new_revenue IS NULL"))
+            shaken = listed.where("new_revenue < revenue OR new_store != store_id")
+            if not shaken.isEmpty():
+                stocked = catalogue.join(shaken.select("store_id"), "store_id", "left_semi")
+                contenders.append(draft.read(PRODUCT_REVENUES).join(stocked, "product_id"))
+        field = union_all(some.select(*sold.columns) for some in contenders).distinct()
+        ranked = top_per_group(field, ["store_id"], [F.desc("revenue"), "product_id"], places)
         columns = ["store_id", "place", "product_id", "product_name", "revenue"]
         draft.replace(TOP_PRODUCTS, ranked.select(*columns))
 
-    running = facts.groupBy("product_id").agg(total("sale").alias("revenue"))
-    return publish_each_batch(running, output, schedule, stage, "complete")
+    return publish_each_batch(facts.select("product_id", "sale"), output, schedule, stage)
 
 
 def start_customer_profiles(facts: DataFrame, output: str, schedule: Schedule) -> StreamingQuery:
-    """Keep a profile of every customer. A micro-batch writes only the customers it changed."""
+    """Keep a profile of every customer. A micro-batch writes only the customers it changed.
+
+    The state is kept in RocksDB, unless the session names a state store of its own.
+    """
     profiles = facts.groupBy("customer_id").agg(
         F.count("*").alias("orders"),
         F.sum("quantity").alias("units"),
@@ -141,4 +163,5 @@ def start_customer_profiles(facts: DataFrame, output: str, schedule: Schedule) -
         draft.upsert(CUSTOMER_PROFILES, changed, ["customer_id"])
 
     create_tables(facts.sparkSession, output, {CUSTOMER_PROFILES: Table(profiles.schema)})
-    return publish_each_batch(profiles, output, schedule, stage, "update")
+    with unless_set(facts.sparkSession, STATE_ON_DISK):
+        return publish_each_batch(profiles, output, schedule, stage, "update")

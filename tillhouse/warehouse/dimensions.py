@@ -11,12 +11,12 @@ from tillhouse.functions.dates import calendar_fields
 from tillhouse.functions.money import stored_price
 from tillhouse.functions.parsing import parse_order_date, parse_price
 from tillhouse.operators.dedup import collapse_copies, last_per_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, narrowed
 from tillhouse.session import run_together
 from tillhouse.sources.published import Draft, Snapshot
 from tillhouse.warehouse.masters import (
     PRODUCT_COLUMNS,
-    product_deliveries,
+    member_deliveries,
     usable_deliveries,
     usable_rows,
 )
@@ -46,6 +46,18 @@ def time_rows(dated: DataFrame, precedence: Sequence[str]) -> DataFrame:
     return latest.dropna(subset="orderdate").withColumns(calendar_fields(F.col("orderdate")))
 
 
+def upsert_changed(draft: Draft, name: str, rows: DataFrame, used_by: DataFrame) -> None:
+    """Upsert those of some rows, one per key, that a dimension does not hold just like that.
+
+    All their keys occur in ``used_by``. If that is small, a large dimension is not shuffled.
+    """
+    key, *attributes = (stored := draft.read(name)).columns
+    values = F.struct(*attributes)
+    stored = narrowed(stored.select(key, values.alias("stored")), used_by, (key,))
+    changed = rows.join(stored, key, "left").where(~values.eqNullSafe(F.col("stored")))
+    draft.upsert(name, changed, [key])
+
+
 def merge_product_updates(warehouse: Snapshot, updates: DataFrame) -> Snapshot:
     """Upsert each product's latest valid update, and quarantine the rows that cannot be used.
 
@@ -53,14 +65,14 @@ def merge_product_updates(warehouse: Snapshot, updates: DataFrame) -> Snapshot:
     """
     key = ("product_id", "batch_no")
     latest = last_per_key(storable(usable_deliveries(updates)), ["product_id"], ["batch_no"])
-    conflicts = product_deliveries(updates).where(~F.col("agreed")).select(*key, "agreed")
+    conflicts = member_deliveries(updates).where(~F.col("agreed")).select(*key, "agreed")
     reason = F.when(~F.col("agreed"), "duplicate_key").otherwise(first_broken_rule(PRODUCT_COLUMNS))
     judged = lookup(updates, {key: conflicts}, "left").withColumn("reason", reason)
     dropped = as_rejects(judged, "product_updates", PRODUCT_COLUMNS)
 
     draft = Draft(warehouse)
     writes = [
-        lambda: draft.upsert(PRODUCTS, product_rows(latest), ["product_id"]),
+        lambda: upsert_changed(draft, PRODUCTS, product_rows(latest), used_by=updates),
         lambda: draft.append(UPDATE_REJECTS, dropped),
     ]
     run_together(warehouse.spark, writes)
@@ -72,7 +84,7 @@ def merge_customers(warehouse: Snapshot, master: DataFrame, transactions: DataFr
     seen = transactions.select("customer_id").distinct()
     customers = storable(usable_rows(master)).join(seen, "customer_id", "left_semi")
     draft = Draft(warehouse)
-    draft.upsert(CUSTOMERS, customers, ["customer_id"])
+    upsert_changed(draft, CUSTOMERS, customers, used_by=transactions)
     return draft.publish()
 
 

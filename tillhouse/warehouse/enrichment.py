@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.skew import Key, Salting
 from tillhouse.operators.stacking import union_labelled
+from tillhouse.sources.results import store_result
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.masters import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, Masters
+from tillhouse.warehouse.rejects import transaction_rejects
+
+_ATTRIBUTES = [*PRODUCT_COLUMNS[1:], *CUSTOMER_COLUMNS[1:]]
+
 
+def enrich(transactions: DataFrame, masters: Masters) -> DataFrame:
+    """Each transaction that has both master rows, with their attributes."""
+    return lookup(transactions, masters.by_key()).select(*transactions.columns, *_ATTRIBUTES)
 
-def enrich(
-    transactions: DataFrame, masters: Masters, saltings: Mapping[Key, Salting] | None = None
-) -> DataFrame:
-    """Each transaction that has both master rows, with their attributes. Works on streams too."""
-    attributes = [*PRODUCT_COLUMNS[1:], *CUSTOMER_COLUMNS[1:]]
-    matched = lookup(transactions, masters.by_key(), saltings=saltings)
-    return matched.select(*transactions.columns, *attributes)
 
+def enrich_or_reject(transactions: DataFrame, masters: Masters, output: str) -> DataFrame:
+    """As :func:`enrich`, and the other transactions go to ``<output>/rejects`` with their reason.
 
-def unmatched(transactions: DataFrame, masters: Masters) -> DataFrame:
-    """The transactions that :func:`enrich` leaves out, each with a ``reason``."""
+    One outer join serves both.
+    """
     known = F.lit(True)
     tables = {
         masters.product_key: masters.products.withColumn("has_product", known),
@@ -33,11 +34,10 @@ def unmatched(transactions: DataFrame, masters: Masters) -> DataFrame:
         F.when(F.col("has_product").isNull(), "unknown_product"),
         F.when(F.col("has_customer").isNull(), "unknown_customer"),
     )
-    return (
-        lookup(transactions, tables, "left")
-        .select(*transactions.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    columns = [*transactions.columns, *_ATTRIBUTES, reason.alias("reason")]
+    joined = materialize(lookup(transactions, tables, "left").select(*columns), "enriched")
+    store_result(transaction_rejects(joined), output, "rejects")
+    return joined.where(F.col("reason").isNull()).drop("reason")
 
 
 def referenced_members(transactions: DataFrame, masters: Masters) -> DataFrame:

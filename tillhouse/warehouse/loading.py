@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.dates import calendar_fields
 from tillhouse.functions.money import total
-from tillhouse.session import run_together
+from tillhouse.operators.dedup import last_per_key
+from tillhouse.session import cached, run_together
 from tillhouse.sources.csv_files import parse_lines, read_csv, read_lines
-from tillhouse.sources.published import Draft, Snapshot
+from tillhouse.sources.published import VERSION, Draft, Snapshot
 from tillhouse.sources.scratch import scratch_folder, temporary_folder
-from tillhouse.warehouse.dimensions import product_rows, time_rows
+from tillhouse.warehouse.dimensions import product_rows, upsert_changed
 from tillhouse.warehouse.masters import Masters, master_rejects
 from tillhouse.warehouse.rejects import transaction_rejects
 from tillhouse.warehouse.star import (
     CUSTOMERS,
+    DATED_BY,
     DAYS,
     DELIVERY,
     FACTS,
@@ -50,31 +54,52 @@ def fact_rows(accepted: DataFrame) -> DataFrame:
     return parsed.select(*schemas.FACT_SALES.fieldNames(), DELIVERY)
 
 
+def _upsert_days(draft: Draft, accepted: DataFrame, retried: bool) -> None:
+    """Date each time id by its last accepted order, and note which order that was.
+
+    A load is later than all before it. Retried rows are not, so they leave a later order's date.
+    """
+    # Fixed-width values keep this first step a hash aggregate, which spares sorting the batch.
+    per_delivery = accepted.groupBy("time_id", F.col("batch_no").alias(DELIVERY)).agg(
+        F.max("order_id").alias(DATED_BY), F.max_by("order_ts", "order_id").alias("orderdate")
+    )
+    dating, stored = F.struct(DELIVERY, DATED_BY, "orderdate"), F.col("stored")
+    days = draft.base.scan(draft.tables[DAYS]).select("time_id", dating.alias("stored"))
+    changed = (
+        last_per_key(per_delivery, ["time_id"], [DELIVERY])
+        .join(days, "time_id", "left")
+        .where(stored.isNull() | (dating > stored if retried else dating != stored))
+    )
+    draft.upsert(DAYS, changed.withColumns(calendar_fields(F.col("orderdate"))), ["time_id"])
+
+
 def _store(
-    draft: Draft, verdicts: DataFrame, masters: Masters, write_rejects: Callable[[], None]
+    draft: Draft,
+    verdicts: DataFrame,
+    masters: Masters,
+    write_rejects: Callable[[], None],
+    retried: bool = False,
 ) -> None:
-    """Upsert the dimension rows that the accepted transactions use, then append their facts."""
+    """Upsert the dimension rows that the accepted transactions change, then append their facts."""
     accepted = verdicts.where(F.col("reason").isNull())
 
+    def write_facts() -> str:
+        return draft.write_folder(FACTS, draft.tables[FACTS].clustered(fact_rows(accepted)))
+
     def upsert_products() -> None:
         sold = accepted.groupBy("product_id").agg(F.max("batch_no").alias("batch_no"))
         products = masters.products.join(sold, list(masters.product_key), "left_semi")
-        draft.upsert(PRODUCTS, product_rows(products), ["product_id"])
+        upsert_changed(draft, PRODUCTS, product_rows(products), used_by=accepted)
 
     def upsert_customers() -> None:
         buyers = accepted.select("customer_id").distinct()
         customers = masters.customers.join(buyers, "customer_id", "left_semi")
-        draft.upsert(CUSTOMERS, customers, ["customer_id"])
-
-    def upsert_days() -> None:
-        # Fixed-width values keep this first step a hash aggregate, which spares sorting the batch.
-        last_orders = accepted.groupBy("time_id", "batch_no").agg(
-            F.max_by("order_ts", "order_id").alias("orderdate")
-        )
-        draft.upsert(DAYS, time_rows(last_orders, ["batch_no"]), ["time_id"])
+        upsert_changed(draft, CUSTOMERS, customers, used_by=accepted)
 
-    run_together(draft.base.spark, [upsert_products, upsert_customers, upsert_days, write_rejects])
-    draft.append(FACTS, fact_rows(accepted))
+    upsert_days = partial(_upsert_days, draft, accepted, retried)
+    writes = [write_facts, upsert_products, upsert_customers, upsert_days, write_rejects]
+    new_facts, *_ = run_together(draft.base.spark, writes)
+    draft.add_folder(FACTS, new_facts)
 
 
 def stage_transactions(draft: Draft, transactions: DataFrame, masters: Masters) -> None:
@@ -99,12 +124,14 @@ def load_transactions(warehouse: Snapshot, transactions: DataFrame, masters: Mas
 def stage_csv_masters(draft: Draft, inputs: CsvInputs) -> Masters:
     """Read both master files once. Their refused lines replace those of an earlier reading."""
     spark = draft.base.spark
-    products = read_csv(spark, inputs.products, schemas.PRODUCT_MASTER)
-    customers = read_csv(spark, inputs.customers, schemas.CUSTOMER_MASTER)
-    masters = Masters.resolve(products, customers).frozen()
-    refused_products = master_rejects(products, masters.products, "products")
-    refused_customers = master_rejects(customers, masters.customers, "customers")
-    draft.replace(MASTER_REJECTS, refused_products.unionByName(refused_customers))
+    with (
+        cached(read_csv(spark, inputs.products, schemas.PRODUCT_MASTER)) as products,
+        cached(read_csv(spark, inputs.customers, schemas.CUSTOMER_MASTER)) as customers,
+    ):
+        masters = Masters.resolve(products, customers).frozen()
+        refused_products = master_rejects(products, masters.products, "products")
+        refused_customers = master_rejects(customers, masters.customers, "customers")
+        draft.replace(MASTER_REJECTS, refused_products.unionByName(refused_customers))
     return masters
 
 
@@ -128,9 +155,9 @@ def retry_rejects(warehouse: Snapshot, masters: Masters, reason: str) -> DataFra
     """Judge the transactions quarantined for one reason again, against newer master data.
 
     Those now accepted are loaded and leave the quarantine; the others stay with their new reason.
-    Returns the retried rows as judged.
+    A retried row dates its time id only if no later order has. Returns the retried rows as judged.
     """
-    rejects = warehouse.read(TRANSACTION_REJECTS)
+    rejects = warehouse.scan(warehouse.tables[TRANSACTION_REJECTS]).drop(VERSION)
     waiting = rejects.where(F.col("reason") == reason).select(
         *schemas.TRANSACTION_FEED.fieldNames(), F.col("raw_row").alias("raw_line")
     )
@@ -139,7 +166,8 @@ def retry_rejects(warehouse: Snapshot, masters: Masters, reason: str) -> DataFra
     remaining = rejects.where(F.col("reason") != reason).unionByName(transaction_rejects(retried))
 
     draft = Draft(warehouse)
-    _store(draft, retried, masters, lambda: draft.replace(TRANSACTION_REJECTS, remaining))
+    write_rejects = partial(draft.replace, TRANSACTION_REJECTS, remaining)
+    _store(draft, retried, masters, write_rejects, retried=True)
     draft.publish()
     return retried
 

@@ -10,15 +10,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse_price
 from tillhouse.operators.dedup import collapse_copies, last_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.skew import Key
-from tillhouse.schemas import CUSTOMER_MASTER, INT, PRODUCT_MASTER
+from tillhouse.schemas import CUSTOMER_MASTER, PRODUCT_MASTER
 from tillhouse.session import run_together
+from tillhouse.sources.results import store_result
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.rejects import as_rejects
 
@@ -102,21 +102,34 @@ class Masters:
         return Masters(*run_together(self.products.sparkSession, writes))
 
 
-def product_deliveries(updates: DataFrame) -> DataFrame:
-    """One row per product and batch, with ``agreed`` true if all its rows there are identical."""
-    keyed = updates.where(F.col("product_id").isNotNull())
-    return collapse_copies(keyed, ["product_id", "batch_no"])
+def store_resolved(master: DataFrame, output: str, source: str) -> DataFrame:
+    """Store a master's usable rows in ``<output>/<source>``, and return them.
+
+    All its other rows go to ``<output>/<source>_rejects`` with their reason.
+    """
+    usable = store_result(usable_rows(master), output, source)
+    store_result(master_rejects(master, usable, source), output, f"{source}_rejects")
+    return usable
+
+
+def member_deliveries(updates: DataFrame) -> DataFrame:
+    """One row per id and batch, with ``agreed`` true if all its rows there are identical.
+
+    Updates are whole rows of either master, with a ``batch_no``.
+    """
+    key = updates.columns[0]
+    return collapse_copies(updates.where(F.col(key).isNotNull()), [key, "batch_no"])
 
 
 def usable_deliveries(updates: DataFrame) -> DataFrame:
-    """One row per product and batch in which all the product's rows are identical."""
-    return _agreed(product_deliveries(updates))
+    """One row per id and batch in which all the id's rows are identical."""
+    return _agreed(member_deliveries(updates))
 
 
-def latest_products(updates: DataFrame) -> DataFrame:
-    """Each product as its last delivery states it, unless that delivery contradicts itself."""
-    latest = last_per_key(product_deliveries(updates), ["product_id"], ["batch_no"])
-    return _agreed(latest).select(*PRODUCT_COLUMNS)
+def latest_members(updates: DataFrame) -> DataFrame:
+    """Each id's row as its last delivery states it, unless that delivery contradicts itself."""
+    latest = last_per_key(member_deliveries(updates), updates.columns[:1], ["batch_no"])
+    return _agreed(latest).drop("batch_no")
 
 
 def products_as_of(usable: DataFrame, updates: DataFrame, batch_nos: Sequence[int]) -> DataFrame:
@@ -128,7 +141,7 @@ def products_as_of(usable: DataFrame, updates: DataFrame, batch_nos: Sequence[in
     key = ["product_id", "batch_no"]
     each_batch = F.explode(F.lit(list(batch_nos)))
     applicable = (
-        product_deliveries(updates.where(F.col("batch_no") <= max(batch_nos)))
+        member_deliveries(updates.where(F.col("batch_no") <= max(batch_nos)))
         .withColumnRenamed("batch_no", "delivered")
         .withColumn("batch_no", each_batch)
         .where(F.col("delivered") <= F.col("batch_no"))
@@ -136,29 +149,3 @@ def products_as_of(usable: DataFrame, updates: DataFrame, batch_nos: Sequence[in
     updated = last_per_key(applicable, key, ["delivered"]).drop("delivered")
     untouched = usable.withColumn("batch_no", each_batch).join(updated, key, "left_anti")
     return untouched.unionByName(_agreed(updated))
-
-
-def product_versions(master: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each product's history as a type 2 dimension, with batch numbers for time.
-
-    A version starts with every usable delivery that differs from the one before, and lasts until
-    ``to_batch`` (exclusive). The master comes first, with a null ``from_batch``. A product has at
-    most one row per batch when it reaches the window.
-    """
-    attributes = PRODUCT_COLUMNS[1:]
-    delivered = master.withColumn("batch_no", F.lit(None).cast(INT)).unionByName(updates)
-    in_order = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("batch_no"))
-    values = F.struct(*attributes)
-    return (
-        usable_deliveries(delivered)
-        .withColumn("product_price", parse_price(F.col("product_price")))
-        .withColumn("unchanged", values.eqNullSafe(F.lag(values).over(in_order)))
-        .where(~F.col("unchanged"))
-        .select(
-            "product_id",
-            F.row_number().over(in_order).alias("version_no"),
-            F.col("batch_no").alias("from_batch"),
-            F.lead("batch_no").over(in_order).alias("to_batch"),
-            *attributes,
-        )
-    )

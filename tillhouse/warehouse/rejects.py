@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import INT, TRANSACTIONS
+from tillhouse.schemas import INT, MASTER_FAULTS, TRANSACTIONS
 
 
 def comma_joined(names: Sequence[str]) -> Column:
@@ -36,4 +36,5 @@ def as_rejects(
 def transaction_rejects(transactions: DataFrame) -> DataFrame:
     """The transactions that have a ``reason``, with their fields kept for a later retry."""
     fields = TRANSACTIONS.fieldNames()
-    return as_rejects(transactions, "transactions", fields, keep=fields)
+    faults = [name for name in MASTER_FAULTS.fieldNames() if name in transactions.columns]
+    return as_rejects(transactions, "transactions", fields, keep=[*fields, *faults])

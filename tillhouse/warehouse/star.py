@@ -14,6 +14,7 @@ from tillhouse import schemas
 from tillhouse.functions.money import total
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.spans import Spans
 from tillhouse.operators.stacking import union_all
 from tillhouse.sources.published import Draft, Snapshot, Table
 
@@ -24,17 +25,26 @@ DAYS = "dim_time"
 TRANSACTION_REJECTS = "transaction_rejects"
 MASTER_REJECTS = "master_rejects"
 UPDATE_REJECTS = "update_rejects"
+QUARTERLY_VIEW = "store_quarterly_sales"
 
-# Bookkeeping column of the facts: the delivery that brought the row.
-DELIVERY = "_batch_no"
+STORE_QUARTER = ("store_id", "store_name", "year", "quarter")
+
+# Bookkeeping columns: the delivery that brought a row, and the order that dated a time row.
+DELIVERY, DATED_BY = "_batch_no", "_order_id"
+_STORED_DAYS = schemas.layout(schemas.DIM_TIME, **{DELIVERY: schemas.INT, DATED_BY: schemas.ID})
 _STORED_FACTS = schemas.layout(schemas.FACT_SALES, **{DELIVERY: schemas.INT})
 
 FOREIGN_KEYS = {"product_id": PRODUCTS, "customer_id": CUSTOMERS, "time_id": DAYS}
 STAR_TABLES = {
     PRODUCTS: Table(schemas.DIM_PRODUCT, key=["product_id"]),
     CUSTOMERS: Table(schemas.DIM_CUSTOMER, key=["customer_id"]),
-    DAYS: Table(schemas.DIM_TIME, key=["time_id"]),
-    FACTS: Table(_STORED_FACTS, key=["order_id"], refers_to=FOREIGN_KEYS),
+    DAYS: Table(_STORED_DAYS, key=["time_id"]),
+    FACTS: Table(
+        _STORED_FACTS,
+        key=["order_id"],
+        refers_to=FOREIGN_KEYS,
+        clustered_by=["time_id", "order_id"],
+    ),
 }
 REJECT_TABLES = {
     TRANSACTION_REJECTS: Table(schemas.TRANSACTION_REJECTS),
@@ -45,11 +55,9 @@ REJECT_TABLES = {
 # A random number that tells a warehouse from any other, and from the one that it replaced.
 GENERATION = "generation"
 
-# A period with more time ids than this is selected by the join alone.
-_MOST_PUSHED_IDS = 2_000
-
 
-def _with_empty_tables(base: Snapshot) -> Draft:
+def with_empty_tables(base: Snapshot) -> Draft:
+    """A draft in which the warehouse's tables are new and empty."""
     draft = Draft(base)
     draft.tables |= STAR_TABLES | REJECT_TABLES
     draft.progress[GENERATION] = secrets.randbits(62)
@@ -61,7 +69,7 @@ def create_warehouse(spark: SparkSession, root: str, replace: bool = False) -> S
     current = Snapshot.open(spark, root)
     if replace:
         current = dataclasses.replace(current, tables={}, progress={})
-    return current if FACTS in current.tables else _with_empty_tables(current).publish()
+    return current if FACTS in current.tables else with_empty_tables(current).publish()
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Snapshot:
@@ -78,7 +86,7 @@ def clone_warehouse(spark: SparkSession, root: str, sources: Mapping[str, str])
     The copy is shallow, so it costs the same at any size: the files are shared, and later loads
     write below ``root`` only.
     """
-    draft = _with_empty_tables(Snapshot(spark, root))
+    draft = with_empty_tables(Snapshot(spark, root))
     for name, path in sources.items():
         draft.adopt(name, path)
     return draft.publish()
@@ -95,6 +103,11 @@ def purchases(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("quantity") > 0)
 
 
+def lacks_dimension() -> Column:
+    """For a row of ``Star.wide("left")``, whether any of its three dimension rows is missing."""
+    return F.expr("product_name IS NULL OR customer_name IS NULL OR orderdate IS NULL")
+
+
 @dataclass(frozen=True)
 class Star:
     """The four tables, and the joins between them that reports start from.
@@ -118,22 +131,33 @@ class Star:
         return {**dimensions, FACTS: self.facts}
 
     def register_views(self) -> None:
-        """Make the tables readable by name in SQL. Register again to see a later load."""
+        """Make the tables and the view readable in SQL. Register again to see a later load."""
         for name, table in self.by_name().items():
             table.createOrReplaceTempView(name)
+        self.define_quarterly_view()
+
+    def define_quarterly_view(self) -> None:
+        """Define ``store_quarterly_sales``, which stores no rows and reads these tables."""
+        self.quarter_totals().drop("orders").createOrReplaceTempView(QUARTERLY_VIEW)
+
+    def quarter_totals(self) -> DataFrame:
+        """Orders and revenue per store, year and quarter, in no particular order."""
+        return (
+            self.sales(["store_id", "store_name"], year="cal_year", quarter="cal_quarter")
+            .groupBy(*STORE_QUARTER)
+            .agg(F.sum("orders").alias("orders"), total("sale").alias("total_sales"))
+        )
 
     def during(self, period: Column) -> Star:
-        """The star with only the time rows that meet a condition, for reports on a period.
+        """The star with only the time rows that meet a condition, and only their facts.
 
-        Spark cannot carry that condition across the join, so a few time ids are also given to the
-        scan of a large fact table. It then skips the row groups that have none of them.
+        A semi join selects the facts. Spark cannot carry the condition across it, so the scan is
+        also given ranges that cover the period's time ids, and skips the row groups outside them.
         """
-        days, facts = self.days.where(period), self.facts
-        if not fits_broadcast(facts):
-            ids = [str(row.time_id) for row in days.select("time_id").take(_MOST_PUSHED_IDS + 1)]
-            if 0 < len(ids) <= _MOST_PUSHED_IDS:
-                facts = facts.where(f"time_id IN ({', '.join(ids)})")
-        return dataclasses.replace(self, facts=facts, days=days)
+        days = self.days.where(period)
+        nearby = self.facts.where(Spans.of(days.select("time_id", "time_id")).cover("time_id"))
+        facts = lookup(nearby, {"time_id": days.select("time_id")}, "left_semi")
+        return dataclasses.replace(self, facts=facts.select(*self.facts.columns), days=days)
 
     def wide(self, how: str = "inner") -> DataFrame:
         """Each fact with all attributes of its dimensions. ``left`` keeps facts that lack one."""

@@ -13,12 +13,18 @@ from tillhouse.functions.money import sale_amount
 from tillhouse.functions.parsing import parse_integer, parse_order_date, parse_price
 from tillhouse.operators.dedup import flag_first_in_parts, settle_first
 from tillhouse.operators.lookup import large_keys, lookup, narrowed
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.operators.skew import ORIGIN, Key, plan_salting, with_origin
-from tillhouse.schemas import INT
+from tillhouse.schemas import INT, MASTER_FAULTS
+from tillhouse.sources.results import store_result
+from tillhouse.sources.scratch import scratch_folder, write_and_read
 from tillhouse.warehouse.masters import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, Masters
+from tillhouse.warehouse.rejects import transaction_rejects
 from tillhouse.warehouse.rules import first_broken_rule
 
 IDS = ("order_id", "product_id", "customer_id", "time_id")
+# The reasons for refusing a transaction that newer master data can remove.
+CURABLE_REASONS = ("unknown_product", "unknown_customer", "bad_price", "column_rule")
 
 # Of several acceptable rows with one order id, the lowest in these columns is loaded.
 _PRECEDENCE = ("batch_no", "order_ts", "time_id", "product_id", "customer_id", "units")
@@ -76,6 +82,10 @@ def judge(
     With masters small enough to broadcast, the transactions are shuffled once: by order id, for
     both the check against the facts and the one against each other.
     """
+    from_lines = "malformed" in transactions.columns
+    if from_lines and not fits_broadcast(transactions):
+        # Planning for a large input takes passes over its ids, which must not parse it again.
+        transactions = write_and_read(transactions, f"{folder}/parsed")
     verdicts = _master_verdicts(masters)
     saltings = plan_salting(transactions, [*large_keys(verdicts), _ORDER])
     by_order = saltings[_ORDER]
@@ -89,7 +99,7 @@ def judge(
     screened = (
         with_parsed_values(matched)
         .withColumn("sale", sale_amount(F.col("price"), F.col("units")))
-        .withColumn("fault", _fault("malformed" in transactions.columns))
+        .withColumns({"fault": _fault(from_lines), **_master_faults()})
         .drop("price", "product_fits", "customer_fits", "stored", ORIGIN)
     )
 
@@ -102,9 +112,15 @@ def judge(
         may_be_refused = reason.isNotNull() | by_order.is_hot()
         flagged = flagged.withColumns({name: F.when(may_be_refused, F.col(name)) for name in texts})
     sale = F.when(reason.isNull(), F.col("sale")).alias("sale")
-    return settle_first(flagged, by_order, order, folder).select(
-        *transactions.columns, "order_ts", "units", sale, reason.alias("reason")
-    )
+    findings = ["order_ts", "units", sale, reason.alias("reason"), *MASTER_FAULTS.names]
+    return settle_first(flagged, by_order, order, folder).select(*transactions.columns, *findings)
+
+
+def validate(transactions: DataFrame, masters: Masters, facts: DataFrame, output: str) -> DataFrame:
+    """Each transaction with its ``outcome``. Those refused also go to ``<output>/rejects``."""
+    verdicts = judge(transactions, masters, facts, scratch_folder(facts.sparkSession, "verdicts"))
+    store_result(transaction_rejects(verdicts), output, "rejects")
+    return verdicts.select(*transactions.columns, outcome())
 
 
 def _master_verdicts(masters: Masters) -> dict[Key, DataFrame]:
@@ -119,6 +135,18 @@ def _master_verdicts(masters: Masters) -> dict[Key, DataFrame]:
     return {masters.product_key: products, ("customer_id",): customers}
 
 
+def _master_faults() -> dict[str, Column]:
+    product = F.expr(
+        "CASE WHEN product_fits IS NULL THEN 'unknown_product' WHEN price IS NULL THEN 'bad_price' "
+        "WHEN NOT product_fits THEN 'column_rule' END"
+    )
+    customer = F.expr(
+        "CASE WHEN customer_fits IS NULL THEN 'unknown_customer' "
+        "WHEN NOT customer_fits THEN 'column_rule' END"
+    )
+    return dict(zip(MASTER_FAULTS.names, (product, customer)))
+
+
 def _fault(from_lines: bool) -> Column:
     fits = F.col("product_fits") & F.col("customer_fits") & F.col("sale").isNotNull()
     unfit = (
