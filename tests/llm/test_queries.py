@@ -152,7 +152,9 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         assert row in results["substring_dedup"]
         words[row.source] += len(row.text.split())
         tokens[row.doc_id] += len(library_ids(row.text)) + 1
-    assert words["b"] / words["a"] == pytest.approx(2, rel=0.03) and words["c"] > words["b"]
+    assert words["b"] / words["a"] == pytest.approx(2, rel=0.03)
+    scarce = [row for row in results["substring_dedup"] if row.source == "c"]
+    assert words["c"] == 3 * sum(len(row.text.split()) for row in scarce)
     for row in results["pack"]:
         assert row.ids_crc32 == checksum(row.ids)
         tokens[row.doc_id] -= row.length
