@@ -71,10 +71,10 @@ def test_a_rare_language_is_learned_and_texts_without_letters_have_none(spark):
     assert model.languages == ["de", "el", "en"]
 
     unseen = [prose(-1, 30, lang) for lang in model.languages]
-    unseen += [f"{prose(-1, 10)} {prose(-1, 20_000, 'de')}", None, "", "12 + 3 😀"]
+    unseen += [f"{prose(-1, 8000, 'de')} {prose(-1, 20_000, 'el')}", None, "", "12 + 3 😀"]
     best = model.predict().alias("best")
     found = rows_of(documents(spark, unseen).select("doc_id", best).select("doc_id", "best.*"))
-    assert [language for _, language, _ in found] == ["de", "el", "en", "de", *["und"] * 3]
+    assert [language for _, language, _ in found] == ["de", "el", "en", "el", *["und"] * 3]
     assert all(0 < score <= 1 for *_, score in found[:4]) and found[-1][2] == 0
 
 

@@ -8,6 +8,7 @@ few landmark texts, which is the Nyström approximation (Williams and Seeger 200
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,7 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tables import one_per_id
-from tillhouse.llm.tasks import as_binaries, as_lists, as_matrix, from_binaries, vectorised
+from tillhouse.llm.tasks import (
+    as_binaries,
+    as_lists,
+    as_matrix,
+    from_binaries,
+    offsets_of,
+    vectorised,
+)
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.sources.scratch import Store, workspace
@@ -25,6 +33,7 @@ from tillhouse.sources.scratch import Store, workspace
 UNDETERMINED = "und"
 
 _GRAM_BITS = 17
+_SEGMENT_CHARACTERS = 2048
 _TEXTS_AT_ONCE = 32
 _SUMMING_TASKS = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -85,6 +94,9 @@ class LanguageModel:
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of the likeliest ``language`` of a whole text and its ``score`` from 0 to 1.
 
+        Nearly every n-gram is present in a long text, and a short quotation would weigh as much as
+        the rest. So a long text is cut into equal segments, and the outputs of all are averaged.
+
         The score is the winning regression's output, and ties go to the first language in
         alphabetical order. A text that is null or has no letter is ``und`` with a score of 0, and
         so is every text if there was nothing to learn from.
@@ -100,7 +112,7 @@ class LanguageModel:
         """The predictions for a batch of texts."""
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            outputs = self.kernel.products(texts.filter(usable), self.weights.__getitem__)
+            outputs = self._mean_outputs(texts.filter(usable).to_pylist())
             rows = usable.to_numpy(zero_copy_only=False)
             languages[rows] = np.array(self.languages, object)[outputs.argmax(axis=1)]
             scores[rows] = outputs.max(axis=1).clip(0, 1)
@@ -108,6 +120,16 @@ class LanguageModel:
             [pa.array(languages, pa.string()), pa.array(scores)], ["language", "score"]
         )
 
+    def _mean_outputs(self, texts: list[str]) -> np.ndarray:
+        counts = np.array([math.ceil(len(text) / _SEGMENT_CHARACTERS) for text in texts], np.int64)
+        segments = [
+            text[len(text) * part // count : len(text) * (part + 1) // count]
+            for text, count in zip(texts, counts.tolist())
+            for part in range(count)
+        ]
+        outputs = self.kernel.products(pa.array(segments, pa.string()), self.weights.__getitem__)
+        return np.add.reduceat(outputs, offsets_of(counts)[:-1]) / counts[:, None]
+
 
 def fit_language_model(
     documents: DataFrame,
