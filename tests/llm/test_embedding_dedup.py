@@ -30,6 +30,15 @@ def test_links_equal_those_of_all_pairs_across_cells_and_tiles(spark, without_br
     assert max(links for _, links, _, _ in found) > 150
 
 
+def test_a_crowd_of_almost_equal_vectors_is_linked_without_its_twenty_billion_pairs(spark):
+    size = 200_000
+    vectors = spark.range(size + 1).selectExpr(
+        "id AS vec_id", "array(if(id = 0, -1F, 1F), float(id / 1e7)) AS embedding", "1 AS label"
+    )
+    groups = near_duplicate_vectors(vectors).groupBy("component_id", "n_links").count()
+    assert rows_of(groups) == [(0, 0, 1), (1, size - 1, size)]
+
+
 def test_the_required_count_keeps_threshold_pairs_and_drops_unrelated_ones():
     counting, chance = CollisionCounting(), np.random.default_rng(0)
 

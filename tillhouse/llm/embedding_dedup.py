@@ -5,7 +5,9 @@ Two collide in a direction if one lies in a window centred on the other, and a p
 often enough has its cosine computed.
 
 Counting over a whole label would be quadratic, so a large label is first cut into cells by random
-hyperplanes, several times over, and collisions are counted within each cell.
+hyperplanes, several times over, and collisions are counted within each cell. A crowd of almost
+equal vectors would fill one cell however it is cut. Such crowds are found beforehand, and their
+members are linked by the triangle inequality without being compared.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -34,6 +37,9 @@ _LINKS = "first long, links long, root long"
 # A window reaches this many standard deviations of a threshold pair's projected distance.
 _WINDOW_DEVIATIONS = 2.0
 _QUERIES_AT_ONCE = 128
+# Crowds are looked for in a sample. That only saves work: one that is missed goes through tiles.
+_CROWD_SAMPLE, _SMALLEST_CROWD = 2048, 8
+_NO_CROWD = 0
 
 
 @dataclass(frozen=True)
@@ -76,6 +82,29 @@ class CollisionCounting:
         """Gaussian directions as columns, the same in every task."""
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimensions, count))
 
+    def crowd_centres(self, sample: pa.ChunkedArray) -> list[np.ndarray]:
+        """The mean directions of the dense groups in a sample of vectors."""
+        lengths, centres = pc.list_value_length(sample).to_numpy(), []
+        for dimensions in np.unique(lengths):
+            units = _units(sample.filter(lengths == dimensions))
+            near = units @ units.T >= self.threshold
+            while (sizes := near.sum(axis=1)).max() >= _SMALLEST_CROWD:
+                members = near[sizes.argmax()].copy()
+                mean = units[members].mean(axis=0)
+                centres.append(mean / np.linalg.norm(mean))
+                near[members] = near[:, members] = False
+        return centres
+
+    def crowds(self, centres: list[np.ndarray], vectors: pa.Array) -> pa.Array:
+        """For each vector, the number from 1 of a centre within half the threshold's angle."""
+        least_cosine = math.cos(math.acos(self.threshold) / 2) + 1e-9
+        lengths, crowds = pc.list_value_length(vectors).to_numpy(), np.full(len(vectors), _NO_CROWD)
+        units = _units(vectors)
+        for number, centre in enumerate(centres, start=1):
+            if (alike := lengths == len(centre)).any():
+                crowds[alike & (units[:, : len(centre)] @ centre >= least_cosine)] = number
+        return pa.array(crowds)
+
     def cells(self, vectors: pa.Array, planes: pa.Array) -> pa.ListArray:
         """Each vector's cell in each cut: the sides of that cut's hyperplanes on which it lies."""
         shapes = np.column_stack([pc.list_value_length(vectors), planes])
@@ -115,12 +144,13 @@ def near_duplicate_vectors(
             .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
             .withColumn("dimensions", F.size(embedding))
         )
-        tile = [*_CELL, "low", "high"]
+        placed, tile = _placed(distinct, counting, store), [*_CELL, "low", "high"]
         found = store(
-            _tiles(distinct, counting, store)
+            _tiles(placed, 2 * counting.cell_size, store)
             .repartition(shuffle_partitions(rows), *tile)
             .groupBy(*tile)
             .applyInArrow(lambda own: _tile_links(own, counting), _LINKS)
+            .unionByName(_crowd_links(placed, store))
         )
         links = found.groupBy("first").agg(F.sum("links").alias("links"))
         components = connected_components(found.select("first", "root"), store)
@@ -144,25 +174,53 @@ def near_duplicate_vectors(
         return materialize(result, "near-duplicate-vectors")
 
 
-def _tiles(distinct: DataFrame, counting: CollisionCounting, store: Store) -> DataFrame:
-    """The vectors of each cell, in tiles of a bounded size.
-
-    A crowded cell is dealt into parts, and each two parts, ``low`` and ``high``, form a tile.
-    """
+def _placed(distinct: DataFrame, counting: CollisionCounting, store: Store) -> DataFrame:
+    """Add each vector's ``cells``, one per cut, and its ``crowd``."""
     planes = F.greatest(F.ceil(F.log2(F.count("*") / counting.cell_size)), F.lit(0))
     spaces = store(distinct.groupBy(*_SPACE).agg(planes.alias("planes")))
-    cells = vectorised(counting.cells, "array<long>")("embedding", "planes")
-    placed = store(lookup(distinct, {_SPACE: spaces}).withColumn("cells", cells).drop("planes"))
-    placed = placed.select("*", F.posexplode("cells").alias("cut", "cell"))
+    sample = distinct.orderBy(F.xxhash64("first")).limit(_CROWD_SAMPLE).select("embedding")
+    centres = counting.crowd_centres(sample.toArrow()["embedding"])
+    places = {
+        "cells": vectorised(counting.cells, "array<long>")("embedding", "planes"),
+        "crowd": vectorised(partial(counting.crowds, centres), "long")("embedding"),
+    }
+    return store(lookup(distinct, {_SPACE: spaces}).withColumns(places))
+
+
+def _crowd_links(placed: DataFrame, store: Store) -> DataFrame:
+    """The links within each crowd, where everyone is linked with everyone."""
+    members, key = placed.where(F.col("crowd") != _NO_CROWD), (*_SPACE, "crowd")
+    totals = members.groupBy(*key).agg(F.sum("copies").alias("all"), F.min("first").alias("root"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return lookup(members, {key: store(totals)}).select("first", links, "root").where("links > 0")
+
 
-    parts = F.ceil(F.col("count") / (2 * counting.cell_size)).alias("parts")
-    shared = store(placed.groupBy(*_CELL).count().where("count > 1").select(*_CELL, parts))
+def _tiles(placed: DataFrame, part_size: int, store: Store) -> DataFrame:
+    """The vectors of each cell, in tiles of a bounded size.
+
+    A cell is dealt into parts, each of one crowd or none. Each two parts, ``low`` and ``high``,
+    form a tile unless they are of the same crowd. Most cells are a single part and a single tile.
+    """
+    members = placed.select("*", F.posexplode("cells").alias("cut", "cell"))
+    parts = F.collect_list(F.struct("crowd", F.ceil(F.col("count") / part_size)))
+    shared = (
+        members.groupBy(*_CELL, "crowd")
+        .count()
+        .groupBy(*_CELL)
+        .agg(F.sum("count").alias("count"), F.map_from_entries(parts).alias("parts"))
+        .where("count > 1")
+    )
+    crowd, other_crowd = F.col("crowd"), F.col("other_crowd")
+    own_part = F.pmod(F.xxhash64("first"), F.col("parts")[crowd])
     return (
-        lookup(placed, {_CELL: shared})
-        .withColumn("part", F.pmod(F.xxhash64("first"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        lookup(members, {_CELL: store(shared)})
+        .select("*", F.explode("parts").alias("other_crowd", "other_parts"))
+        .where((crowd != other_crowd) | (crowd == _NO_CROWD))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+        .withColumn("other", F.shiftleft(other_crowd, 32) + F.col("other"))
+        .withColumn("part", F.shiftleft(crowd, 32) + own_part)
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("parts", "other")
+        .select(*_CELL, "low", "high", "part", "first", "copies", "embedding", "cells")
     )
 
 
@@ -173,6 +231,11 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
+def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix = _scaled(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _tile_links(tile: pa.Table, counting: CollisionCounting) -> pa.Table:
     """For each vector with links in the tile, their number and the ``root`` of its local tree.
 
