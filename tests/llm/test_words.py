@@ -62,4 +62,4 @@ def test_rows_that_share_an_id_count_as_one(spark):
 def test_too_many_ids_to_broadcast_select_the_same_rows(spark, monkeypatch, without_broadcast):
     monkeypatch.setattr(tables, "_BROADCAST_IDS", 2)
     rows = spark.range(10).toDF("doc_id")
-    assert rows_of(tables.documents_by_id(rows, rows.where("doc_id < 3"))) == [(0,), (1,), (2,)]
+    assert rows_of(tables.join_by_id(rows, rows.where("doc_id < 3"))) == [(0,), (1,), (2,)]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.prefix_filter import cross_class_candidates
-from tillhouse.llm.tables import documents_by_id, one_per_id
+from tillhouse.llm.tables import join_by_id, one_per_id
 from tillhouse.llm.tasks import as_lists, offsets_of, vectorised
 from tillhouse.llm.words import Words, combine_hashes, window_hashes
 from tillhouse.operators.graph import connected_components
@@ -187,7 +187,7 @@ def _verified_components(
 ) -> DataFrame:
     """The components that comparing all members of each bucket would give, or larger ones."""
     involved = spokes.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
-    texts = store(documents_by_id(texts, store(involved)))
+    texts = store(join_by_id(texts, store(involved)))
     are_linked = vectorised(banding.are_linked, "boolean")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ def _verified_components(
     alike_in_size = spokes.where(100 * smaller >= banding.percent * larger)
     components = connected_components(verified(alike_in_size.select("doc_id", "pivot")), store)
 
-    undecided = documents_by_id(texts, _undecided_members(spokes, components, store), "inner")
+    undecided = join_by_id(texts, _undecided_members(spokes, components, store), "inner")
     elements = vectorised(banding.shingle_lists, "array<long>")("text").alias("elements")
     undecided = store(undecided.select("doc_id", "class", elements))
     bridges = verified(cross_class_candidates(undecided, banding.percent, store))

@@ -35,13 +35,14 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return rows.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*")
 
 
-def documents_by_id(documents: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Join documents to a stored, narrow table with one row per ``doc_id``.
+def join_by_id(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Join bulky rows to a stored, narrow table on its first column, which has no value twice.
 
-    The table is counted first. A short one is broadcast, so that the texts stay where they are;
-    otherwise both sides are shuffled by id, which has no hot values.
+    The table is counted first. A short one is broadcast, so that texts and tokens stay where they
+    are; otherwise both sides are shuffled by id.
     """
-    return documents.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", how)
+    short = ids.count() <= _BROADCAST_IDS
+    return rows.join(F.broadcast(ids) if short else ids, ids.columns[0], how)
 
 
 def is_finite_vector(vector: Column) -> Column:

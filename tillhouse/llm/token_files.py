@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tables import one_per_id
+from tillhouse.llm.tables import join_by_id, one_per_id
 from tillhouse.llm.tasks import ship_library, slices
 from tillhouse.llm.tokenizing import encoder, shared_definition
-from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import with_running_totals
 
 _TOKENS = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
@@ -118,6 +117,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     tokens = spark.read.schema(_TOKENS).orc(f"{folder}/tokens")
     shards = spark.read.schema(_SHARDS).orc(f"{folder}/shards").select("shard", "shard_start")
-    return lookup(tokens, {"shard": shards}, saltings={}).selectExpr(
+    return join_by_id(tokens, shards, "inner").selectExpr(
         "doc_id", "shard_start + start_in_shard AS start", "n_tokens", "ids"
     )
