@@ -15,7 +15,7 @@ from tillhouse.llm import recipes
 from tillhouse.llm.minhash import near_duplicate_documents
 from tillhouse.llm.packing import Packing, pack
 from tillhouse.llm.substring_dedup import remove_repeated_passages
-from tillhouse.llm.tables import column, documents_by_id, one_per_id, read_corpus_table
+from tillhouse.llm.tables import column, join_by_id, one_per_id, read_corpus_table
 from tillhouse.sources.scratch import materialize, workspace
 
 
@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest id of each group of near copies. Null and blank texts all stay."""
     docs = one_per_id(docs)
     copies = near_duplicate_documents(docs).where("NOT kept").select("doc_id")
-    return documents_by_id(docs, copies, "left_anti").select(*map(column, docs.columns))
+    return join_by_id(docs, copies, "left_anti").select(*map(column, docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     docs = one_per_id(docs)
     taken = recipes.mixture_by_words(docs).draws.where("copies > 0").select("doc_id", "copies")
-    rows = documents_by_id(docs.select("doc_id", F.struct("*").alias("row")), taken, "inner")
+    rows = join_by_id(docs.select("doc_id", F.struct("*").alias("row")), taken, "inner")
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
