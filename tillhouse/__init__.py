@@ -1,7 +1,8 @@
 """Tillhouse: a near-real-time retail sales warehouse on PySpark.
 
 Till transactions are enriched from product and customer master data, validated, loaded into a
-star schema and reported on. The README has a tour of the packages.
+star schema and reported on. The package ``llm`` prepares text corpora for training. The README has
+a tour of all packages.
 """
 
 __version__ = "0.1.0"

@@ -42,7 +42,7 @@ REFUSED_CORRECTIONS = f"""{FEED_LOADED}
 
 ORDER_ID_GAPS = """
     SELECT order_id AS order_before, lead(order_id) OVER (ORDER BY order_id) AS order_after,
-        order_after::DECIMAL(22, 0) - order_before - 1 AS missing_orders
+        (order_after::HUGEINT - order_before - 1)::DECIMAL(22, 0) AS missing_orders
     FROM (SELECT order_id FROM fact_sales UNION SELECT order_id FROM transaction_feed)
     WHERE order_id IS NOT NULL QUALIFY missing_orders > 0
 """
