@@ -43,7 +43,7 @@ def test_the_memo_asks_once_per_word_until_it_is_full():
     memo = WordMemo(lengths, limit=40)
     assert memo(pa.array([b"a", b"bb", b"a"])).to_pylist() == [1, 2, 1]
     assert memo(pa.array([b"c" * 30, b"bb"])).to_pylist() == [30, 2]
-    assert memo(pa.array([b"bb"])).to_pylist() == [2]
+    assert memo(pa.array([b"bb", b"a"])).to_pylist() == [2, 1]
     assert asked == ["a", "bb", "c" * 30, "bb"]
 
 

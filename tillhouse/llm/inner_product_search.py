@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tables import is_finite_vector, one_per_id
-from tillhouse.llm.tasks import as_matrix, ship_library
+from tillhouse.llm.tasks import as_matrix, prepare_workers
 from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import materialize, workspace
@@ -62,7 +62,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    ship_library()
+    prepare_workers()
     with workspace(vectors.sparkSession) as store:
         queries = store(_measured(queries))
         blocks = max(math.ceil(queries.count() / block_size), 1)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.flow import min_cost_flow
 from tillhouse.llm.tables import one_per_id
-from tillhouse.llm.tasks import as_lists, offsets_of, ship_library
+from tillhouse.llm.tasks import as_lists, offsets_of, prepare_workers
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import with_running_totals
@@ -65,7 +65,7 @@ def mix_sources(
 
     A task draws from one lot of about ``lot_documents`` documents, however large their source is.
     """
-    ship_library()
+    prepare_workers()
     sources = F.sort_array(F.array_distinct(F.coalesce("sources", F.array())))
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
     with workspace(documents.sparkSession) as store:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import ship_library
+from tillhouse.llm.tasks import prepare_workers
 from tillhouse.llm.tokenizing import token_ids
 from tillhouse.sources.scratch import Store, materialize, workspace
 
@@ -76,7 +76,7 @@ def pack(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
     columns stay, except for earlier ones with those two names. A length that is null, below 1 or
     above the capacity is an error. Only lengths go through the tree.
     """
-    ship_library()
+    prepare_workers()
     # Items are numbered as they are stored, so the numbers hold if a later task is run again.
     numbered = materialize(
         items.drop("sequence_id", "offset").select(

@@ -29,8 +29,8 @@ from tillhouse.llm.tasks import (
     as_lists,
     from_binaries,
     offsets_of,
+    prepare_workers,
     run_sums,
-    ship_library,
 )
 from tillhouse.llm.words import Words, combine_hashes, window_hashes
 from tillhouse.operators.sizing import shuffle_partitions
@@ -63,7 +63,7 @@ def remove_repeated_passages(
     the struct ``others``. A removed word takes the white space after it along; all other bytes
     stay. Null stays null, and a text shorter than a window is never touched.
     """
-    ship_library()
+    prepare_workers()
     rows = one_per_id(documents)
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES
     total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0

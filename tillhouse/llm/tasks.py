@@ -21,11 +21,19 @@ from tillhouse.sources.scratch import scratch_folder
 
 # Working arrays take some twenty times the text that they describe.
 SLICE_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library() -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    _ship(SparkSession.active().sparkContext)
+def prepare_workers() -> None:
+    """Make this library importable on the executors, whether or not it is installed there.
+
+    Unless the session has a limit of its own, Spark is also asked for batches no larger than a
+    slice. It holds several copies of each batch and its results outside the heap.
+    """
+    spark = SparkSession.active()
+    _ship(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 @cache
@@ -57,7 +65,7 @@ def slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def vectorised(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to Arrow arrays, a slice of rows at a time."""
-    ship_library()
+    prepare_workers()
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = [function(*(values[rows] for values in columns)) for rows in slices(*columns)]

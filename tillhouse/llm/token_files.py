@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tables import join_by_id, one_per_id
-from tillhouse.llm.tasks import ship_library, slices
+from tillhouse.llm.tasks import prepare_workers, slices
 from tillhouse.llm.tokenizing import encoder, shared_definition
 from tillhouse.operators.ranking import with_running_totals
 
@@ -64,7 +64,7 @@ def write_token_files(
     A null or blank text is just the end id. The texts are shuffled once, into ranges of ids, and
     the token ids go straight from the tokenizer to the files. An existing folder is an error.
     """
-    ship_library()
+    prepare_workers()
     spark, definition = documents.sparkSession, shared_definition(tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -95,20 +95,19 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 class WordMemo:
     """Applies a costly function of words once per distinct word, across the batches of a worker.
 
-    It forgets everything when it outgrows ``limit`` bytes, which costs time but changes no result.
+    When it outgrows ``limit`` bytes it forgets the newer half, since common words turn up early.
+    That costs time but changes no result.
     """
 
-    def __init__(self, function: Callable[[list[str]], pa.Array], limit: int = 48 * 1024 * 1024):
+    def __init__(self, function: Callable[[list[str]], pa.Array], limit: int = 20 * 1024 * 1024):
         self._function, self._limit = function, limit
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known, self._results = pa.array([], pa.binary()), self._function([])
+        self._known, self._results = pa.array([], pa.binary()), function([])
 
     def __call__(self, words: pa.BinaryArray) -> pa.Array:
         """The function's result for each word."""
-        if self._known.nbytes + self._results.nbytes > self._limit:
-            self._forget()
+        while len(self._known) and self._known.nbytes + self._results.nbytes > self._limit:
+            older = slice(len(self._known) // 2)
+            self._known, self._results = self._known[older], self._results[older]
         encoded = words.dictionary_encode()
         places = pc.index_in(self._known, encoded.dictionary)
         slots = np.full(len(encoded.dictionary), -1)
