@@ -17,13 +17,14 @@ from tillhouse.llm.inner_product_search import (
 )
 
 SCHEMA = "vec_id long, vector array<long>"
+CLIP = 9 * 10**18
 
 
 def all_products(queries, rows, k, skip_own_id):
     result = []
     for query_id, query in queries:
         scores = sorted(
-            (-sum(a * b for a, b in zip(query, vector)), vec_id)
+            (-max(min(sum(a * b for a, b in zip(query, vector)), CLIP), -CLIP), vec_id)
             for vec_id, vector in rows
             if vec_id != query_id or not skip_own_id
         )
@@ -37,8 +38,9 @@ def test_results_equal_those_of_all_products(spark, dimensions):
     spread = chance.normal(size=(900, dimensions)) * chance.lognormal(4, 0.7, (900, 1))
     vectors = spread.astype(int).tolist()
     vectors += [vectors[0]] * 400 + [[0] * dimensions] * 15 + [[], [5], [-(2**30) - 1] * 2] * 7
+    vectors += [[2**40 + 1, 3], [-(2**50), 0, 2**50]] * 7
     rows = list(zip(chance.permutation(len(vectors)).tolist(), vectors))
-    unusable = [(-1, None), (-2, [1, None]), (-3, [2**62])]
+    unusable = [(-1, None), (-2, [1, None])]
     queries, table = (frame(spark, some + unusable, SCHEMA) for some in (rows[::7], rows))
     found = top_inner_products(queries, table, k=10, shard_size=300, block_size=70)
     assert rows_of(found) == all_products(rows[::7], rows, 10, skip_own_id=True)

@@ -60,3 +60,13 @@ def test_the_sketch_never_underestimates_and_seldom_overestimates():
     assert (count_min_estimates(addresses, ones, 100) >= counts).all()
     estimates = count_min_estimates(addresses, ones, 4 * len(addresses))
     assert (estimates >= counts).all() and (estimates > counts).mean() < 0.02
+
+
+def test_lost_shuffle_output_is_made_again_with_the_same_result(spark):
+    texts = [f"{prose(n, 30)} {prose(-1 - n % 7, 25)}" for n in range(200)]
+    cut = remove_repeated_passages(documents(spark, texts).repartition(5), block_bytes=2048)
+    before = cut.collect()
+    # Spark does the same when it loses an executor, and a local session has just this one.
+    runtime = spark.sparkContext._jsc.sc().env()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert cut.collect() == before and sum(row.n_removed > 0 for row in before) == 193

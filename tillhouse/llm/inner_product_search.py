@@ -23,8 +23,8 @@ from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.sources.scratch import materialize, workspace
 
-# Below this length no product of two vectors overflows 64 bits.
-_LONGEST = 3e9
+# Components and scores up to this size fit 64 bits, with room for rounding.
+_LARGEST = 9 * 10**18
 _NO_SCORE = np.iinfo(np.int64).min + 1
 # Bounds are computed in floating point, and widened so that rounding never prunes a match.
 _SLACK = 1e-6
@@ -37,7 +37,7 @@ _SMALLEST_BUCKET, _LARGEST_BUCKET, _SHORTEST_SHARE = 64, 1024, 0.9
 def quantised(vector: Column, scale: int) -> Column:
     """Each component times ``scale``, rounded down. Null if one is null, not finite or huge."""
     scaled = F.transform(vector, lambda component: component.cast("double") * scale)
-    fits = is_finite_vector(scaled) & F.forall(scaled, lambda value: F.abs(value) < _LONGEST)
+    fits = is_finite_vector(scaled) & F.forall(scaled, lambda value: F.abs(value) <= _LARGEST)
     return F.when(fits, F.transform(scaled, lambda value: F.floor(value)))
 
 
@@ -52,9 +52,9 @@ def top_inner_products(
     """For each query, the ``k`` vectors with the highest inner product, or all if they are fewer.
 
     Both tables have ``vec_id`` and an integer ``vector``. The result has ``query_id``, ``rank``
-    from 1, ``vec_id`` and the exact ``score``; ties go to the smaller id. A vector takes no part if
-    it is null, holds a null or is so long that scores might not fit 64 bits. Where one vector has
-    fewer components than another, the missing ones are 0.
+    from 1, ``vec_id`` and the exact ``score``; ties go to the smaller id. A score beyond 9e18,
+    about the most that 64 bits hold, is clipped. A vector that is null or holds a null takes no
+    part. Where one vector has fewer components than another, the missing ones are 0.
 
     The vectors are cut into shards by length and the queries into blocks, and a task searches one
     shard for one block. The longest shard goes first. A query then visits only those other shards
@@ -112,7 +112,7 @@ def _measured(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     measured = one_per_id(rows, "vec_id", "vector").withColumn("length", F.sqrt(squares))
-    return measured.where(F.col("length") < _LONGEST)
+    return measured.dropna(subset="length")
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,7 @@ class Vectors:
     @classmethod
     def of(cls, table: pa.Table) -> Vectors:
         """From the columns ``vec_id``, ``vector`` and ``length``."""
-        values = as_matrix(table["vector"], np.float64)
+        values = as_matrix(table["vector"], np.int64)
         return cls(table["vec_id"].to_numpy(), values, table["length"].to_numpy())
 
     def __getitem__(self, rows: slice | np.ndarray) -> Vectors:
@@ -143,9 +143,11 @@ class Vectors:
 
     def products(self, others: Vectors) -> np.ndarray:
         """The exact product of each with each. Doubles hold every partial sum below 2 ** 53."""
+        rounded = self.values.astype(np.float64) @ others.values.astype(np.float64).T
+        scores = rounded.clip(-_LARGEST, _LARGEST).astype(np.int64)
         if self.lengths.max(initial=0) * others.lengths.max(initial=0) < 2.0**52:
-            return (self.values @ others.values.T).astype(np.int64)
-        return self.values.astype(np.int64) @ others.values.astype(np.int64).T
+            return scores
+        return np.where(np.abs(scores) < _LARGEST, self.values @ others.values.T, scores)
 
 
 def _buckets(shard: Vectors) -> Iterator[Vectors]:
@@ -164,6 +166,7 @@ def bucket_candidates(queries: Vectors, floors: np.ndarray, bucket: Vectors) ->
     Coordinates are used where the needed cosine fixes the sign of the query's largest one, since
     that alone rules out about half of a bucket. Elsewhere only lengths are compared.
     """
+    floors = np.where(floors > -_LARGEST, floors, -np.inf)
     candidates = np.outer(queries.lengths * (1 + _SLACK), bucket.lengths) >= floors[:, None]
     cosines = floors / np.maximum(queries.lengths * bucket.lengths[0], 1)
     widest = np.arccos(np.clip(cosines - _SLACK, -1, 1))
