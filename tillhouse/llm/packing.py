@@ -11,16 +11,18 @@ import math
 from bisect import bisect_left, insort
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import prepare_workers
-from tillhouse.llm.tokenizing import token_ids
+from tillhouse.llm.tasks import as_lists, offsets_of, prepare_workers
+from tillhouse.llm.tokenizing import checksums, encoding_batches
 from tillhouse.sources.scratch import Store, materialize, workspace
 
+_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 _PLACEMENT = "item long, bin long, offset long, reopened_length long"
 
 
@@ -49,24 +51,32 @@ def cut_into_pieces(
 ) -> DataFrame:
     """The ``ids`` of each ``text`` and then ``end_id``, cut after every ``capacity`` of them.
 
-    Each row has ``doc_id``, ``piece`` from 0, its ``start`` in the document and its ``length``. A
-    null or blank text is just the end id. Every row with an id is cut, repeated ones too.
+    Each row has ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and the
+    checksum ``ids_crc32``. A null or blank text is just the end id. Every row with an id is cut,
+    repeated ones too.
     """
-    ids = token_ids("text", tokenizer_file, end_id).alias("ids")
-    firsts = F.sequence(F.lit(1), F.size("ids"), F.lit(capacity))
-    pieces = F.transform(firsts, lambda first: F.slice("ids", first, capacity))
-    return (
-        documents.where(F.col("doc_id").isNotNull())
-        .select("doc_id", ids)
-        .select("doc_id", F.posexplode_outer(pieces).alias("piece", "ids"))
-        .select(
-            "doc_id",
-            "piece",
-            (F.col("piece").cast("long") * capacity).alias("start"),
-            F.size("ids").cast("long").alias("length"),
-            "ids",
+
+    def cut(rows: pa.RecordBatch, ids: pa.ListArray) -> pa.RecordBatch:
+        bounds = ids.offsets.to_numpy().astype(np.int64)
+        counts = (np.diff(bounds) - 1) // capacity + 1
+        owners = np.repeat(np.arange(len(ids)), counts)
+        numbers = np.arange(len(owners)) - offsets_of(counts)[owners]
+        offsets = np.append(bounds[owners] + numbers * capacity, bounds[-1])
+        pieces = as_lists(ids.values, offsets)
+        return pa.record_batch(
+            {
+                "doc_id": rows["doc_id"].take(owners),
+                "piece": numbers.astype(np.int32),
+                "start": numbers * capacity,
+                "length": np.diff(offsets),
+                "ids_crc32": checksums(pieces),
+                "ids": pieces,
+            }
         )
-    )
+
+    encoded = encoding_batches(tokenizer_file, end_id)
+    texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    return texts.mapInArrow(lambda batches: starmap(cut, encoded(batches)), _PIECES)
 
 
 def pack(items: DataFrame, packing: Packing = Packing()) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.llm.mixing import Mixture, cyclic_weights, mix_sources
 from tillhouse.llm.packing import cut_into_pieces
 from tillhouse.llm.quality import QualityModel, fit_quality_model, length_class
 from tillhouse.llm.tables import read_corpus_table
-from tillhouse.llm.tokenizing import ids_crc32, tokenizer_path
+from tillhouse.llm.tokenizing import tokenizer_path
 from tillhouse.llm.words import word_count
 
 TOKENIZER = "word_bpe_49k.json"
@@ -54,6 +54,5 @@ def mixture_by_words(documents: DataFrame) -> Mixture:
 
 
 def context_pieces(documents: DataFrame) -> DataFrame:
-    """The documents' tokens in pieces that fit the context, each with its ``ids_crc32``."""
-    pieces = cut_into_pieces(documents, tokenizer_path(TOKENIZER), SEQUENCE_END_ID, CONTEXT_TOKENS)
-    return pieces.withColumn("ids_crc32", ids_crc32("ids"))
+    """The documents' tokens in pieces that fit the context."""
+    return cut_into_pieces(documents, tokenizer_path(TOKENIZER), SEQUENCE_END_ID, CONTEXT_TOKENS)

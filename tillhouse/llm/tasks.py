@@ -60,7 +60,10 @@ def slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         if pa.types.is_string(values.type) or pa.types.is_large_string(values.type):
             sizes += pc.binary_length(values).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
+        yield slice(start, end)
+        # Workers outlive their jobs, and Arrow would keep the most that any slice ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def vectorised(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

@@ -11,7 +11,6 @@ A token folder holds two ORC tables:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tables import join_by_id, one_per_id
-from tillhouse.llm.tasks import prepare_workers, slices
-from tillhouse.llm.tokenizing import encoder, shared_definition
+from tillhouse.llm.tokenizing import Batches, encoding_batches
 from tillhouse.operators.ranking import with_running_totals
 
 _TOKENS = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
@@ -64,25 +62,22 @@ def write_token_files(
     A null or blank text is just the end id. The texts are shuffled once, into ranges of ids, and
     the token ids go straight from the tokenizer to the files. An existing folder is an error.
     """
-    prepare_workers()
-    spark, definition = documents.sparkSession, shared_definition(tokenizer_file)
+    spark, encoded = documents.sparkSession, encoding_batches(tokenizer_file, end_id)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         written = 0
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                ids = encoder(definition.value)(batch["text"][rows], end_id)
-                offsets = ids.offsets.to_numpy().astype(np.int64)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows],
-                        "shard": batch["shard"][rows],
-                        "start_in_shard": written + offsets[:-1],
-                        "n_tokens": np.diff(offsets),
-                        "ids": ids,
-                    }
-                )
-                written += offsets[-1]
+        for rows, ids in encoded(batches):
+            offsets = ids.offsets.to_numpy().astype(np.int64)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "shard": rows["shard"],
+                    "start_in_shard": written + offsets[:-1],
+                    "n_tokens": np.diff(offsets),
+                    "ids": ids,
+                }
+            )
+            written += offsets[-1]
 
     (
         one_per_id(documents.select(F.col("doc_id").cast("long"), "text"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -16,9 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.tasks import as_lists, offsets_of, vectorised
+from tillhouse.llm.tasks import as_lists, offsets_of, prepare_workers, slices, vectorised
 from tillhouse.llm.words import WordMemo, Words
 
+Batches = Iterator[pa.RecordBatch]
+EncodedBatches = Iterator[tuple[pa.RecordBatch, pa.ListArray]]
+
 # How word-level BPE tokenizers normalise a text and split it before merging.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _WORD_LEVEL_NORMALIZERS = [
@@ -68,20 +72,32 @@ def is_word_level(definition: str) -> bool:
     )
 
 
-def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
-    """The ids of a whole text, without special tokens added, and then ``end_id``. Null is empty."""
+def encoding_batches(tokenizer_file: str, end_id: int) -> Callable[[Batches], EncodedBatches]:
+    """For ``mapInArrow``: a function that yields slices of a task's rows, each with its ids.
+
+    They are the ids of a whole ``text``, without special tokens added, and then ``end_id``. Null is
+    an empty text.
+    """
+    prepare_workers()
     definition = shared_definition(tokenizer_file)
-    return vectorised(lambda texts: encoder(definition.value)(texts, end_id), "array<int>")(text)
 
+    def encoded(batches: Batches) -> EncodedBatches:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                yield batch[rows], _encoder(definition.value)(batch["text"][rows], end_id)
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The unsigned CRC-32 of token ids, taken as little-endian unsigned 32-bit integers."""
+    return encoded
 
-    def checksums(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<u4")
-        bounds = pairwise(offsets_of(pc.list_value_length(lists).to_numpy()).tolist())
-        return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
 
+def checksums(ids: pa.Array) -> pa.Array:
+    """The unsigned CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
+    values = ids.flatten().to_numpy().astype("<u4")
+    bounds = pairwise(offsets_of(pc.list_value_length(ids).to_numpy()).tolist())
+    return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
+
+
+def ids_crc32(ids: Column | str) -> Column:
+    """:func:`checksums` as a column."""
     return vectorised(checksums, "long")(ids)
 
 
@@ -133,6 +149,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
+def _encoder(definition: str) -> Encoder:
     """This process's encoder, which keeps what it has learned from one task to the next."""
     return Encoder(definition)
