@@ -48,3 +48,11 @@ def test_the_required_count_keeps_threshold_pairs_and_drops_unrelated_ones():
 
     assert passing(0.98) > 0.9999
     assert passing(0.3) < 0.001
+
+
+def test_vectors_in_a_narrow_cone_are_known_to_need_more_hyperplanes():
+    counting, noise = CollisionCounting(), np.random.default_rng(0).normal(size=(300, 64))
+    for vectors in (noise, noise + 2):
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        sides = units @ counting.directions(64, 500, purpose=0) > 0
+        assert abs(counting.separation([units]) - (sides[1:] != sides[:-1]).mean()) < 0.03

@@ -37,8 +37,10 @@ _LINKS = "first long, links long, root long"
 # A window reaches this many standard deviations of a threshold pair's projected distance.
 _WINDOW_DEVIATIONS = 2.0
 _QUERIES_AT_ONCE = 128
-# Crowds are looked for in a sample. That only saves work: one that is missed goes through tiles.
-_CROWD_SAMPLE, _SMALLEST_CROWD = 2048, 8
+# A sample shows the crowds and how finely to cut. That decides the work only, never the recall.
+_SAMPLE_VECTORS, _SMALLEST_CROWD = 1024, 4
+# A cell's number has a bit per hyperplane.
+_MOST_PLANES = 62
 _NO_CROWD = 0
 
 
@@ -76,24 +78,25 @@ class CollisionCounting:
     def cuts(self, planes: int) -> int:
         """How often to cut with so many hyperplanes, so that a threshold pair shares a cell."""
         together = (1 - math.acos(self.threshold) / math.pi) ** planes
-        return math.ceil(math.log(self.miss_rate / 2) / math.log(1 - together)) if planes else 1
+        return math.ceil(math.log(self.miss_rate / 2) / math.log1p(-together)) if planes else 1
 
     def directions(self, dimensions: int, count: int, purpose: int) -> np.ndarray:
         """Gaussian directions as columns, the same in every task."""
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimensions, count))
 
-    def crowd_centres(self, sample: pa.ChunkedArray) -> list[np.ndarray]:
-        """The mean directions of the dense groups in a sample of vectors."""
-        lengths, centres = pc.list_value_length(sample).to_numpy(), []
-        for dimensions in np.unique(lengths):
-            units = _units(sample.filter(lengths == dimensions))
-            near = units @ units.T >= self.threshold
-            while (sizes := near.sum(axis=1)).max() >= _SMALLEST_CROWD:
-                members = near[sizes.argmax()].copy()
-                mean = units[members].mean(axis=0)
-                centres.append(mean / np.linalg.norm(mean))
-                near[members] = near[:, members] = False
-        return centres
+    def crowd_centres(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """The mean directions of the dense groups among some unit vectors."""
+        near = units @ units.T >= self.threshold
+        while (sizes := near.sum(axis=1)).max() >= _SMALLEST_CROWD:
+            members = near[sizes.argmax()].copy()
+            mean = units[members].mean(axis=0)
+            yield mean / np.linalg.norm(mean)
+            near[members] = near[:, members] = False
+
+    def separation(self, samples: list[np.ndarray]) -> float:
+        """How likely a hyperplane is to part two unlinked vectors: less so in a narrow cone."""
+        cosines = np.concatenate([[0.0], *((units @ units.T).ravel() for units in samples)])
+        return np.arccos(cosines[cosines < self.threshold].clip(0)).mean() / math.pi
 
     def crowds(self, centres: list[np.ndarray], vectors: pa.Array) -> pa.Array:
         """For each vector, the number from 1 of a centre within half the threshold's angle."""
@@ -176,10 +179,14 @@ def near_duplicate_vectors(
 
 def _placed(distinct: DataFrame, counting: CollisionCounting, store: Store) -> DataFrame:
     """Add each vector's ``cells``, one per cut, and its ``crowd``."""
-    planes = F.greatest(F.ceil(F.log2(F.count("*") / counting.cell_size)), F.lit(0))
+    sample = distinct.orderBy(F.xxhash64("first")).limit(_SAMPLE_VECTORS).toArrow()
+    lengths = sample["dimensions"].to_numpy()
+    samples = [_units(sample["embedding"].filter(lengths == length)) for length in set(lengths)]
+    centres = [centre for units in samples for centre in counting.crowd_centres(units)]
+
+    needed = F.log(counting.cell_size / F.count("*")) / math.log(1 - counting.separation(samples))
+    planes = F.least(F.greatest(F.ceil(needed), F.lit(0)), F.lit(_MOST_PLANES))
     spaces = store(distinct.groupBy(*_SPACE).agg(planes.alias("planes")))
-    sample = distinct.orderBy(F.xxhash64("first")).limit(_CROWD_SAMPLE).select("embedding")
-    centres = counting.crowd_centres(sample.toArrow()["embedding"])
     places = {
         "cells": vectorised(counting.cells, "array<long>")("embedding", "planes"),
         "crowd": vectorised(partial(counting.crowds, centres), "long")("embedding"),
