@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import as_lists, offsets_of, prepare_workers
 from tillhouse.llm.tokenizing import checksums, encoding_batches
+from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import Store, materialize, workspace
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
@@ -102,7 +103,7 @@ def pack(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
     )
     with workspace(items.sparkSession) as store:
         places = materialize(_place(lengths, partitions, packing, store), "places")
-    placed = numbered.join(places.hint("shuffle_hash"), "item")
+    placed = lookup(numbered, {"item": places}, saltings={})
     return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.dataset import table_path
 
-# The most ids to hand to every executor: 32 MB of them, and a few times that as a hash table.
-_BROADCAST_IDS = 4_000_000
+# The most ids to hand to every executor: 16 MB of them, and a few times that as a hash table.
+_BROADCAST_IDS = 2_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
