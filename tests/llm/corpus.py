@@ -37,7 +37,7 @@ ODD_TEXTS = [
     "<|endoftext|>a<|startoftext|>'s <|ENDOFTEXT|> <|endoftext| ≯ <|endoftext|≯",
     "é ́e İstanbul ΟΔΟΣ ǅ ß ẞ 각 Å",
     "2024-01-05 3.14 ½ ٣ x2y 😀👍🏽 日本語のテキスト。",
-    "!!! ??? ...",
+    "!!! ??? ... end.'s we'r.e it's!? A;b é, x.́",
 ]
 
 

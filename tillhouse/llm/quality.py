@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.factorisation_machine import FactorisationMachine, SparseRows, Training
 from tillhouse.llm.tables import one_per_id
 from tillhouse.llm.tasks import as_binaries, as_matrix, from_binaries, offsets_of, vectorised
-from tillhouse.llm.words import Words, window_hashes
+from tillhouse.llm.words import Words, is_among, window_hashes
 
 _WORD_SLOTS = 2**14
 _METADATA_SLOTS = 2**10
@@ -148,8 +148,7 @@ def _structure(words: Words, hashes: np.ndarray, owners: np.ndarray) -> np.ndarr
         return np.bincount(owners, values, texts) / word_counts
 
     def byte_share(kind: bytes) -> np.ndarray:
-        marks = words.data.tobytes().translate(bytes(byte in kind for byte in range(256)))
-        before = np.searchsorted(np.flatnonzero(np.frombuffer(marks, bool)), words.text_offsets)
+        before = np.searchsorted(np.flatnonzero(is_among(words.data, kind)), words.text_offsets)
         return np.sqrt(np.diff(before) / np.maximum(np.diff(words.text_offsets), 1))
 
     def repeated_share(width: int) -> np.ndarray:

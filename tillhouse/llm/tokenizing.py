@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -40,6 +41,8 @@ _WORD_LEVEL_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# Such tokenizers always cut between a letter and these, so a word is the same with or without them.
+_PUNCTUATION = ".,;:!?"
 _WORDS_PER_CALL = 256
 # A control character that is one token, and hardly ever part of a word.
 _SEPARATOR = "\x01"
@@ -58,17 +61,15 @@ def shared_definition(path: str) -> Broadcast[str]:
 def is_word_level(definition: str) -> bool:
     """Whether this is a BPE tokenizer that drops white space and never looks across it."""
     parts = json.loads(definition)
-    model = parts["model"]
+    model, added = parts["model"], parts["added_tokens"]
     return (
         (parts["normalizer"] or {}).get("normalizers") == _WORD_LEVEL_NORMALIZERS
         and (parts["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_LEVEL_SPLITTERS
         and model["type"] == "BPE"
         and bool(model["end_of_word_suffix"])
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
-        and not any(
-            token["normalized"] or token["single_word"] or len(token["content"].split()) > 1
-            for token in parts["added_tokens"]
-        )
+        and not any(token["normalized"] or token["single_word"] for token in added)
+        and not any(re.search(rf"[\s{_PUNCTUATION}]", token["content"]) for token in added)
     )
 
 
@@ -117,7 +118,7 @@ class Encoder:
     def __call__(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``."""
         if self._memo:
-            words = Words.of(texts)
+            words = Words.of(texts, detached=_PUNCTUATION.encode())
             lists = self._memo(words.strings())
             offsets = lists.offsets.to_numpy()[words.offsets]
         else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,6 +20,12 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 _ODD_MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
+def is_among(data: np.ndarray, chosen: bytes) -> np.ndarray:
+    """Whether each byte is one of the chosen."""
+    table = bytes(byte in chosen for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, as positions in their joined UTF-8 bytes. Null has none."""
@@ -31,13 +38,19 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray) -> Words:
-        """Split the texts. Text ``i`` has the words from ``offsets[i]`` to ``offsets[i + 1]``."""
+    def of(cls, texts: pa.Array | pa.ChunkedArray, detached: bytes = b"") -> Words:
+        """Split the texts. Text ``i`` has the words from ``offsets[i]`` to ``offsets[i + 1]``.
+
+        One of the ``detached`` marks begins a new word where it follows an ASCII letter.
+        """
         data, text_offsets = from_binaries(texts, np.uint8)
         in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         continues = np.zeros(len(data) + 1, bool)
         continues[1:-1] = in_word[1:] & in_word[:-1]
         continues[text_offsets] = False
+        if detached:
+            marks = np.flatnonzero(is_among(data[1:], detached))
+            continues[marks[is_among(data[marks], string.ascii_letters.encode())] + 1] = False
         starts = np.flatnonzero(in_word & ~continues[:-1])
         ends = np.flatnonzero(in_word & ~continues[1:]) + 1
         return cls(data, in_word, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
@@ -99,7 +112,7 @@ class WordMemo:
     That costs time but changes no result.
     """
 
-    def __init__(self, function: Callable[[list[str]], pa.Array], limit: int = 20 * 1024 * 1024):
+    def __init__(self, function: Callable[[list[str]], pa.Array], limit: int = 28 * 1024 * 1024):
         self._function, self._limit = function, limit
         self._known, self._results = pa.array([], pa.binary()), function([])
 
