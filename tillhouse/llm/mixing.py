@@ -51,7 +51,7 @@ def mix_sources(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    lot_documents: int = 20_000,
+    lot_documents: int = 1_000,
 ) -> Mixture:
     """Draw ``share`` of the total size of the documents, split among sources by weight.
 
