@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
 from importlib import resources
 from itertools import pairwise
+from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 
+T, V = TypeVar("T"), TypeVar("V")
+
 # Working arrays take some twenty times the text that they describe.
 SLICE_BYTES = 4 * 1024 * 1024
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_built: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def prepare_workers() -> None:
     """Make this library importable on the executors, whether or not it is installed there.
@@ -62,8 +70,21 @@ def slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
         yield slice(start, end)
-        # Workers outlive their jobs, and Arrow would keep the most that any slice ever needed.
-        pa.default_memory_pool().release_unused()
+        _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their jobs, and allocators would keep the most that any slice ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def kept_for_job(shared: Broadcast[V], build: Callable[[V], T]) -> T:
+    """What a worker builds from a broadcast value, kept until it runs a task of another job."""
+    if shared not in _built:
+        _built[shared] = build(shared.value)
+    return _built[shared]
 
 
 def vectorised(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

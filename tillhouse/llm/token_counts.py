@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tables import one_per_id
-from tillhouse.llm.tasks import run_sums, vectorised
+from tillhouse.llm.tasks import kept_for_job, run_sums, vectorised
 from tillhouse.llm.tokenizing import is_word_level, shared_definition
 from tillhouse.llm.transducer import START, CountingTransducer
 from tillhouse.llm.words import WHITE_SPACE, WordMemo, Words
@@ -56,7 +55,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, chunk_size: int = 32
         raise ValueError(f"{tokenizer_file} is not a word-level BPE tokenizer.")
 
     def counter() -> ChunkCounter:
-        return _chunk_counter(definition.value)
+        return kept_for_job(definition, ChunkCounter)
 
     whole_count = vectorised(lambda texts: counter().whole_counts(texts), "long")
     cut = vectorised(lambda texts: counter().chunks(texts, chunk_size), "array<string>")
@@ -142,9 +141,3 @@ class ChunkCounter:
         chains = ([StateMap(**fields) for fields in maps] for maps in documents.to_pylist())
         counts = [[part.tokens for part in prefix_scan(chain, self.compose)] for chain in chains]
         return pa.array(counts, pa.list_(pa.int64()))
-
-
-@lru_cache(maxsize=1)
-def _chunk_counter(definition: str) -> ChunkCounter:
-    """This process's counter, which keeps its compiled transitions from one task to the next."""
-    return ChunkCounter(definition)

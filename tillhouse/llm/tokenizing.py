@@ -7,7 +7,6 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,7 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.tasks import as_lists, offsets_of, prepare_workers, slices, vectorised
+from tillhouse.llm.tasks import (
+    as_lists,
+    kept_for_job,
+    offsets_of,
+    prepare_workers,
+    slices,
+    vectorised,
+)
 from tillhouse.llm.words import WordMemo, Words
 
 Batches = Iterator[pa.RecordBatch]
@@ -83,9 +89,10 @@ def encoding_batches(tokenizer_file: str, end_id: int) -> Callable[[Batches], En
     definition = shared_definition(tokenizer_file)
 
     def encoded(batches: Batches) -> EncodedBatches:
+        encoder = kept_for_job(definition, Encoder)
         for batch in batches:
             for rows in slices(batch["text"]):
-                yield batch[rows], _encoder(definition.value)(batch["text"][rows], end_id)
+                yield batch[rows], encoder(batch["text"][rows], end_id)
 
     return encoded
 
@@ -147,9 +154,3 @@ class Encoder:
             else:
                 parts.append(self._encode_each(some))
         return pa.concat_arrays(parts)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """This process's encoder, which keeps what it has learned from one task to the next."""
-    return Encoder(definition)
