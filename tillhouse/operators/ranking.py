@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.dedup import Order
 from tillhouse.operators.sizing import shuffle_partitions
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Store, materialize
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, places: int) -> DataFrame:
@@ -23,17 +23,20 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, places: i
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def with_running_totals(rows: DataFrame, order: Order, **measures: Column) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, order: Order, store: Store = materialize, **measures: Column
+) -> DataFrame:
     """Add, for each named measure, its exact sum from the table's first row through this one.
 
     A window without a partition would sort everything in one task. Here the rows are cut into
     sorted ranges, each range is summed by itself, and the totals of the ranges before it are
     added. ``order`` must have no ties, and measures must be integers or decimals without nulls.
+    The result reads a copy of the rows, which ``store`` keeps.
     """
     ranges = shuffle_partitions(rows)
     # Range bounds come from a sample, so the cut is stored to be the same for both passes.
     cut = rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
-    cut = materialize(cut, "ranges")
+    cut = store(cut)
 
     per_range = cut.groupBy("_range").agg(*(F.sum(m).alias(name) for name, m in measures.items()))
     totals = {row["_range"]: row for row in per_range.collect()}
