@@ -78,3 +78,20 @@ def test_shared_documents_go_where_they_save_repetition(spark):
     assert {row.copies for row in draws} == {1}
     shared = Counter(row.drawn_for[0] for row in draws if len(row.sources) == 2)
     assert shared == {"books": 5, "web": 5}
+
+
+@pytest.mark.parametrize("target", [400, 700])
+def test_a_target_of_less_than_a_document_per_lot_is_still_met(spark, target):
+    table = spark.range(2000).selectExpr("id AS doc_id", "array('a', 'b') AS sources", "10 AS size")
+    weights = frame(spark, [("a", 9.0), ("b", 1.0)], WEIGHTS)
+    draws = mix_sources(table, weights, share=target / 20_000, lot_documents=20).draws.collect()
+    copies = Counter(source for row in draws for source in row.drawn_for)
+    assert copies == {"a": 9 * target // 100, "b": target // 100}
+
+
+def test_a_thin_draw_from_a_large_source_does_not_favour_short_documents(spark):
+    rows = [(n, ["hot"], [10, 1000][n % 2]) for n in range(6000)]
+    table, weights = frame(spark, rows, DOCUMENTS), frame(spark, [("hot", 1.0)], WEIGHTS)
+    draws = mix_sources(table, weights, share=0.04, lot_documents=20).draws
+    sizes = Counter(row.size for row in draws.where("copies > 0").collect())
+    assert sizes == pytest.approx({10: 120, 1000: 120}, rel=0.3)

@@ -23,6 +23,9 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.sources.scratch import Store, materialize, workspace
 
+_LOT = ("sources", "lot")
+_DRAWS = "doc_id long, sources array<string>, size long, copies long, drawn_for array<string>"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -64,6 +67,10 @@ def mix_sources(
     positive weight. Weights listed twice add up. The draw depends on the rows and ``seed`` only.
 
     A task draws from one lot of about ``lot_documents`` documents, however large their source is.
+    Amounts are rounded to whole documents once per pattern, so errors do not grow with the lots.
+
+    A row without an id is left out, and of rows that share one, the largest counts. Other columns
+    are ignored, and an empty table gives no quotas and no draws.
     """
     prepare_workers()
     sources = F.sort_array(F.array_distinct(F.coalesce("sources", F.array())))
@@ -79,16 +86,11 @@ def mix_sources(
         routes = _routes(patterns, quotas, max_repeats, store)
 
         luck = F.xxhash64("doc_id", F.lit(seed))
-        draws = (
-            lookup(rows, {"sources": store(patterns.join(routes, "sources", "left"))})
-            .withColumns({"luck": luck, "lot": F.pmod(luck, "lots")})
-            .groupBy("sources", "lot")
-            .applyInArrow(
-                _draw,
-                "doc_id long, sources array<string>, size long, copies long, "
-                "drawn_for array<string>",
-            )
+        dealt = lookup(rows, {"sources": patterns}).select(
+            *rows.columns, luck.alias("luck"), F.pmod(luck, "lots").alias("lot")
         )
+        plans = _lot_plans(dealt, routes, store)
+        draws = dealt.groupBy(*_LOT).cogroup(plans.groupBy(*_LOT)).applyInArrow(_draw, _DRAWS)
         return Mixture(quotas, materialize(draws, "draws"))
 
 
@@ -151,17 +153,31 @@ def _routes(patterns: DataFrame, quotas: DataFrame, max_repeats: int, store: Sto
     )
 
 
-def _draw(lot: pa.Table) -> pa.Table:
-    """Take a lot's proportional part of what its pattern gives, in whole documents.
+def _lot_plans(dealt: DataFrame, routes: DataFrame, store: Store) -> DataFrame:
+    """Each lot with its pattern's size and ``amounts``, and the size of its ``earlier`` lots."""
+    lots = store(dealt.groupBy(*_LOT).agg(F.sum("size").alias("size")))
+    lots = with_running_totals(lots, _LOT, store, end=F.col("size"))
+    start = F.col("end") - F.col("size")
+    patterns = lots.groupBy("sources").agg(
+        F.min(start).alias("pattern_start"), F.sum("size").alias("pattern_size")
+    )
+    return lookup(lots, {"sources": store(patterns.join(routes, "sources", "left"))}).select(
+        *_LOT, "pattern_size", "amounts", (start - F.col("pattern_start")).alias("earlier")
+    )
+
+
+def _draw(lot: pa.Table, plans: pa.Table) -> pa.Table:
+    """Take a lot's part of what its pattern gives, in whole documents.
 
-    All documents are taken equally often. For the remainder they are gone through once more in
-    seeded order, passing over those that no longer fit. The smallest of those is added after all
-    if that comes closer.
+    All documents are taken equally often. For the remainder they are gone through once more, lot
+    after lot and in seeded order. The lot in which it runs out passes over those that no longer
+    fit, and adds the smallest of them after all if that comes closer.
     """
+    (plan,) = plans.to_pylist()
     lot = lot.sort_by([("luck", "ascending"), ("doc_id", "ascending")])
-    sizes, amounts = lot["size"].to_numpy(), lot["amounts"][0].as_py() or []
-    passes, remainder = divmod(sum(amounts), max(lot["pattern_size"][0].as_py(), 1))
-    missing = remainder * int(sizes.sum()) / max(lot["pattern_size"][0].as_py(), 1)
+    sizes, amounts, earlier = lot["size"].to_numpy(), plan["amounts"] or [], plan["earlier"]
+    passes, remainder = divmod(sum(amounts), max(plan["pattern_size"], 1))
+    missing = remainder - earlier
 
     copies = np.where(sizes > 0, passes, 0)
     passed_over = []
@@ -174,10 +190,10 @@ def _draw(lot: pa.Table) -> pa.Table:
     if passed_over and sizes[smallest := min(passed_over, key=sizes.__getitem__)] < 2 * missing:
         copies[smallest] += 1
 
-    # The copies are laid end to end, and each source gets a stretch in proportion to its amount.
+    # The copies of all lots are laid end to end, and each source gets a stretch of its amount.
     lengths = np.repeat(sizes, copies)
-    middles = (np.cumsum(lengths) - lengths / 2) / max(lengths.sum(), 1)
-    owners = np.searchsorted(np.cumsum(amounts), middles * sum(amounts), "right")
+    middles = passes * earlier + min(earlier, remainder) + offsets_of(lengths)[:-1] + lengths // 2
+    owners = np.searchsorted(np.cumsum(amounts), np.minimum(middles, sum(amounts) - 1), "right")
     drawn_for = as_lists(lot["sources"][0].values.take(owners), offsets_of(copies))
     kept = lot.select(["doc_id", "sources", "size"])
     return kept.append_column("copies", [copies]).append_column("drawn_for", drawn_for)
