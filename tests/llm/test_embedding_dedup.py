@@ -8,7 +8,7 @@ import numpy as np
 
 from tests.llm.corpus import SCHEMAS, by_sql
 from tests.support import frame, rows_of
-from tillhouse.llm.embedding_dedup import CollisionCounting, near_duplicate_vectors
+from tillhouse.llm.embedding_dedup import CollisionCounting, near_duplicate_vectors, sample_by_work
 from tillhouse.llm.queries_sql import EMBEDDING_NEAR_DUPLICATES
 
 
@@ -56,3 +56,11 @@ def test_vectors_in_a_narrow_cone_are_known_to_need_more_hyperplanes():
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         sides = units @ counting.directions(64, 500, purpose=0) > 0
         assert abs(counting.separation([units]) - (sides[1:] != sides[:-1]).mean()) < 0.03
+
+
+def test_a_crowd_of_a_thousandth_of_the_rows_is_sampled_by_its_share_of_the_work(spark):
+    # One cell of 1,000 rows takes as many comparisons as the million rows that are alone.
+    members = spark.range(1_001_000).selectExpr("id AS first", "greatest(id, 999) AS cell")
+    chosen = [row.first for row in sample_by_work(members, 200).collect()]
+    assert len(set(chosen)) == 200
+    assert 70 < sum(first < 1000 for first in chosen) < 130

@@ -37,8 +37,8 @@ _LINKS = "first long, links long, root long"
 # A window reaches this many standard deviations of a threshold pair's projected distance.
 _WINDOW_DEVIATIONS = 2.0
 _QUERIES_AT_ONCE = 128
-# A sample shows the crowds and how finely to cut. That decides the work only, never the recall.
-_SAMPLE_VECTORS, _SMALLEST_CROWD = 1024, 4
+# How many vectors of a sample make a crowd.
+_SMALLEST_CROWD = 4
 # A cell's number has a bit per hyperplane.
 _MOST_PLANES = 62
 _NO_CROWD = 0
@@ -51,12 +51,16 @@ class CollisionCounting:
     A pair whose cosine is exactly ``threshold`` is missed with a chance below ``miss_rate``: half
     of it for never sharing a cell, half for colliding too seldom. Closer pairs are safer still.
     Cells hold ``cell_size`` vectors or fewer on average.
+
+    Two samples of ``sample_size`` vectors show how finely to cut and where the crowds are. They
+    decide the work only, never the recall.
     """
 
     threshold: float = 0.98
     miss_rate: float = 1e-6
     projections: int = 32
     cell_size: int = 2048
+    sample_size: int = 1024
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -134,6 +138,9 @@ def near_duplicate_vectors(
 
     Identical vectors are compared once. Pairs never leave their task, which returns only a count
     and one link per vector.
+
+    A row without an id is left out, and of rows that share one, that with the greatest vector
+    counts. Other columns are ignored, and an empty table gives no rows.
     """
     rows = one_per_id(vectors.select("vec_id", "embedding", "label"), "vec_id", "embedding")
     embedding = F.col("embedding")
@@ -179,19 +186,37 @@ def near_duplicate_vectors(
 
 def _placed(distinct: DataFrame, counting: CollisionCounting, store: Store) -> DataFrame:
     """Add each vector's ``cells``, one per cut, and its ``crowd``."""
-    sample = distinct.orderBy(F.xxhash64("first")).limit(_SAMPLE_VECTORS).toArrow()
-    lengths = sample["dimensions"].to_numpy()
-    samples = [_units(sample["embedding"].filter(lengths == length)) for length in set(lengths)]
-    centres = [centre for units in samples for centre in counting.crowd_centres(units)]
-
-    needed = F.log(counting.cell_size / F.count("*")) / math.log(1 - counting.separation(samples))
+    typical = _gathered(distinct.orderBy(F.xxhash64("first")).limit(counting.sample_size))
+    needed = F.log(counting.cell_size / F.count("*")) / math.log(1 - counting.separation(typical))
     planes = F.least(F.greatest(F.ceil(needed), F.lit(0)), F.lit(_MOST_PLANES))
     spaces = store(distinct.groupBy(*_SPACE).agg(planes.alias("planes")))
-    places = {
-        "cells": vectorised(counting.cells, "array<long>")("embedding", "planes"),
-        "crowd": vectorised(partial(counting.crowds, centres), "long")("embedding"),
-    }
-    return store(lookup(distinct, {_SPACE: spaces}).withColumns(places))
+    cells = vectorised(counting.cells, "array<long>")("embedding", "planes")
+    located = lookup(distinct, {_SPACE: spaces}).withColumn("cells", cells)
+
+    first_cut = located.select("first", F.xxhash64(*_SPACE, F.get("cells", 0)).alias("cell"))
+    chosen = sample_by_work(store(first_cut), counting.sample_size, store)
+    costly = _gathered(distinct.join(F.broadcast(chosen), "first", "left_semi"))
+    centres = [centre for units in costly for centre in counting.crowd_centres(units)]
+    crowd = vectorised(partial(counting.crowds, centres), "long")("embedding")
+    return store(located.withColumn("crowd", crowd))
+
+
+def sample_by_work(members: DataFrame, size: int, store: Store = materialize) -> DataFrame:
+    """The ``first`` of so many rows, each drawn in proportion to the rows in its ``cell``.
+
+    That is its share of all comparisons. So a crowd that would cost much is well represented,
+    however small a part of the table it is. The keys are those of Efraimidis and Spirakis (2006).
+    """
+    sized = lookup(members, {"cell": store(members.groupBy("cell").count())})
+    uniform = (F.shiftrightunsigned(F.xxhash64("first"), 11) + 1) / 2**53
+    return sized.orderBy(-F.log(uniform) / F.col("count"), "first").limit(size).select("first")
+
+
+def _gathered(sample: DataFrame) -> list[np.ndarray]:
+    """A sample as unit vectors, with a matrix for each number of dimensions."""
+    rows = sample.toArrow().sort_by("first")
+    lengths = rows["dimensions"].to_numpy()
+    return [_units(rows["embedding"].filter(lengths == length)) for length in np.unique(lengths)]
 
 
 def _crowd_links(placed: DataFrame, store: Store) -> DataFrame:
