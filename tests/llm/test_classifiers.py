@@ -78,6 +78,12 @@ def test_a_rare_language_is_learned_and_texts_without_letters_have_none(spark):
     assert all(0 < score <= 1 for *_, score in found[:4]) and found[-1][2] == 0
 
 
+def test_more_languages_than_landmarks_are_refused(spark):
+    table = spark.range(5).selectExpr("id AS doc_id", "'word' AS text", "string(id) AS lang")
+    with pytest.raises(ValueError, match="5 languages"):
+        fit_language_model(table, landmarks=4)
+
+
 def with_held_out_changed(spark, data_dir, folder):
     """A copy of the tables in which nothing that a classifier may not use is as it was."""
     rows, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))

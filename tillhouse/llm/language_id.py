@@ -145,6 +145,12 @@ def fit_language_model(
     order, so that a rare language is not crowded out. The first ``landmarks`` of them are the
     landmarks. Executors compute the kernel rows and the sums of the normal equations; only the
     landmarks' bits and those sums are gathered.
+
+    Every language needs a landmark, so more languages than ``landmarks`` are an error. That also
+    bounds the model, which takes 1 MB per language on each executor.
+
+    A row without an id is left out, and of rows that share one, that with the greatest text counts.
+    Other columns are ignored. An empty table gives a model without languages.
     """
     spark = documents.sparkSession
     labelled = one_per_id(documents.select("doc_id", "text", "lang"))
@@ -155,6 +161,8 @@ def fit_language_model(
         languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
         if not languages:
             return LanguageModel(kernel, [], np.zeros((1 << _GRAM_BITS, 0)))
+        if len(languages) > landmarks:
+            raise ValueError(f"{len(languages)} languages need more than {landmarks} landmarks.")
 
         first = sample.orderBy("turn", "lang").limit(landmarks).select("doc_id")
         signature = vectorised(kernel.signatures, "binary")("text").alias("bits")
@@ -181,7 +189,7 @@ def _has_letter(text: Column | str) -> Column:
 def _drawn_in_turn(ids: DataFrame, seed: int, store: Store) -> DataFrame:
     """The documents by their ``turn`` within their language, without sorting one in one task."""
     order = ["lang", F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    placed = with_running_totals(ids, order, place=F.lit(1))
+    placed = with_running_totals(ids, order, store, place=F.lit(1))
     starts = store(placed.groupBy("lang").agg(F.min("place").alias("start")))
     turns = lookup(placed, {"lang": starts}).selectExpr("doc_id", "lang", "place - start AS turn")
     return turns.orderBy("turn", "lang")
