@@ -68,3 +68,11 @@ def test_quantising_rounds_down_and_refuses_what_is_not_a_number(spark):
     table = frame(spark, [(vector,) for vector in vectors], "embedding array<float>")
     found = table.select(quantised(F.col("embedding"), 1024)).collect()
     assert [row[0] for row in found] == [[-1, 512], *[None] * 5]
+
+
+def test_a_search_leaves_no_copy_of_the_vectors_behind(spark, scratch):
+    vectors = spark.range(20).selectExpr("id AS vec_id", "array(id, 1L) AS vector")
+    before = set(scratch.iterdir())
+    assert top_inner_products(vectors, vectors, k=1).count() == 20
+    left = [path.name for path in set(scratch.iterdir()) - before if path.is_dir()]
+    assert [name.partition("-")[0] for name in left] == ["top"]

@@ -68,7 +68,7 @@ def top_inner_products(
         blocks = max(math.ceil(queries.count() / block_size), 1)
         queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
         by_length = [F.desc("length"), "vec_id"]
-        shards = with_running_totals(store(_measured(vectors)), by_length, place=F.lit(1))
+        shards = with_running_totals(store(_measured(vectors)), by_length, store, place=F.lit(1))
         shards = shards.withColumn("shard", F.expr(f"(place - 1) DIV {shard_size}")).drop("place")
 
         def search(visitors: DataFrame, visited: DataFrame) -> DataFrame:
