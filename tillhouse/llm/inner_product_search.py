@@ -59,6 +59,9 @@ def top_inner_products(
     The vectors are cut into shards by length and the queries into blocks, and a task searches one
     shard for one block. The longest shard goes first. A query then visits only those other shards
     that are long enough to beat what it found there.
+
+    A row without an id is left out, and of rows that share one, that with the greatest vector
+    counts. Other columns are ignored. If either table is empty, there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

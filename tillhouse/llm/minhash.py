@@ -115,6 +115,9 @@ def near_duplicate_documents(
 
     No bucket is expanded into its pairs. Equal sets are merged first. Each member of a bucket is
     then compared with one pivot, and buckets that this leaves undecided go to an exact filter.
+
+    A row without an id is left out, and of rows that share one, that with the greatest text counts.
+    Other columns are ignored, and an empty table gives no rows.
     """
     texts = one_per_id(documents.select("doc_id", "text"))
     sign = vectorised(banding.signatures, "size long, digest binary, halves array<long>")

@@ -54,7 +54,7 @@ def cut_into_pieces(
 
     Each row has ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and the
     checksum ``ids_crc32``. A null or blank text is just the end id. Every row with an id is cut,
-    repeated ones too.
+    repeated ones too. Other columns are ignored, and an empty table gives no rows.
     """
 
     def cut(rows: pa.RecordBatch, ids: pa.ListArray) -> pa.RecordBatch:
@@ -86,6 +86,9 @@ def pack(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
     A sequence has no gaps and never exceeds the capacity. Repeated rows are separate items. Other
     columns stay, except for earlier ones with those two names. A length that is null, below 1 or
     above the capacity is an error. Only lengths go through the tree.
+
+    Items of equal length are taken in the order in which they are stored. An empty table gives no
+    rows.
     """
     prepare_workers()
     # Items are numbered as they are stored, so the numbers hold if a later task is run again.

@@ -75,6 +75,9 @@ def fit_quality_model(
 
     The model is fitted on the ``max_training_rows`` labelled documents with the lowest seeded hash.
     Executors turn those into features, and only the features are gathered.
+
+    A row without an id is left out, and of rows that share one, that with the greatest text counts.
+    Columns that no metadata names are ignored. An empty table is like one without labels.
     """
     documents = one_per_id(documents)
     sample = (

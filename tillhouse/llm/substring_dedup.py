@@ -62,6 +62,9 @@ def remove_repeated_passages(
     the ``removed_spans`` as half-open ranges of word numbers, and all its columns but the text in
     the struct ``others``. A removed word takes the white space after it along; all other bytes
     stay. Null stays null, and a text shorter than a window is never touched.
+
+    A row without an id is left out, and of rows that share one, that with the greatest text counts.
+    Other columns may have any names, since they stay in ``others``. An empty table gives no rows.
     """
     prepare_workers()
     rows = one_per_id(documents)

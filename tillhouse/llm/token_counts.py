@@ -49,6 +49,9 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, chunk_size: int = 32
 
     Documents of one chunk are counted where they are read; only longer ones are shuffled.
     Tokenizers other than word-level BPE are refused.
+
+    A row without an id is left out, and of rows that share one, that with the greatest text counts.
+    Other columns are ignored, and an empty table gives no rows.
     """
     definition = shared_definition(tokenizer_file)
     if not is_word_level(definition.value):

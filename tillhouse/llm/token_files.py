@@ -61,6 +61,9 @@ def write_token_files(
 
     A null or blank text is just the end id. The texts are shuffled once, into ranges of ids, and
     the token ids go straight from the tokenizer to the files. An existing folder is an error.
+
+    A row without an id is left out, and of rows that share one, that with the greatest text counts.
+    Other columns are ignored, and an empty table gives a folder that reads back as no rows.
     """
     spark, encoded = documents.sparkSession, encoding_batches(tokenizer_file, end_id)
 
