@@ -114,6 +114,20 @@ def rows_scanned(table):
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(table):
+    """How many rows all shuffles of the table's own plan write."""
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = table.select("*")
+        fresh.collect()
+
+    def written(step):
+        metric, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(at)) for at in range(children.size()))
+
+    return written(fresh._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for a block."""

@@ -23,7 +23,7 @@ def rank_items(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     edges = materialize(baskets.ordinary_pairs().select(both_ways, "together"), "edges")
     strengths = materialize(_strengths(baskets), "strengths")
 
-    with repeated_lookup(edges, "other") as attach:
+    with repeated_lookup(edges, "other", summed_by="item") as attach:
 
         def gather(values: DataFrame) -> DataFrame:
             weighted = (F.col("together") * F.col("value")).alias("value")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.grid import CELL, Grid, cells_needed
 from tillhouse.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 from tillhouse.operators.skew import ORIGIN, SALT, Key, Salting, plan_salting, with_origin
 from tillhouse.operators.spans import Spans
@@ -21,6 +22,8 @@ _MUCH_LARGER = 8
 _BLOCK_BITS = 10
 # The most of a table, as stored, that one task may have to hold in a hash table.
 _HASHED_BYTES_PER_TASK = 8 * 1024 * 1024
+# The most keys whose values one task of an iteration looks up.
+_KEYS_PER_TASK = 1_000_000
 
 
 def large_keys(tables: Mapping[Key, DataFrame]) -> list[Key]:
@@ -100,24 +103,34 @@ def _in_same_blocks(table: DataFrame, spans: Spans, id_column: str) -> DataFrame
 
 
 @contextmanager
-def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookup(
+    rows: DataFrame, key: str, summed_by: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that inner-joins the same rows to table after table, as iterations do.
 
-    The first time that both sides are large, the rows are salted, shuffled and cached. From then
-    on each join moves only the table.
+    The first time that both sides are large, the rows are placed on a grid and cached. From then
+    on each join moves only the table. The grid's second axis is the column that the result will
+    be ``summed_by``, so each of its values comes from a few tasks, not from all of them.
     """
-
-    @cache
-    def placed() -> tuple[Salting, DataFrame]:
-        (salting,) = plan_salting(rows, [(key,)]).values()
-        parts = salting.split(rows).repartition(shuffle_partitions(rows), *salting.columns)
-        return salting, block.enter_context(cached(parts.sortWithinPartitions(*salting.columns)))
+    layout: tuple[Grid, DataFrame] | None = None
+
+    def lay_out(keys: int) -> tuple[Grid, DataFrame]:
+        side = math.ceil(max(math.sqrt(cells_needed(rows)), keys / _KEYS_PER_TASK))
+        # A key costs ``side`` copies and as many sums, which only pays if it has more rows.
+        slices = (side, side) if 2 * side * keys < rows.count() else (side * side, 1)
+        saltings = plan_salting(rows, [(key,), (summed_by,)])
+        grid = Grid((saltings[key,], saltings[summed_by,]), slices)
+        placed = block.enter_context(cached(grid.place(rows)))
+        # Spark relies on the layout of a cache only once it is filled.
+        placed.count()
+        return grid, placed
 
     def attach(table: DataFrame) -> DataFrame:
+        nonlocal layout
         if fits_broadcast(table) or fits_broadcast(rows):
             return rows.join(table, key)
-        salting, ready = placed()
-        return ready.join(salting.replicate(table), salting.columns).drop(SALT)
+        grid, placed = layout = layout or lay_out(table.count())
+        return grid.join(placed, table, axis=0).drop(CELL)
 
     with ExitStack() as block:
         yield attach
