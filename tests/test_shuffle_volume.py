@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import rows_of, rows_shuffled, settings
 from tillhouse.operators.lookup import repeated_lookup
 from tillhouse.sources.scratch import materialize
+from tillhouse.warehouse.star import Star
+
+ORDERS = 30_000
 
 
 @pytest.fixture(autouse=True)
@@ -17,6 +20,42 @@ def four_cores(monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
 
 
+@pytest.fixture(scope="module")
+def star(spark):
+    """Made-up sales with a hot product, a hot customer, and missing and repeated dimension rows."""
+    facts = spark.range(ORDERS, numPartitions=4).selectExpr(
+        "id AS order_id",
+        "timestamp_ntz '2019-01-01 00:00:00' AS order_date",
+        "id % 13 AS time_id",
+        "if(id % 3 = 0, 1, nullif(id % 503, 5)) AS product_id",
+        "if(id % 4 = 0, 1, nullif(id % 307, 5)) AS customer_id",
+        "1 AS quantity",
+        "cast(id AS decimal(15,2)) AS sale",
+    )
+    products = spark.range(500, numPartitions=1).selectExpr(
+        "id AS product_id",
+        "if(id = 9, NULL, md5(string(id))) AS product_name",
+        "cast(1 AS decimal(10,2)) AS product_price",
+    )
+    customers = spark.range(301, numPartitions=1).selectExpr(
+        "id % 300 AS customer_id", "concat('Customer ', id) AS customer_name"
+    )
+    days = spark.range(1, 13, numPartitions=1).selectExpr(
+        "id AS time_id",
+        "make_timestamp_ntz(2019, int(id), 1, 0, 0, 0) AS orderdate",
+        "int(id) AS cal_month",
+        "int((id + 2) DIV 3) AS cal_quarter",
+        "2019 AS cal_year",
+        "1 AS day_of_week",
+    )
+    return Star(*map(materialize, (facts, products, customers, days)))
+
+
+def joined_plainly(star, how):
+    rows = star.facts.join(star.products, "product_id", how)
+    return rows.join(star.customers, "customer_id", how).join(star.days, "time_id", how)
+
+
 def test_a_pass_over_a_dense_graph_moves_a_few_rows_per_node(spark, without_broadcast):
     nodes = 200
     edges = materialize(
@@ -30,3 +69,13 @@ def test_a_pass_over_a_dense_graph_moves_a_few_rows_per_node(spark, without_broa
         sums = attach(values).groupBy("item").sum("value")
         assert rows_of(sums) == [(item, sum(range(nodes))) for item in range(nodes)]
         assert rows_shuffled(sums) <= 4 * nodes
+
+
+def test_attributes_that_are_not_asked_for_do_not_make_the_facts_move(spark, star):
+    attributes = ["product_price", "customer_name", "orderdate"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "15k"}):
+        assert rows_shuffled(star.wide("left").select(*attributes)) >= ORDERS
+        sales = star.keeping(*attributes).wide("left")
+        assert rows_shuffled(sales) == 0
+    assert sales.columns == [*star.facts.columns, *attributes]
+    assert rows_of(sales) == rows_of(joined_plainly(star, "left").select(*sales.columns))

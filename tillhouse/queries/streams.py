@@ -83,7 +83,7 @@ def stream_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     start(schedule).awaitTermination()
     star = Star.read(_stored(spark, start(schedule), before.root).read)
     attributes = ["product_price", "customer_name", "orderdate"]
-    return star.wide("left").select(*star.facts.columns, *attributes)
+    return star.keeping(*attributes).wide("left").select(*star.facts.columns, *attributes)
 
 
 def stream_load_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

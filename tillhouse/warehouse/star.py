@@ -159,6 +159,17 @@ class Star:
         facts = lookup(nearby, {"time_id": days.select("time_id")}, "left_semi")
         return dataclasses.replace(self, facts=facts.select(*self.facts.columns), days=days)
 
+    def keeping(self, *attributes: str) -> Star:
+        """The star with only these attributes in its dimensions.
+
+        Joins are planned by the size of a dimension, so narrow it before them and not after.
+        """
+        products, customers, days = (
+            table.drop(*(name for name in table.columns[1:] if name not in attributes))
+            for table in (self.products, self.customers, self.days)
+        )
+        return Star(self.facts, products, customers, days)
+
     def wide(self, how: str = "inner") -> DataFrame:
         """Each fact with all attributes of its dimensions. ``left`` keeps facts that lack one."""
         dimensions = {key: self.by_name()[name] for key, name in FOREIGN_KEYS.items()}
