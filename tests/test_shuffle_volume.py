@@ -7,7 +7,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, rows_shuffled, settings
-from tillhouse.operators.lookup import repeated_lookup
+from tillhouse.operators.lookup import lookup_together, repeated_lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
@@ -79,3 +79,26 @@ def test_attributes_that_are_not_asked_for_do_not_make_the_facts_move(spark, sta
         assert rows_shuffled(sales) == 0
     assert sales.columns == [*star.facts.columns, *attributes]
     assert rows_of(sales) == rows_of(joined_plainly(star, "left").select(*sales.columns))
+
+
+def test_facts_are_shuffled_once_for_two_large_dimensions(star, without_broadcast):
+    sales = lookup_together(
+        star.facts, {"customer_id": star.customers, "product_id": star.products}, "left"
+    )
+    assert rows_of(sales) == rows_of(joined_plainly(star, "left").select(*sales.columns))
+    assert rows_shuffled(sales) < 1.2 * ORDERS
+
+
+def test_one_customer_buying_one_product_does_not_fill_one_task(spark, star, without_broadcast):
+    rows = spark.range(ORDERS, numPartitions=32).selectExpr(
+        "id", "if(id % 10 = 0, id % 300, 1) AS customer_id", "if(id % 10 = 0, 2L, 1) AS product_id"
+    )
+    sales = lookup_together(rows, {"customer_id": star.customers, "product_id": star.products})
+    sizes = [row[1] for row in sales.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 2
+
+
+def test_dimensions_are_not_copied_for_a_few_facts(star, without_broadcast):
+    few = materialize(star.facts.where("order_id < 10").coalesce(1))
+    sales = lookup_together(few, {"customer_id": star.customers, "product_id": star.products})
+    assert rows_shuffled(sales) <= 2 * 10 + star.customers.count() + star.products.count()

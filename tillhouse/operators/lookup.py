@@ -48,7 +48,7 @@ def lookup(
     * Otherwise both sides are shuffled, with hot keys salted. They are looked for unless
       ``saltings`` is given; pass an empty one for rows that are unique by key.
     """
-    keyed = {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
+    keyed = _by_key(tables)
     large = large_keys(keyed)
     saltings = plan_salting(rows, large) if saltings is None else saltings
     salted = [key for key in large if key in saltings and saltings[key].hot]
@@ -63,6 +63,48 @@ def lookup(
     return joined if ORIGIN in rows.columns else joined.drop(ORIGIN)
 
 
+def lookup_together(
+    rows: DataFrame,
+    tables: Mapping[str | Key, DataFrame],
+    how: str = "inner",
+    saltings: Mapping[Key, Salting] | None = None,
+) -> DataFrame:
+    """As :func:`lookup`, for rows that hold all the keys. Columns come in no fixed order.
+
+    Two large tables are joined in one shuffle of the rows, on a grid, so the first one's columns
+    never travel with them. That takes copies of both tables. Where the copies would outweigh the
+    rows, the tables are joined one after the other instead.
+    """
+    keyed = _by_key(tables)
+    large = {key: keyed[key] for key in large_keys(keyed)}
+    slices = _grid_slices(rows, large)
+    if not slices:
+        return lookup(rows, keyed, how, saltings)
+    saltings = plan_salting(rows, large) if saltings is None else saltings
+    grid = Grid(tuple(saltings.get(key, Salting(key)) for key in large), slices)
+    joined = grid.place(rows)
+    for axis, table in enumerate(large.values()):
+        joined = grid.join(joined, table, axis, how)
+    return lookup(joined.drop(CELL), {key: keyed[key] for key in keyed if key not in large}, how)
+
+
+def _by_key(tables: Mapping[str | Key, DataFrame]) -> dict[Key, DataFrame]:
+    return {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
+
+
+def _grid_slices(rows: DataFrame, tables: Mapping[Key, DataFrame]) -> tuple[int, int] | None:
+    """Into how many slices to cut each of two tables, if a grid is the cheaper way to join them."""
+    if len(tables) != 2 or rows.isStreaming:
+        return None
+    if any(rows.select(*key).dtypes != table.select(*key).dtypes for key, table in tables.items()):
+        return None
+    first, second = (max(estimated_bytes(table), 1) for table in tables.values())
+    # Slices of equal size need the fewest copies.
+    size = min(math.sqrt(first * second / cells_needed(rows)), _HASHED_BYTES_PER_TASK)
+    across, down = math.ceil(first / size), math.ceil(second / size)
+    return (across, down) if first * down + second * across <= estimated_bytes(rows) else None
+
+
 def _shuffled_join(rows: DataFrame, table: DataFrame, salting: Salting, how: str) -> DataFrame:
     """A hash join, which spares sorting the rows, wherever a task's part of the table is small."""
     if salting.hot and rows.select(*salting.key).dtypes != table.select(*salting.key).dtypes:

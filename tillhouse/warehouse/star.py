@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.money import total
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, lookup_together
 from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.operators.spans import Spans
 from tillhouse.operators.stacking import union_all
@@ -174,9 +174,10 @@ class Star:
         """Each fact with all attributes of its dimensions. ``left`` keeps facts that lack one."""
         dimensions = {key: self.by_name()[name] for key, name in FOREIGN_KEYS.items()}
         attributes = [name for table in dimensions.values() for name in table.columns[1:]]
-        # Products have the widest rows, so they join after the facts were shuffled by customer.
+        # Products have the widest rows, so they come second in case the facts are shuffled twice.
         in_join_order = {key: dimensions[key] for key in ("customer_id", "product_id", "time_id")}
-        return lookup(self.facts, in_join_order, how).select(*self.facts.columns, *attributes)
+        joined = lookup_together(self.facts, in_join_order, how)
+        return joined.select(*self.facts.columns, *attributes)
 
     def orders(self, attributes: Sequence[str] = (), **periods: Column | str) -> DataFrame:
         """Each fact with some product attributes and with named expressions of its time row."""
