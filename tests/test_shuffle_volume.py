@@ -6,10 +6,12 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, rows_shuffled, settings
+from tests.support import frame, rows_of, rows_shuffled, settings
 from tillhouse.operators.lookup import lookup_together, repeated_lookup
+from tillhouse.plans.suite import _condensed_facts
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.star import Star
+from tillhouse.streaming.live_reports import _repeated_orders, _with_dimension_flags
+from tillhouse.warehouse.star import Star, lacks_dimension
 
 ORDERS = 30_000
 
@@ -102,3 +104,29 @@ def test_dimensions_are_not_copied_for_a_few_facts(star, without_broadcast):
     few = materialize(star.facts.where("order_id < 10").coalesce(1))
     sales = lookup_together(few, {"customer_id": star.customers, "product_id": star.products})
     assert rows_shuffled(sales) <= 2 * 10 + star.customers.count() + star.products.count()
+
+
+def test_reports_on_a_large_catalogue_shuffle_the_facts_once(spark, star):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "15k"}):
+        condensed = _condensed_facts(star, 2019)
+        assert rows_shuffled(condensed) < 1.01 * ORDERS
+    key = ["product_id", "time_id"]
+    dated = star.facts.withColumn("time_id", F.expr("nullif(time_id, 0)"))
+    found, expected = (rows.groupBy(*key).sum("quantity", "sale") for rows in (condensed, dated))
+    assert rows_of(found) == rows_of(expected)
+
+
+def test_facts_without_dimensions_are_found_without_moving_names(spark, star):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "15k"}):
+        orphans = _with_dimension_flags(star.facts, star).where(lacks_dimension())
+        assert rows_shuffled(orphans) == 0
+    expected = joined_plainly(star, "left").where(lacks_dimension())
+    assert rows_of(orphans.select("order_id")) == rows_of(expected.select("order_id"))
+
+
+def test_repeated_orders_are_counted_without_shuffling_every_id(spark, star):
+    ids = [0, 63, 63, 64, -1, -1, -64, None, 2**63 - 1, 2**63 - 1, -(2**63)]
+    orders = star.facts.select("order_id").union(frame(spark, zip(ids), "order_id bigint"))
+    assert rows_of(_repeated_orders(orders)) == [(7,)]
+    assert rows_shuffled(_repeated_orders(orders)) < ORDERS / 32
+    assert rows_of(_repeated_orders(orders.limit(0))) == [(0,)]

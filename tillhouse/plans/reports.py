@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import season_of
 from tillhouse.functions.money import total
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.warehouse.star import QUARTERLY_VIEW, Star
 
 REPORT_YEAR = 2019
@@ -74,11 +75,14 @@ def seasonal_product_sales(star: Star) -> DataFrame:
 def revenue_rollup(star: Star) -> DataFrame:
     """Revenue by store, supplier, product and year, with subtotals and a grand total.
 
-    The subtotals are taken from the finest totals, so the facts are not expanded five times.
+    The subtotals are taken from the finest totals, so the facts are not expanded five times. The
+    sales of a large catalogue come summed per product and year, and need no shuffle for that.
     """
     names = ["store_name", "supplier_name", "product_name"]
     keys = [*names, "year"]
-    finest = star.sales(names, year="cal_year").groupBy(*keys).agg(total("sale").alias("sale"))
+    finest = star.sales(names, year="cal_year")
+    if fits_broadcast(star.products.select("product_id", *names)):
+        finest = finest.groupBy(*keys).agg(total("sale").alias("sale"))
     return finest.rollup(*keys).agg(total("sale").alias("total_revenue")).orderBy(*keys)
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import season_of
 from tillhouse.functions.money import total
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.skew import SALT, plan_salting
 from tillhouse.operators.stacking import union_labelled
 from tillhouse.plans import reports
 from tillhouse.schemas import MONEY_TOTAL
@@ -53,18 +55,24 @@ def _condensed_facts(star: Star, year: int) -> DataFrame:
 
     One time id stands for each class, so the reports run on the result as they would on the facts.
     A product's few rows lie together, which lets each report sum them before it shuffles.
+
+    With a large catalogue, a task's facts hardly shrink by summing. They are then shuffled once, by
+    product, and summed afterwards. A best-seller is summed in several parts.
     """
     day = F.col("orderdate")
     weekend = F.col("day_of_week").isin(*reports.FRIDAY_AND_SATURDAY)
     detail = F.when(F.col("cal_year") == year, F.struct("cal_month", weekend))
     alike = Window.partitionBy("cal_year", "cal_quarter", season_of(day), F.month(day) <= 6, detail)
     stand_ins = star.days.select("time_id", F.min("time_id").over(alike).alias("stand_in"))
-    return (
-        lookup(star.facts, {"time_id": stand_ins}, "left")
-        .groupBy("product_id", F.col("stand_in").alias("time_id"))
-        .agg(F.sum("quantity").alias("quantity"), total("sale").alias("sale"))
-        .repartition("product_id")
+    rows = lookup(star.facts, {"time_id": stand_ins}, "left").select(
+        "product_id", F.col("stand_in").alias("time_id"), "quantity", "sale"
     )
+    sums = F.sum("quantity").alias("quantity"), total("sale").alias("sale")
+    if fits_broadcast(star.products):
+        return rows.groupBy("product_id", "time_id").agg(*sums).repartition("product_id")
+    (salting,) = plan_salting(star.facts, [("product_id",)]).values()
+    parts = salting.split(rows).repartition(*salting.columns)
+    return parts.groupBy(*salting.columns, "time_id").agg(*sums).drop(SALT)
 
 
 def publish_reports(star: Star, output: str, year: int = reports.REPORT_YEAR) -> Reports:

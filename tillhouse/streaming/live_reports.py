@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Iterator
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from tillhouse.plans.reports import REPORT_YEAR
 from tillhouse.plans.suite import publish_reports, summarize
 from tillhouse.session import run_together
 from tillhouse.sources.published import Snapshot
-from tillhouse.warehouse.star import FACTS, Star, lacks_dimension
+from tillhouse.warehouse.star import FACTS, FOREIGN_KEYS, Star, lacks_dimension
 
 READINGS = "readings"
 
@@ -52,15 +52,34 @@ def report_during_load(
     return start.spark.read.parquet(f"{output}/{READINGS}")
 
 
+def _with_dimension_flags(facts: DataFrame, star: Star) -> DataFrame:
+    """The facts with a flag in place of each attribute that ``lacks_dimension`` asks for."""
+
+    def flagged(table: DataFrame, attribute: str) -> DataFrame:
+        flag = F.when(F.col(attribute).isNotNull(), True)
+        return table.select(table.columns[0], flag.alias(attribute))
+
+    products = flagged(star.products, "product_name")
+    customers = flagged(star.customers, "customer_name")
+    return Star(facts, products, customers, flagged(star.days, "orderdate")).wide("left")
+
+
+def _repeated_orders(orders: DataFrame) -> DataFrame:
+    """By how many the rows exceed their distinct order ids, which travel as bits, 64 to a row."""
+    words = orders.groupBy(F.shiftright("order_id", 6)).agg(
+        F.expr("count(*) - coalesce(bit_count(bit_or(shiftleft(1L, int(order_id & 63)))), 0) AS n")
+    )
+    return words.selectExpr("coalesce(sum(n), 0) AS repeated_orders")
+
+
 def _take_reading(warehouse: Snapshot, since: int, output: str, year: int) -> DataFrame:
     star, new_facts = Star.read(warehouse.read), warehouse.read_since(FACTS, since)
-    new_sales = dataclasses.replace(star, facts=new_facts).wide("left")
-    orphans = new_sales.agg(
+    orphans = _with_dimension_flags(new_facts.select(*FOREIGN_KEYS), star).agg(
         F.count("*").alias("new_facts"),
         F.count_if(lacks_dimension()).alias("new_facts_without_dimensions"),
     )
     could_repeat = narrowed(star.facts.select("order_id"), new_facts, ("order_id",))
-    repeats = could_repeat.selectExpr("count(*) - count(DISTINCT order_id) AS repeated_orders")
+    repeats = _repeated_orders(could_repeat)
     facts = star.facts.selectExpr("count(*) AS facts")
 
     reports = partial(publish_reports, star, output, year)
