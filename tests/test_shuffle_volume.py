@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, rows_shuffled, settings
+from tests.support import fact, frame, rows_of, rows_shuffled, settings
+from tillhouse.models.recommendations import recommend
 from tillhouse.operators.lookup import lookup_together, repeated_lookup
 from tillhouse.plans.suite import _condensed_facts
+from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.live_reports import _repeated_orders, _with_dimension_flags
 from tillhouse.warehouse.star import Star, lacks_dimension
@@ -130,3 +135,23 @@ def test_repeated_orders_are_counted_without_shuffling_every_id(spark, star):
     assert rows_of(_repeated_orders(orders)) == [(7,)]
     assert rows_shuffled(_repeated_orders(orders)) < ORDERS / 32
     assert rows_of(_repeated_orders(orders.limit(0))) == [(0,)]
+
+
+def test_candidates_are_shuffled_once_even_if_one_buyer_has_nearly_all(spark, without_broadcast):
+    owned = {0: range(1_100), **{buyer: range(buyer, 1_120, 56) for buyer in range(1, 56)}}
+    pairs = [(buyer, product) for buyer, products in owned.items() for product in products]
+    sales = [
+        fact(at, datetime(2019, 1, 1) + timedelta(seconds=at), product, buyer)
+        for at, (buyer, product) in enumerate(pairs)
+    ]
+    found = recommend(frame(spark, sales, FACT_SALES))
+
+    buyers = Counter(product for _, product in pairs)
+    popular = sorted(buyers, key=lambda product: (-buyers[product], product))
+    assert rows_of(found) == [
+        (buyer, place, product, buyers[product] / len(owned))
+        for buyer, products in owned.items()
+        for place, product in enumerate([p for p in popular if p not in products][:10], start=1)
+    ]
+    # A bought product moves to its rules and as a mark, and calls for one more candidate.
+    assert rows_shuffled(found) < 3 * len(pairs) + 2 * (10 * len(owned) + len(popular))

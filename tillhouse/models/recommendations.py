@@ -12,6 +12,7 @@ from tillhouse.operators.itemsets import frequent_pairs
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.operators.sizing import shuffle_partitions
+from tillhouse.operators.skew import SALT, plan_salting
 from tillhouse.operators.stacking import union_all
 from tillhouse.plans.copurchase import checkout_baskets
 from tillhouse.schemas import WALL_CLOCK
@@ -28,6 +29,8 @@ MIN_CONFIDENCE = 0.02
 # Pulls are summed as whole multiples of this, so that ties fall the same way on every run.
 _PULL_UNIT = 1e-9
 _RANKS_PER_ROW = 1_024
+# A task scores the candidates that stem from about so many pairs of customer and bought product.
+_OWNED_PER_TASK = 200_000
 
 
 def recommend(
@@ -58,35 +61,50 @@ def recommend(
     find_rules = partial(_rules, past, min_shared_baskets, min_confidence)
     (owned, popularity), rules = run_together(spark, [ownership, find_rules])
 
-    shares = popularity.select(F.col("product_id").alias("suggested"), "share")
-    rules = materialize(lookup(rules, {"suggested": shares}), "rules")
+    buyers = popularity.select(F.col("product_id").alias("suggested"), "buyers")
+    rules = materialize(lookup(rules, {"suggested": buyers}), "rules")
     pulled = lookup(owned, {"product_id": rules}).select(
         "customer_id",
         F.col("suggested").alias("product_id"),
         (F.col("confidence") * F.log1p("times") / _PULL_UNIT).cast("long").alias("pull"),
-        "share",
+        "buyers",
     )
-    popular = lookup(_ranks_to_try(owned, places), {"rank": popularity}).drop("rank")
-    bought = owned.select("customer_id", "product_id", F.lit(True).alias("bought"))
+    offers = union_all([pulled, _most_popular(owned, popularity, places)], fill_missing=True)
+    return _best_offers(offers, owned, places).select("customer_id", "place", "product_id", "score")
 
-    score = F.max("share") + F.coalesce(F.sum("pull"), F.lit(0)) * _PULL_UNIT
+
+def _best_offers(offers: DataFrame, owned: DataFrame, places: int) -> DataFrame:
+    """Score the offered products that a customer lacks, and give the best ones their ``place``.
+
+    One shuffle by customer serves both steps. A customer with very many products is scored in
+    parts, each for some of the products, and the best of each part are compared afterwards.
+    """
+    everyone = max(owned.select("customer_id").distinct().count(), 1)
+    tasks = max(shuffle_partitions(owned), owned.count() // _OWNED_PER_TASK)
+    (salting,) = plan_salting(owned, [("customer_id",)]).values()
+
+    # A row without a number of buyers says that the customer has the product.
+    rows = union_all([offers, owned.select("customer_id", "product_id")], fill_missing=True)
+    if salting.hot:
+        part = F.pmod(F.hash("product_id"), F.lit(salting.ways))
+        rows = rows.withColumn(SALT, F.when(salting.is_hot(), part).otherwise(0))
+    score = F.max("buyers") / everyone + F.coalesce(F.sum("pull"), F.lit(0)) * _PULL_UNIT
     candidates = (
-        union_all([pulled, popular, bought], fill_missing=True)
-        .groupBy("customer_id", "product_id")
-        .agg(score.alias("score"), F.max("bought").alias("bought"))
-        .where(F.col("bought").isNull())
+        rows.repartition(tasks, *salting.columns)
+        .groupBy(*salting.columns, "product_id")
+        .agg(score.alias("score"), F.max(F.col("buyers").isNull()).alias("bought"))
+        .where(~F.col("bought"))
     )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], places)
-    return best.select("customer_id", "place", "product_id", "score")
+    order = [F.desc("score"), "product_id"]
+    best = top_per_group(candidates, salting.columns, order, places)
+    return top_per_group(best, ["customer_id"], order, places) if salting.hot else best
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by number of buyers, and their ``share`` of all buyers."""
-    everyone = max(owned.select("customer_id").distinct().count(), 1)
-    buyers = owned.groupBy("product_id").count()
-    ranked = with_running_totals(buyers, [F.desc("count"), "product_id"], rank=F.lit(1))
-    share = (F.col("count") / everyone).alias("share")
-    return materialize(ranked.select("product_id", "rank", share), "popularity")
+    """Each product's number of ``buyers``, and its ``rank`` by that."""
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    ranked = with_running_totals(buyers, [F.desc("buyers"), "product_id"], rank=F.lit(1))
+    return materialize(ranked.select("product_id", "rank", "buyers"), "popularity")
 
 
 def _rules(past: DataFrame, min_shared_baskets: int, min_confidence: float) -> DataFrame:
@@ -103,17 +121,23 @@ def _rules(past: DataFrame, min_shared_baskets: int, min_confidence: float) -> D
     return pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= min_confidence)
 
 
-def _ranks_to_try(owned: DataFrame, places: int) -> DataFrame:
-    """Per customer, enough leading ranks to hold ``places`` products that they do not have.
+def _most_popular(owned: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
+    """Per customer, enough leading products to hold ``places`` that they do not have.
 
-    A customer who has bought nearly everything needs many, so ranks are dealt out in blocks.
+    Most customers need only the first block of ranks, which is broadcast. One who has bought
+    nearly everything needs many more, so further ranks are dealt out in blocks.
     """
     depth, start = F.col("depth"), F.col("start")
-    block = F.sequence(start, F.least(start + _RANKS_PER_ROW - 1, depth))
-    return (
-        owned.groupBy("customer_id")
-        .agg((F.count("*") + places).alias("depth"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
+    depths = owned.groupBy("customer_id").agg((F.count("*") + places).alias("depth"))
+    rank = F.explode(F.sequence(start, F.least(start + _RANKS_PER_ROW - 1, depth))).alias("rank")
+
+    leaders = F.broadcast(popularity.where(F.col("rank") <= _RANKS_PER_ROW))
+    first = depths.withColumn("start", F.lit(1)).select("customer_id", rank).join(leaders, "rank")
+    starts = F.sequence(F.lit(_RANKS_PER_ROW + 1), depth, F.lit(_RANKS_PER_ROW))
+    further = (
+        depths.where(depth > _RANKS_PER_ROW)
+        .withColumn("start", F.explode(starts))
         .repartition(shuffle_partitions(owned), "customer_id", "start")
-        .select("customer_id", F.explode(block).alias("rank"))
+        .select("customer_id", rank)
     )
+    return first.unionByName(lookup(further, {"rank": popularity})).drop("rank")
