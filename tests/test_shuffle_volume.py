@@ -155,3 +155,11 @@ def test_candidates_are_shuffled_once_even_if_one_buyer_has_nearly_all(spark, wi
     ]
     # A bought product moves to its rules and as a mark, and calls for one more candidate.
     assert rows_shuffled(found) < 3 * len(pairs) + 2 * (10 * len(owned) + len(popular))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_wide_table_shuffles_its_facts_once(spark, star, how):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}):
+        sales = star.wide(how)
+        assert ORDERS / 2 < rows_shuffled(sales) < 1.2 * ORDERS
+        assert rows_of(sales) == rows_of(joined_plainly(star, how).select(*sales.columns))
