@@ -11,6 +11,7 @@ from tillhouse.sources.dataset import read_table
 from tillhouse.sources.results import store_result, store_results
 from tillhouse.warehouse import enrichment, export, history, validation
 from tillhouse.warehouse.masters import store_resolved
+from tillhouse.warehouse.star import Star
 
 
 def plain_read(folder, columns=None):
@@ -25,6 +26,22 @@ def test_the_wide_table_replaces_an_earlier_one(spark, small_data, odd_data, tmp
     assert len(list(tmp_path.glob("_replaced/wide_sales-*"))) == 1
 
 
+def test_the_wide_table_takes_less_room_than_a_plain_write(spark, tmp_path):
+    ids = spark.range(20_000, numPartitions=1)
+    star = Star(
+        ids.selectExpr("id AS order_id", "id AS product_id", "id AS customer_id", "0L AS time_id"),
+        ids.selectExpr("id AS product_id", "md5(string(id)) AS product_name"),
+        ids.selectExpr("id AS customer_id", "md5(string(-id)) AS customer_name"),
+        spark.range(1).toDF("time_id"),
+    )
+    export.publish_wide_sales(star, str(tmp_path))
+    store_result(star.wide(), str(tmp_path), "plain")
+    wide, plain = tmp_path / "wide_sales", tmp_path / "plain"
+    assert plain_read(wide) == plain_read(plain) != []
+    sizes = [sum(file.stat().st_size for file in at.glob("*.parquet")) for at in (wide, plain)]
+    assert sizes[0] < 0.75 * sizes[1]
+
+
 def test_a_failing_result_leaves_all_earlier_ones(spark, tmp_path):
     store_result(spark.range(1), str(tmp_path), "first")
     with pytest.raises(KeyError):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import fact, frame, rows_of, rows_shuffled, settings
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.lookup import lookup_together, repeated_lookup
+from tillhouse.operators.sizing import estimated_bytes
 from tillhouse.plans.suite import _condensed_facts
 from tillhouse.schemas import FACT_SALES
 from tillhouse.sources.scratch import materialize
@@ -163,3 +164,21 @@ def test_the_wide_table_shuffles_its_facts_once(spark, star, how):
         sales = star.wide(how)
         assert ORDERS / 2 < rows_shuffled(sales) < 1.2 * ORDERS
         assert rows_of(sales) == rows_of(joined_plainly(star, how).select(*sales.columns))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_facts_of_popular_products_and_customers_are_not_shuffled(spark, star, how):
+    # Most facts use ten ids of each table, with a repeated customer and a nameless product.
+    regulars = {
+        "product_id": F.expr("if(order_id % 7 = 0, product_id, order_id % 10)"),
+        "customer_id": F.expr("if(order_id % 11 = 0, customer_id, order_id DIV 10 % 10)"),
+    }
+    facts = star.facts.withColumns(regulars)
+    facts = materialize(facts.union(facts.where("order_id < 100")))
+    skewed = Star(facts, star.products, star.customers, star.days)
+    narrow = skewed.keeping("product_name", "customer_name")
+    limit = estimated_bytes(narrow.customers) - 1
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        sales = narrow.wide(how)
+        assert 0 < rows_shuffled(sales) < ORDERS / 3
+        assert rows_of(sales) == rows_of(joined_plainly(skewed, how).select(*sales.columns))

@@ -17,18 +17,18 @@ REPLACED = "_replaced"
 
 
 def store_results(
-    spark: SparkSession, output: str, results: Mapping[str, Callable[[], DataFrame]]
+    spark: SparkSession, output: str, results: Mapping[str, Callable[[], DataFrame]], **options: str
 ) -> dict[str, DataFrame]:
     """Compute each result into ``<output>/<name>``, in place of an earlier one, and read it back.
 
     Nothing is replaced until all results are written. Earlier ones are not deleted but moved to
-    ``<output>/_replaced``, for you to expire.
+    ``<output>/_replaced``, for you to expire. ``options`` are those of Spark's Parquet writer.
     """
     run = uuid.uuid4().hex
 
     def write(name: str) -> StructType:
         rows = results[name]()
-        rows.write.parquet(f"{output}/.{name}-{run}")
+        rows.write.options(**options).parquet(f"{output}/.{name}-{run}")
         return rows.schema
 
     schemas = dict(zip(results, run_together(spark, [partial(write, name) for name in results])))
@@ -39,9 +39,9 @@ def store_results(
     return {name: spark.read.schema(schemas[name]).parquet(f"{output}/{name}") for name in results}
 
 
-def store_result(rows: DataFrame, output: str, name: str) -> DataFrame:
+def store_result(rows: DataFrame, output: str, name: str, **options: str) -> DataFrame:
     """As :func:`store_results`, for one result."""
-    return store_results(rows.sparkSession, output, {name: lambda: rows})[name]
+    return store_results(rows.sparkSession, output, {name: lambda: rows}, **options)[name]
 
 
 def read_results(spark: SparkSession, output: str) -> dict[str, DataFrame]:
