@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -99,6 +101,38 @@ def test_an_upsert_that_fails_in_one_table_changes_none(spark, database):
     assert rows_of(database.read("stock")) == rows_of(database.read("sold")) == [(1, 10)]
 
 
+def test_a_large_upsert_does_not_scan_its_changes_for_each_stored_row(spark, database, monkeypatch):
+    stored = spark.range(50).selectExpr("id", "1 AS amount")
+    changes = spark.range(40, 100_000).selectExpr("id", "2 AS amount")
+    database.replace_table("stock", stored)
+    database.add_primary_key("stock", "id")
+    transaction = Database._transaction
+
+    @contextmanager
+    def recording_scans(self):
+        with transaction(self) as connection:
+            run = connection.createStatement().execute
+            run("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+            run("CALL SYSCS_UTIL.SYSCS_SET_XPLAIN_SCHEMA('PLANS')")
+            yield connection
+
+    monkeypatch.setattr(Database, "_transaction", recording_scans)
+    database.upsert({"stock": changes})
+    (visited,) = database.read("PLANS.SYSXPLAIN_SCAN_PROPS").agg({"NO_VISITED_ROWS": "sum"}).first()
+    assert changes.count() <= visited < 3 * changes.count()
+    assert rows_of(database.read("stock").groupBy("amount").count()) == [(1, 40), (2, 99_960)]
+
+
+@pytest.mark.parametrize("truncate", ["false", "true"])
+@pytest.mark.parametrize("name", ["stock", "shop.stock"])
+def test_upserts_can_follow_each_other(spark, database, name, truncate):
+    database = replace(database, options={"truncate": truncate})
+    database.replace_table(name, frame(spark, [(1, 10)], "id bigint, amount int"))
+    for rows in ([(1, 11), (2, 20)], [(2, 21), (3, 30)]):
+        database.upsert({name: frame(spark, rows, "id bigint, amount int")})
+    assert rows_of(database.read(name)) == [(1, 11), (2, 21), (3, 30)]
+
+
 def test_a_sync_sends_only_what_changed_and_starts_over_when_it_must(spark, odd_data, database):
     before = inputs.warehouse_copy(spark, odd_data)
     sync_database(before, database)
