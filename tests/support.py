@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -128,6 +129,17 @@ def rows_shuffled(table):
     return written(fresh._jdf.queryExecution().executedPlan())
 
 
+def counting_reads(table):
+    """The same rows, and an accumulator of how many of them any later jobs read."""
+    reads = table.sparkSession.sparkContext.accumulator(0)
+
+    def note():
+        reads.add(1)
+        return True
+
+    return table.where(F.udf(note, "boolean", useArrow=False).asNondeterministic()()), reads
+
+
 @contextmanager
 def settings(spark, changes):
     """Change session settings for a block."""

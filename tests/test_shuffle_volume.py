@@ -9,9 +9,10 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import fact, frame, rows_of, rows_shuffled, settings
+from tests.support import counting_reads, fact, frame, rows_of, rows_shuffled, settings
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.lookup import lookup_together, repeated_lookup
+from tillhouse.operators.popular import PopularKeys
 from tillhouse.operators.sizing import estimated_bytes
 from tillhouse.plans.suite import _condensed_facts
 from tillhouse.schemas import FACT_SALES
@@ -182,3 +183,37 @@ def test_facts_of_popular_products_and_customers_are_not_shuffled(spark, star, h
         sales = narrow.wide(how)
         assert 0 < rows_shuffled(sales) < ORDERS / 3
         assert rows_of(sales) == rows_of(joined_plainly(skewed, how).select(*sales.columns))
+
+
+def test_popular_keys_are_chosen_in_one_pass_and_not_again_by_the_join(spark, star):
+    # Besides the regulars there are null ids, unknown ids and repeated facts.
+    regulars = {
+        "product_id": F.expr("if(order_id % 7 = 0, product_id, order_id % 10)"),
+        "customer_id": F.expr("if(order_id % 11 = 0, customer_id, order_id DIV 10 % 10)"),
+    }
+    facts = star.facts.withColumns(regulars)
+    facts = materialize(facts.union(facts.where("order_id < 100")))
+    counted, reads = counting_reads(facts)
+    dimensions, size = (star.products, star.customers, star.days), facts.count()
+    narrow = Star(counted, *dimensions).keeping("product_name", "customer_name")
+    limit = estimated_bytes(narrow.customers) - 1
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        sales = narrow.wide("left")
+        # The facts are counted, sampled and searched for hot keys. Then each route reads them.
+        assert reads.value == 3 * size
+        found = rows_of(sales)
+        assert reads.value <= (3 + 4) * size
+    assert found == rows_of(joined_plainly(Star(facts, *dimensions), "left").select(*sales.columns))
+
+
+@pytest.mark.parametrize("size", [0, 20_000])
+def test_null_is_never_popular_and_counts_as_missed(spark, star, size):
+    rows = spark.range(size, numPartitions=4).selectExpr(
+        "if(id % 4 = 0, 7L, NULL) AS product_id", "bigint(NULL) AS customer_id"
+    )
+    tables = {("product_id",): star.products, ("customer_id",): star.customers}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}):
+        products, customers = PopularKeys.find(rows, tables).values()
+    assert rows_of(products.values) == ([(7,)] if size else [])
+    assert products.missed_share == pytest.approx(0.75 if size else 1, abs=0.1)
+    assert (rows_of(customers.values), customers.missed_share) == ([], 1)

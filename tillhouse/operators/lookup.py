Choose popular keys once in stream_load_restart

Symptom: Listing facts with two large dimensions read the whole fact table 13 times.
Evidence: Each dimension counted the facts and sampled them twice, and the join sampled them again. On 5.6 million facts these passes were 45 million of 105,302,983 rows read.
Fix: Count once, sample the key columns of both dimensions in one pass, and keep the chosen keys below spark.checkpoint.dir. They only pick a fact's route, so every fact is joined as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1012 -> 1042 s, shuffle 4.17 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 4.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4692 -> 4454 s, shuffle 34.88 -> 35.66 GB, spill 0.00 -> 0.00 GB, read 47.58 -> 29.30 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1019 -> 1075 s, shuffle 4.06 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -138,7 +138,7 @@ def _popular_keys(rows: DataFrame, tables: Mapping[Key, DataFrame]) -> dict[Key,
         return {}
     if estimated_bytes(rows) < sum(map(estimated_bytes, tables.values())):
         return {}
-    popular = {key: PopularKeys.find(rows, table, key) for key, table in tables.items()}
+    popular = PopularKeys.find(rows, tables)
     shuffles_per_row = sum(keys.missed_share for keys in popular.values())
     otherwise = 1 if _grid_slices(rows, tables) else 2
     return popular if shuffles_per_row <= _WORTH_SPLITTING * otherwise else {}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import broadcast_limit, estimated_bytes
 from tillhouse.operators.skew import Key
+from tillhouse.sources.scratch import materialize, workspace
 
 # A narrow or well compressed table takes far more memory than its stored size suggests.
 _MOST_KEYS = 500_000
@@ -25,23 +27,50 @@ class PopularKeys:
     missed_share: float
 
     @classmethod
-    def find(cls, rows: DataFrame, table: DataFrame, key: Key) -> PopularKeys:
-        """As many values as the broadcast limit allows for the table's rows of average size.
+    def find(cls, rows: DataFrame, tables: Mapping[Key, DataFrame]) -> dict[Key, PopularKeys]:
+        """For each table, as many values as the broadcast limit allows for rows of average size.
 
-        One sample picks them and another judges them. Both follow the rows' content and ties go to
-        the smaller value, so every evaluation and every retried task finds the same values.
+        One pass over the rows' keys draws two samples for all tables: one picks the values and the
+        other judges them. The values are stored in scratch space, so every evaluation and every
+        retried task sees the same ones without reading the rows again.
         """
-        distinct = table.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0]
-        room = min(distinct * broadcast_limit(table) // estimated_bytes(table), _MOST_KEYS)
-        samples = max(2, rows.count() // max(_SAMPLED_ROWS_PER_KEY * room, 1))
-        sample = F.pmod(F.xxhash64(*rows.columns), F.lit(samples))
-        uses = rows.where(sample == 0).groupBy(*key).agg(F.count("*").alias("_uses"))
-        top = uses.orderBy(F.desc("_uses"), *key).limit(room)
-        judged = rows.where(sample == 1).join(F.broadcast(top), list(key), "left")
-        missed = judged.agg(F.avg(F.col("_uses").isNull().cast("int"))).first()[0]
-        return cls(key, top.drop("_uses"), 1.0 if missed is None else missed)
+        room = {key: _room(table, key) for key, table in tables.items()}
+        total = max(rows.count(), 1)
+        samples = max(2, total // max(_SAMPLED_ROWS_PER_KEY * max(room.values()), 1))
+
+        def most_used(counts: DataFrame, key: Key) -> PopularKeys:
+            used = counts.dropna(subset=key).where("_uses > 0")
+            top = used.orderBy(F.desc("_uses"), *key).limit(room[key])
+            stored = materialize(top.select(*key, "_hits"), "popular")
+            hits = stored.agg(F.sum("_hits")).first()[0] or 0
+            return cls(key, stored.drop("_hits"), max(0.0, 1 - hits * samples / total))
+
+        with workspace(rows.sparkSession) as store:
+            counts = store(_sampled_counts(rows, list(tables), samples))
+            return {key: most_used(counts, key) for key in tables}
 
     def select(self, rows: DataFrame, popular: bool = True) -> DataFrame:
         """The rows with one of the values, or all others. Null is never among the values."""
         how = "left_semi" if popular else "left_anti"
         return rows.join(F.broadcast(self.values), list(self.key), how)
+
+
+def _room(table: DataFrame, key: Key) -> int:
+    """How many of the table's keys fit a broadcast."""
+    distinct = table.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0]
+    return min(distinct * broadcast_limit(table) // estimated_bytes(table), _MOST_KEYS)
+
+
+def _sampled_counts(rows: DataFrame, keys: Sequence[Key], samples: int) -> DataFrame:
+    """The rows of each value of each key in two of so many samples, as ``_uses`` and ``_hits``.
+
+    The columns of the other keys are null.
+    """
+    columns = list(dict.fromkeys(name for key in keys for name in key))
+    drawn = rows.select(*columns, F.floor(F.rand(seed=0) * samples).alias("_sample"))
+    sample = F.col("_sample")
+    return (
+        drawn.where(sample < 2)
+        .groupingSets(keys, *columns)
+        .agg(F.count_if(sample == 0).alias("_uses"), F.count_if(sample == 1).alias("_hits"))
+    )
