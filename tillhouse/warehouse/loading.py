Read judged rows once for all dimensions in load_star

Symptom: A load read all its judged transactions six times, three of them for the dimensions.
Evidence: The product, customer and time upserts each scanned the 2,270,034 judged rows only to learn which ids they use.
Fix: Gather the used ids of all three dimensions in one aggregate, keep them in a temporary folder, and let each upsert read only its own. Streaming loads and retries share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1341 -> 1151 s, shuffle 3.32 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 11.26 -> 6.52 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6027 -> 5746 s, shuffle 38.55 -> 39.35 GB, spill 0.00 -> 0.00 GB, read 68.85 -> 40.43 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 638 MB; with hot keys, at 1 GB of input CPU 1264 -> 1322 s, shuffle 3.29 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 10.96 -> 6.36 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -54,15 +54,40 @@ def fact_rows(accepted: DataFrame) -> DataFrame:
     return parsed.select(*schemas.FACT_SALES.fieldNames(), DELIVERY)
 
 
-def _upsert_days(draft: Draft, accepted: DataFrame, retried: bool) -> None:
+def _used_members(accepted: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the dimensions need of the accepted rows, read in one pass and stored in ``folder``.
+
+    That is each product with its last delivery, each customer, and each time id with its last
+    order of every delivery.
+    """
+    uses = accepted.selectExpr(
+        """stack(3,
+            0, product_id,  NULL,     bigint(batch_no), NULL,
+            1, customer_id, NULL,     NULL,             NULL,
+            2, time_id,     batch_no, order_id,         order_ts
+        ) AS (dimension, id, delivery, latest, order_ts)"""
+    )
+    # Fixed-width values keep this a hash aggregate, which spares sorting the batch.
+    used = uses.groupBy("dimension", "id", "delivery").agg(
+        F.max("latest").alias("latest"), F.max_by("order_ts", "latest").alias("orderdate")
+    )
+    used.write.partitionBy("dimension").parquet(folder)
+    stored = used.sparkSession.read.schema(used.schema).parquet(folder)
+    products, customers, days = (stored.where(F.col("dimension") == n) for n in range(3))
+    return (
+        products.selectExpr("id AS product_id", "int(latest) AS batch_no"),
+        customers.selectExpr("id AS customer_id"),
+        days.select("id", "delivery", "latest", "orderdate").toDF(
+            "time_id", DELIVERY, DATED_BY, "orderdate"
+        ),
+    )
+
+
+def _upsert_days(draft: Draft, per_delivery: DataFrame, retried: bool) -> None:
     """Date each time id by its last accepted order, and note which order that was.
 
     A load is later than all before it. Retried rows are not, so they leave a later order's date.
     """
-    # Fixed-width values keep this first step a hash aggregate, which spares sorting the batch.
-    per_delivery = accepted.groupBy("time_id", F.col("batch_no").alias(DELIVERY)).agg(
-        F.max("order_id").alias(DATED_BY), F.max_by("order_ts", "order_id").alias("orderdate")
-    )
     dating, stored = F.struct(DELIVERY, DATED_BY, "orderdate"), F.col("stored")
     days = draft.base.scan(draft.tables[DAYS]).select("time_id", dating.alias("stored"))
     changed = (
@@ -81,24 +106,30 @@ def _store(
     retried: bool = False,
 ) -> None:
     """Upsert the dimension rows that the accepted transactions change, then append their facts."""
-    accepted = verdicts.where(F.col("reason").isNull())
+    spark, accepted = draft.base.spark, verdicts.where(F.col("reason").isNull())
 
     def write_facts() -> str:
         return draft.write_folder(FACTS, draft.tables[FACTS].clustered(fact_rows(accepted)))
 
-    def upsert_products() -> None:
-        sold = accepted.groupBy("product_id").agg(F.max("batch_no").alias("batch_no"))
+    def upsert_products(sold: DataFrame) -> None:
         products = masters.products.join(sold, list(masters.product_key), "left_semi")
-        upsert_changed(draft, PRODUCTS, product_rows(products), used_by=accepted)
+        upsert_changed(draft, PRODUCTS, product_rows(products), used_by=sold)
 
-    def upsert_customers() -> None:
-        buyers = accepted.select("customer_id").distinct()
+    def upsert_customers(buyers: DataFrame) -> None:
         customers = masters.customers.join(buyers, "customer_id", "left_semi")
-        upsert_changed(draft, CUSTOMERS, customers, used_by=accepted)
-
-    upsert_days = partial(_upsert_days, draft, accepted, retried)
-    writes = [write_facts, upsert_products, upsert_customers, upsert_days, write_rejects]
-    new_facts, *_ = run_together(draft.base.spark, writes)
+        upsert_changed(draft, CUSTOMERS, customers, used_by=buyers)
+
+    def upsert_dimensions() -> None:
+        with temporary_folder(spark) as folder:
+            sold, buyers, days = _used_members(accepted, f"{folder}/used")
+            upserts = [
+                partial(upsert_products, sold),
+                partial(upsert_customers, buyers),
+                partial(_upsert_days, draft, days, retried),
+            ]
+            run_together(spark, upserts)
+
+    new_facts, *_ = run_together(spark, [write_facts, upsert_dimensions, write_rejects])
     draft.add_folder(FACTS, new_facts)
 
 
