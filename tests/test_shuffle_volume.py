@@ -15,9 +15,10 @@ from tillhouse.operators.lookup import lookup_together, repeated_lookup
 from tillhouse.operators.popular import PopularKeys
 from tillhouse.operators.sizing import estimated_bytes
 from tillhouse.plans.suite import _condensed_facts
-from tillhouse.schemas import FACT_SALES
+from tillhouse.schemas import FACT_SALES, PRODUCT_MASTER, PRODUCT_UPDATES
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.live_reports import _repeated_orders, _with_dimension_flags
+from tillhouse.warehouse.masters import products_as_of
 from tillhouse.warehouse.star import Star, lacks_dimension
 
 ORDERS = 30_000
@@ -217,3 +218,27 @@ def test_null_is_never_popular_and_counts_as_missed(spark, star, size):
     assert rows_of(products.values) == ([(7,)] if size else [])
     assert products.missed_share == pytest.approx(0.75 if size else 1, abs=0.1)
     assert (rows_of(customers.values), customers.missed_share) == ([], 1)
+
+
+def test_the_master_meets_its_updates_once_for_all_batches(spark, without_broadcast):
+    def product(number, name):
+        return (number, name, "1.00", 1, "Acme", 1, "North")
+
+    # Made-up updates: early, repeated, conflicting, nameless, still to come, new and keyless.
+    changes = [(0, "early", 0), (1, "twice", 2), (1, "twice", 2), (2, "a", 2), (2, "b", 2)]
+    changes += [(2, "mended", 4), (3, None, 3), (4, "later", 5), (900, "new", 3), (None, "x", 1)]
+    updates = frame(spark, [(*product(n, name), at) for n, name, at in changes], PRODUCT_UPDATES)
+    master, batches = frame(spark, [product(n, "old") for n in range(500)], PRODUCT_MASTER), 4
+    names = {(n, at + 1): "old" for n in range(500) for at in range(batches)}
+
+    def assert_names(products):
+        found = products.select("product_id", "batch_no", "product_name")
+        assert rows_of(found) == [(*key, names[key]) for key in sorted(names)]
+
+    assert_names(products_as_of(master, updates.limit(0), range(1, batches + 1)))
+    products = products_as_of(master, updates, range(1, batches + 1))
+    names |= {(0, at): "early" for at in (1, 2, 3, 4)} | {(1, at): "twice" for at in (2, 3, 4)}
+    names |= {(2, 4): "mended", (3, 3): None, (3, 4): None, (900, 3): "new", (900, 4): "new"}
+    del names[2, 2], names[2, 3]
+    assert_names(products)
+    assert rows_shuffled(products) < 1.2 * master.count()

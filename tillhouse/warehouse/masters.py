@@ -140,12 +140,20 @@ def products_as_of(usable: DataFrame, updates: DataFrame, batch_nos: Sequence[in
     """
     key = ["product_id", "batch_no"]
     each_batch = F.explode(F.lit(list(batch_nos)))
+    so_far = updates.where(F.col("batch_no") <= max(batch_nos))
     applicable = (
-        member_deliveries(updates.where(F.col("batch_no") <= max(batch_nos)))
+        member_deliveries(so_far)
         .withColumnRenamed("batch_no", "delivered")
         .withColumn("batch_no", each_batch)
         .where(F.col("delivered") <= F.col("batch_no"))
     )
     updated = last_per_key(applicable, key, ["delivered"]).drop("delivered")
-    untouched = usable.withColumn("batch_no", each_batch).join(updated, key, "left_anti")
+    # A master row holds until its first update, so it is joined before it is repeated per batch.
+    first_updates = so_far.groupBy("product_id").agg(F.min("batch_no").alias("replaced"))
+    untouched = (
+        usable.join(first_updates, "product_id", "left")
+        .withColumn("batch_no", each_batch)
+        .where("replaced IS NULL OR batch_no < replaced")
+        .select(*key, *usable.drop("product_id").columns)
+    )
     return untouched.unionByName(_agreed(updated))
